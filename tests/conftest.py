@@ -77,3 +77,21 @@ def at_any_size(request: pytest.FixtureRequest) -> None:
     """Run a test once with the plans for small tables and once with those for huge ones."""
     if request.param != "small":
         request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], None]:
+    """Stop a run once, at the worst moment: a batch's files are written but not yet published."""
+
+    def arm(batch_ending: str) -> None:
+        publish = Store._publish
+
+        def stop_once(store: Store, batch: str, parts: list) -> None:
+            if batch.endswith(batch_ending):
+                monkeypatch.setattr(Store, "_publish", publish)
+                raise RuntimeError("stopped for the test")
+            publish(store, batch, parts)
+
+        monkeypatch.setattr(Store, "_publish", stop_once)
+
+    return arm

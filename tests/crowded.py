@@ -57,15 +57,12 @@ def write_crowded_tables(folder: Path, seed: int) -> str:
     return write_tables(folder, **tables, **_facility_tables())
 
 
-def _facility_tables() -> dict[str, list[dict]]:
+def _facility_tables() -> dict[str, list]:
     entries = [("F1", None, 1), ("f1 ", "Aid", 2), ("F1", "Late", 3), ("F2", "AID", 4), ("F3", "Lost", 1)]
     entries += [("F4", "Aid", None), ("", "Aid", 1), ("TOO LONG", "Aid", 1)]
     lists = [("F1", "CHRTY, chrty,,"), ("f1", " EST ,\tCSUCF"), ("F2", None), ("F3", ""), ("F4", "CHRTY|EST")]
     return {
-        "facility_map": [
-            {"map_id": n, "facility_code": code, "hospital_name": f"H{n}", "application_name": form, "num_of_pages": pages}
-            for n, (code, form, pages) in enumerate(entries)
-        ],
+        "facility_map": [(n, code, f"Hospital {n}", form, pages) for n, (code, form, pages) in enumerate(entries)],
         "exception_list": [
             {"exception_id": n, "facility_code": code, "request_types": types} for n, (code, types) in enumerate(lists)
         ],
@@ -93,7 +90,8 @@ class _RowMaker:
         return None if offset is None else at().date() + timedelta(days=offset)
 
     def moment(self):
-        return at(days=self.pick([-1, 0, 0, 0, 6, 7]), minutes=30 * self.pick(range(8)), microseconds=self.pick([0, 0, 1]))
+        days, half_hours = self.pick([-1, 0, 0, 0, 6, 7]), self.pick(range(8))
+        return at(days=days, minutes=30 * half_hours, microseconds=self.pick([0, 0, 1]))
 
     def state(self) -> dict:
         return {

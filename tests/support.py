@@ -52,7 +52,7 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB session in UTC with a view of each table."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""})
     connection.execute("SET TimeZone = 'UTC'")
     for table in schemas.TABLES:
         connection.read_parquet(os.path.join(data_dir, f"{table}.parquet")).create_view(table)

@@ -1,0 +1,326 @@
+"""Load, queue, mail and report hospital account requests.
+
+Options can be kept in a file, any number to a line, and passed as @file.
+"""
+
+import argparse
+import pkgutil
+import shlex
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardpost import schemas
+from wardpost.catalog import QUERIES
+from wardpost.plans.fulfilment import run as fulfilment
+from wardpost.plans.fulfilment.forms import Forms
+from wardpost.plans.full_run import run_everything
+from wardpost.plans.intake.checkout import check_out_pending, fetch_accounts
+from wardpost.plans.intake.run import ingest
+from wardpost.plans.run_log import log_of_run
+from wardpost.plans.upkeep.tables import describe_store, import_table, reset_store
+from wardpost.plans.workqueue.claims import claim_in_batches, release_locks
+from wardpost.plans.workqueue.feed import publish_feed, sync_task_statuses
+from wardpost.plans.workqueue.updates import update_requests
+from wardpost.session import build_session
+from wardpost.settings import FulfilmentSettings, IngestionSettings, MissingSettingError, RunContext
+from wardpost.sources.database import DatabaseTable
+from wardpost.sources.folders import require_folders
+from wardpost.sources.landing import read_templates
+from wardpost.sources.log_files import append_log_files
+from wardpost.sources.service import Service
+from wardpost.sources.store import Store
+from wardpost.sources.tables import table_path
+from wardpost.streaming.event_counts import HOURLY_COUNTS, count_events
+from wardpost.streaming.feeds import watch_folder
+from wardpost.streaming.fulfil import fulfil_stream
+from wardpost.streaming.ingest import ingest_account_stream, ingest_worklist_stream
+from wardpost.streaming.unanswered import unanswered_tasks, watch_for_answers
+from wardpost.streaming.updates import commanded_states, follow_updates
+
+Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], None]
+
+# An option is required unless it has a default.
+_OPTIONS = {
+    "store": {"help": "root folder of the store"},
+    "run-id": {"help": "names this run; give it again to finish a stopped run without repeating anything"},
+    "data": {"help": "folder that holds one <table>.parquet per table"},
+    "name": {"choices": QUERIES, "metavar": "QUERY", "help": "a query from the 'list' command"},
+    "output": {"default": None, "help": "new folder for the result as Parquet; without it, some rows are shown"},
+    "tables": {"nargs": "+", "choices": schemas.TABLES, "metavar": "TABLE"},
+    "table": {"choices": schemas.TABLES, "metavar": "TABLE"},
+    "worklist-documents": {"help": "Parquet file or landing folder of worklist responses"},
+    "account-documents": {"help": "Parquet file or landing folder of account responses"},
+    "landing": {"help": "folder in which new Parquet files land"},
+    "request-types": {"help": "worklists to load, separated by pipes, such as 'CHRTY|CSUCF'"},
+    "no-financials": {"action": "store_true", "default": False, "help": "load no totals and lines"},
+    "shipping-method": {"help": "stamped on every mail record"},
+    "mail-folder": {"help": "where each request's mail file is written"},
+    "template-folder": {"help": "holds one <form name>.pdf per form"},
+    "outbox-folder": {"help": "where mail files and templates are delivered"},
+    "log-folder": {"help": "where CSV logs are kept"},
+    "mail-encoding": {"default": "UTF-8", "help": "of the mail files (default: %(default)s)"},
+    "with-files": {"action": "store_true", "default": False, "help": "also write and deliver the files themselves"},
+    "client": {"help": "module:function that connects to the account service and returns a client"},
+    "performer": {"help": "user code on whose behalf accounts are checked out"},
+    "connections": {"type": int, "default": 8, "help": "open at the same time (default: %(default)s)"},
+    "url": {"help": "JDBC URL; keep it in an @file if it holds a password"},
+    "source-table": {"help": "name of the table in the database"},
+    "key": {"help": "its integer key column"},
+    "updates": {"help": "Parquet file or folder of stage and status commands"},
+    "attempts": {"help": "Parquet file or folder of the workers' attempts"},
+    "idle-hours": {"type": float, "default": 24.0, "help": "after which a lock is stale (default: %(default)s)"},
+    "batch-size": {"type": int, "help": "requests per batch"},
+}
+_RUN = ("store", "run-id")
+_DOCUMENTS = ("worklist-documents", "account-documents")
+_INGESTION = (*_DOCUMENTS, "request-types", "no-financials")
+_FULFILMENT = ("shipping-method", "mail-folder", "template-folder", "outbox-folder", "log-folder", "mail-encoding")
+
+_COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A missing setting or folder ends it with status 2 before anything is written."""
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    command, _ = _COMMANDS[arguments.command]
+    try:
+        command(SparkSession.getActiveSession() or build_session(), arguments)
+    except (MissingSettingError, FileNotFoundError) as problem:
+        parser.error(str(problem))
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="wardpost", description=__doc__, fromfile_prefix_chars="@")
+    parser.convert_arg_line_to_args = lambda line: shlex.split(line, comments=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (command, options) in _COMMANDS.items():
+        own = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        for option in options:
+            own.add_argument(f"--{option}", required="default" not in _OPTIONS[option], **_OPTIONS[option])
+    return parser
+
+
+def _command(name: str, *options: str) -> Callable[[Command], Command]:
+    def register(command: Command) -> Command:
+        _COMMANDS[name] = (command, options)
+        return command
+
+    return register
+
+
+@_command("list")
+def _list(spark: SparkSession, arguments: Arguments) -> None:
+    """List the ready-made queries."""
+    for name, query in QUERIES.items():
+        print(f"{name:36}{query.__doc__}")
+
+
+@_command("query", "name", "data", "output")
+def _query(spark: SparkSession, arguments: Arguments) -> None:
+    """Run a ready-made query on a folder of tables."""
+    _emit(QUERIES[arguments.name](spark, arguments.data), arguments.output)
+
+
+@_command("adopt", *_RUN, "data", "tables")
+def _adopt(spark: SparkSession, arguments: Arguments) -> None:
+    """Start tables of the store from existing Parquet tables."""
+    paths = {table: table_path(arguments.data, table) for table in arguments.tables}
+    Store(spark, arguments.store).adopt(RunContext(arguments.run_id).batch("adopt"), paths)
+
+
+@_command("import", *_RUN, "table", "url", "source-table", "key", "connections")
+def _import(spark: SparkSession, arguments: Arguments) -> None:
+    """Replace a table of the store by a table of a relational database."""
+    source = DatabaseTable(arguments.url, arguments.source_table, arguments.key)
+    store = Store(spark, arguments.store)
+    import_table(store, arguments.table, source, RunContext(arguments.run_id), arguments.connections)
+
+
+@_command("reset", *_RUN)
+def _reset(spark: SparkSession, arguments: Arguments) -> None:
+    """Empty the queues and what refers to them, and create the facility tables if absent."""
+    reset_store(Store(spark, arguments.store), RunContext(arguments.run_id))
+
+
+@_command("describe", "store")
+def _describe(spark: SparkSession, arguments: Arguments) -> None:
+    """Show the store's tables with their row counts."""
+    describe_store(Store(spark, arguments.store)).show(100, truncate=80)
+
+
+@_command("run", *_RUN, *_INGESTION, *_FULFILMENT, "with-files", "output")
+def _run(spark: SparkSession, arguments: Arguments) -> None:
+    """Ingest, fulfil and publish the status feed."""
+    store, context = Store(spark, arguments.store), RunContext(arguments.run_id)
+    settings = _ingestion_settings(arguments), _fulfilment_settings(arguments)
+    feed = run_everything(
+        store, *_documents(spark, arguments), _forms(store, arguments), *settings, context, arguments.with_files
+    )
+    _emit(feed, arguments.output)
+
+
+@_command("ingest", *_RUN, *_INGESTION)
+def _ingest(spark: SparkSession, arguments: Arguments) -> None:
+    """Load the worklists, and make a request of each pending task's account."""
+    store, settings = Store(spark, arguments.store), _ingestion_settings(arguments)
+    _count_by("outcome", ingest(store, *_documents(spark, arguments), settings, RunContext(arguments.run_id)))
+
+
+@_command("check-out", *_RUN, "client", "performer", "connections", "no-financials")
+def _check_out(spark: SparkSession, arguments: Arguments) -> None:
+    """Call the account service for each pending task, and make requests of its answers."""
+    store, context = Store(spark, arguments.store), RunContext(arguments.run_id)
+    service = Service(pkgutil.resolve_name(arguments.client), arguments.connections)
+    responses = fetch_accounts(store, service, arguments.performer, context)
+    _count_by("outcome", check_out_pending(store, responses, context, not arguments.no_financials))
+
+
+@_command("fulfil", *_RUN, *_FULFILMENT, "with-files")
+def _fulfil(spark: SparkSession, arguments: Arguments) -> None:
+    """Claim, mail, deliver, complete and report every waiting request."""
+    _run_fulfilment(fulfilment.fulfil, spark, arguments)
+
+
+@_command("resume", *_RUN, *_FULFILMENT, "with-files")
+def _resume(spark: SparkSession, arguments: Arguments) -> None:
+    """Finish the requests that earlier runs left claimed."""
+    _run_fulfilment(fulfilment.resume, spark, arguments)
+
+
+@_command("feed", *_RUN, "output")
+def _feed(spark: SparkSession, arguments: Arguments) -> None:
+    """Publish the status feed."""
+    _emit(publish_feed(Store(spark, arguments.store), RunContext(arguments.run_id)), arguments.output)
+
+
+@_command("sync", *_RUN)
+def _sync(spark: SparkSession, arguments: Arguments) -> None:
+    """Give pending tasks the status of their requests, so that settled ones are not checked out again."""
+    _count_by("status_code", sync_task_statuses(Store(spark, arguments.store), RunContext(arguments.run_id)))
+
+
+@_command("claim", *_RUN, "batch-size", "output")
+def _claim(spark: SparkSession, arguments: Arguments) -> None:
+    """Claim all waiting requests as numbered batches for outside workers."""
+    store = Store(spark, arguments.store)
+    _emit(claim_in_batches(store, RunContext(arguments.run_id), arguments.batch_size), arguments.output)
+
+
+@_command("update", *_RUN, "updates")
+def _update(spark: SparkSession, arguments: Arguments) -> None:
+    """Apply stage and status commands to the requests."""
+    updates = _scan(spark, arguments.updates, "request_updates")
+    _count_by("changed", update_requests(Store(spark, arguments.store), updates, RunContext(arguments.run_id)))
+
+
+@_command("release", *_RUN, "attempts", "idle-hours")
+def _release(spark: SparkSession, arguments: Arguments) -> None:
+    """Free the claimed requests that no worker has touched lately."""
+    store, attempts = Store(spark, arguments.store), _scan(spark, arguments.attempts, "fulfil_attempts")
+    idle_for = timedelta(hours=arguments.idle_hours)
+    _count_by("lock_flag", release_locks(store, attempts, RunContext(arguments.run_id), idle_for))
+
+
+@_command("export-log", *_RUN, "log-folder")
+def _export_log(spark: SparkSession, arguments: Arguments) -> None:
+    """Append the log of one run to the CSV logs."""
+    lines = log_of_run(Store(spark, arguments.store), RunContext(arguments.run_id))
+    append_log_files(lines, arguments.log_folder, invalid_folder=f"{arguments.log_folder}/_invalid")
+
+
+@_command("stream-worklists", *_RUN, "landing")
+def _stream_worklists(spark: SparkSession, arguments: Arguments) -> None:
+    """Load the worklist documents that have newly landed."""
+    documents = _watch(spark, arguments.landing, "worklist_documents")
+    ingest_worklist_stream(documents, Store(spark, arguments.store), RunContext(arguments.run_id).host)
+
+
+@_command("stream-accounts", *_RUN, "landing", "no-financials")
+def _stream_accounts(spark: SparkSession, arguments: Arguments) -> None:
+    """Load the account documents that have newly landed."""
+    documents, host = _watch(spark, arguments.landing, "account_documents"), RunContext(arguments.run_id).host
+    ingest_account_stream(documents, Store(spark, arguments.store), host, not arguments.no_financials)
+
+
+@_command("stream-fulfil", *_RUN, "landing", *_FULFILMENT)
+def _stream_fulfil(spark: SparkSession, arguments: Arguments) -> None:
+    """Fulfil the requests that have newly landed."""
+    store, settings = Store(spark, arguments.store), _fulfilment_settings(arguments)
+    requests = _watch(spark, arguments.landing, "requests")
+    fulfil_stream(requests, store, _forms(store, arguments), settings, RunContext(arguments.run_id))
+
+
+@_command("stream-updates", "store", "landing", "output")
+def _stream_updates(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge the commands that have newly landed, and give the states that result."""
+    store = Store(spark, arguments.store)
+    follow_updates(_watch(spark, arguments.landing, "request_updates"), store)
+    _emit(commanded_states(store), arguments.output)
+
+
+@_command("stream-events", "store", "landing", "output")
+def _stream_events(spark: SparkSession, arguments: Arguments) -> None:
+    """Count the log events that have newly landed, and give the hourly counts."""
+    store = Store(spark, arguments.store)
+    count_events(_watch(spark, arguments.landing, "run_events"), store)
+    _emit(HOURLY_COUNTS.read(store), arguments.output)
+
+
+@_command("stream-unanswered", "store", *_DOCUMENTS, "output")
+def _stream_unanswered(spark: SparkSession, arguments: Arguments) -> None:
+    """Match newly landed tasks and responses, and give the tasks not answered within an hour."""
+    store = Store(spark, arguments.store)
+    listed = _watch(spark, arguments.worklist_documents, "worklist_documents")
+    watch_for_answers(listed, _watch(spark, arguments.account_documents, "account_documents"), store)
+    _emit(unanswered_tasks(store), arguments.output)
+
+
+def _run_fulfilment(job: Callable[..., DataFrame], spark: SparkSession, arguments: Arguments) -> None:
+    store, settings = Store(spark, arguments.store), _fulfilment_settings(arguments)
+    outcomes = job(store, _forms(store, arguments), settings, RunContext(arguments.run_id), arguments.with_files)
+    _count_by("outcome", outcomes)
+
+
+def _ingestion_settings(arguments: Arguments) -> IngestionSettings:
+    return IngestionSettings(arguments.request_types, with_financials=not arguments.no_financials)
+
+
+def _fulfilment_settings(arguments: Arguments) -> FulfilmentSettings:
+    return FulfilmentSettings(**{field.name: getattr(arguments, field.name) for field in fields(FulfilmentSettings)})
+
+
+def _forms(store: Store, arguments: Arguments) -> Forms:
+    if not store.has_table("facility_map"):
+        raise MissingSettingError("the store has no facility_map; adopt or import one first")
+    require_folders(store.spark, arguments.template_folder)
+    return Forms(store.read("facility_map"), read_templates(store.spark, arguments.template_folder))
+
+
+def _documents(spark: SparkSession, arguments: Arguments) -> list[DataFrame]:
+    return [_scan(spark, getattr(arguments, table), table) for table in ("worklist_documents", "account_documents")]
+
+
+def _scan(spark: SparkSession, path: str, table: str) -> DataFrame:
+    require_folders(spark, path)
+    return spark.read.schema(schemas.TABLES[table]).parquet(path)
+
+
+def _watch(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    require_folders(spark, folder)
+    return watch_folder(spark, folder, table)
+
+
+def _emit(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=40)
+
+
+def _count_by(column: str, result: DataFrame) -> None:
+    result.groupBy(column).count().orderBy(column).show()

@@ -2,7 +2,8 @@
 
 The passes alternate the large-star and small-star steps of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014), whose number grows only with the logarithm of a component's size.
-In between, each task collapses what is connected within its own rows, which saves most passes.
+In between, each task collapses what is connected within its own rows, and the leaves of the graph
+are set aside until the end, so every pass works on much less than the one before.
 """
 
 from collections.abc import Iterator
@@ -30,11 +31,19 @@ def connected_components(edges: DataFrame, links_per_collapse: int = _LINKS_PER_
     """
     left, right = edges.columns
     links = _as_links(edges.select(F.greatest(left, right), F.least(left, right)))
+    passes = []
     while True:
         links = materialize(_collapse_within_tasks(links, links_per_collapse), "links")
-        if _are_stars(links):
-            return links.withColumnRenamed("parent", "component").distinct()
-        links = _small_star(materialize(_large_star(links), "links"))
+        core = materialize(_without_leaves(links), "inner-links")
+        if core.isEmpty():
+            break
+        passes.append(links)
+        links = _small_star(materialize(_large_star(core), "links"))
+
+    components = links.distinct()
+    for earlier in reversed(passes):
+        components = materialize(_follow(earlier.unionByName(components), components), "components")
+    return components.withColumnRenamed("parent", "component")
 
 
 def _as_links(pairs: DataFrame) -> DataFrame:
@@ -46,11 +55,15 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("parent").alias("lowest"))
 
 
+def _follow(links: DataFrame, onward: DataFrame) -> DataFrame:
+    """Move every link on from its parent to wherever `onward`, with one row per node, leads that."""
+    moved = lookup(links, onward.toDF("parent", "target"), ["parent"], "left", spread_by=["node"])
+    return _as_links(moved.select("node", F.coalesce("target", "parent")))
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link from its parent on to that parent's own lowest parent."""
-    onward = _lowest_parents(links).withColumnRenamed("node", "parent")
-    moved = lookup(links, onward, ["parent"], "left", spread_by=["node"])
-    return _as_links(moved.select("node", F.coalesce("lowest", "parent")))
+    return _follow(links, _lowest_parents(links))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -60,10 +73,11 @@ def _small_star(links: DataFrame) -> DataFrame:
     return _as_links(moved.select(source, "lowest"))
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node has a single parent, and no parent has one itself."""
-    claims = links.select(F.explode(F.array("node", "parent")).alias("member"), "parent")
-    return claims.groupBy("member").agg((F.min("parent") != F.max("parent")).alias("torn")).where("torn").isEmpty()
+def _without_leaves(links: DataFrame) -> DataFrame:
+    """The links of the nodes that have several parents, or are parents themselves."""
+    claims = links.select(F.explode(F.array("node", "parent")).alias("node"), "parent")
+    inner = claims.groupBy("node").agg((F.min("parent") != F.max("parent")).alias("is_inner")).where("is_inner")
+    return lookup(links, inner, ["node"], "left_semi", spread_by=["parent"])
 
 
 def _collapse_within_tasks(links: DataFrame, limit: int) -> DataFrame:

@@ -2,10 +2,14 @@
 
 A layout is a sequence of `Field`s and `Entries`. Each document is parsed once and stays on its
 row, so a rule about the whole document needs neither a join nor a shuffle.
+
+Both kinds of member give three expressions: `raw` reads the text, `typed` converts it, and `failed`
+compares the two to tell a value that could not be converted from one that was never there.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,15 +63,22 @@ class Entries:
         return replace(self, members=tuple(member for member in self.members if member.can_fail))
 
     def raw(self, parent: Node) -> Column:
-        node = parent.child(self.path) if self.path else parent
-        return F.transform(node.entries(), lambda entry: _raw(self.members, Node(entry)))
+        def read(entry: Column) -> Column:
+            return F.struct(*(member.raw(Node(entry)).alias(member.name) for member in self.members))
+
+        return F.transform((parent.child(self.path) if self.path else parent).entries(), read)
 
     def typed(self, raw: Column) -> Column:
-        return F.transform(raw, lambda entry: _typed(self.members, entry)) if self.can_fail else raw
+        def converted(entry: Column) -> Column:
+            return F.struct(*(member.typed(entry[member.name]).alias(member.name) for member in self.members))
+
+        return F.transform(raw, converted) if self.can_fail else raw
 
     def failed(self, raw: Column, typed: Column) -> Column:
-        failures = F.zip_with(raw, typed, lambda left, right: any_of(_failed(self.members, left, right).values()))
-        return F.array_contains(failures, True)
+        def has_failure(before: Column, after: Column) -> Column:
+            return any_of(m.failed(before[m.name], after[m.name]) for m in self.members if m.can_fail)
+
+        return F.array_contains(F.zip_with(raw, typed, has_failure), True)
 
 
 Layout = Sequence[Field | Entries]
@@ -81,15 +92,16 @@ def shred(documents: DataFrame, payload: str, layout: Layout, array_root: bool =
     - `failed`: a struct that tells, for each member with dates or numbers, whether one of them
       is present but cannot be converted.
     """
-    parsed, raw, values = F.col("_parsed"), F.col("_raw"), F.col("values")
+    parsed = F.col("_parsed")
     root = document_root(parsed)
     root_fits = root.is_object() | root.is_array() if array_root else root.is_object()
-    failures = [failed.alias(name) for name, failed in _failed(layout, raw, values).items()]
+    application = documents.sparkSession.sparkContext.applicationId
+    raw, typed, failed = zip(*(_steps(member, application) for member in layout))
     return (
         documents.withColumn("_parsed", parse_document(payload))
-        .withColumns({"well_formed": is_well_formed(parsed) & root_fits, "_raw": _raw(layout, root)})
-        .withColumn("values", _typed(layout, raw))
-        .withColumn("failed", F.struct(*failures))
+        .withColumns({"well_formed": is_well_formed(parsed) & root_fits, "_raw": F.struct(*raw)})
+        .withColumn("values", F.struct(*typed))
+        .withColumn("failed", F.struct(*(check for check in failed if check is not None)))
         .drop("_parsed", "_raw")
     )
 
@@ -117,13 +129,16 @@ def unnest_outer(rows: DataFrame, entries: str) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name != entries), F.inline_outer(entries))
 
 
-def _raw(layout: Layout, parent: Node) -> Column:
-    return F.struct(*(member.raw(parent).alias(member.name) for member in layout))
-
+@lru_cache(maxsize=256)
+def _steps(member: Field | Entries, application: str) -> tuple[Column, Column, Column | None]:
+    """Reading, converting and checking a top-level member.
 
-def _typed(layout: Layout, raw: Column) -> Column:
-    return F.struct(*(member.typed(raw[member.name]).alias(member.name) for member in layout))
-
-
-def _failed(layout: Layout, raw: Column, typed: Column) -> dict[str, Column]:
-    return {m.name: m.failed(raw[m.name], typed[m.name]) for m in layout if m.can_fail}
+    Building these takes thousands of calls into the JVM, so it is done once per Spark application
+    and not for every load or micro-batch.
+    """
+    raw, typed = F.col("_raw")[member.name], F.col("values")[member.name]
+    return (
+        member.raw(document_root(F.col("_parsed"))).alias(member.name),
+        member.typed(raw).alias(member.name),
+        member.failed(raw, typed).alias(member.name) if member.can_fail else None,
+    )

@@ -83,7 +83,7 @@ def _deletion_signatures(texts: DataFrame) -> DataFrame:
 
 def _verified_pairs(longer: DataFrame, shorter: DataFrame) -> DataFrame:
     """Of the texts that share a signature, the pairs that really are within the distance."""
-    others = shorter.toDF("other_id", "other_block", "other_text", "signature")
+    others = shorter.withColumnsRenamed({column: f"other_{column}" for column in ("id", "block", "text")})
     in_order = F.struct(F.length("other_text"), "other_id") < F.struct(F.length("text"), "id")
     return (
         salted_join(longer, others, ["signature"], "inner", spread_by=["id"])

@@ -1,5 +1,7 @@
 """Delivery: each request's mail file and template go into one flat outbox folder."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from wardpost.functions.records import mail_file_name, template_file_name
 from wardpost.operators.joins import lookup
 from wardpost.plans.fulfilment.mail import mail_path
 from wardpost.settings import FulfilmentSettings
-from wardpost.sources.files import copy_files
+from wardpost.sources.files import copy_files, find_files
 
 NAME_TAKEN = "Another request delivers a file of the same name"
 
@@ -32,7 +34,7 @@ def manifest(requests: DataFrame, settings: FulfilmentSettings) -> DataFrame:
         item("mail", settings.mail_folder, mail_path(), mail_file_name(), F.isnotnull("first_with_name")),
         item("template", settings.template_folder, template, template, F.lit(False)),
     )
-    return _with_name_clashes(requests).select("req_id", F.inline(items))
+    return _with_name_clashes(requests, mail_file_name()).select("req_id", F.inline(items))
 
 
 def deliver(requests: DataFrame, templates: DataFrame, settings: FulfilmentSettings) -> DataFrame:
@@ -42,28 +44,30 @@ def deliver(requests: DataFrame, templates: DataFrame, settings: FulfilmentSetti
     files with one name only the oldest request's is copied; the others fail and can be resumed
     once the outbox has been collected.
     """
+    failed = F.isnotnull("error")
+    copied_forms = _copy_templates(requests, templates, settings)
+    with_forms = lookup(requests, copied_forms, ["doc_file_name"], "left", spread_by=["req_id"])
+    files = with_forms.where(~failed).select("req_id", mail_path().alias("path"), mail_file_name().alias("name"))
+    found = find_files(files, settings.mail_folder)
+    name_taken = F.when(F.col("first_with_name") != F.col("req_id"), NAME_TAKEN)
+    named = _with_name_clashes(found.where(~failed), F.col("name")).withColumn("error", name_taken)
+    copied = copy_files(named.where(~failed).select(*files.columns), settings.mail_folder, settings.outbox_folder)
+    failures = (step.where(failed).select("req_id", "error") for step in (with_forms, found, named, copied))
+    return reduce(DataFrame.unionByName, failures)
+
+
+def _copy_templates(requests: DataFrame, templates: DataFrame, settings: FulfilmentSettings) -> DataFrame:
+    """Copy each form that the requests need, under the spelling of the facility map."""
     name = template_file_name("doc_file_name")
-    on_file = templates.groupBy(F.upper("file_name").alias("file_key")).agg(F.min("file_name").alias("path"))
     needed = requests.select("doc_file_name", name.alias("name"), F.upper(name).alias("file_key")).distinct()
-    forms = copy_files(
-        needed.join(on_file, "file_key", "left").withColumn("path", F.coalesce("path", "name")),
-        settings.template_folder,
-        settings.outbox_folder,
-    )
-    checked = lookup(
-        _with_name_clashes(requests), forms.select("doc_file_name", "error"), ["doc_file_name"], "left", ["req_id"]
-    ).withColumn("error", F.coalesce("error", F.when(F.col("first_with_name") != F.col("req_id"), NAME_TAKEN)))
-    mail = copy_files(
-        checked.where(F.isnull("error")).select("req_id", mail_path().alias("path"), mail_file_name().alias("name")),
-        settings.mail_folder,
-        settings.outbox_folder,
-    )
-    return checked.select("req_id", "error").unionByName(mail.select("req_id", "error")).dropna(subset=["error"])
+    on_file = templates.groupBy(F.upper("file_name").alias("file_key")).agg(F.min("file_name").alias("path"))
+    copies = needed.join(on_file, "file_key", "left").withColumn("path", F.coalesce("path", "name"))
+    return copy_files(copies, settings.template_folder, settings.outbox_folder).select("doc_file_name", "error")
 
 
-def _with_name_clashes(requests: DataFrame) -> DataFrame:
+def _with_name_clashes(requests: DataFrame, name: Column) -> DataFrame:
     """Add `first_with_name`, the lowest id among several requests that share a mail file name."""
-    named = requests.withColumn("name_key", F.upper(mail_file_name()))
+    named = requests.withColumn("name_key", F.upper(name))
     shared = (
         named.groupBy("name_key")
         .agg(F.count("*").alias("sharers"), F.min("req_id").alias("first_with_name"))

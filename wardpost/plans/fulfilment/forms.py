@@ -38,12 +38,16 @@ def usable_facilities(facility_map: DataFrame) -> DataFrame:
 
 def with_form(requests: DataFrame, facility_map: DataFrame, how: str = "left") -> DataFrame:
     """Add the facility's `doc_file_name` and `num_of_pages`; 'inner' drops requests without them."""
-    return _by_facility(requests, usable_facilities(facility_map), how)
+    keyed = requests.withColumn("facility_key", canonical("facility_code"))
+    return lookup(keyed, usable_facilities(facility_map), ["facility_key"], how, ["req_id"]).drop("facility_key")
 
 
-def with_checked_form(requests: DataFrame, forms: Forms) -> DataFrame:
-    """As `with_form`, and add `has_template`. All three are null without a usable facility."""
-    return _by_facility(requests, _checked_forms(forms), "left")
+def with_template_check(rows: DataFrame, templates: DataFrame, row_key: str = "req_id") -> DataFrame:
+    """Add `has_template`: there is a file for the row's `doc_file_name`, in whatever case."""
+    on_file = templates.select(F.upper("file_name").alias("file_key"), F.lit(True).alias("has_template")).distinct()
+    keyed = rows.withColumn("file_key", F.upper(template_file_name("doc_file_name")))
+    checked = lookup(keyed, on_file, ["file_key"], "left", spread_by=[row_key])
+    return checked.select(*rows.columns, F.isnotnull("has_template").alias("has_template"))
 
 
 def readiness(requests: DataFrame, forms: Forms) -> DataFrame:
@@ -64,27 +68,14 @@ def readiness(requests: DataFrame, forms: Forms) -> DataFrame:
         .when(~F.col("has_template"), "no_template")
         .otherwise("ready")
     )
-    return (
-        waiting.join(mapped, "facility_key", "left")
-        .join(_checked_forms(forms), "facility_key", "left")
-        .select(
-            F.col("facility_key").alias("facility_code"),
-            state.alias("readiness"),
-            "waiting",
-            "oldest_req_date",
-            "doc_file_name",
-            (F.col("waiting") * F.col("num_of_pages")).alias("total_pages"),
-        )
+    entries = waiting.join(mapped, "facility_key", "left").join(
+        usable_facilities(forms.facility_map), "facility_key", "left"
+    )
+    return with_template_check(entries, forms.templates, row_key="facility_key").select(
+        F.col("facility_key").alias("facility_code"),
+        state.alias("readiness"),
+        "waiting",
+        "oldest_req_date",
+        "doc_file_name",
+        (F.col("waiting") * F.col("num_of_pages")).alias("total_pages"),
     )
-
-
-def _checked_forms(forms: Forms) -> DataFrame:
-    """The usable facilities with `has_template`. File names are compared ignoring case."""
-    on_file = forms.templates.select(F.upper("file_name"))
-    has_template = F.upper(template_file_name("doc_file_name")).isin(on_file)
-    return usable_facilities(forms.facility_map).withColumn("has_template", has_template)
-
-
-def _by_facility(requests: DataFrame, facilities: DataFrame, how: str) -> DataFrame:
-    keyed = requests.withColumn("facility_key", canonical("facility_code"))
-    return lookup(keyed, facilities, ["facility_key"], how, spread_by=["req_id"]).drop("facility_key")

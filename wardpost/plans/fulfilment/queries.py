@@ -9,6 +9,8 @@ from wardpost.plans.fulfilment import delivery, mail, reports, routing, run
 from wardpost.plans.fulfilment.forms import read_forms, readiness
 from wardpost.plans.full_run import run_everything
 from wardpost.plans.states import is_claimable
+from wardpost.sources.folders import Folder
+from wardpost.sources.landing import land_templates
 from wardpost.sources.store import scratch_store
 from wardpost.sources.tables import read_table, read_tables
 from wardpost.sources.workspace import new_folder, write_and_read
@@ -61,13 +63,22 @@ def outcome_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def fulfil_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim, mail, deliver, complete and report every waiting request; list how each one ended."""
     store = scratch_store(spark, data_dir, "requests")
-    return run.fulfil(store, read_forms(spark, data_dir), defaults.FULFILMENT, defaults.CONTEXT)
+    return run.fulfil(store, read_forms(spark, data_dir), defaults.FULFILMENT, defaults.CONTEXT).drop("failure")
+
+
+def fulfil_to_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fulfil every waiting request with real files in an outbox; list how each one ended, and why."""
+    folders = {name: new_folder(spark, name) for name in ("mail_folder", "template_folder", "outbox_folder")}
+    settings, forms = replace(defaults.FULFILMENT, **folders), read_forms(spark, data_dir)
+    land_templates(forms.templates, settings.template_folder)
+    Folder(spark, settings.outbox_folder).create()
+    return run.fulfil(scratch_store(spark, data_dir, "requests"), forms, settings, defaults.CONTEXT, with_files=True)
 
 
 def resume_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the requests that stopped workers left claimed; list how each one ended."""
     store = scratch_store(spark, data_dir, "requests")
-    return run.resume(store, read_forms(spark, data_dir), defaults.FULFILMENT, defaults.CONTEXT)
+    return run.resume(store, read_forms(spark, data_dir), defaults.FULFILMENT, defaults.CONTEXT).drop("failure")
 
 
 def documents_to_status_feed(spark: SparkSession, data_dir: str) -> DataFrame:

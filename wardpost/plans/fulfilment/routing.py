@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardpost import schemas
 from wardpost.functions.columns import holds, state_code
-from wardpost.plans.fulfilment.forms import Forms, with_checked_form
+from wardpost.plans.fulfilment.forms import Forms, with_form, with_template_check
 
 # Values of `outcome`. Only the last two are reported.
 UNMAPPED, SKIPPED, FAIL, PASS = "unmapped", "skipped", "Fail", "Pass"
@@ -26,7 +26,7 @@ def route(requests: DataFrame, forms: Forms) -> DataFrame:
         .otherwise(PASS)
     )
     return (
-        with_checked_form(requests, forms)
+        with_template_check(with_form(requests, forms.facility_map), forms.templates)
         .withColumns({"lock_flag": state_code(schemas.LOCKED), "outcome": outcome})
         .withColumn("failure", F.when(F.col("outcome") == FAIL, TEMPLATE_MISSING))
         .drop("has_template")

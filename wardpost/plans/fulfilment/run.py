@@ -13,8 +13,9 @@ from wardpost.plans.fulfilment.reports import REPORTS, run_reports
 from wardpost.plans.run_log import RUN_LOG, run_log
 from wardpost.plans.states import is_claimable, is_claimed
 from wardpost.settings import FulfilmentSettings, RunContext
+from wardpost.sources.folders import require_folders
 from wardpost.sources.store import Store
-from wardpost.sources.workspace import materialize
+from wardpost.sources.workspace import discarding_intermediates, materialize
 
 MAIL_RECORDS = "mail_records"
 MANIFEST = "delivery_manifest"
@@ -22,6 +23,7 @@ OUTCOMES = "fulfilment_outcomes"
 UNMAPPED_REQUESTS = "unmapped_requests"
 
 
+@discarding_intermediates()
 def fulfil(
     store: Store, forms: Forms, settings: FulfilmentSettings, context: RunContext, with_files: bool = False
 ) -> DataFrame:
@@ -43,6 +45,7 @@ def fulfil(
     return store.read_batch(batch, OUTCOMES)
 
 
+@discarding_intermediates()
 def resume(
     store: Store, forms: Forms, settings: FulfilmentSettings, context: RunContext, with_files: bool = False
 ) -> DataFrame:
@@ -78,6 +81,8 @@ def _fulfil_in_stages(
     mail_batch, closing_batch = context.batch(f"{step} mail"), context.batch(step)
     if store.has_batch(closing_batch):
         return store.read_batch(closing_batch, OUTCOMES)
+    if with_files:
+        require_folders(store.spark, settings.template_folder, settings.outbox_folder)
 
     if not store.has_batch(mail_batch):
         requests = store.read("requests")
@@ -110,7 +115,7 @@ def _closing_tables(handled: DataFrame, settings: FulfilmentSettings, context: R
     message = F.concat_ws(": ", F.concat(F.lit("Fulfilment "), verb, F.lit(" for request "), "req_id"), "failure")
     return {
         OUTCOMES: handled.select(
-            "req_id", "outcome", "doc_file_name", "mail_written", "status_code", "stage_code", "lock_flag"
+            "req_id", "outcome", "doc_file_name", "mail_written", "status_code", "stage_code", "lock_flag", "failure"
         ),
         MANIFEST: manifest(handled.where(routing.is_passing()), settings),
         REPORTS: run_reports(handled, context, settings.log_folder),

@@ -33,6 +33,30 @@ FULFIL_REQUESTS = f"{_END_STATES} WHERE p.lock_flag = 0"
 
 RESUME_FULFILMENT = f"{_END_STATES} WHERE p.lock_flag = 1"
 
+# The mail folder starts empty, so a request that is already at stage 1 has no file to deliver.
+FULFIL_TO_OUTBOX = f"""
+WITH written AS (
+    SELECT *, outcome = 'Pass' AND stage_code = 0 AND strlen(mail_name) <= 255 AS mail_written
+    FROM ({_PENDING}) WHERE lock_flag = 0
+),
+delivered AS (
+    SELECT *,
+        CASE
+            WHEN outcome = 'Fail' THEN 'Template file not found'
+            WHEN outcome <> 'Pass' THEN NULL
+            WHEN strlen(mail_name) > 255 THEN 'File name is longer than 255 bytes'
+            WHEN NOT mail_written THEN 'File not found'
+            WHEN req_id > min(req_id) OVER (PARTITION BY mail_written, upper(mail_name))
+                THEN 'Another request delivers a file of the same name'
+        END AS failure
+    FROM written
+)
+SELECT req_id, if(failure IS NULL, d.outcome, 'Fail') AS outcome, doc_file_name, mail_written,
+    if(d.outcome = 'Pass' AND failure IS NULL, 4, 1)::SMALLINT AS status_code,
+    if(mail_written, 1, d.stage_code)::SMALLINT AS stage_code, 1::SMALLINT AS lock_flag, failure
+FROM delivered d
+"""
+
 FULFILMENT_PLAN = f"""
 SELECT req_id, doc_file_name, num_of_pages, outcome = 'Pass' AND stage_code = 0 AS needs_write,
     outcome = 'Pass' AS needs_delivery, outcome, if(outcome = 'Fail', 'Template file not found', NULL) AS failure
@@ -47,7 +71,9 @@ FROM ({_PENDING}) WHERE lock_flag = 0 AND stage_code = 0 AND outcome = 'Pass'
 """
 
 WRITE_MAIL_FILES = f"""
-WITH records AS (SELECT req_id, list_value(unpack(COLUMNS(* EXCLUDE (req_id))::VARCHAR)) AS fields FROM ({MAIL_RECORDS}))
+WITH records AS (
+    SELECT req_id, list_value(unpack(COLUMNS(* EXCLUDE (req_id))::VARCHAR)) AS fields FROM ({MAIL_RECORDS})
+)
 SELECT req_id, req_id || '/' || mail_name AS path,
     array_to_string(['"' || replace(coalesce(field, ''), '"', '""') || '"' FOR field IN fields], ',') AS line
 FROM records JOIN ({_PENDING}) USING (req_id)

@@ -24,7 +24,7 @@ from wardpost.plans.rules import lacks_address, lacks_name, validate_requests
 from wardpost.plans.states import as_new_rows
 from wardpost.settings import RunContext
 from wardpost.sources.store import Store
-from wardpost.sources.workspace import materialize
+from wardpost.sources.workspace import discarding_intermediates, materialize
 
 QUARANTINE = "account_quarantine"
 
@@ -184,6 +184,7 @@ def account_additions(
     return {**account_tables(numbered, host), QUARANTINE: rejected(parsed)}
 
 
+@discarding_intermediates()
 def load_accounts(store: Store, documents: DataFrame, context: RunContext, with_financials: bool = True) -> DataFrame:
     """Make one request of each document, in all tables or none, and return the new requests."""
     batch = context.batch("accounts")

@@ -15,7 +15,7 @@ from wardpost.plans.states import is_claimable
 from wardpost.settings import RunContext
 from wardpost.sources.service import Service, call_service
 from wardpost.sources.store import Store
-from wardpost.sources.workspace import materialize
+from wardpost.sources.workspace import discarding_intermediates, materialize
 
 CHECKOUTS = "checkouts"
 
@@ -75,6 +75,7 @@ def latest_responses(tasks: DataFrame, responses: DataFrame) -> DataFrame:
     return matched.select("worklist_id", "facility_code", "response.doc_id", "response.call_error")
 
 
+@discarding_intermediates()
 def check_out_pending(
     store: Store, responses: DataFrame, context: RunContext, with_financials: bool = True
 ) -> DataFrame:

@@ -264,7 +264,9 @@ checkouts AS (
 
 _NEXT_REQUEST_ID = "(SELECT coalesce(max(req_id), 0) FROM requests) + row_number()"
 
-SCAN_JSON_DOCUMENTS = "SELECT doc_id, payload, strlen(payload) AS size_bytes FROM worklist_documents WHERE payload <> ''"
+SCAN_JSON_DOCUMENTS = """
+SELECT doc_id, payload, strlen(payload) AS size_bytes FROM worklist_documents WHERE payload <> ''
+"""
 
 SHRED_WORKLIST = f"""
 WITH {TASK_TABLES}
@@ -369,20 +371,23 @@ QUALIFY row_number() OVER (account ORDER BY received_at DESC, doc_id DESC) = 1
 
 UPSERT_LATEST_ACCOUNTS = f"WITH {ACCOUNT_TABLES} {CURRENT_ACCOUNTS}"
 
-PAYLOAD_PATH_PROFILE = r"""
-WITH objects AS (
-    SELECT doc_id, received_at, payload FROM account_documents
+PAYLOAD_PATH_PROFILE = """
+WITH RECURSIVE nodes AS (
+    SELECT doc_id, received_at, '$' AS path, payload::JSON AS node FROM account_documents
     WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END
+    UNION ALL
+    SELECT doc_id, received_at, path || coalesce('.' || unnest(json_keys(node)), '[]'),
+        unnest(json_extract(node, '$.*') || json_extract(node, '$[*]'))
+    FROM nodes
 )
-SELECT regexp_replace(node.fullkey, '\[\d+\]', '[]', 'g') AS path,
+SELECT path,
     CASE
-        WHEN node.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
-        WHEN node.type = 'VARCHAR' THEN 'string'
-        ELSE lower(node.type)
+        WHEN json_type(node) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        WHEN json_type(node) = 'VARCHAR' THEN 'string'
+        ELSE lower(json_type(node))
     END AS json_kind,
     count(*) AS occurrences, count(DISTINCT doc_id) AS document_count,
     min(received_at) AS first_seen, max(received_at) AS last_seen
-FROM objects, json_tree(payload) node
-WHERE node.fullkey <> '$'
+FROM nodes WHERE path <> '$'
 GROUP BY 1, 2
 """

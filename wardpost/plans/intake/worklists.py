@@ -16,7 +16,7 @@ from wardpost.plans.rules import dismiss_bad_debt
 from wardpost.plans.states import as_new_rows
 from wardpost.settings import RunContext
 from wardpost.sources.store import Store
-from wardpost.sources.workspace import materialize
+from wardpost.sources.workspace import discarding_intermediates, materialize
 
 QUARANTINE = "worklist_quarantine"
 
@@ -67,6 +67,7 @@ def worklist_additions(store: Store, documents: DataFrame, host: str) -> dict[st
     return {"worklist": worklist_rows(tasks, host), QUARANTINE: rejected(parsed)}
 
 
+@discarding_intermediates()
 def load_worklist(store: Store, documents: DataFrame, context: RunContext) -> DataFrame:
     """Append every task of `documents` to the worklist, known or not, and return the new rows."""
     batch = context.batch("worklist")
@@ -96,6 +97,7 @@ def classify_tasks(tasks: DataFrame, worklist: DataFrame) -> DataFrame:
     return matched.select(*tasks.columns, action.alias("action"), "known_worklist_id")
 
 
+@discarding_intermediates()
 def merge_worklist(store: Store, documents: DataFrame, context: RunContext) -> DataFrame:
     """Append only the tasks that the worklist lacks, and return the decision on every task.
 

@@ -43,7 +43,9 @@ def dismissal_risks(requests: DataFrame, charges: DataFrame, train_before: date)
         weightCol="count", regParam=_PRIOR_STRENGTH / sum(seen.values()), standardization=False, maxIter=50, tol=1e-4
     )
     scored = regression.fit(hasher.transform(cells)).transform(hasher.transform(_with_features(recent, charges)))
-    return scored.select("req_id", vector_to_array(F.col("probability"))[1].alias("dismissal_risk"))
+    # The last digits depend on the order in which tasks added up their gradients.
+    risk = F.round(vector_to_array(F.col("probability"))[1], 6)
+    return scored.select("req_id", risk.alias("dismissal_risk"))
 
 
 def _with_features(requests: DataFrame, charges: DataFrame) -> DataFrame:

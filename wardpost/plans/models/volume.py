@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 import numpy as np
+from numpy.polynomial import Polynomial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +49,10 @@ def forecast_volume(requests: DataFrame, first_day: date, last_day: date, horizo
 def _extend(totals: np.ndarray, horizon_days: int) -> np.ndarray:
     """Continue a daily series as a straight trend times a factor for each day of the week."""
     past, future = np.split(np.arange(len(totals) + horizon_days), [len(totals)])
-    trend = np.polynomial.Polynomial.fit(past, totals, deg=1 if len(past) >= 14 else 0, domain=[0, len(past)])
+    trend = Polynomial([totals.mean()])
+    if len(past) >= 14:
+        # Whole weeks, because single days would tilt the line towards the weekday that comes last.
+        trend = Polynomial.fit(past[3:-3], np.convolve(totals, np.ones(7) / 7, "valid"), deg=1)
     usual = np.bincount(past % 7, trend(past), minlength=7)
     factors = np.divide(np.bincount(past % 7, totals, minlength=7), usual, out=np.ones(7), where=usual > 0)
     return np.maximum(trend(future), 0) * factors[future % 7]

@@ -13,6 +13,7 @@ from wardpost.sources.workspace import materialize
 
 WILDCARD = "<*>"
 
+_TRACE_FRAME = r"\n[ \t]+at [^\n]*"
 # What is a variable by its looks alone: a quoted value, a path, or a word with a digit in it.
 _VARIABLE = r'"[^"\n]*"|(?<!\S)[^\s/\\]*+[/\\]\S*|(?<![\w-])[A-Za-z_-]*+\d[\w-]*+(?:[.:]\d++)*+'
 
@@ -31,31 +32,33 @@ def free_text_messages(events: DataFrame, attempts: DataFrame) -> DataFrame:
 def message_patterns(messages: DataFrame, new_since: datetime, min_variants: int = 5) -> DataFrame:
     """One row per source and pattern, with counts, an example, and whether it `is_new`.
 
-    First, whatever looks like a variable is masked, and the repeated lines of a trace are dropped.
-    Then the data decides: where `min_variants` or more texts differ in one word only, that word is
-    a variable too. Texts that differ in more are kept apart, so a rare failure is never absorbed
-    by a common one.
+    First, whatever looks like a variable is masked, and the frames of a trace are taken out and
+    counted in `with_trace`. Then the data decides: where `min_variants` or more texts differ in one
+    word only, that word is a variable too. Texts that differ in more are kept apart, so a rare
+    failure is never absorbed by a common one.
     """
-    masked = F.regexp_replace("message", _VARIABLE, WILDCARD)
-    lines = F.array_distinct(F.transform(F.split(masked, r"\r?\n"), lambda line: F.trim(line)))
-    single = messages.select(
-        "source",
-        F.trim(F.regexp_replace(F.array_join(lines, " "), r"\s+", " ")).alias("pattern"),
-        F.lit(1).alias("occurrences"),
-        F.col("is_error").cast("int").alias("error_count"),
-        F.col("seen_at").alias("first_seen"),
-        F.col("seen_at").alias("last_seen"),
-        F.col("message").alias("example"),
+    # Most messages differ only in their digits. Merging those first leaves few for the costly masks.
+    shapes = _merge_equal_patterns(
+        messages.select(
+            "source",
+            F.regexp_replace("message", "[0-9]+", "0").alias("pattern"),
+            F.lit(1).alias("occurrences"),
+            F.col("is_error").cast("int").alias("error_count"),
+            F.col("message").rlike(_TRACE_FRAME).cast("int").alias("with_trace"),
+            F.col("seen_at").alias("first_seen"),
+            F.col("seen_at").alias("last_seen"),
+            F.col("message").alias("example"),
+        )
     )
-    texts = materialize(_merge_equal_patterns(single), "masked-messages")
-    patterns = _merge_equal_patterns(_mask_varying_word(texts, min_variants))
+    masked = F.regexp_replace(F.regexp_replace("pattern", _TRACE_FRAME, ""), _VARIABLE, WILDCARD)
+    texts = _merge_equal_patterns(shapes.withColumn("pattern", F.trim(F.regexp_replace(masked, r"\s+", " "))))
+    patterns = _merge_equal_patterns(_mask_varying_word(materialize(texts, "masked-messages"), min_variants))
     return patterns.withColumn("is_new", F.col("first_seen") >= F.lit(new_since))
 
 
 def _merge_equal_patterns(rows: DataFrame) -> DataFrame:
     return rows.groupBy("source", "pattern").agg(
-        F.sum("occurrences").alias("occurrences"),
-        F.sum("error_count").alias("error_count"),
+        *(F.sum(column).alias(column) for column in ("occurrences", "error_count", "with_trace")),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.min("example").alias("example"),

@@ -43,7 +43,8 @@ covers AS (
     SELECT req_id, nullif(arg_max(sent_id, sent_on), req_id) AS covered_by
     FROM grouped JOIN sent USING (group_no) WHERE sent_on <= req_date GROUP BY req_id
 )
-SELECT req_id, covered_by IS NULL AS send, covered_by FROM requests LEFT JOIN covers USING (req_id) WHERE status_code = 1
+SELECT req_id, covered_by IS NULL AS send, covered_by
+FROM requests LEFT JOIN covers USING (req_id) WHERE status_code = 1
 """
 
 PATIENT_ADDRESS_HISTORY = f"""

@@ -29,8 +29,8 @@ WITH messages AS (
 ),
 listed AS (
     SELECT source_table, count(*) OVER (PARTITION BY source_table) AS table_total,
-        list_distinct([lower(trim(piece, ' ')) FOR piece IN string_split(validation_msg, ';') IF trim(piece, ' ') <> ''])
-            AS pieces,
+        [lower(trim(piece, ' ')) FOR piece IN string_split(validation_msg, ';')] AS trimmed,
+        list_distinct([piece FOR piece IN trimmed IF piece <> '']) AS pieces,
         if(len(pieces) > 0, pieces, ['(none)']) AS reasons
     FROM messages
 )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardpost.settings import RunContext
+from wardpost.sources.store import Store
 from wardpost.sources.tables import literal_table
 
 RUN_LOG = "run_log"
@@ -30,3 +31,8 @@ def run_log(items: DataFrame, level: Column, message: Column, task: str, context
         F.lit(context.batch(task)).alias("current_task"),
         "message",
     )
+
+
+def log_of_run(store: Store, context: RunContext) -> DataFrame:
+    """The stored log lines of all the tasks of one run."""
+    return store.read(RUN_LOG).where(F.col("current_task").startswith(context.batch("")))

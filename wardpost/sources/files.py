@@ -47,6 +47,12 @@ def copy_files(copies: DataFrame, source_folder: str, target_folder: str) -> Dat
     return materialize(_for_each_row(copies, ["path", "name"], copy, "error"), "copied-files")
 
 
+def find_files(files: DataFrame, folder: str) -> DataFrame:
+    """Add an `error`, now, to the rows whose file at the relative `path` cannot be read."""
+    source = _shared_folder(files.sparkSession, folder)
+    return materialize(_for_each_row(files, ["path"], _error_of(source.read), "error"), "found-files")
+
+
 def read_files(files: DataFrame, folder: str) -> DataFrame:
     """Add the binary `content` of the file at each row's relative `path`."""
     source = _shared_folder(files.sparkSession, folder)
@@ -94,6 +100,8 @@ def _error_of(operation: Callable[..., None]) -> Callable[..., str | None]:
     def attempt(*arguments) -> str | None:
         try:
             operation(*arguments)
+        except FileNotFoundError:
+            return "File not found"
         except (OSError, ValueError) as failure:
             return str(failure)
         return None
@@ -102,7 +110,12 @@ def _error_of(operation: Callable[..., None]) -> Callable[..., str | None]:
 
 
 def _for_each_row(
-    rows: DataFrame, inputs: Sequence[str], operation: Callable, name: str, binary: bool = False, drop: Sequence[str] = ()
+    rows: DataFrame,
+    inputs: Sequence[str],
+    operation: Callable,
+    name: str,
+    binary: bool = False,
+    drop: Sequence[str] = (),
 ) -> DataFrame:
     """Add the text or bytes that `operation` returns for each row's `inputs` as column `name`."""
     kept = [column for column in rows.columns if column not in drop]

@@ -53,3 +53,10 @@ class Folder:
 
     def _child(self, name: str):
         return self._path_type(self._path, name)
+
+
+def require_folders(spark: SparkSession, *locations: str) -> None:
+    """Raise FileNotFoundError, naming all that are absent, unless every location exists."""
+    absent = [str(location) for location in locations if not Folder(spark, location).exists()]
+    if absent:
+        raise FileNotFoundError(f"not found: {', '.join(absent)}")

@@ -12,9 +12,12 @@ def land_documents(documents: DataFrame, folder: str) -> None:
         F.concat(F.col("doc_id").cast("string"), F.lit(".json")).alias("path"),
         F.col("payload").cast("binary").alias("content"),
     )
-    failure = write_files(files, folder).where(F.isnotnull("error")).first()
-    if failure:
-        raise OSError(f"could not land {failure['path']} in {folder}: {failure['error']}")
+    _write_all(files, folder)
+
+
+def land_templates(templates: DataFrame, folder: str) -> None:
+    """Write the `template_files` table out as a template folder. Raises if a file fails."""
+    _write_all(templates.select(F.col("file_name").alias("path"), "content"), folder)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,3 +46,9 @@ def read_templates(spark: SparkSession, folder: str) -> DataFrame:
         F.col("modificationTime").alias("modified_at"),
         "content",
     )
+
+
+def _write_all(files: DataFrame, folder: str) -> None:
+    failure = write_files(files, folder).where(F.isnotnull("error")).first()
+    if failure:
+        raise OSError(f"could not land {failure['path']} in {folder}: {failure['error']}")

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from wardpost import schemas
 from wardpost.functions.columns import holds
 from wardpost.session import run_together
-from wardpost.sources.folders import Folder
+from wardpost.sources.folders import Folder, require_folders
 from wardpost.sources.tables import empty_table, table_path
 from wardpost.sources.workspace import new_folder
 
@@ -51,6 +51,7 @@ class Store:
         self.root = self._ledger.location.removesuffix("/_ledger")
         self._batches: dict[str, list[_Part]] = {}
         self._tables: dict[str, list[_Part]] = {}
+        self._highest_ids: dict[tuple[str, str], tuple[list[_Part], int | None]] = {}
         while self._ledger.contains(self._next_entry()):
             entry = json.loads(self._ledger.read_text(self._next_entry()))
             self._remember(entry["batch"], [_Part(**part) for part in entry["parts"]])
@@ -88,10 +89,15 @@ class Store:
         return self._scan([written[table]])
 
     def highest_id(self, table: str, column: str) -> int:
-        """The highest id in a table, or 0 if it is empty."""
-        if not self.has_table(table):
-            return 0
-        return self.read(table).agg(F.zeroifnull(F.max(column))).first()[0]
+        """The highest id in a table, or 0 if it is empty. Later calls scan only what was appended."""
+        parts = self._tables.get(table, [])
+        scanned, highest = self._highest_ids.get((table, column), ([], None))
+        if parts[: len(scanned)] != scanned:
+            scanned, highest = [], None
+        if appended := parts[len(scanned) :]:
+            highest = self._scan(appended).agg(F.greatest(F.max(column), F.lit(highest))).first()[0]
+        self._highest_ids[table, column] = (list(parts), highest)
+        return highest or 0
 
     def commit(self, batch: str, append: Tables | None = None, replace: Tables | None = None) -> None:
         """Replace some tables and append to some, atomically. A known batch changes nothing."""
@@ -119,12 +125,11 @@ class Store:
         """
         if self.has_batch(batch):
             return
-        parts = []
-        for table, path in paths.items():
-            source = Folder(self.spark, path)
-            if not source.exists():
-                raise FileNotFoundError(path)
-            parts.append(_Part(table, source.location, schemas.TABLES[table].jsonValue(), replaces_earlier=True))
+        require_folders(self.spark, *paths.values())
+        parts = [
+            _Part(table, Folder(self.spark, path).location, schemas.TABLES[table].jsonValue(), replaces_earlier=True)
+            for table, path in paths.items()
+        ]
         self._publish(batch, parts)
 
     def _scan(self, parts: list[_Part], schema: StructType | None = None) -> DataFrame:

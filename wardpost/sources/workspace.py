@@ -8,13 +8,31 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardpost.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+class _Intermediate(Folder):
+    """A folder that this run has named and filled itself, and is therefore free to remove."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, new_folder(spark, purpose))
+
+    def discard(self) -> None:
+        self._files.delete(self._path, True)
+
+
+_to_discard: ContextVar[list[_Intermediate]] = ContextVar("intermediate tables")
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path on shared storage that nothing else uses, below a folder named for this application."""
     application = spark.sparkContext.applicationId
@@ -29,7 +47,26 @@ def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once, now, and return a scan of the stored result."""
-    return write_and_read(rows, new_folder(rows.sparkSession, purpose))
+    folder = _Intermediate(rows.sparkSession, purpose)
+    stored = write_and_read(rows, folder.location)
+    _to_discard.get([]).append(folder)
+    return stored
+
+
+@contextmanager
+def discarding_intermediates() -> Iterator[None]:
+    """Remove the tables that `materialize` wrote within the block, or the decorated call, at its end.
+
+    For jobs that leave their results in a store. A lazy result would still need those tables.
+    """
+    made: list[_Intermediate] = []
+    token = _to_discard.set(made)
+    try:
+        yield
+    finally:
+        _to_discard.reset(token)
+        for folder in made:
+            folder.discard()
 
 
 def _shared_root(spark: SparkSession) -> str:

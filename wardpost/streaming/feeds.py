@@ -10,7 +10,7 @@ from wardpost import schemas
 from wardpost.sources.folders import Folder
 from wardpost.sources.store import Store
 from wardpost.sources.tables import read_table
-from wardpost.sources.workspace import new_folder
+from wardpost.sources.workspace import discarding_intermediates, new_folder
 
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -35,7 +35,8 @@ def drain(stream: DataFrame, store: Store, name: str, commit: Callable[[DataFram
     def commit_once(rows: DataFrame, number: int) -> None:
         batch = f"stream {name}/{number}"
         if not store.has_batch(batch):
-            commit(rows, batch)
+            with discarding_intermediates():
+                commit(rows, batch)
 
     writer = stream.writeStream.foreachBatch(commit_once).trigger(availableNow=True)
     query = writer.option("checkpointLocation", f"{store.root}/_streams/{name}").start()

@@ -28,7 +28,7 @@ def stream_fulfil(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the requests through fulfilment, and return how each claimed one ended."""
     store, requests = scratch_store(spark), replay_table(spark, data_dir, "requests")
     fulfil.fulfil_stream(requests, store, read_forms(spark, data_dir), defaults.FULFILMENT, defaults.CONTEXT)
-    return store.read(OUTCOMES)
+    return store.read(OUTCOMES).drop("failure")
 
 
 def stream_request_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +50,4 @@ def stream_unanswered_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark)
     listed, answered = (replay_table(spark, data_dir, table) for table in ("worklist_documents", "account_documents"))
     unanswered.watch_for_answers(listed, answered, store)
-    return store.read(unanswered.UNANSWERED_TASKS)
+    return unanswered.unanswered_tasks(store)

@@ -8,7 +8,7 @@ next hour has one before its deadline. So tasks and responses are never paired.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardpost.functions.columns import holds
+from wardpost.functions.columns import ColumnOrName, holds
 from wardpost.functions.text import has_text
 from wardpost.functions.times import SECONDS_PER_HOUR
 from wardpost.operators.joins import lookup
@@ -16,45 +16,55 @@ from wardpost.plans.intake.checkout import CALL_COLUMNS, CALL_KEY, call_key
 from wardpost.plans.intake.documents import accepted
 from wardpost.plans.intake.worklists import listed_tasks, parse_worklist_documents
 from wardpost.plans.rules import is_bad_debt
+from wardpost.sources.merged import MergedTable
 from wardpost.sources.store import Store
 from wardpost.sources.workspace import materialize
 from wardpost.streaming.feeds import drain
 
-UNANSWERED_TASKS = "unanswered_tasks"
 _RESPONSE_HOURS = "response_hours"
+_TASK = ("doc_id", "task_no", "listed_at", *CALL_COLUMNS)
+
+# The tasks that had no answer when they arrived, and whether a late response has `answered` them.
+_WAITING = MergedTable("waiting_tasks", lambda rows: rows.groupBy(*_TASK).agg(F.bool_or("answered").alias("answered")))
 
 
 def watch_for_answers(worklist_documents: DataFrame, account_documents: DataFrame, store: Store) -> None:
-    """Keep `UNANSWERED_TASKS` equal to the pending tasks that no response so far answers in time.
+    """Bring `unanswered_tasks` up to date with what has newly landed in both streams.
 
-    Either side may arrive first: new tasks meet the stored responses, and a late response still
-    takes its tasks off the list.
+    Either side may arrive first: new tasks meet the stored responses of their hours, and a late
+    response meets the waiting tasks of its hours.
     """
     tasks = listed_tasks(accepted(parse_worklist_documents(worklist_documents))).where(~holds(is_bad_debt()))
     answers = account_documents.where(F.isnull("call_error") & has_text("payload")).dropna(subset=list(CALL_COLUMNS))
-    both = tasks.select("doc_id", "task_no", "received_at", *CALL_COLUMNS).unionByName(
-        answers.select("received_at", *CALL_COLUMNS), allowMissingColumns=True
+    both = (
+        tasks.withColumnRenamed("received_at", "listed_at")
+        .select(*_TASK)
+        .unionByName(answers.select("received_at", *CALL_COLUMNS), allowMissingColumns=True)
     )
 
     def commit(rows: DataFrame, batch: str) -> None:
         rows = materialize(rows, "tasks-and-answers")
-        waiting = rows.where(F.isnotnull("task_no")).withColumnRenamed("received_at", "listed_at")
-        hours = new_hours = _response_hours(rows.where(F.isnull("task_no")))
-        if store.has_table(UNANSWERED_TASKS):
-            # The stored tasks have met the stored responses before; only the new ones need them.
-            low, high = waiting.agg(F.min(_hour("listed_at")), F.max(_hour("listed_at")) + 1).first()
+        candidates = rows.where(F.isnotnull("listed_at")).select(*_TASK, F.lit(True).alias("is_new"))
+        hours = new_hours = _response_hours(rows.where(F.isnotnull("received_at")))
+        if store.has_table(_WAITING.name):
+            hour = _hour(F.coalesce("listed_at", "received_at"))
+            low, high = rows.agg(F.min(hour) - 1, F.max(hour) + 2).first()
             hours = hours.unionByName(store.read(_RESPONSE_HOURS).where(F.col("hour").between(low, high)))
-            waiting = waiting.unionByName(store.read(UNANSWERED_TASKS))
-        store.commit(
-            batch,
-            replace={UNANSWERED_TASKS: _unanswered(waiting, hours).distinct()},
-            append={_RESPONSE_HOURS: new_hours},
-        )
+            start, end = (F.timestamp_seconds(F.lit(edge).cast("long") * SECONDS_PER_HOUR) for edge in (low, high))
+            waiting = unanswered_tasks(store).where(F.col("listed_at").between(start, end))
+            candidates = candidates.unionByName(waiting.withColumn("is_new", F.lit(False)))
+        changes = _with_answered(candidates, hours).where(F.col("is_new") != F.col("answered"))
+        _WAITING.merge(store, batch, changes.drop("is_new"), also_append={_RESPONSE_HOURS: new_hours})
 
     drain(both, store, "unanswered", commit)
 
 
-def _hour(moment: str) -> Column:
+def unanswered_tasks(store: Store) -> DataFrame:
+    """The pending tasks that no response so far answers within an hour of their listing."""
+    return _WAITING.read(store).where(~F.col("answered")).drop("answered")
+
+
+def _hour(moment: ColumnOrName) -> Column:
     return F.floor(F.unix_seconds(moment) / SECONDS_PER_HOUR)
 
 
@@ -64,7 +74,7 @@ def _response_hours(responses: DataFrame) -> DataFrame:
     )
 
 
-def _unanswered(tasks: DataFrame, hours: DataFrame) -> DataFrame:
+def _with_answered(tasks: DataFrame, hours: DataFrame) -> DataFrame:
     hour, own_hour = F.col("hour"), F.col("task_hour") == F.col("hour")
     reach = (
         hours.withColumn("task_hour", F.explode(F.array(hour, hour - 1)))
@@ -78,4 +88,4 @@ def _unanswered(tasks: DataFrame, hours: DataFrame) -> DataFrame:
     wait_micros = F.unix_micros("first_in_next") - F.unix_micros("listed_at")
     answered = (F.col("last_in_hour") >= F.col("listed_at")) | (wait_micros <= SECONDS_PER_HOUR * 1_000_000)
     matched = lookup(keyed, reach, [*CALL_KEY, "task_hour"], "left", spread_by=["doc_id", "task_no"])
-    return matched.where(~holds(answered)).select(*tasks.columns)
+    return matched.select(*tasks.columns, holds(answered).alias("answered"))
