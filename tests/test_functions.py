@@ -103,10 +103,10 @@ def test_conversions_are_strict_and_exact(spark):
     day = date(2023, 6, 14)
     dates = {"2023-06-14": day, "2023-06-14T23:30:00-05:00": day}
     assert_maps(spark, convert(F.col("x"), DATE), dates | dict.fromkeys(["2023-02-30", "2023-6-14", "2023", ""]))
-    units = {"-32768": -32768, "32768": None, "1.5": None, "two": None}
+    units = {"-32768": -32768, "32768": None, "1.5": None, "two": None, "1e2": None, "2.": None}
     assert_maps(spark, convert(F.col("x"), SMALLINT), units)
     rounded = {"1.005": "1.01", "-2.675": "-2.68", "99999999.994": "99999999.99"}
-    refused = dict.fromkeys(["99999999.995", "1e3", "1,204.50", "NaN"])
+    refused = dict.fromkeys(["99999999.995", "1e3", "1,204.50", "NaN", "1.2.3", ".", "1 2", "1-", "+-1"])
     assert_maps(spark, convert(F.col("x"), AMOUNT), {key: Decimal(value) for key, value in rounded.items()} | refused)
 
 

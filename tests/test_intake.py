@@ -188,7 +188,7 @@ def test_a_late_older_document_never_replaces_a_newer_one(spark, store):
     newer = frame(spark, "account_documents", [account_document(1, received_at=at(days=1))])
     older = frame(spark, "account_documents", [account_document(2, "a1 ")])
     for batch, documents in [("first", newer), ("second", older), ("first", newer)]:
-        upsert_accounts(store, batch, documents)
+        upsert_accounts(store, batch, accounts.accepted_accounts(documents))
     assert rows_of(CURRENT_ACCOUNTS.read(store), "doc_id", "versions", "first_received_at") == [(1, 2, at())]
 
 

@@ -14,12 +14,8 @@ from wardpost.functions.columns import ColumnOrName, holds
 
 TEXT, DATE, SMALLINT, AMOUNT = "string", "date", "smallint", "decimal(10,2)"
 
-# The spellings that each type accepts. Spark's casts alone would also take '2023-1' and '1e3'.
-_SPELLINGS = {
-    DATE: r"\A\d{4}-\d\d-\d\d(T.+)?\z",
-    SMALLINT: r"\A *[+-]?\d+ *\z",
-    AMOUNT: r"\A *[+-]?(\d+(\.\d*)?|\.\d+) *\z",
-}
+# Spark's casts alone would also take '2023-1' as a date and '1e3' as an amount.
+_SPELLINGS = {DATE: r"\A\d{4}-\d\d-\d\d(?:\z|T.)", AMOUNT: r"\A[\d. +-]++\z"}
 
 _END_MARK = "wardpost: end of document"
 
@@ -80,4 +76,5 @@ def convert(text: Column, data_type: str) -> Column:
     A date is the one written, whatever time and zone follow it. An amount is rounded to cents,
     half away from zero, without passing through a float.
     """
-    return F.when(text.rlike(_SPELLINGS[data_type]), text.try_cast(data_type))
+    value = text.try_cast(data_type)
+    return F.when(text.rlike(_SPELLINGS[data_type]), value) if data_type in _SPELLINGS else value

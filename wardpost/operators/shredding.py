@@ -32,8 +32,9 @@ class Field:
     def can_fail(self) -> bool:
         return self.data_type != TEXT
 
-    def raw(self, parent: Node) -> Column:
-        text = parent.child(self.path).text()
+    def raw(self, parent: Node, scalars_only: bool) -> Column:
+        node = parent.child(self.path)
+        text = node.text() if scalars_only or not self.can_fail else node.read(TEXT)
         return text if self.width is None else fit_width(text, self.width)
 
     def typed(self, raw: Column) -> Column:
@@ -62,9 +63,9 @@ class Entries:
         """Without the text fields, for a node that must be validated but is not loaded."""
         return replace(self, members=tuple(member for member in self.members if member.can_fail))
 
-    def raw(self, parent: Node) -> Column:
+    def raw(self, parent: Node, scalars_only: bool) -> Column:
         def read(entry: Column) -> Column:
-            return F.struct(*(member.raw(Node(entry)).alias(member.name) for member in self.members))
+            return F.struct(*(member.raw(Node(entry), scalars_only).alias(member.name) for member in self.members))
 
         return F.transform((parent.child(self.path) if self.path else parent).entries(), read)
 
@@ -136,9 +137,11 @@ def _steps(member: Field | Entries, application: str) -> tuple[Column, Column, C
     Building these takes thousands of calls into the JVM, so it is done once per Spark application
     and not for every load or micro-batch.
     """
-    raw, typed = F.col("_raw")[member.name], F.col("values")[member.name]
-    return (
-        member.raw(document_root(F.col("_parsed"))).alias(member.name),
-        member.typed(raw).alias(member.name),
-        member.failed(raw, typed).alias(member.name) if member.can_fail else None,
-    )
+    root, raw, typed = document_root(F.col("_parsed")), F.col("_raw")[member.name], F.col("values")[member.name]
+    failed = None
+    if member.can_fail:
+        # Telling scalars from objects and arrays is costly, and the latter never convert anyway. So
+        # dates and numbers are read without that check, and again with it if one did not convert.
+        confirmed = member.failed(member.raw(root, scalars_only=True), typed)
+        failed = (member.failed(raw, typed) & confirmed).alias(member.name)
+    return member.raw(root, scalars_only=False).alias(member.name), member.typed(raw).alias(member.name), failed

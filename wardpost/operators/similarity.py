@@ -10,9 +10,10 @@ Two exact methods share the work:
 The first handles pieces that few texts have, and the second all texts that touch a crowded piece.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardpost.functions.columns import nested_literal
 from wardpost.operators.joins import lookup, salted_join
 from wardpost.sources.workspace import materialize
 
@@ -34,18 +35,8 @@ def similar_texts(texts: DataFrame, crowd_size: int = _CROWD_SIZE) -> DataFrame:
     `texts` has a unique `id`, a `block` and a `text`, without nulls and without the same text
     twice in a block. It is read several times and should be a plain scan.
     """
-    own = _with_signatures(texts, F.array(*(_piece(0, number, 0) for number in range(3))))
-    sought = _with_signatures(
-        texts,
-        F.array(
-            *(
-                _piece(surplus, number, shift)
-                for surplus, pieces in _PIECE_SHIFTS.items()
-                for number, shifts in enumerate(pieces)
-                for shift in shifts
-            )
-        ),
-    )
+    own = _piece_signatures(texts, {0: ((0,), (0,), (0,))})
+    sought = _piece_signatures(texts, _PIECE_SHIFTS)
     crowded = materialize(own.groupBy("signature").count().where(F.col("count") > crowd_size), "crowded-pieces")
     if crowded.isEmpty():
         return _verified_pairs(sought, own).distinct()
@@ -57,15 +48,19 @@ def similar_texts(texts: DataFrame, crowd_size: int = _CROWD_SIZE) -> DataFrame:
     return _verified_pairs(sought, rare).unionByName(_verified_pairs(variants, variants)).distinct()
 
 
-def _piece(surplus: int, number: int, shift: int) -> Column:
-    """The signature that piece `number` of a text shorter by `surplus` has, if it lies `shift` further."""
-    length = F.length("text") - surplus
-    start, end = ((length * edge / 3).cast("int") for edge in (number, number + 1))
-    return F.xxhash64("block", length, F.lit(number), F.substring("text", start + (shift + 1), end - start))
-
-
-def _with_signatures(texts: DataFrame, signatures: Column) -> DataFrame:
-    return texts.select("id", "block", "text", F.explode(signatures).alias("signature"))
+def _piece_signatures(texts: DataFrame, piece_shifts: dict[int, tuple]) -> DataFrame:
+    """One signature per place at which a text could hold a piece of one that is `surplus` shorter."""
+    places = [
+        {"surplus": surplus, "piece": piece, "shift": shift}
+        for surplus, pieces in piece_shifts.items()
+        for piece, shifts in enumerate(pieces)
+        for shift in shifts
+    ]
+    length = F.length("text") - F.col("surplus")
+    start, end = ((length * edge / 3).cast("int") for edge in (F.col("piece"), F.col("piece") + 1))
+    signature = F.xxhash64("block", length, "piece", F.substring("text", start + F.col("shift") + 1, end - start))
+    placed = texts.select("*", F.inline(nested_literal(places, "array<struct<surplus: int, piece: int, shift: int>>")))
+    return placed.select("id", "block", "text", signature.alias("signature"))
 
 
 def _deletion_signatures(texts: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Totals and plausibility checks over the stored charge lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardpost import schemas
@@ -19,29 +19,43 @@ _PERCENTILE_ACCURACY = 1_000
 def ledger_totals(charges: DataFrame, requests: DataFrame) -> DataFrame:
     """Totals by facility, ledger account and month (`depth` 3), with subtotals up to depth 0.
 
-    Lines are first reduced to one row per request, account and month, so a request with very many
-    lines weighs no more on the join than any other. Lines of unknown requests have no facility.
+    Lines are first reduced to one cell per request, account and month, so however many lines a
+    request has, it has no more cells than its facility has rows in the result. Marking the first
+    cell of each request, and of each of its accounts, turns the distinct counts into plain sums.
+    Lines of unknown requests have no facility.
     """
-    sums = [F.sum(column).alias(column) for column in ("line_count", "total_units", "total_amt")]
-    per_request = charges.groupBy(
+    cells = charges.groupBy(
         "req_id", canonical("gl_code").alias("gl_code"), month_start("posted_date").alias("posted_month")
-    ).agg(F.count("*").alias("line_count"), F.sum("units").alias("total_units"), F.sum("charge_amt").alias("total_amt"))
+    ).agg(F.count("*").alias("lines"), F.sum("units").alias("units"), F.sum("charge_amt").alias("amount"))
     facilities = requests.select("req_id", canonical("facility_code").alias("facility_code"))
+    by_account = Window.partitionBy("req_id").orderBy("gl_code")
+    place = F.row_number().over(by_account)
+    marked = cells.join(facilities, "req_id", "left").withColumns(
+        {"opens_request": place == 1, "opens_account": place == F.rank().over(by_account)}
+    )
 
     levels = ["facility_code", "gl_code", "posted_month"]
+    monthly = marked.groupBy(*levels).agg(
+        *(F.sum(column).alias(column) for column in ("lines", "units", "amount")),
+        F.count("*").alias("in_month"),
+        F.count_if("opens_account").alias("in_account"),
+        F.count_if("opens_request").alias("in_facility"),
+    )
     depth = F.lit(len(levels)) - F.bit_count(F.grouping_id())
-    by_facility = (
-        per_request.join(facilities, "req_id", "left")
-        .groupingSets([levels[:1], levels[:2], levels], *levels)
-        .agg(depth.alias("depth"), F.count_distinct("req_id").alias("request_count"), *sums)
+    request_count = (
+        F.when(depth == 3, F.sum("in_month")).when(depth == 2, F.sum("in_account")).otherwise(F.sum("in_facility"))
+    )
+    totals = monthly.rollup(*levels).agg(
+        depth.alias("depth"),
+        F.sum("lines").alias("line_count"),
+        request_count.alias("request_count"),
+        F.sum("units").alias("total_units"),
+        F.sum("amount").alias("total_amt"),
     )
-    # A request has one facility, so even the distinct counts of depth 1 add up to the grand total.
-    counted_at = F.when(F.col("depth") == 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array("depth"))
+    # A rollup of no rows has no grand total.
     grand_total = literal_table(charges.sparkSession, [{"depth": 0}], "depth: int")
     return (
-        by_facility.withColumn("depth", F.explode(counted_at))
-        .withColumn("facility_code", F.when(F.col("depth") > 0, F.col("facility_code")))
-        .unionByName(grand_total, allowMissingColumns=True)
+        totals.unionByName(grand_total, allowMissingColumns=True)
         .groupBy("depth", *levels)
         .agg(
             *(F.zeroifnull(F.sum(column)).alias(column) for column in ("line_count", "request_count", "total_units")),

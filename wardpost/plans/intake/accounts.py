@@ -175,11 +175,8 @@ def stage_account_documents(documents: DataFrame, with_financials: bool) -> Data
     return materialize(parsed, "account-documents")
 
 
-def account_additions(
-    store: Store, documents: DataFrame, host: str, with_financials: bool = True
-) -> dict[str, DataFrame]:
-    """What loading `documents` appends to the requests, the financial tables and the quarantine."""
-    parsed = stage_account_documents(documents, with_financials)
+def account_additions(store: Store, parsed: DataFrame, host: str) -> dict[str, DataFrame]:
+    """What loading staged documents appends to the requests, the financial tables and the quarantine."""
     numbered = assign_ids(accepted(parsed), ["doc_id"], "req_id", after=store.highest_id("requests", "req_id"))
     return {**account_tables(numbered, host), QUARANTINE: rejected(parsed)}
 
@@ -189,7 +186,8 @@ def load_accounts(store: Store, documents: DataFrame, context: RunContext, with_
     """Make one request of each document, in all tables or none, and return the new requests."""
     batch = context.batch("accounts")
     if not store.has_batch(batch):
-        store.commit(batch, append=account_additions(store, documents, context.host, with_financials))
+        parsed = stage_account_documents(documents, with_financials)
+        store.commit(batch, append=account_additions(store, parsed, context.host))
     return store.read_batch(batch, "requests")
 
 

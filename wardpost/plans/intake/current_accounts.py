@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wardpost import schemas
 from wardpost.functions.text import canonical
-from wardpost.plans.intake.accounts import accepted_accounts
 from wardpost.sources.merged import MergedTable
 from wardpost.sources.store import Store
 
@@ -45,6 +44,6 @@ def newest_versions(versions: DataFrame) -> DataFrame:
 CURRENT_ACCOUNTS = MergedTable("current_accounts", newest_versions)
 
 
-def upsert_accounts(store: Store, batch: str, documents: DataFrame) -> None:
-    """Merge one load of documents into `CURRENT_ACCOUNTS`. The order of loads makes no difference."""
-    CURRENT_ACCOUNTS.merge(store, batch, account_versions(accepted_accounts(documents), _DETAILS))
+def upsert_accounts(store: Store, batch: str, accounts: DataFrame) -> None:
+    """Merge one load of parsed documents into `CURRENT_ACCOUNTS`. The order of loads makes no difference."""
+    CURRENT_ACCOUNTS.merge(store, batch, account_versions(accounts, _DETAILS))

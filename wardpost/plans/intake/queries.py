@@ -12,7 +12,7 @@ from wardpost.plans.intake.run import ingest
 from wardpost.sources.landing import land_documents, read_documents
 from wardpost.sources.store import scratch_store
 from wardpost.sources.tables import read_table, read_tables
-from wardpost.sources.workspace import new_folder
+from wardpost.sources.workspace import materialize, new_folder
 
 
 def scan_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,11 +111,11 @@ def checkout_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_latest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per account, after merging the documents in two loads in order of arrival."""
-    documents = read_table(spark, data_dir, "account_documents")
-    middle = documents.agg(F.zeroifnull(F.percentile_approx("doc_id", 0.5, 100))).first()[0]
+    parsed = materialize(accounts.accepted_accounts(read_table(spark, data_dir, "account_documents")), "accounts")
+    middle = parsed.agg(F.zeroifnull(F.percentile_approx("doc_id", 0.5, 100))).first()[0]
     store = scratch_store(spark)
-    upsert_accounts(store, "earlier documents", documents.where(F.col("doc_id") <= middle))
-    upsert_accounts(store, "later documents", documents.where(F.col("doc_id") > middle))
+    upsert_accounts(store, "earlier documents", parsed.where(F.col("doc_id") <= middle))
+    upsert_accounts(store, "later documents", parsed.where(F.col("doc_id") > middle))
     return CURRENT_ACCOUNTS.read(store)
 
 

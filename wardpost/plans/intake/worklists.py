@@ -57,9 +57,13 @@ def worklist_rows(tasks: DataFrame, host: str) -> DataFrame:
     return dismiss_bad_debt(as_new_rows(tasks, host)).select("doc_id", "task_no", *schemas.WORKLIST.names)
 
 
-def worklist_additions(store: Store, documents: DataFrame, host: str) -> dict[str, DataFrame]:
-    """What loading `documents` appends to the worklist and to its quarantine."""
-    parsed = materialize(parse_worklist_documents(documents), "worklist-documents")
+def stage_worklist_documents(documents: DataFrame) -> DataFrame:
+    """Parse the documents once for all the tables that a load writes."""
+    return materialize(parse_worklist_documents(documents), "worklist-documents")
+
+
+def worklist_additions(store: Store, parsed: DataFrame, host: str) -> dict[str, DataFrame]:
+    """What loading staged documents appends to the worklist and to its quarantine."""
     highest = store.highest_id("worklist", "worklist_id")
     numbered = assign_ids(accepted(parsed), ["doc_id"], "first_id", after=highest, size=F.col("task_count"))
     tasks = listed_tasks(numbered, ["doc_id", "received_at", "first_id"])
@@ -72,7 +76,7 @@ def load_worklist(store: Store, documents: DataFrame, context: RunContext) -> Da
     """Append every task of `documents` to the worklist, known or not, and return the new rows."""
     batch = context.batch("worklist")
     if not store.has_batch(batch):
-        store.commit(batch, append=worklist_additions(store, documents, context.host))
+        store.commit(batch, append=worklist_additions(store, stage_worklist_documents(documents), context.host))
     return store.read_batch(batch, "worklist")
 
 
@@ -105,7 +109,7 @@ def merge_worklist(store: Store, documents: DataFrame, context: RunContext) -> D
     """
     batch = context.batch("merge tasks")
     if not store.has_batch(batch):
-        parsed = materialize(parse_worklist_documents(documents), "worklist-documents")
+        parsed = stage_worklist_documents(documents)
         tasks = materialize(classify_tasks(listed_tasks(accepted(parsed)), store.read("worklist")), "task-actions")
         inserts = assign_ids(
             tasks.where(F.col("action") == "insert"),

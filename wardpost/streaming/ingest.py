@@ -1,12 +1,13 @@
 """Loading documents as they land. Each document id loads once, however late or often it arrives."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardpost.plans.intake.accounts import account_additions
-from wardpost.plans.intake.worklists import worklist_additions
+from wardpost.plans.intake.accounts import account_additions, stage_account_documents
+from wardpost.plans.intake.worklists import stage_worklist_documents, worklist_additions
 from wardpost.sources.store import Store, Tables
 from wardpost.streaming.feeds import drain, first_deliveries
 
@@ -20,12 +21,13 @@ _ROW_COUNTS = {
 
 def ingest_worklist_stream(documents: DataFrame, store: Store, host: str) -> None:
     """Append the tasks of newly landed worklist documents, and quarantine the rejected ones."""
-    _ingest(documents, store, "worklist_documents", lambda new: worklist_additions(store, new, host))
+    _ingest(documents, store, host, "worklist_documents", stage_worklist_documents, worklist_additions)
 
 
 def ingest_account_stream(documents: DataFrame, store: Store, host: str, with_financials: bool = True) -> None:
     """Append newly landed account documents to the requests and financial tables, all or none."""
-    _ingest(documents, store, "account_documents", lambda new: account_additions(store, new, host, with_financials))
+    stage = partial(stage_account_documents, with_financials=with_financials)
+    _ingest(documents, store, host, "account_documents", stage, account_additions)
 
 
 def requests_with_row_counts(store: Store) -> DataFrame:
@@ -37,11 +39,18 @@ def requests_with_row_counts(store: Store) -> DataFrame:
     return counted.select(*requests.columns, *(F.zeroifnull(name).alias(name) for name in _ROW_COUNTS.values()))
 
 
-def _ingest(documents: DataFrame, store: Store, name: str, additions: Callable[[DataFrame], Tables]) -> None:
+def _ingest(
+    documents: DataFrame,
+    store: Store,
+    host: str,
+    name: str,
+    stage: Callable[[DataFrame], DataFrame],
+    additions: Callable[[Store, DataFrame, str], Tables],
+) -> None:
     receipts = f"seen_{name}"
 
     def commit(rows: DataFrame, batch: str) -> None:
-        new = first_deliveries(rows, store, receipts, "doc_id")
-        store.commit(batch, append={**additions(new), receipts: new.select("doc_id")})
+        new = first_deliveries(stage(rows), store, receipts, "doc_id")
+        store.commit(batch, append={**additions(store, new, host), receipts: new.select("doc_id")})
 
     drain(documents.select("doc_id", "received_at", "payload"), store, name, commit)
