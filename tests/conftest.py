@@ -13,9 +13,9 @@ from wardpost.sources.store import Store
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """The session's zone is far from UTC and has daylight saving time; no result may depend on that."""
+    """A failed task is tried again, as on a cluster. The zone is far from UTC, which must not matter."""
     return build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",

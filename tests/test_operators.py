@@ -157,3 +157,8 @@ def test_similar_texts_equal_all_pairs(spark, at_any_size, crowd_size):
         if block == other_block and (edits := edit_distance(word, other_word)) <= 2
     ]
     assert rows_of(similar_texts(frame(spark, "id long, block int, text string", rows), crowd_size)) == expected
+
+
+def test_signatures_are_never_broadcast(spark):
+    texts = materialize(spark.range(50).select("id", F.lit(1).alias("block"), F.hex("id").alias("text")), "texts")
+    assert "Broadcast" not in physical_plan(similar_texts(texts))

@@ -10,7 +10,7 @@ from tests.samples import FACILITY_MAP, account_document, request_row
 from tests.support import frame, rows_of, write_tables
 from wardpost import schemas
 from wardpost.plans.intake.accounts import load_accounts
-from wardpost.plans.upkeep.tables import reset_store
+from wardpost.plans.upkeep.tables import compact_store, reset_store
 from wardpost.settings import RunContext
 from wardpost.sources.merged import MergedTable
 from wardpost.sources.store import ConcurrentWriteError, Store, scratch_store
@@ -82,6 +82,14 @@ def test_a_merged_table_reads_the_same_before_and_after_compaction(spark, store)
         assert store.part_count("totals") <= 2
 
 
+def test_compaction_keeps_every_row(spark, store):
+    for number in range(3):
+        store.commit(f"load {number}", append={"a": spark.range(2)})
+    compact_store(store, RunContext("upkeep"), max_parts=2)
+    assert store.part_count("a") == 1
+    assert rows_of(store.read("a")) == [(0,)] * 3 + [(1,)] * 3
+
+
 def test_after_a_reset_ids_start_at_one_and_inherit_nothing(spark, store):
     documents = frame(spark, "account_documents", [account_document(1), account_document(2)])
     store.commit("facilities", replace={"facility_map": frame(spark, "facility_map", FACILITY_MAP)})

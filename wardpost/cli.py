@@ -20,7 +20,7 @@ from wardpost.plans.full_run import run_everything
 from wardpost.plans.intake.checkout import check_out_pending, fetch_accounts
 from wardpost.plans.intake.run import ingest
 from wardpost.plans.run_log import log_of_run
-from wardpost.plans.upkeep.tables import describe_store, import_table, reset_store
+from wardpost.plans.upkeep.tables import compact_store, describe_store, import_table, reset_store
 from wardpost.plans.workqueue.claims import claim_in_batches, release_locks
 from wardpost.plans.workqueue.feed import publish_feed, sync_task_statuses
 from wardpost.plans.workqueue.updates import update_requests
@@ -73,6 +73,7 @@ _OPTIONS = {
     "updates": {"help": "Parquet file or folder of stage and status commands"},
     "attempts": {"help": "Parquet file or folder of the workers' attempts"},
     "idle-hours": {"type": float, "default": 24.0, "help": "after which a lock is stale (default: %(default)s)"},
+    "max-parts": {"type": int, "default": 16, "help": "folders that a table may have (default: %(default)s)"},
     "batch-size": {"type": int, "help": "requests per batch"},
 }
 _RUN = ("store", "run-id")
@@ -147,6 +148,12 @@ def _reset(spark: SparkSession, arguments: Arguments) -> None:
     reset_store(Store(spark, arguments.store), RunContext(arguments.run_id))
 
 
+@_command("compact", *_RUN, "max-parts")
+def _compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Rewrite the tables that many small loads have scattered."""
+    compact_store(Store(spark, arguments.store), RunContext(arguments.run_id), arguments.max_parts)
+
+
 @_command("describe", "store")
 def _describe(spark: SparkSession, arguments: Arguments) -> None:
     """Show the store's tables with their row counts."""

@@ -53,7 +53,7 @@ class Entries:
 
     name: str
     path: str
-    members: Sequence["Field | Entries"]
+    members: tuple["Field | Entries", ...]
 
     @property
     def can_fail(self) -> bool:

@@ -43,7 +43,7 @@ def similar_texts(texts: DataFrame, crowd_size: int = _CROWD_SIZE) -> DataFrame:
 
     in_crowd = lookup(sought, crowded, ["signature"], "left_semi", ["id"]).select("id").distinct()
     crowd = materialize(texts.join(in_crowd, "id", "left_semi"), "crowded-texts")
-    variants = _deletion_signatures(crowd)
+    variants = _only_shared(_deletion_signatures(crowd))
     rare = lookup(own, crowded, ["signature"], "left_anti", ["id"])
     return _verified_pairs(sought, rare).unionByName(_verified_pairs(variants, variants)).distinct()
 
@@ -76,12 +76,20 @@ def _deletion_signatures(texts: DataFrame) -> DataFrame:
     return gaps.select("id", "block", "text", F.xxhash64("block", rest).alias("signature"))
 
 
+def _only_shared(signatures: DataFrame) -> DataFrame:
+    """Drop the signatures that a single text has. That is nearly all, and is decided without the texts."""
+    owners = signatures.groupBy("signature").agg((F.min("id") != F.max("id")).alias("is_shared"))
+    shared = materialize(owners.where("is_shared"), "shared-signatures")
+    return materialize(lookup(signatures, shared, ["signature"], "left_semi", ["id"]).distinct(), "signed-texts")
+
+
 def _verified_pairs(longer: DataFrame, shorter: DataFrame) -> DataFrame:
     """Of the texts that share a signature, the pairs that really are within the distance."""
     others = shorter.withColumnsRenamed({column: f"other_{column}" for column in ("id", "block", "text")})
     in_order = F.struct(F.length("other_text"), "other_id") < F.struct(F.length("text"), "id")
+    # Spark's size estimates do not count exploded rows, and would have it broadcast the signatures.
     return (
-        salted_join(longer, others, ["signature"], "inner", spread_by=["id"])
+        salted_join(longer, others.hint("merge"), ["signature"], "inner", spread_by=["id"])
         .where(in_order & (F.col("block") == F.col("other_block")))
         .select(
             F.least("id", "other_id").alias("left_id"),

@@ -16,7 +16,8 @@ def fulfil_stream(
 ) -> None:
     """Handle each newly arrived free pending request once, and store all arrivals in their end state.
 
-    A batch's mail records, manifest, reports and requests are one commit.
+    A batch's mail records, manifest, reports and requests are one commit. The manifest flags
+    colliding file names within its own batch.
     """
 
     def commit(rows: DataFrame, batch: str) -> None:
