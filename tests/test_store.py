@@ -98,6 +98,7 @@ def test_after_a_reset_ids_start_at_one_and_inherit_nothing(spark, store):
     load_accounts(store, documents.where("doc_id = 2"), RunContext("after"))
     assert rows_of(store.read("requests"), "req_id") == rows_of(store.read("charges"), "req_id") == [(1,)]
     assert store.read("facility_map").count() == len(FACILITY_MAP)
+    assert store.read_batch("reset/reset", "exception_list").schema == schemas.EXCEPTION_LIST
 
 
 def test_intermediates_lie_in_the_shared_folder_and_only_a_block_s_own_are_discarded(spark):

@@ -2,21 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardpost.plans import defaults
 from wardpost.plans.upkeep.constraints import CONSTRAINTS, count_violations, find_violations
-from wardpost.plans.upkeep.tables import describe_store, reset_store
-from wardpost.sources.store import scratch_store
 from wardpost.sources.tables import read_table
 from wardpost.sources.workspace import new_folder, write_and_read
 
 
-def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reset a store that holds the two queues and the facility map, and describe what it then holds."""
-    store = scratch_store(spark, data_dir, "worklist", "requests", "facility_map")
-    reset_store(store, defaults.CONTEXT)
-    return describe_store(store)
-
-
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ids of the rows that break a key, a required column or a width; count them per check."""
     violations = find_violations({table: read_table(spark, data_dir, table) for table in CONSTRAINTS})

@@ -1,13 +1,5 @@
 """The upkeep results in DuckDB SQL."""
 
-RESET_TABLES = """
-SELECT table_name, if(table_name = 'facility_map', (SELECT count(*) FROM facility_map), 0) AS row_count,
-    string_agg(column_name, ',' ORDER BY ordinal_position) AS column_names
-FROM information_schema.columns
-WHERE table_name IN ('worklist', 'requests', 'facility_map', 'exception_list')
-GROUP BY table_name
-"""
-
 _CELLS = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM {table})
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))"""
