@@ -80,7 +80,8 @@ def test_a_stop_between_steps_repeats_no_mail(spark, store, stop_before_commit,
     store = Store(spark, store.root)
     assert rows_of(store.read("requests"), *STATE)[0] == (1, 1, int(stopped_in == "resume"), 1)
 
-    run.resume(store, forms(spark), FULFILMENT, next_run)
+    for context in (next_run, CONTEXT):
+        run.resume(store, forms(spark), FULFILMENT, context)
     assert rows_of(store.read("requests"), *STATE) == [(1, 4, 1, 1), (2, 4, 1, 1), (3, 1, 0, 0)]
     assert rows_of(store.read(run.MAIL_RECORDS), "req_id") == [(1,)]
     assert rows_of(store.read(reports.REPORTS), "req_id") == [(1,), (2,)]

@@ -9,6 +9,7 @@ import shlex
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,12 +41,9 @@ from wardpost.streaming.ingest import ingest_account_stream, ingest_worklist_str
 from wardpost.streaming.unanswered import unanswered_tasks, watch_for_answers
 from wardpost.streaming.updates import commanded_states, follow_updates
 
-Arguments = argparse.Namespace
-Command = Callable[[SparkSession, Arguments], None]
-
 # An option is required unless it has a default.
 _OPTIONS = {
-    "store": {"help": "root folder of the store"},
+    "store": {"dest": "root", "help": "root folder of the store"},
     "run-id": {"help": "names this run; give it again to finish a stopped run without repeating anything"},
     "data": {"help": "folder that holds one <table>.parquet per table"},
     "name": {"choices": QUERIES, "metavar": "QUERY", "help": "a query from the 'list' command"},
@@ -81,16 +79,62 @@ _DOCUMENTS = ("worklist-documents", "account-documents")
 _INGESTION = (*_DOCUMENTS, "request-types", "no-financials")
 _FULFILMENT = ("shipping-method", "mail-folder", "template-folder", "outbox-folder", "log-folder", "mail-encoding")
 
+
+class _Call(argparse.Namespace):
+    """The options of one command line, and what they stand for."""
+
+    @cached_property
+    def spark(self) -> SparkSession:
+        return SparkSession.getActiveSession() or build_session()
+
+    @cached_property
+    def store(self) -> Store:
+        return Store(self.spark, self.root)
+
+    @cached_property
+    def context(self) -> RunContext:
+        return RunContext(self.run_id)
+
+    @property
+    def ingestion(self) -> IngestionSettings:
+        return IngestionSettings(self.request_types, with_financials=not self.no_financials)
+
+    @property
+    def fulfilment(self) -> FulfilmentSettings:
+        return FulfilmentSettings(**{field.name: getattr(self, field.name) for field in fields(FulfilmentSettings)})
+
+    @property
+    def forms(self) -> Forms:
+        if not self.store.has_table("facility_map"):
+            raise MissingSettingError("the store has no facility_map; adopt or import one first")
+        require_folders(self.spark, self.template_folder)
+        return Forms(self.store.read("facility_map"), read_templates(self.spark, self.template_folder))
+
+    @property
+    def documents(self) -> list[DataFrame]:
+        return [self.scan(getattr(self, table), table) for table in ("worklist_documents", "account_documents")]
+
+    def scan(self, path: str, table: str) -> DataFrame:
+        require_folders(self.spark, path)
+        return self.spark.read.schema(schemas.TABLES[table]).parquet(path)
+
+    def watch(self, folder: str, table: str) -> DataFrame:
+        require_folders(self.spark, folder)
+        return watch_folder(self.spark, folder, table)
+
+
+Command = Callable[[_Call], None]
+
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A missing setting or folder ends it with status 2 before anything is written."""
     parser = _parser()
-    arguments = parser.parse_args(argv)
-    command, _ = _COMMANDS[arguments.command]
+    call = parser.parse_args(argv, _Call())
+    command, _ = _COMMANDS[call.command]
     try:
-        command(SparkSession.getActiveSession() or build_session(), arguments)
+        command(call)
     except (MissingSettingError, FileNotFoundError) as problem:
         parser.error(str(problem))
 
@@ -115,211 +159,170 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
 
 
 @_command("list")
-def _list(spark: SparkSession, arguments: Arguments) -> None:
+def _list(call: _Call) -> None:
     """List the ready-made queries."""
     for name, query in QUERIES.items():
         print(f"{name:36}{query.__doc__}")
 
 
 @_command("query", "name", "data", "output")
-def _query(spark: SparkSession, arguments: Arguments) -> None:
+def _query(call: _Call) -> None:
     """Run a ready-made query on a folder of tables."""
-    _emit(QUERIES[arguments.name](spark, arguments.data), arguments.output)
+    _emit(QUERIES[call.name](call.spark, call.data), call.output)
 
 
 @_command("adopt", *_RUN, "data", "tables")
-def _adopt(spark: SparkSession, arguments: Arguments) -> None:
+def _adopt(call: _Call) -> None:
     """Start tables of the store from existing Parquet tables."""
-    paths = {table: table_path(arguments.data, table) for table in arguments.tables}
-    Store(spark, arguments.store).adopt(RunContext(arguments.run_id).batch("adopt"), paths)
+    paths = {table: table_path(call.data, table) for table in call.tables}
+    call.store.adopt(call.context.batch("adopt"), paths)
 
 
 @_command("import", *_RUN, "table", "url", "source-table", "key", "connections")
-def _import(spark: SparkSession, arguments: Arguments) -> None:
+def _import(call: _Call) -> None:
     """Replace a table of the store by a table of a relational database."""
-    source = DatabaseTable(arguments.url, arguments.source_table, arguments.key)
-    store = Store(spark, arguments.store)
-    import_table(store, arguments.table, source, RunContext(arguments.run_id), arguments.connections)
+    source = DatabaseTable(call.url, call.source_table, call.key)
+    import_table(call.store, call.table, source, call.context, call.connections)
 
 
 @_command("reset", *_RUN)
-def _reset(spark: SparkSession, arguments: Arguments) -> None:
+def _reset(call: _Call) -> None:
     """Empty the queues and what refers to them, and create the facility tables if absent."""
-    reset_store(Store(spark, arguments.store), RunContext(arguments.run_id))
+    reset_store(call.store, call.context)
 
 
 @_command("compact", *_RUN, "max-parts")
-def _compact(spark: SparkSession, arguments: Arguments) -> None:
+def _compact(call: _Call) -> None:
     """Rewrite the tables that many small loads have scattered."""
-    compact_store(Store(spark, arguments.store), RunContext(arguments.run_id), arguments.max_parts)
+    compact_store(call.store, call.context, call.max_parts)
 
 
 @_command("describe", "store")
-def _describe(spark: SparkSession, arguments: Arguments) -> None:
+def _describe(call: _Call) -> None:
     """Show the store's tables with their row counts."""
-    describe_store(Store(spark, arguments.store)).show(100, truncate=80)
+    describe_store(call.store).show(100, truncate=80)
 
 
 @_command("run", *_RUN, *_INGESTION, *_FULFILMENT, "with-files", "output")
-def _run(spark: SparkSession, arguments: Arguments) -> None:
+def _run(call: _Call) -> None:
     """Ingest, fulfil and publish the status feed."""
-    store, context = Store(spark, arguments.store), RunContext(arguments.run_id)
-    settings = _ingestion_settings(arguments), _fulfilment_settings(arguments)
     feed = run_everything(
-        store, *_documents(spark, arguments), _forms(store, arguments), *settings, context, arguments.with_files
+        call.store, *call.documents, call.forms, call.ingestion, call.fulfilment, call.context, call.with_files
     )
-    _emit(feed, arguments.output)
+    _emit(feed, call.output)
 
 
 @_command("ingest", *_RUN, *_INGESTION)
-def _ingest(spark: SparkSession, arguments: Arguments) -> None:
+def _ingest(call: _Call) -> None:
     """Load the worklists, and make a request of each pending task's account."""
-    store, settings = Store(spark, arguments.store), _ingestion_settings(arguments)
-    _count_by("outcome", ingest(store, *_documents(spark, arguments), settings, RunContext(arguments.run_id)))
+    _count_by("outcome", ingest(call.store, *call.documents, call.ingestion, call.context))
 
 
 @_command("check-out", *_RUN, "client", "performer", "connections", "no-financials")
-def _check_out(spark: SparkSession, arguments: Arguments) -> None:
+def _check_out(call: _Call) -> None:
     """Call the account service for each pending task, and make requests of its answers."""
-    store, context = Store(spark, arguments.store), RunContext(arguments.run_id)
-    service = Service(pkgutil.resolve_name(arguments.client), arguments.connections)
-    responses = fetch_accounts(store, service, arguments.performer, context)
-    _count_by("outcome", check_out_pending(store, responses, context, not arguments.no_financials))
+    service = Service(pkgutil.resolve_name(call.client), call.connections)
+    responses = fetch_accounts(call.store, service, call.performer, call.context)
+    _count_by("outcome", check_out_pending(call.store, responses, call.context, not call.no_financials))
 
 
 @_command("fulfil", *_RUN, *_FULFILMENT, "with-files")
-def _fulfil(spark: SparkSession, arguments: Arguments) -> None:
+def _fulfil(call: _Call) -> None:
     """Claim, mail, deliver, complete and report every waiting request."""
-    _run_fulfilment(fulfilment.fulfil, spark, arguments)
+    _run_fulfilment(fulfilment.fulfil, call)
 
 
 @_command("resume", *_RUN, *_FULFILMENT, "with-files")
-def _resume(spark: SparkSession, arguments: Arguments) -> None:
+def _resume(call: _Call) -> None:
     """Finish the requests that earlier runs left claimed."""
-    _run_fulfilment(fulfilment.resume, spark, arguments)
+    _run_fulfilment(fulfilment.resume, call)
 
 
 @_command("feed", *_RUN, "output")
-def _feed(spark: SparkSession, arguments: Arguments) -> None:
+def _feed(call: _Call) -> None:
     """Publish the status feed."""
-    _emit(publish_feed(Store(spark, arguments.store), RunContext(arguments.run_id)), arguments.output)
+    _emit(publish_feed(call.store, call.context), call.output)
 
 
 @_command("sync", *_RUN)
-def _sync(spark: SparkSession, arguments: Arguments) -> None:
+def _sync(call: _Call) -> None:
     """Give pending tasks the status of their requests, so that settled ones are not checked out again."""
-    _count_by("status_code", sync_task_statuses(Store(spark, arguments.store), RunContext(arguments.run_id)))
+    _count_by("status_code", sync_task_statuses(call.store, call.context))
 
 
 @_command("claim", *_RUN, "batch-size", "output")
-def _claim(spark: SparkSession, arguments: Arguments) -> None:
+def _claim(call: _Call) -> None:
     """Claim all waiting requests as numbered batches for outside workers."""
-    store = Store(spark, arguments.store)
-    _emit(claim_in_batches(store, RunContext(arguments.run_id), arguments.batch_size), arguments.output)
+    _emit(claim_in_batches(call.store, call.context, call.batch_size), call.output)
 
 
 @_command("update", *_RUN, "updates")
-def _update(spark: SparkSession, arguments: Arguments) -> None:
+def _update(call: _Call) -> None:
     """Apply stage and status commands to the requests."""
-    updates = _scan(spark, arguments.updates, "request_updates")
-    _count_by("changed", update_requests(Store(spark, arguments.store), updates, RunContext(arguments.run_id)))
+    updates = call.scan(call.updates, "request_updates")
+    _count_by("changed", update_requests(call.store, updates, call.context))
 
 
 @_command("release", *_RUN, "attempts", "idle-hours")
-def _release(spark: SparkSession, arguments: Arguments) -> None:
+def _release(call: _Call) -> None:
     """Free the claimed requests that no worker has touched lately."""
-    store, attempts = Store(spark, arguments.store), _scan(spark, arguments.attempts, "fulfil_attempts")
-    idle_for = timedelta(hours=arguments.idle_hours)
-    _count_by("lock_flag", release_locks(store, attempts, RunContext(arguments.run_id), idle_for))
+    attempts = call.scan(call.attempts, "fulfil_attempts")
+    idle_for = timedelta(hours=call.idle_hours)
+    _count_by("lock_flag", release_locks(call.store, attempts, call.context, idle_for))
 
 
 @_command("export-log", *_RUN, "log-folder")
-def _export_log(spark: SparkSession, arguments: Arguments) -> None:
+def _export_log(call: _Call) -> None:
     """Append the log of one run to the CSV logs."""
-    lines = log_of_run(Store(spark, arguments.store), RunContext(arguments.run_id))
-    append_log_files(lines, arguments.log_folder, invalid_folder=f"{arguments.log_folder}/_invalid")
+    lines = log_of_run(call.store, call.context)
+    append_log_files(lines, call.log_folder, invalid_folder=f"{call.log_folder}/_invalid")
 
 
 @_command("stream-worklists", *_RUN, "landing")
-def _stream_worklists(spark: SparkSession, arguments: Arguments) -> None:
+def _stream_worklists(call: _Call) -> None:
     """Load the worklist documents that have newly landed."""
-    documents = _watch(spark, arguments.landing, "worklist_documents")
-    ingest_worklist_stream(documents, Store(spark, arguments.store), RunContext(arguments.run_id).host)
+    documents = call.watch(call.landing, "worklist_documents")
+    ingest_worklist_stream(documents, call.store, call.context.host)
 
 
 @_command("stream-accounts", *_RUN, "landing", "no-financials")
-def _stream_accounts(spark: SparkSession, arguments: Arguments) -> None:
+def _stream_accounts(call: _Call) -> None:
     """Load the account documents that have newly landed."""
-    documents, host = _watch(spark, arguments.landing, "account_documents"), RunContext(arguments.run_id).host
-    ingest_account_stream(documents, Store(spark, arguments.store), host, not arguments.no_financials)
+    documents, host = call.watch(call.landing, "account_documents"), call.context.host
+    ingest_account_stream(documents, call.store, host, not call.no_financials)
 
 
 @_command("stream-fulfil", *_RUN, "landing", *_FULFILMENT)
-def _stream_fulfil(spark: SparkSession, arguments: Arguments) -> None:
+def _stream_fulfil(call: _Call) -> None:
     """Fulfil the requests that have newly landed."""
-    store, settings = Store(spark, arguments.store), _fulfilment_settings(arguments)
-    requests = _watch(spark, arguments.landing, "requests")
-    fulfil_stream(requests, store, _forms(store, arguments), settings, RunContext(arguments.run_id))
+    requests = call.watch(call.landing, "requests")
+    fulfil_stream(requests, call.store, call.forms, call.fulfilment, call.context)
 
 
 @_command("stream-updates", "store", "landing", "output")
-def _stream_updates(spark: SparkSession, arguments: Arguments) -> None:
+def _stream_updates(call: _Call) -> None:
     """Merge the commands that have newly landed, and give the states that result."""
-    store = Store(spark, arguments.store)
-    follow_updates(_watch(spark, arguments.landing, "request_updates"), store)
-    _emit(commanded_states(store), arguments.output)
+    follow_updates(call.watch(call.landing, "request_updates"), call.store)
+    _emit(commanded_states(call.store), call.output)
 
 
 @_command("stream-events", "store", "landing", "output")
-def _stream_events(spark: SparkSession, arguments: Arguments) -> None:
+def _stream_events(call: _Call) -> None:
     """Count the log events that have newly landed, and give the hourly counts."""
-    store = Store(spark, arguments.store)
-    count_events(_watch(spark, arguments.landing, "run_events"), store)
-    _emit(HOURLY_COUNTS.read(store), arguments.output)
+    count_events(call.watch(call.landing, "run_events"), call.store)
+    _emit(HOURLY_COUNTS.read(call.store), call.output)
 
 
 @_command("stream-unanswered", "store", *_DOCUMENTS, "output")
-def _stream_unanswered(spark: SparkSession, arguments: Arguments) -> None:
+def _stream_unanswered(call: _Call) -> None:
     """Match newly landed tasks and responses, and give the tasks not answered within an hour."""
-    store = Store(spark, arguments.store)
-    listed = _watch(spark, arguments.worklist_documents, "worklist_documents")
-    watch_for_answers(listed, _watch(spark, arguments.account_documents, "account_documents"), store)
-    _emit(unanswered_tasks(store), arguments.output)
-
-
-def _run_fulfilment(job: Callable[..., DataFrame], spark: SparkSession, arguments: Arguments) -> None:
-    store, settings = Store(spark, arguments.store), _fulfilment_settings(arguments)
-    outcomes = job(store, _forms(store, arguments), settings, RunContext(arguments.run_id), arguments.with_files)
-    _count_by("outcome", outcomes)
-
-
-def _ingestion_settings(arguments: Arguments) -> IngestionSettings:
-    return IngestionSettings(arguments.request_types, with_financials=not arguments.no_financials)
-
-
-def _fulfilment_settings(arguments: Arguments) -> FulfilmentSettings:
-    return FulfilmentSettings(**{field.name: getattr(arguments, field.name) for field in fields(FulfilmentSettings)})
-
-
-def _forms(store: Store, arguments: Arguments) -> Forms:
-    if not store.has_table("facility_map"):
-        raise MissingSettingError("the store has no facility_map; adopt or import one first")
-    require_folders(store.spark, arguments.template_folder)
-    return Forms(store.read("facility_map"), read_templates(store.spark, arguments.template_folder))
-
-
-def _documents(spark: SparkSession, arguments: Arguments) -> list[DataFrame]:
-    return [_scan(spark, getattr(arguments, table), table) for table in ("worklist_documents", "account_documents")]
-
-
-def _scan(spark: SparkSession, path: str, table: str) -> DataFrame:
-    require_folders(spark, path)
-    return spark.read.schema(schemas.TABLES[table]).parquet(path)
+    listed = call.watch(call.worklist_documents, "worklist_documents")
+    watch_for_answers(listed, call.watch(call.account_documents, "account_documents"), call.store)
+    _emit(unanswered_tasks(call.store), call.output)
 
 
-def _watch(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    require_folders(spark, folder)
-    return watch_folder(spark, folder, table)
+def _run_fulfilment(job: Callable[..., DataFrame], call: _Call) -> None:
+    _count_by("outcome", job(call.store, call.forms, call.fulfilment, call.context, call.with_files))
 
 
 def _emit(result: DataFrame, output: str | None) -> None:

@@ -20,7 +20,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, sprea
     """Join `rows` to a `table` that has few rows per key.
 
     The table is broadcast if its size is within the session's limit. Beyond that, this is
-    `salted_join`.
+    `salted_join`. Size estimates do not count exploded rows, so materialize a table that has many.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)

@@ -76,7 +76,7 @@ def _fulfil_in_stages(
 ) -> DataFrame:
     """Save the new stage with the mail, and the new status only after delivery.
 
-    Wherever the run stops, neither the same run nor a later `resume` writes a mail record again.
+    Wherever the run stops, and whichever run carries on, no request is mailed or reported again.
     """
     mail_batch, closing_batch = context.batch(f"{step} mail"), context.batch(step)
     if store.has_batch(closing_batch):
@@ -84,22 +84,16 @@ def _fulfil_in_stages(
     if with_files:
         require_folders(store.spark, settings.template_folder, settings.outbox_folder)
 
-    if not store.has_batch(mail_batch):
-        requests = store.read("requests")
-        routed = routing.route(requests.where(chosen), forms)
-        if with_files:
-            routed = routing.fail(routed, write_mail(routed.where(routing.needs_mail()), settings))
-        routed = routing.mark_mail_written(routed)
-        records = as_mail_records(routed.where("mail_written"), settings.shipping_method)
-        store.commit(
-            mail_batch,
-            replace={"requests": requests.where(~holds(chosen))},
-            append={"requests": routed, MAIL_RECORDS: records},
-        )
-
-    routed = store.read_batch(mail_batch, "requests")
+    if store.has_batch(mail_batch):
+        # Since the stop, other runs may have finished, freed or dismissed some of these requests.
+        still_claimed = store.read("requests").where(is_claimed())
+        routed = store.read_batch(mail_batch, "requests").join(still_claimed, "req_id", "left_semi")
+    else:
+        routed = _commit_mail(store, mail_batch, chosen, forms, settings, with_files)
+
     if with_files:
-        routed = routing.fail(routed, deliver(routed.where(routing.is_passing()), forms.templates, settings))
+        errors = deliver(routed.where(routing.is_passing()), forms.templates, settings)
+        routed = materialize(routing.fail(routed, errors), "delivered")
     handled = routing.complete(routed)
     delivered = handled.where(routing.is_passing()).select("req_id", F.col("status_code").alias("new_status"))
     requests = store.read("requests").join(delivered, "req_id", "left")
@@ -108,6 +102,22 @@ def _fulfil_in_stages(
     return store.read_batch(closing_batch, OUTCOMES)
 
 
+def _commit_mail(
+    store: Store, batch: str, chosen: Column, forms: Forms, settings: FulfilmentSettings, with_files: bool
+) -> DataFrame:
+    """Route the chosen requests, and save their locks and stages together with their mail records."""
+    requests = store.read("requests")
+    routed = routing.route(requests.where(chosen), forms)
+    if with_files:
+        routed = routing.fail(routed, write_mail(routed.where(routing.needs_mail()), settings))
+    routed = routing.mark_mail_written(routed)
+    records = as_mail_records(routed.where("mail_written"), settings.shipping_method)
+    store.commit(
+        batch, replace={"requests": requests.where(~holds(chosen))}, append={"requests": routed, MAIL_RECORDS: records}
+    )
+    return store.read_batch(batch, "requests")
+
+
 def _closing_tables(handled: DataFrame, settings: FulfilmentSettings, context: RunContext) -> dict[str, DataFrame]:
     outcome = F.col("outcome")
     level = F.when(outcome == routing.PASS, "INFO").when(outcome == routing.FAIL, "ERROR").otherwise("WARN")

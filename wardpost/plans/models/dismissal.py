@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wardpost import schemas
 from wardpost.functions.text import canonical_or_null
 from wardpost.plans.rules import lacks_address, lacks_name
+from wardpost.plans.workqueue.revalidation import flag_billed
 from wardpost.sources.workspace import materialize
 
 _FEATURES = ("facility", "request_type", "age", "lacks_age", "lacks_name", "lacks_address", "lacks_charges")
@@ -49,15 +50,14 @@ def dismissal_risks(requests: DataFrame, charges: DataFrame, train_before: date)
 
 
 def _with_features(requests: DataFrame, charges: DataFrame) -> DataFrame:
-    billed = charges.select("req_id").distinct().withColumn("billed", F.lit(True))
     decade = F.floor(F.datediff("req_date", "dob") / 3652.5)
     flags = {
         "lacks_age": decade.isNull(),
         "lacks_name": lacks_name(),
         "lacks_address": lacks_address(),
-        "lacks_charges": F.isnull("billed"),
+        "lacks_charges": ~F.col("has_charges"),
     }
-    return requests.join(billed, "req_id", "left").withColumns(
+    return flag_billed(requests, charges).withColumns(
         {
             "facility": canonical_or_null("facility_code"),
             "request_type": canonical_or_null("request_type"),

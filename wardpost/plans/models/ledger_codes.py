@@ -38,7 +38,7 @@ def suggest_codes(charges: DataFrame, train_before: date) -> DataFrame:
     descriptions = counts.groupBy("charge_desc").agg(F.sum("count").alias("line_count"))
     clues = descriptions.withColumn("clue", F.explode(_clues()))
     return (
-        lookup(clues, votes, ["clue"], "left", spread_by=["charge_desc"])
+        lookup(clues, materialize(votes, "clue-votes"), ["clue"], "left", spread_by=["charge_desc"])
         .groupBy("charge_desc", "line_count", "label")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("charge_desc", "line_count")

@@ -77,7 +77,7 @@ def _mask_varying_word(texts: DataFrame, min_variants: int) -> DataFrame:
         .select("text_id", "whole", F.posexplode("words").alias("slot", "word"))
         .select("text_id", "slot", F.col("whole").bitwiseXOR(F.col("word")).alias("rest"))
     )
-    varying = slots.groupBy("rest").count().where(F.col("count") >= min_variants)
+    varying = materialize(slots.groupBy("rest").count().where(F.col("count") >= min_variants), "varying-words")
     chosen = (
         lookup(slots, varying, ["rest"], "inner", spread_by=["text_id"])
         .groupBy("text_id")

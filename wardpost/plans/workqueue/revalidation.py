@@ -9,15 +9,20 @@ from wardpost.settings import RunContext
 from wardpost.sources.store import Store
 
 
+def flag_billed(requests: DataFrame, charges: DataFrame) -> DataFrame:
+    """Add `has_charges`. A request's lines are reduced to one row before they are shuffled."""
+    billed = charges.select("req_id").distinct().withColumn("has_charges", F.lit(True))
+    return requests.join(billed, "req_id", "left").withColumn("has_charges", F.isnotnull("has_charges"))
+
+
 def unbilled_requests(requests: DataFrame, charges: DataFrame) -> DataFrame:
     """The requests that have no charge line."""
-    return requests.join(_billed(charges), "req_id", "left_anti")
+    return flag_billed(requests, charges).where(~F.col("has_charges")).drop("has_charges")
 
 
 def validate_against_charges(requests: DataFrame, charges: DataFrame) -> DataFrame:
     """Apply the address, name and charges rules. Rows that break none keep their values."""
-    marked = requests.join(_billed(charges).withColumn("billed", F.lit(True)), "req_id", "left")
-    return validate_requests(marked, has_charges=F.isnotnull("billed")).drop("billed")
+    return validate_requests(flag_billed(requests, charges), F.col("has_charges")).drop("has_charges")
 
 
 def revalidate_pending(store: Store, charges: DataFrame, context: RunContext) -> DataFrame:
@@ -25,7 +30,3 @@ def revalidate_pending(store: Store, charges: DataFrame, context: RunContext) ->
     return store.update(
         context.batch("revalidate"), "requests", is_pending(), lambda rows: validate_against_charges(rows, charges)
     )
-
-
-def _billed(charges: DataFrame) -> DataFrame:
-    return charges.select("req_id").distinct()

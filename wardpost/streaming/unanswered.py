@@ -53,6 +53,7 @@ def watch_for_answers(worklist_documents: DataFrame, account_documents: DataFram
             start, end = (F.timestamp_seconds(F.lit(edge).cast("long") * SECONDS_PER_HOUR) for edge in (low, high))
             waiting = unanswered_tasks(store).where(F.col("listed_at").between(start, end))
             candidates = candidates.unionByName(waiting.withColumn("is_new", F.lit(False)))
+        # Worth storing are a new task that has no answer, and a waiting one that now has.
         changes = _with_answered(candidates, hours).where(F.col("is_new") != F.col("answered"))
         _WAITING.merge(store, batch, changes.drop("is_new"), also_append={_RESPONSE_HOURS: new_hours})
 
