@@ -17,6 +17,7 @@ from wardpost.sources.store import Store
 ship_with_tasks(__name__)
 
 ANSWERS = {"A1": account_payload()}
+WORKLISTS = {"CHRTY": worklist_document(1, task("R1"), task("R2"))["payload"]}
 
 
 def connect():
@@ -24,6 +25,11 @@ def connect():
     return lambda facility_code, body: ANSWERS[json.loads(body)["focus"]["identifier"]["value"]]
 
 
+def connect_to_worklists():
+    """A client of a worklist service that is made up for the test and knows one request type."""
+    return lambda request_type: WORKLISTS[request_type]
+
+
 @pytest.fixture
 def wardpost(spark, tmp_path):
     """Runs a command line in which '~' stands for a folder with tables, templates and a settings file."""
@@ -33,6 +39,7 @@ def wardpost(spark, tmp_path):
         requests=[request_row(1), request_row(2)],
         worklist_documents=[worklist_document(1, task(), task(account="A2", account_type="BD"))],
         account_documents=[account_document(1)],
+        fulfil_attempts=[{"attempt_id": 1, "req_id": 1, "host_name": "h1", "started_at": at(), "ended_at": at()}],
         request_updates=[{"update_id": 1, "issued_at": at(), "req_id": 2, "target_field": "status", "new_code": 3}],
     )
     for folder in ("templates", "outbox"):
@@ -71,12 +78,42 @@ def test_streamed_tasks_are_checked_out_from_a_live_service(spark, tmp_path, war
     assert stored(spark, tmp_path, "checkouts", "worklist_id", "outcome") == [(1, "loaded"), (2, "call_failed")]
 
 
+def test_downloads_go_on_after_a_failed_call_and_can_skip_known_tasks(spark, tmp_path, wardpost):
+    options = f"--store ~/store --client {__name__}:connect_to_worklists --request-types 'EST|CHRTY' --only-new"
+    for run_id in ("monday", "monday", "tuesday"):
+        wardpost(f"download {options} --run-id {run_id}")
+    assert stored(spark, tmp_path, "worklist", "worklist_id", "request_no") == [(1, "R1"), (2, "R2")]
+    calls = Store(spark, str(tmp_path / "store")).read("worklist_documents", annotated=True)
+    assert rows_of(calls, "doc_id", "call_error") == [(1, "'EST'"), (2, None), (3, "'EST'"), (4, None)]
+
+
+def test_json_files_are_loaded_checked_and_exported(spark, tmp_path, wardpost):
+    files = {"worklists/1.json": WORKLISTS["CHRTY"], "accounts/7.json": account_payload(), "accounts/8.json": "{"}
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    wardpost("load-worklists --store ~/store --run-id monday --json-folder ~/worklists")
+    wardpost("load-accounts --store ~/store --run-id monday --json-folder ~/accounts")
+    wardpost("revalidate --store ~/store --run-id monday")
+    assert stored(spark, tmp_path, "worklist", "request_no") == [("R1",), ("R2",)]
+    assert stored(spark, tmp_path, "requests", "account_number", "status_code") == [("A1", 1)]
+
+    wardpost("check --store ~/store --output ~/violations")
+    assert spark.read.parquet(str(tmp_path / "violations")).where("column_name != 'user_name'").isEmpty()
+    wardpost("export --store ~/store --stored-table account_quarantine --output ~/rejected")
+    assert rows_of(spark.read.parquet(str(tmp_path / "rejected")), "doc_id", "reason") == [(8, "malformed")]
+
+
 def test_claiming_updating_releasing_and_resetting(spark, tmp_path, wardpost):
     wardpost("adopt --store ~/store --run-id setup --data ~/data --tables requests")
     wardpost("claim --store ~/store --run-id monday --batch-size 10")
     wardpost("update --store ~/store --run-id monday --updates ~/data/request_updates.parquet")
     wardpost("release --store ~/store --run-id monday --attempts ~/data/fulfil_attempts.parquet")
     assert stored(spark, tmp_path, "requests", "req_id", "status_code", "lock_flag") == [(1, 1, 0), (2, 3, 1)]
+    wardpost("report --store ~/store --run-id monday --attempts ~/data/fulfil_attempts.parquet --log-folder logs")
+    assert stored(spark, tmp_path, "reports", "req_id", "process_status") == [(1, "Pass")]
+    wardpost("feed --store ~/store --run-id monday --only-changes")
+    assert stored(spark, tmp_path, "status_feed_changes", "account_number", "copies") == [("A2", 1)]
     wardpost("reset --store ~/store --run-id monday")
     assert stored(spark, tmp_path, "requests") == []
 

@@ -3,7 +3,7 @@
 import csv
 import io
 import json
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from itertools import accumulate
 
@@ -19,6 +19,7 @@ from wardpost.functions.json_values import (
     convert,
     document_root,
     is_well_formed,
+    needs_checking,
     parse_document,
 )
 
@@ -110,6 +111,27 @@ def test_conversions_are_strict_and_exact(spark):
     assert_maps(spark, convert(F.col("x"), AMOUNT), {key: Decimal(value) for key, value in rounded.items()} | refused)
 
 
+def test_only_plainly_valid_documents_skip_the_check_of_each_value(spark):
+    plain = ["{}", '{"amount":{"value":-12.345}}', '[{"amount" :\r\n {"value": "7" }}]', '{"other": "n/a"}']
+    in_doubt = [
+        '{"amount":{"value":12345678}}',
+        '{"amount":{"value":1e30}}',
+        '{"amount":{"value":"1}"}}',
+        '{"amount":{"unit":{"value":1},"value":"n/a"}}',
+        '[{"amount":{"value":1}},{"amount":{"value":true}}]',
+        '{"\\u0061mount":{"value":"n/a"}}',
+    ]
+    cases = dict.fromkeys(plain, False) | dict.fromkeys(in_doubt, True)
+    assert_maps(spark, needs_checking("x", [("plan.amount.value", AMOUNT)]), cases)
+    assert_maps(spark, needs_checking("x", [("days[0]", DATE)]), {'{"days": ["never"]}': True})
+
+
+def test_no_impossible_date_skips_the_check(spark):
+    real = {str(date(2023, 1, 1) + timedelta(days=number)) for number in range(365)}
+    written = [f"2023-{month:02}-{day:02}" for month in range(20) for day in range(40)]
+    assert_maps(spark, needs_checking("x", [("date", DATE)]), {json.dumps({"date": d}): d not in real for d in written})
+
+
 def test_running_totals_of_any_length(spark):
     pattern = [Decimal("99999999.99"), None, Decimal("-0.01")]
     lists = [(pattern * 1000)[:length] for length in (0, 1, 2, 3, 4, 5, 8, 9, 1023, 1024, 1025)]

@@ -1,6 +1,7 @@
 """Loading documents: what is rejected, what is dismissed, and that nothing loads twice."""
 
 import json
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -12,6 +13,7 @@ from wardpost.plans.defaults import CONTEXT, INGESTION
 from wardpost.plans.intake import accounts, checkout, worklists
 from wardpost.plans.intake.current_accounts import CURRENT_ACCOUNTS, upsert_accounts
 from wardpost.plans.intake.payload_profile import profile_paths
+from wardpost.plans.intake.retries import retry_plan
 from wardpost.plans.intake.run import ingest
 from wardpost.settings import IngestionSettings, MissingSettingError, RunContext
 from wardpost.sources.service import Service
@@ -46,6 +48,26 @@ def test_account_documents_are_rejected_for_the_first_reason_that_applies(spark)
     assert rows_of(parsed, "doc_id", "reason") == list(enumerate(reasons.values(), 1))
 
 
+def test_valid_values_are_read_alike_however_they_are_written(spark):
+    lines = [
+        charge("1.005", "+7", "2024-02-29"),
+        charge(-2.675, -32768, "2023-06-14T23:30:00-05:00"),
+        charge(" 99999999.994 ", " 12 ", " "),
+        charge({"value": 1}, None, ["2023-06-14"]),
+    ]
+    payload = account_payload(charge=lines)
+    spellings = [payload, json.dumps(json.loads(payload), indent=2), payload.replace('"amount"', '"\\u0061mount"')]
+    parsed = accounts.accepted_accounts(responses(spark, *spellings), ["charges"])
+    expected = [
+        (1, Decimal("1.01"), 7, date(2024, 2, 29)),
+        (2, Decimal("-2.68"), -32768, date(2023, 6, 14)),
+        (3, Decimal("99999999.99"), 12, None),
+        (4, None, None, None),
+    ]
+    charges = accounts.financial_rows(parsed, "charges", [])
+    assert rows_of(charges, "line_no", "charge_amt", "units", "posted_date") == sorted(expected * len(spellings))
+
+
 def test_a_document_loads_into_all_tables_or_none_and_the_rules_apply_in_order(spark, store):
     store.commit("earlier", append={"requests": frame(spark, "requests", [request_row(40)])})
     broken = account_payload(adjustment={"amount": {"value": "n/a"}})
@@ -184,6 +206,23 @@ def test_fetching_calls_once_per_task_retries_timeouts_and_goes_on_after_failure
     assert sorted(call_log.read_text().split()) == ["down"] * 3 + ["fine", "refused"] + ["slow"] * 2
 
 
+def test_only_failures_since_the_last_good_response_delay_a_retry(spark, at_any_size):
+    answers = [
+        account_document(1, "healed", payload="<html>"),
+        account_document(2, "healed"),
+        account_document(3, "relapsed", call_error="Timed out"),
+        account_document(4, "relapsed"),
+        account_document(5, "Relapsed ", payload=" "),
+        account_document(6, "relapsed", payload="<html>"),
+        *(account_document(number, "down", call_error="") for number in range(7, 1107)),
+    ]
+    plan = retry_plan(frame(spark, "account_documents", answers), timedelta(minutes=5), timedelta(hours=8))
+    assert rows_of(plan, "account_no", "cause", "failures", "retry_at") == [
+        ("DOWN", "call_failed", 1100, at(hours=8)),
+        ("RELAPSED", "malformed", 2, at(minutes=10)),
+    ]
+
+
 def test_a_late_older_document_never_replaces_a_newer_one(spark, store):
     newer = frame(spark, "account_documents", [account_document(1, received_at=at(days=1))])
     older = frame(spark, "account_documents", [account_document(2, "a1 ")])

@@ -15,7 +15,7 @@ from wardpost.operators.joins import lookup, salted_join
 from wardpost.operators.numbering import assign_ids
 from wardpost.operators.quantiles import exact_percentiles
 from wardpost.operators.similarity import similar_texts
-from wardpost.operators.skew import MIN_SLICE_ROWS_SETTING, repartition_evenly
+from wardpost.operators.skew import MIN_SLICE_ROWS_SETTING, even_partitioning
 from wardpost.sources.workspace import materialize
 
 
@@ -105,7 +105,7 @@ def test_no_task_gets_all_of_a_key_with_half_of_the_rows(spark, set_conf, operat
         "join": lambda: lookup(rows, rows.groupBy("key").agg(F.count("*").alias("n")), ["key"], "inner", ["id"]),
         "scan": lambda: ordered.ordered_groups(rows, ["key"], ["id"]).scan(rows, n=ordered.row_number()),
         "ids": lambda: assign_ids(rows, ["id"], "n"),
-        "repartition": lambda: repartition_evenly(rows, ["key"], ["id"]).withColumn("n", F.col("id")),
+        "repartition": lambda: rows.repartition(8, *even_partitioning(rows, ["key"], ["id"])).toDF("n", "key"),
     }
     loads = [load for _, load in results[operator]().groupBy(F.spark_partition_id()).agg(F.count("n")).collect()]
     assert sum(loads) == 100_000

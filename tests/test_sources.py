@@ -3,12 +3,14 @@
 from datetime import date
 
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
 from tests.samples import request_row
 from tests.support import at, frame, rows_of
 from wardpost.plans.defaults import CONTEXT
 from wardpost.plans.upkeep.tables import import_table
+from wardpost.sources import files
 from wardpost.sources.database import DatabaseTable, read_database_table
 from wardpost.sources.files import write_files
 from wardpost.sources.landing import land_documents, land_templates, read_documents, read_templates
@@ -36,6 +38,16 @@ def test_documents_come_back_exactly_as_landed(spark, tmp_path):
     ]
 
 
+def test_files_written_at_once_to_a_remote_file_system_keep_their_own_errors(spark, tmp_path, monkeypatch):
+    remote = files._SharedFolder(SubTreeFileSystem(str(tmp_path), LocalFileSystem()), "bucket")
+    monkeypatch.setattr(files, "_shared_folder", lambda spark, folder: remote)
+    paths = [f"{number}/a" if number % 3 else f"{number}/.." for number in range(100)]
+    rows = frame(spark, "path string, content binary", [(path, path.encode()) for path in paths])
+    written = [path for path, error in rows_of(write_files(rows, str(tmp_path / "bucket"))) if error is None]
+    assert written == sorted(path for path in paths if path.endswith("a"))
+    assert [(tmp_path / "bucket" / path).read_text() for path in written] == written
+
+
 def test_a_misnamed_document_is_not_overlooked(spark, tmp_path):
     (tmp_path / "response.json").write_text("{}")
     with pytest.raises(Exception, match="response.json"):
@@ -50,8 +62,8 @@ def test_templates_come_back_under_their_names(spark, tmp_path):
 
 def test_no_path_leaves_its_folder(spark, tmp_path):
     paths = ("../out", "/out", "a\0", "a/../../b")
-    files = frame(spark, "path string, content binary", [(path, b"x") for path in paths])
-    assert rows_of(write_files(files, str(tmp_path / "inner")), "error") == [("File name is not allowed",)] * 4
+    rows = frame(spark, "path string, content binary", [(path, b"x") for path in paths])
+    assert rows_of(write_files(rows, str(tmp_path / "inner")), "error") == [("File name is not allowed",)] * 4
     assert [path.name for path in tmp_path.rglob("*")] == ["inner"]
 
 

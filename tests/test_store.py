@@ -10,7 +10,9 @@ from tests.samples import FACILITY_MAP, account_document, request_row
 from tests.support import frame, rows_of, write_tables
 from wardpost import schemas
 from wardpost.plans.intake.accounts import load_accounts
+from wardpost.plans.states import is_claimable
 from wardpost.plans.upkeep.tables import compact_store, reset_store
+from wardpost.plans.workqueue.claims import lock
 from wardpost.settings import RunContext
 from wardpost.sources.merged import MergedTable
 from wardpost.sources.store import ConcurrentWriteError, Store, scratch_store
@@ -73,6 +75,19 @@ def test_update_keeps_the_other_rows_and_the_adopted_files(spark, tmp_path):
     assert (tmp_path / "requests.parquet").read_bytes() == original
 
 
+def test_an_update_leaves_folders_without_chosen_rows_alone(spark, store):
+    loads = {"settled": [request_row(1, status_code=4)], "mixed": [request_row(2), request_row(3, status_code=None)]}
+    for batch, requests in loads.items():
+        store.commit(batch, append={"requests": frame(spark, "requests", requests)})
+    for batch in ("first", "nothing left to do"):
+        store.update(batch, "requests", is_claimable(), lock)
+
+    requests = Store(spark, store.root).read("requests")
+    assert rows_of(requests, "req_id", "lock_flag") == [(1, 0), (2, 1), (3, 0)]
+    assert set(store.read_batch("settled", "requests").inputFiles()) < set(requests.inputFiles())
+    assert set(store.read_batch("mixed", "requests").inputFiles()).isdisjoint(requests.inputFiles())
+
+
 def test_a_merged_table_reads_the_same_before_and_after_compaction(spark, store):
     table = MergedTable("totals", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), compact_after=2)
     for load in range(1, 6):
@@ -90,6 +105,15 @@ def test_compaction_keeps_every_row(spark, store):
     assert rows_of(store.read("a")) == [(0,)] * 3 + [(1,)] * 3
 
 
+def test_compaction_leaves_large_folders_alone(spark, store):
+    for batch, size in {"small": 2, "large": 100_000, "small too": 3}.items():
+        store.commit(batch, append={"a": spark.range(size)})
+    compact_store(store, RunContext("upkeep"), max_parts=2, below_bytes=50_000)
+    assert store.part_count("a") == 2
+    assert store.read("a").count() == 100_005
+    assert set(store.read_batch("large", "a").inputFiles()) < set(store.read("a").inputFiles())
+
+
 def test_after_a_reset_ids_start_at_one_and_inherit_nothing(spark, store):
     documents = frame(spark, "account_documents", [account_document(1), account_document(2)])
     store.commit("facilities", replace={"facility_map": frame(spark, "facility_map", FACILITY_MAP)})

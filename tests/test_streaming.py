@@ -7,7 +7,7 @@ from tests.samples import account_document, forms, request_row, task, worklist_d
 from tests.support import assert_matches_sql, at, frame, rows_of, write_rows
 from wardpost.plans.defaults import CONTEXT, FULFILMENT
 from wardpost.sources.store import Store
-from wardpost.streaming import event_counts, fulfil, ingest, queries, sql, unanswered, updates
+from wardpost.streaming import event_counts, fulfil, ingest, queries, sql, unanswered, updates, workers
 from wardpost.streaming.feeds import drain, replay_table, watch_folder
 
 
@@ -133,3 +133,31 @@ def test_the_hour_includes_both_ends_whichever_side_lands_first(land, restarted,
         streams = land("worklist_documents", *documents), land("account_documents", *responses)
         unanswered.watch_for_answers(*streams, restarted())
     assert rows_of(unanswered.unanswered_tasks(restarted()), "account_no") == [("too early",), ("too late",)]
+
+
+def test_a_job_has_its_tables_before_anything_has_landed(spark, tmp_path, land, restarted):
+    (tmp_path / "run_events").mkdir()
+    event_counts.count_events(watch_folder(spark, str(tmp_path / "run_events"), "run_events"), restarted())
+    assert event_counts.HOURLY_COUNTS.read(restarted()).isEmpty()
+    event_counts.count_events(land("run_events", {"event_id": 1, "logged_at": at(), "process_name": "p"}), restarted())
+    assert rows_of(event_counts.HOURLY_COUNTS.read(restarted()), "event_count") == [(1,)]
+
+
+def test_worker_states_survive_late_events_and_a_stop_after_the_commit(land, restarted, monkeypatch):
+    def event(number, host, message):
+        return (number, at(minutes=number), host, "fulfil", "INFO", None, message)
+
+    def commit_and_stop(store, batch, commit=Store.commit, **tables):
+        commit(store, batch, **tables)
+        raise RuntimeError("stopped for the test")
+
+    stream = land("run_events", event(5, "a", "Run ended"), event(6, "b", "Run started"), event(7, "c", "Run ended"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(Store, "commit", commit_and_stop)
+        workers.watch_workers(stream, restarted())
+    workers.watch_workers(land("run_events", event(1, "a", "Run started"), event(9, "c", None)), restarted())
+    assert rows_of(workers.worker_health(restarted(), at(minutes=9)), "host_name", "state", "last_started_at") == [
+        ("a", "idle", at(minutes=1)),
+        ("b", "stalled", at(minutes=6)),
+        ("c", "running", None),
+    ]

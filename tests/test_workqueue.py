@@ -76,3 +76,17 @@ def test_saved_tables_are_whole_and_change_only_in_their_state(spark, small_data
         assert store.read(table).schema == given(table).schema
         assert rows_of(store.read(table)) != rows_of(given(table))
         assert rows_of(store.read(table).drop(*changing)) == rows_of(given(table).drop(*changing))
+
+
+def test_the_published_changes_add_up_to_the_feed(spark, store):
+    twins = [request_row(number, account_number="A1", status_code=4) for number in (1, 2)]
+    store.commit("requests", append={"requests": frame(spark, "requests", [*twins, request_row(3)])})
+    commands = [(1, at(), 2, "status", 1), (2, at(), 3, "status", 3)]
+
+    def published(run_id):
+        return rows_of(feed.publish_feed_changes(store, RunContext(run_id)), "account_number", "status_code", "copies")
+
+    assert published("first") == [("A1", 4, 2)]
+    updates.update_requests(store, frame(spark, "request_updates", commands), CONTEXT)
+    assert published("second") == published("second") == [("A1", 4, -1), ("A3", 3, 1)]
+    assert published("third") == []

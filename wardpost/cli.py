@@ -8,7 +8,7 @@ import pkgutil
 import shlex
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,19 +17,24 @@ from wardpost import schemas
 from wardpost.catalog import QUERIES
 from wardpost.plans.fulfilment import run as fulfilment
 from wardpost.plans.fulfilment.forms import Forms
+from wardpost.plans.fulfilment.reports import report_attempts
 from wardpost.plans.full_run import run_everything
+from wardpost.plans.intake.accounts import load_accounts
 from wardpost.plans.intake.checkout import check_out_pending, fetch_accounts
 from wardpost.plans.intake.run import ingest
+from wardpost.plans.intake.worklists import fetch_worklists, load_worklist, merge_worklist
 from wardpost.plans.run_log import log_of_run
+from wardpost.plans.upkeep.constraints import CONSTRAINTS, find_violations
 from wardpost.plans.upkeep.tables import compact_store, describe_store, import_table, reset_store
 from wardpost.plans.workqueue.claims import claim_in_batches, release_locks
-from wardpost.plans.workqueue.feed import publish_feed, sync_task_statuses
+from wardpost.plans.workqueue.feed import publish_feed, publish_feed_changes, sync_task_statuses
+from wardpost.plans.workqueue.revalidation import revalidate_pending
 from wardpost.plans.workqueue.updates import update_requests
 from wardpost.session import build_session
 from wardpost.settings import FulfilmentSettings, IngestionSettings, MissingSettingError, RunContext
 from wardpost.sources.database import DatabaseTable
 from wardpost.sources.folders import require_folders
-from wardpost.sources.landing import read_templates
+from wardpost.sources.landing import read_documents, read_templates
 from wardpost.sources.log_files import append_log_files
 from wardpost.sources.service import Service
 from wardpost.sources.store import Store
@@ -40,6 +45,7 @@ from wardpost.streaming.fulfil import fulfil_stream
 from wardpost.streaming.ingest import ingest_account_stream, ingest_worklist_stream
 from wardpost.streaming.unanswered import unanswered_tasks, watch_for_answers
 from wardpost.streaming.updates import commanded_states, follow_updates
+from wardpost.streaming.workers import watch_workers, worker_health
 
 # An option is required unless it has a default.
 _OPTIONS = {
@@ -50,8 +56,12 @@ _OPTIONS = {
     "output": {"default": None, "help": "new folder for the result as Parquet; without it, some rows are shown"},
     "tables": {"nargs": "+", "choices": schemas.TABLES, "metavar": "TABLE"},
     "table": {"choices": schemas.TABLES, "metavar": "TABLE"},
+    "stored-table": {"help": "a table from the 'describe' command"},
     "worklist-documents": {"help": "Parquet file or landing folder of worklist responses"},
     "account-documents": {"help": "Parquet file or landing folder of account responses"},
+    "json-folder": {"help": "folder that holds one <doc_id>.json per response"},
+    "only-new": {"action": "store_true", "default": False, "help": "leave out the tasks that the worklist has"},
+    "only-changes": {"action": "store_true", "default": False, "help": "leave out what was published this way before"},
     "landing": {"help": "folder in which new Parquet files land"},
     "request-types": {"help": "worklists to load, separated by pipes, such as 'CHRTY|CSUCF'"},
     "no-financials": {"action": "store_true", "default": False, "help": "load no totals and lines"},
@@ -62,7 +72,7 @@ _OPTIONS = {
     "log-folder": {"help": "where CSV logs are kept"},
     "mail-encoding": {"default": "UTF-8", "help": "of the mail files (default: %(default)s)"},
     "with-files": {"action": "store_true", "default": False, "help": "also write and deliver the files themselves"},
-    "client": {"help": "module:function that connects to the account service and returns a client"},
+    "client": {"help": "module:function that connects to the service and returns a client"},
     "performer": {"help": "user code on whose behalf accounts are checked out"},
     "connections": {"type": int, "default": 8, "help": "open at the same time (default: %(default)s)"},
     "url": {"help": "JDBC URL; keep it in an @file if it holds a password"},
@@ -71,6 +81,7 @@ _OPTIONS = {
     "updates": {"help": "Parquet file or folder of stage and status commands"},
     "attempts": {"help": "Parquet file or folder of the workers' attempts"},
     "idle-hours": {"type": float, "default": 24.0, "help": "after which a lock is stale (default: %(default)s)"},
+    "silent-minutes": {"type": float, "default": 30.0, "help": "after which a run has stalled (default: %(default)s)"},
     "max-parts": {"type": int, "default": 16, "help": "folders that a table may have (default: %(default)s)"},
     "batch-size": {"type": int, "help": "requests per batch"},
 }
@@ -105,15 +116,23 @@ class _Call(argparse.Namespace):
 
     @property
     def forms(self) -> Forms:
-        if not self.store.has_table("facility_map"):
-            raise MissingSettingError("the store has no facility_map; adopt or import one first")
         require_folders(self.spark, self.template_folder)
-        return Forms(self.store.read("facility_map"), read_templates(self.spark, self.template_folder))
+        return Forms(self.stored("facility_map"), read_templates(self.spark, self.template_folder))
 
     @property
     def documents(self) -> list[DataFrame]:
         return [self.scan(getattr(self, table), table) for table in ("worklist_documents", "account_documents")]
 
+    @property
+    def json_documents(self) -> DataFrame:
+        require_folders(self.spark, self.json_folder)
+        return read_documents(self.spark, self.json_folder)
+
+    def stored(self, table: str) -> DataFrame:
+        if not self.store.has_table(table):
+            raise MissingSettingError(f"the store has no {table}; load, adopt or import it first")
+        return self.store.read(table)
+
     def scan(self, path: str, table: str) -> DataFrame:
         require_folders(self.spark, path)
         return self.spark.read.schema(schemas.TABLES[table]).parquet(path)
@@ -193,7 +212,7 @@ def _reset(call: _Call) -> None:
 
 @_command("compact", *_RUN, "max-parts")
 def _compact(call: _Call) -> None:
-    """Rewrite the tables that many small loads have scattered."""
+    """Merge the small folders that many loads have left."""
     compact_store(call.store, call.context, call.max_parts)
 
 
@@ -203,6 +222,18 @@ def _describe(call: _Call) -> None:
     describe_store(call.store).show(100, truncate=80)
 
 
+@_command("export", "store", "stored-table", "output")
+def _export(call: _Call) -> None:
+    """Give the current rows of any table of the store."""
+    _emit(call.stored(call.stored_table), call.output)
+
+
+@_command("check", "store", "output")
+def _check(call: _Call) -> None:
+    """Give the rows of the store that break a key, a required column or a width."""
+    _emit(find_violations({table: call.store.read(table) for table in CONSTRAINTS}), call.output)
+
+
 @_command("run", *_RUN, *_INGESTION, *_FULFILMENT, "with-files", "output")
 def _run(call: _Call) -> None:
     """Ingest, fulfil and publish the status feed."""
@@ -218,6 +249,27 @@ def _ingest(call: _Call) -> None:
     _count_by("outcome", ingest(call.store, *call.documents, call.ingestion, call.context))
 
 
+@_command("download", *_RUN, "client", "request-types", "only-new")
+def _download(call: _Call) -> None:
+    """Ask the worklist service for the tasks of each request type, and load them."""
+    request_types = IngestionSettings(call.request_types).request_type_list
+    documents = fetch_worklists(call.store, Service(pkgutil.resolve_name(call.client)), request_types, call.context)
+    documents.select("request_type", "call_error").show(truncate=False)
+    _load_tasks(documents, call)
+
+
+@_command("load-worklists", *_RUN, "json-folder", "only-new")
+def _load_worklists(call: _Call) -> None:
+    """Load the tasks of a folder of JSON files."""
+    _load_tasks(call.json_documents, call)
+
+
+@_command("load-accounts", *_RUN, "json-folder", "no-financials")
+def _load_accounts(call: _Call) -> None:
+    """Make a request of each JSON file in a folder, whether or not a task asks for it."""
+    _count_by("status_code", load_accounts(call.store, call.json_documents, call.context, not call.no_financials))
+
+
 @_command("check-out", *_RUN, "client", "performer", "connections", "no-financials")
 def _check_out(call: _Call) -> None:
     """Call the account service for each pending task, and make requests of its answers."""
@@ -238,10 +290,11 @@ def _resume(call: _Call) -> None:
     _run_fulfilment(fulfilment.resume, call)
 
 
-@_command("feed", *_RUN, "output")
+@_command("feed", *_RUN, "only-changes", "output")
 def _feed(call: _Call) -> None:
     """Publish the status feed."""
-    _emit(publish_feed(call.store, call.context), call.output)
+    publish = publish_feed_changes if call.only_changes else publish_feed
+    _emit(publish(call.store, call.context), call.output)
 
 
 @_command("sync", *_RUN)
@@ -271,6 +324,19 @@ def _release(call: _Call) -> None:
     _count_by("lock_flag", release_locks(call.store, attempts, call.context, idle_for))
 
 
+@_command("report", *_RUN, "attempts", "log-folder")
+def _report(call: _Call) -> None:
+    """Add a Pass or Fail report for each attempt of an outside worker that has none yet."""
+    attempts = call.scan(call.attempts, "fulfil_attempts")
+    _count_by("process_status", report_attempts(call.store, attempts, call.context, call.log_folder))
+
+
+@_command("revalidate", *_RUN)
+def _revalidate(call: _Call) -> None:
+    """Apply the address, name and charges rules again to the pending requests."""
+    _count_by("status_code", revalidate_pending(call.store, call.stored("charges"), call.context))
+
+
 @_command("export-log", *_RUN, "log-folder")
 def _export_log(call: _Call) -> None:
     """Append the log of one run to the CSV logs."""
@@ -321,6 +387,21 @@ def _stream_unanswered(call: _Call) -> None:
     _emit(unanswered_tasks(call.store), call.output)
 
 
+@_command("stream-workers", "store", "landing", "silent-minutes", "output")
+def _stream_workers(call: _Call) -> None:
+    """Follow the log events that have newly landed, and give the state of each worker."""
+    watch_workers(call.watch(call.landing, "run_events"), call.store)
+    active_since = datetime.now(timezone.utc) - timedelta(minutes=call.silent_minutes)
+    _emit(worker_health(call.store, active_since), call.output)
+
+
+def _load_tasks(documents: DataFrame, call: _Call) -> None:
+    if call.only_new:
+        _count_by("action", merge_worklist(call.store, documents, call.context))
+    else:
+        _count_by("status_code", load_worklist(call.store, documents, call.context))
+
+
 def _run_fulfilment(job: Callable[..., DataFrame], call: _Call) -> None:
     _count_by("outcome", job(call.store, call.forms, call.fulfilment, call.context, call.with_files))
 

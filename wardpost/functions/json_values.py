@@ -5,18 +5,30 @@ next, which a fixed `from_json` schema cannot. Nothing here raises on bad data:
 absent, of the wrong shape or not convertible reads as null.
 """
 
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardpost.functions.columns import ColumnOrName, holds
+from wardpost.functions.columns import ColumnOrName, any_of, as_column, holds
 
 TEXT, DATE, SMALLINT, AMOUNT = "string", "date", "smallint", "decimal(10,2)"
 
 # Spark's casts alone would also take '2023-1' as a date and '1e3' as an amount.
 _SPELLINGS = {DATE: r"\A\d{4}-\d\d-\d\d(?:\z|T.)", AMOUNT: r"\A[\d. +-]++\z"}
 
+# How nearly all values are written in JSON. Whatever matches is sure to convert.
+_DAY_IN_ANY_YEAR = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+_NUMBER_OR_QUOTED = r'{0}[\s,}}]|"{0}"'
+_PLAIN_VALUES = {
+    DATE: rf'"[12]\d\d\d-(?:{_DAY_IN_ANY_YEAR})(?:"|T\d)',
+    SMALLINT: _NUMBER_OR_QUOTED.format(r"-?\d{1,4}"),
+    AMOUNT: _NUMBER_OR_QUOTED.format(r"-?\d{1,7}(?:\.\d{1,6})?"),
+}
+_ESCAPED_LETTER = r"\\u00[3-7]"
+
 _END_MARK = "wardpost: end of document"
 
 
@@ -28,8 +40,8 @@ class Node:
     path: str = "$"
 
     def child(self, path: str) -> "Node":
-        """The node at a relative path such as 'name[0].family'. Keys are case-sensitive."""
-        return Node(self.variant, f"{self.path}.{path}")
+        """The node at a relative path such as 'name[0].family', or '' for this one. Keys are case-sensitive."""
+        return Node(self.variant, f"{self.path}.{path}") if path else self
 
     def read(self, data_type: str) -> Column:
         """The node as the given Spark type, or null if it has another shape."""
@@ -42,8 +54,13 @@ class Node:
         return self.read("array<struct<>>").isNotNull()
 
     def text(self) -> Column:
-        """A scalar as text, numbers included. Objects and arrays have no text."""
-        return F.when(~(self.is_object() | self.is_array()), self.read("string"))
+        """A scalar as text, numbers included. Objects and arrays have no text.
+
+        Only a JSON string can be read as binary, so the usual case takes one lookup. Anything else
+        is read as a string, which gives an object or array as JSON and so with a bracket in front.
+        """
+        unquoted = F.regexp_substr(self.read("string"), F.lit(r"\A[^{\[].*"))
+        return F.coalesce(self.read("binary").cast("string"), unquoted)
 
     def entries(self) -> Column:
         """The elements of an array, null ones included, or a lone object as one entry; else none."""
@@ -78,3 +95,24 @@ def convert(text: Column, data_type: str) -> Column:
     """
     value = text.try_cast(data_type)
     return F.when(text.rlike(_SPELLINGS[data_type]), value) if data_type in _SPELLINGS else value
+
+
+def needs_checking(payload: ColumnOrName, typed_paths: Iterable[tuple[str, str]]) -> Column:
+    """Whether JSON text might hold, at one of the paths, a value that is not of that path's type.
+
+    Searching the text is much cheaper than looking up each value, and errs only towards true. It
+    finds the closing keys of a path at any depth unless a plainly valid value follows them, and
+    any escape that could spell such a key.
+    """
+    # Kept apart, each pattern begins with a literal, which lets the search skip over the text.
+    doubts = dict.fromkeys([_ESCAPED_LETTER, *(_doubt_about(path, data_type) for path, data_type in typed_paths)])
+    return any_of(as_column(payload).rlike(doubt) for doubt in doubts)
+
+
+def _doubt_about(path: str, data_type: str) -> str:
+    """A pattern for the last two keys of a path without a plain value; for anything, if they are not plain keys."""
+    first, *rest = keys = path.split(".")[-2:]
+    if not all(re.fullmatch(r"\w+", key, re.ASCII) for key in keys):
+        return ""
+    inner = "".join(rf'\{{\s*+"{key}"\s*+:\s*+' for key in rest)
+    return rf'"{first}"(?!\s*+:\s*+{inner}(?:{_PLAIN_VALUES[data_type]}))'

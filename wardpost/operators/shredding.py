@@ -2,20 +2,25 @@
 
 A layout is a sequence of `Field`s and `Entries`. Each document is parsed once and stays on its
 row, so a rule about the whole document needs neither a join nor a shuffle.
-
-Both kinds of member give three expressions: `raw` reads the text, `typed` converts it, and `failed`
-compares the two to tell a value that could not be converted from one that was never there.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardpost.functions.columns import any_of
-from wardpost.functions.json_values import TEXT, Node, convert, document_root, is_well_formed, parse_document
+from wardpost.functions.json_values import (
+    TEXT,
+    Node,
+    convert,
+    document_root,
+    is_well_formed,
+    needs_checking,
+    parse_document,
+)
 from wardpost.functions.text import fit_width, has_text
 
 
@@ -29,19 +34,19 @@ class Field:
     width: int | None = None
 
     @property
-    def can_fail(self) -> bool:
-        return self.data_type != TEXT
+    def typed_paths(self) -> list[tuple[str, str]]:
+        """The path and type of what must be converted, and so can fail."""
+        return [] if self.data_type == TEXT else [(self.path, self.data_type)]
 
-    def raw(self, parent: Node, scalars_only: bool) -> Column:
+    def value(self, parent: Node) -> Column:
         node = parent.child(self.path)
-        text = node.text() if scalars_only or not self.can_fail else node.read(TEXT)
-        return text if self.width is None else fit_width(text, self.width)
-
-    def typed(self, raw: Column) -> Column:
-        return convert(raw, self.data_type) if self.can_fail else raw
+        if self.data_type != TEXT:
+            return node.read(self.data_type)
+        return node.text() if self.width is None else fit_width(node.text(), self.width)
 
-    def failed(self, raw: Column, typed: Column) -> Column:
-        return typed.isNull() & has_text(raw)
+    def failed(self, parent: Node) -> Column:
+        node = parent.child(self.path)
+        return convert(node.read(TEXT), self.data_type).isNull() & has_text(node.text())
 
 
 @dataclass(frozen=True)
@@ -56,54 +61,50 @@ class Entries:
     members: tuple["Field | Entries", ...]
 
     @property
-    def can_fail(self) -> bool:
-        return any(member.can_fail for member in self.members)
+    def typed_paths(self) -> list[tuple[str, str]]:
+        return [typed_path for member in self.members for typed_path in member.typed_paths]
 
-    def only_checked(self) -> "Entries":
-        """Without the text fields, for a node that must be validated but is not loaded."""
-        return replace(self, members=tuple(member for member in self.members if member.can_fail))
-
-    def raw(self, parent: Node, scalars_only: bool) -> Column:
+    def value(self, parent: Node) -> Column:
         def read(entry: Column) -> Column:
-            return F.struct(*(member.raw(Node(entry), scalars_only).alias(member.name) for member in self.members))
-
-        return F.transform((parent.child(self.path) if self.path else parent).entries(), read)
-
-    def typed(self, raw: Column) -> Column:
-        def converted(entry: Column) -> Column:
-            return F.struct(*(member.typed(entry[member.name]).alias(member.name) for member in self.members))
+            return F.struct(*(member.value(Node(entry)).alias(member.name) for member in self.members))
 
-        return F.transform(raw, converted) if self.can_fail else raw
+        return F.transform(parent.child(self.path).entries(), read)
 
-    def failed(self, raw: Column, typed: Column) -> Column:
-        def has_failure(before: Column, after: Column) -> Column:
-            return any_of(m.failed(before[m.name], after[m.name]) for m in self.members if m.can_fail)
+    def failed(self, parent: Node) -> Column:
+        def has_failure(entry: Column) -> Column:
+            return any_of(member.failed(Node(entry)) for member in self.members if member.typed_paths)
 
-        return F.array_contains(F.zip_with(raw, typed, has_failure), True)
+        return F.exists(parent.child(self.path).entries(), has_failure)
 
 
 Layout = Sequence[Field | Entries]
 
 
-def shred(documents: DataFrame, payload: str, layout: Layout, array_root: bool = False) -> DataFrame:
-    """Read the JSON text in column `payload`, and add three columns:
+def shred(
+    documents: DataFrame, payload: str, layout: Layout, also_check: Layout = (), array_root: bool = False
+) -> DataFrame:
+    """Read the JSON text in column `payload` into one typed column per member of the layout.
+
+    Two more columns judge the document:
 
     - `well_formed`: the text is one JSON object, or an array if `array_root` allows it;
-    - `values`: a struct with one typed member per member of the layout;
     - `failed`: a struct that tells, for each member with dates or numbers, whether one of them
-      is present but cannot be converted.
+      is present but cannot be converted. The member's own column is then null.
+
+    The members of `also_check` get a place in `failed`, but no column.
     """
     parsed = F.col("_parsed")
     root = document_root(parsed)
     root_fits = root.is_object() | root.is_array() if array_root else root.is_object()
+    checked = [member for member in (*layout, *also_check) if member.typed_paths]
+    in_entries = [path for member in checked if isinstance(member, Entries) for path in member.typed_paths]
     application = documents.sparkSession.sparkContext.applicationId
-    raw, typed, failed = zip(*(_steps(member, application) for member in layout))
+    failed = F.struct(*(_failed(member, application).alias(member.name) for member in checked))
     return (
-        documents.withColumn("_parsed", parse_document(payload))
-        .withColumns({"well_formed": is_well_formed(parsed) & root_fits, "_raw": F.struct(*raw)})
-        .withColumn("values", F.struct(*typed))
-        .withColumn("failed", F.struct(*(check for check in failed if check is not None)))
-        .drop("_parsed", "_raw")
+        documents.withColumns({"_parsed": parse_document(payload), "_in_doubt": needs_checking(payload, in_entries)})
+        .withColumns({"well_formed": is_well_formed(parsed) & root_fits, "failed": failed})
+        .withColumns({member.name: _value(member, application) for member in layout})
+        .drop("_parsed", "_in_doubt")
     )
 
 
@@ -130,18 +131,15 @@ def unnest_outer(rows: DataFrame, entries: str) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name != entries), F.inline_outer(entries))
 
 
+# Building the two expressions of a top-level member takes hundreds of calls into the JVM, so it is
+# done once per Spark application and not for every load or micro-batch.
 @lru_cache(maxsize=256)
-def _steps(member: Field | Entries, application: str) -> tuple[Column, Column, Column | None]:
-    """Reading, converting and checking a top-level member.
+def _failed(member: Field | Entries, application: str) -> Column:
+    failed = member.failed(document_root(F.col("_parsed")))
+    return F.when(F.col("_in_doubt"), failed).otherwise(False) if isinstance(member, Entries) else failed
 
-    Building these takes thousands of calls into the JVM, so it is done once per Spark application
-    and not for every load or micro-batch.
-    """
-    root, raw, typed = document_root(F.col("_parsed")), F.col("_raw")[member.name], F.col("values")[member.name]
-    failed = None
-    if member.can_fail:
-        # Telling scalars from objects and arrays is costly, and the latter never convert anyway. So
-        # dates and numbers are read without that check, and again with it if one did not convert.
-        confirmed = member.failed(member.raw(root, scalars_only=True), typed)
-        failed = (member.failed(raw, typed) & confirmed).alias(member.name)
-    return member.raw(root, scalars_only=False).alias(member.name), member.typed(raw).alias(member.name), failed
+
+@lru_cache(maxsize=256)
+def _value(member: Field | Entries, application: str) -> Column:
+    value = member.value(document_root(F.col("_parsed")))
+    return F.when(~F.col("failed")[member.name], value) if member.typed_paths else value

@@ -81,8 +81,11 @@ def salt_count(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.when(key_hash.isin(list(hot)), counts[key_hash]).otherwise(1)
 
 
-def repartition_evenly(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Bring the rows of each key into one task, except that a hot key is shared among several."""
+def even_partitioning(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> list[Column]:
+    """What to repartition by so that each key is in one task, and a hot key in several.
+
+    It is valid for any DataFrame with these columns, so it can be planned on a cheap scan.
+    """
     salts = salt_count(rows, keys)
     salt = [] if salts is None else [F.pmod(F.xxhash64(*spread_by), salts)]
-    return rows.repartition(shuffle_width(rows.sparkSession), *keys, *salt)
+    return [*map(F.col, keys), *salt]

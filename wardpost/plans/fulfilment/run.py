@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardpost import schemas
-from wardpost.functions.columns import holds
 from wardpost.plans.fulfilment import routing
 from wardpost.plans.fulfilment.delivery import deliver, manifest
 from wardpost.plans.fulfilment.forms import Forms
@@ -39,9 +38,8 @@ def fulfil(
         return _fulfil_in_stages(store, "fulfil", is_claimable(), forms, settings, context, with_files)
     batch = context.batch("fulfil")
     if not store.has_batch(batch):
-        requests = store.read("requests")
-        additions = handle_requests(requests.where(is_claimable()), forms, settings, context)
-        store.commit(batch, replace={"requests": requests.where(~holds(is_claimable()))}, append=additions)
+        additions = handle_requests(store.read("requests").where(is_claimable()), forms, settings, context)
+        store.commit(batch, remove={"requests": is_claimable()}, append=additions)
     return store.read_batch(batch, OUTCOMES)
 
 
@@ -96,9 +94,10 @@ def _fulfil_in_stages(
         routed = materialize(routing.fail(routed, errors), "delivered")
     handled = routing.complete(routed)
     delivered = handled.where(routing.is_passing()).select("req_id", F.col("status_code").alias("new_status"))
-    requests = store.read("requests").join(delivered, "req_id", "left")
-    requests = requests.withColumn("status_code", F.coalesce("new_status", "status_code")).drop("new_status")
-    store.commit(closing_batch, replace={"requests": requests}, append=_closing_tables(handled, settings, context))
+    claimed = store.read("requests").where(is_claimed()).join(delivered, "req_id", "left")
+    claimed = claimed.withColumn("status_code", F.coalesce("new_status", "status_code")).drop("new_status")
+    additions = {"requests": claimed, **_closing_tables(handled, settings, context)}
+    store.commit(closing_batch, remove={"requests": is_claimed()}, append=additions)
     return store.read_batch(closing_batch, OUTCOMES)
 
 
@@ -106,15 +105,12 @@ def _commit_mail(
     store: Store, batch: str, chosen: Column, forms: Forms, settings: FulfilmentSettings, with_files: bool
 ) -> DataFrame:
     """Route the chosen requests, and save their locks and stages together with their mail records."""
-    requests = store.read("requests")
-    routed = routing.route(requests.where(chosen), forms)
+    routed = routing.route(store.read("requests").where(chosen), forms)
     if with_files:
         routed = routing.fail(routed, write_mail(routed.where(routing.needs_mail()), settings))
     routed = routing.mark_mail_written(routed)
     records = as_mail_records(routed.where("mail_written"), settings.shipping_method)
-    store.commit(
-        batch, replace={"requests": requests.where(~holds(chosen))}, append={"requests": routed, MAIL_RECORDS: records}
-    )
+    store.commit(batch, remove={"requests": chosen}, append={"requests": routed, MAIL_RECORDS: records})
     return store.read_batch(batch, "requests")
 
 

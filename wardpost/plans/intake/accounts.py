@@ -123,14 +123,16 @@ def parse_account_documents(
     without a name or a full address has no financial rows, so none of them can reject it.
     `keep` names further columns of `documents` to pass through.
     """
-    financials = [node if node.name in tables else node.only_checked() for node in _FINANCIALS if with_financials]
-    shredded = shred(documents_to_parse(documents), "payload", (*_HEADER, *financials))
+    financials = _FINANCIALS if with_financials else ()
+    loaded = [node for node in financials if node.name in tables]
+    only_checked = [node for node in financials if node.name not in tables]
+    shredded = shred(documents_to_parse(documents), "payload", (*_HEADER, *loaded), also_check=only_checked)
     described = shredded.withColumns(_request_fields()).withColumn("mailable", ~(lacks_address() | lacks_name()))
 
     bad_values = [F.col("failed.dob")] + [F.col("mailable") & F.col(f"failed.{node.name}") for node in financials]
     reason = (
         F.when(~F.col("well_formed"), MALFORMED)
-        .when(F.size("values.addresses") > 1, MULTIPLE_ADDRESSES)
+        .when(F.size("addresses") > 1, MULTIPLE_ADDRESSES)
         .when(any_of(exceeds_width(name, schemas.WIDTHS[name]) for name in ("request_type", "patient_name")), TOO_WIDE)
         .when(any_of(bad_values), BAD_VALUE)
     )
@@ -140,7 +142,7 @@ def parse_account_documents(
         reason=F.col("reason"),
         payload=F.when(F.isnotnull("reason"), F.col("payload")),
         **{name: F.col(name) for name in REQUEST_FIELDS},
-        **{name: F.when(F.col("mailable"), F.col(f"values.{name}")).otherwise(F.array()) for name in tables},
+        **{name: F.when(F.col("mailable"), F.col(name)).otherwise(F.array()) for name in tables},
     )
 
 
@@ -192,12 +194,11 @@ def load_accounts(store: Store, documents: DataFrame, context: RunContext, with_
 
 
 def _request_fields() -> dict[str, Column]:
-    """The `REQUEST_FIELDS` of a shredded document. Blank text becomes null; nothing is trimmed."""
-    address = F.get("values.addresses", 0)
+    """The text among the `REQUEST_FIELDS` of a shredded document. Blanks become null; nothing is trimmed."""
+    address = F.get("addresses", 0)
     texts = ("account_number", "facility_code", "request_type", "mrn", "guarantor_name")
     return {
-        **{name: blank_to_null(f"values.{name}") for name in texts},
+        **{name: blank_to_null(name) for name in texts},
         **{name: blank_to_null(address[name]) for name in schemas.ADDRESS_COLUMNS},
-        "patient_name": full_name("values.given_name", "values.family_name"),
-        "dob": F.col("values.dob"),
+        "patient_name": full_name("given_name", "family_name"),
     }

@@ -19,6 +19,9 @@ from wardpost.sources.workspace import discarding_intermediates, materialize
 
 CHECKOUTS = "checkouts"
 
+# Values of `outcome`.
+NO_RESPONSE, CALL_FAILED, EMPTY, REJECTED, LOADED = "no_response", "call_failed", "empty", "rejected", "loaded"
+
 # What a call asks for. Tasks and responses both have these columns.
 CALL_COLUMNS = ("facility_code", "account_no", "request_type")
 CALL_KEY = ("facility_key", "account_key", "type_key")
@@ -49,14 +52,16 @@ def pending_calls(worklist: DataFrame, performer: str) -> DataFrame:
 def fetch_accounts(store: Store, service: Service, performer: str, context: RunContext) -> DataFrame:
     """Call the service for each pending task, append the responses to `account_documents`, return them.
 
-    A failed call is recorded in its row's `call_error`. Starting the run again calls nobody.
+    The client is given a facility code and a JSON body. A failed call is recorded in its row's
+    `call_error`. Starting the run again calls nobody.
     """
     batch = context.batch("fetch")
     if not store.has_batch(batch):
         calls = pending_calls(store.read("worklist"), performer)
         numbered = assign_ids(calls, ["worklist_id"], "doc_id", store.highest_id("account_documents", "doc_id"))
-        responses = call_service(numbered, service).select("worklist_id", *schemas.ACCOUNT_DOCUMENTS.names)
-        store.commit(batch, append={"account_documents": responses})
+        responses = call_service(numbered, service, ["facility_code", "body"])
+        documents = responses.select("worklist_id", *schemas.ACCOUNT_DOCUMENTS.names)
+        store.commit(batch, append={"account_documents": documents})
     return store.read_batch(batch, "account_documents")
 
 
@@ -94,7 +99,7 @@ def check_out_pending(
     parsed = stage_account_documents(responses.join(answers, "doc_id", "left_semi"), with_financials)
     outcomes = materialize(_with_outcome(calls, parsed), "checkout-outcomes")
 
-    loaded = F.col("outcome") == "loaded"
+    loaded = F.col("outcome") == LOADED
     numbered = assign_ids(outcomes.where(loaded), ["worklist_id"], "req_id", store.highest_id("requests", "req_id"))
     numbered = materialize(numbered, "new-request-ids")
     accounts = lookup(numbered.select("req_id", "doc_id"), accepted(parsed), ["doc_id"], "inner", ["req_id"])
@@ -130,11 +135,11 @@ def mismatched_fields(responses: DataFrame) -> DataFrame:
 def _with_outcome(calls: DataFrame, parsed: DataFrame) -> DataFrame:
     verdicts = parsed.select("doc_id", "reason", F.lit(True).alias("has_payload"))
     outcome = (
-        F.when(F.isnull("doc_id"), "no_response")
-        .when(F.isnotnull("call_error"), "call_failed")
-        .when(F.isnull("has_payload"), "empty")
-        .when(F.isnotnull("reason"), "rejected")
-        .otherwise("loaded")
+        F.when(F.isnull("doc_id"), NO_RESPONSE)
+        .when(F.isnotnull("call_error"), CALL_FAILED)
+        .when(F.isnull("has_payload"), EMPTY)
+        .when(F.isnotnull("reason"), REJECTED)
+        .otherwise(LOADED)
     )
     return lookup(calls, verdicts, ["doc_id"], "left", spread_by=["worklist_id"]).select(
         "worklist_id",
@@ -146,7 +151,7 @@ def _with_outcome(calls: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def _checkout_log(outcomes: DataFrame, context: RunContext) -> DataFrame:
-    loaded = F.col("outcome") == "loaded"
+    loaded = F.col("outcome") == LOADED
     level = F.when(loaded, "INFO").when(F.isnotnull("cause"), "ERROR").otherwise("WARN")
     task = F.concat(F.lit(" for task "), "worklist_id", F.lit(" at "), text_or_empty("facility_code"))
     failure = F.concat_ws(": ", F.concat(F.lit("Checkout failed"), task), "outcome", "cause")

@@ -1,5 +1,7 @@
 """Intake jobs on a folder of tables. Those that write do so to a new store in the workspace."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from wardpost.plans.intake import accounts, checkout, worklists
 from wardpost.plans.intake.current_accounts import CURRENT_ACCOUNTS, upsert_accounts
 from wardpost.plans.intake.documents import accepted, rejected
 from wardpost.plans.intake.payload_profile import profile_paths
+from wardpost.plans.intake.retries import retry_plan
 from wardpost.plans.intake.run import ingest
 from wardpost.sources.landing import land_documents, read_documents
 from wardpost.sources.store import scratch_store
@@ -109,6 +112,11 @@ def checkout_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkout.mismatched_fields(read_table(spark, data_dir, "account_documents"))
 
 
+def checkout_retries(spark: SparkSession, data_dir: str, first_wait: timedelta = timedelta(minutes=15)) -> DataFrame:
+    """The calls whose latest response cannot load: why, how often in a row, and when to try again."""
+    return retry_plan(read_table(spark, data_dir, "account_documents"), first_wait, longest_wait=timedelta(days=1))
+
+
 def upsert_latest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per account, after merging the documents in two loads in order of arrival."""
     parsed = materialize(accounts.accepted_accounts(read_table(spark, data_dir, "account_documents")), "accounts")

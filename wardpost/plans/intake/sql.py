@@ -348,6 +348,28 @@ SELECT worklist_id, facility_code,
 FROM worklist WHERE status_code = 1 AND lock_flag = 0
 """
 
+CHECKOUT_RETRIES = f"""
+WITH {ACCOUNT_TABLES},
+judged AS (
+    SELECT {code("facility_code")} AS facility_code, {code("account_no")} AS account_no,
+        {code("request_type")} AS request_type, doc_id, received_at,
+        CASE WHEN call_error IS NOT NULL THEN 'call_failed' WHEN rtrim(payload, ' ') <> '' THEN reason
+            ELSE 'empty' END AS cause
+    FROM account_documents LEFT JOIN account_verdicts USING (doc_id)
+),
+since_last_good AS (
+    FROM judged WHERE facility_code || account_no || request_type IS NOT NULL
+    QUALIFY bool_and(cause IS NOT NULL) OVER (
+        PARTITION BY facility_code, account_no, request_type ORDER BY received_at DESC, doc_id DESC
+    )
+)
+SELECT facility_code, account_no, request_type, last(doc_id ORDER BY received_at, doc_id) AS doc_id,
+    last(cause ORDER BY received_at, doc_id) AS cause, count(*) AS failures, min(received_at) AS failing_since,
+    max(received_at) AS last_failed_at,
+    last_failed_at + to_minutes(if(failures > 7, 1440, 15 * 2 ** (failures - 1))::BIGINT) AS retry_at
+FROM since_last_good GROUP BY facility_code, account_no, request_type
+"""
+
 CHECKOUT_MISMATCHES = f"""
 WITH {ACCOUNT_TABLES},
 compared AS (

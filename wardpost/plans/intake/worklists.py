@@ -15,7 +15,9 @@ from wardpost.plans.intake.documents import MALFORMED, TOO_WIDE, accepted, docum
 from wardpost.plans.rules import dismiss_bad_debt
 from wardpost.plans.states import as_new_rows
 from wardpost.settings import RunContext
+from wardpost.sources.service import Service, call_service
 from wardpost.sources.store import Store
+from wardpost.sources.tables import literal_table
 from wardpost.sources.workspace import discarding_intermediates, materialize
 
 QUARANTINE = "worklist_quarantine"
@@ -32,10 +34,25 @@ _GROUP = (Field("request_type", "partOf.identifier.value", width=5), Entries("ta
 _DOCUMENT = (Entries("groups", "", _GROUP),)
 
 
+def fetch_worklists(store: Store, service: Service, request_types: Sequence[str], context: RunContext) -> DataFrame:
+    """Ask the service for each request type's worklist, append these to `worklist_documents`, return them.
+
+    The client is given the request type. A failed call is recorded in its row's `call_error`.
+    Starting the run again calls nobody.
+    """
+    batch = context.batch("fetch worklists")
+    if not store.has_batch(batch):
+        numbered = enumerate(request_types, start=store.highest_id("worklist_documents", "doc_id") + 1)
+        rows = [{"doc_id": doc_id, "request_type": request_type} for doc_id, request_type in numbered]
+        calls = literal_table(store.spark, rows, "doc_id: bigint, request_type: string")
+        store.commit(batch, append={"worklist_documents": call_service(calls, service, ["request_type"])})
+    return store.read_batch(batch, "worklist_documents")
+
+
 def parse_worklist_documents(documents: DataFrame) -> DataFrame:
     """One row per non-blank document, with either its `tasks` or a `reason` and its `payload`."""
     shredded = shred(documents_to_parse(documents), "payload", _DOCUMENT, array_root=True)
-    listed = shredded.withColumn("tasks", F.flatten(F.transform("values.groups", _tasks_of_group)))
+    listed = shredded.withColumn("tasks", F.flatten(F.transform("groups", _tasks_of_group)))
     reason = F.when(~F.col("well_formed"), MALFORMED).when(F.exists("tasks", _is_too_wide), TOO_WIDE)
     return compute_once(
         listed.withColumn("reason", reason),

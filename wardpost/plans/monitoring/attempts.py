@@ -57,3 +57,32 @@ def overlaps(attempts: DataFrame) -> DataFrame:
     return swept.where(is_start & (F.col("running") > 0)).select(
         "attempt_id", "req_id", "host_name", "started_at", "running", "busy_until"
     )
+
+
+def state_conflicts(attempts: DataFrame, requests: DataFrame) -> DataFrame:
+    """One row per request and `finding` in which its attempts and its stored status disagree.
+
+    A finished attempt has delivered if no step before the status update failed. A request that is
+    delivered but still pending would go out once more when the queue is next resumed.
+    """
+    delivered = F.isnotnull("ended_at") & F.coalesce(*schemas.ATTEMPT_ERRORS[:-1]).isNull()
+    activity = attempts.groupBy("req_id").agg(
+        F.count("*").alias("attempts"),
+        F.count_if(delivered).alias("deliveries"),
+        F.max(F.when(delivered, F.col("ended_at"))).alias("last_delivered_at"),
+    )
+    deliveries, status = F.col("deliveries"), F.col("status_code")
+    findings = {
+        "unknown_request": F.isnull("is_stored"),
+        "delivered_again": deliveries > 1,
+        "delivered_but_pending": (deliveries > 0) & (status == schemas.PENDING),
+        "delivered_but_dismissed": (deliveries > 0) & (status == schemas.DISMISSED),
+        "completed_without_delivery": (deliveries == 0) & (status == schemas.COMPLETED),
+    }
+    found = F.array_compact(F.array(*(F.when(applies, finding) for finding, applies in findings.items())))
+    return (
+        requests.select("req_id", "status_code", F.lit(True).alias("is_stored"))
+        .join(activity, "req_id", "full")
+        .fillna(0, ["attempts", "deliveries"])
+        .select("req_id", F.explode(found).alias("finding"), "status_code", *activity.columns[1:])
+    )

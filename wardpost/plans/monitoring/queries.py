@@ -15,7 +15,7 @@ def write_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid worker events as CSV logs by day, host and process, and read them back."""
     log_folder = new_folder(spark, "logs")
     delivered = read_table(spark, data_dir, "run_events")
-    append_log_files(delivered.distinct(), log_folder, invalid_folder=new_folder(spark, "invalid-events"))
+    append_log_files(delivered, log_folder, invalid_folder=new_folder(spark, "invalid-events"))
     return read_log_files(spark, log_folder)
 
 
@@ -48,3 +48,8 @@ def attempt_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlapping_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attempts that broke the rule that no two workers handle one request at the same time."""
     return attempts.overlaps(read_table(spark, data_dir, "fulfil_attempts"))
+
+
+def request_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests whose stored status disagrees with what the workers delivered for them."""
+    return attempts.state_conflicts(*read_tables(spark, data_dir, "fulfil_attempts", "requests"))

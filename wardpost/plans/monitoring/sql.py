@@ -88,3 +88,23 @@ JOIN fulfil_attempts b ON b.req_id = a.req_id AND (b.started_at, b.attempt_id) <
     AND b.ended_at > a.started_at
 GROUP BY ALL
 """
+
+REQUEST_STATE_CONFLICTS = """
+WITH compared AS (
+    SELECT req_id, status_code, count(r.req_id) > 0 AS is_stored, count(attempt_id) AS attempts,
+        count(delivered_at) AS deliveries, max(delivered_at) AS last_delivered_at
+    FROM requests r FULL JOIN (
+        SELECT req_id, attempt_id,
+            if(coalesce(template_error, write_error, stage_error, delivery_error) IS NULL, ended_at, NULL) delivered_at
+        FROM fulfil_attempts
+    ) USING (req_id)
+    GROUP BY ALL
+)
+SELECT req_id, finding, status_code, attempts, deliveries, last_delivered_at FROM (
+    SELECT *, 'unknown_request' AS finding FROM compared WHERE NOT is_stored
+    UNION ALL SELECT *, 'delivered_again' FROM compared WHERE deliveries > 1
+    UNION ALL SELECT *, 'delivered_but_pending' FROM compared WHERE deliveries > 0 AND status_code = 1
+    UNION ALL SELECT *, 'delivered_but_dismissed' FROM compared WHERE deliveries > 0 AND status_code = 3
+    UNION ALL SELECT *, 'completed_without_delivery' FROM compared WHERE deliveries = 0 AND status_code = 4
+)
+"""

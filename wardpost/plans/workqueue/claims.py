@@ -46,12 +46,11 @@ def claim_in_batches(store: Store, context: RunContext, size: int) -> DataFrame:
     """Lock every free pending request and save, in the same commit, which batch it belongs to."""
     batch = context.batch("claim all")
     if not store.has_batch(batch):
-        requests = store.read("requests")
-        new_lock = F.when(is_claimable(), state_code(schemas.LOCKED)).otherwise(F.col("lock_flag"))
+        waiting = store.read("requests").where(is_claimable())
         store.commit(
             batch,
-            replace={"requests": requests.withColumn("lock_flag", new_lock)},
-            append={BATCH_ASSIGNMENTS: numbered_batches(requests.where(is_claimable()), size)},
+            remove={"requests": is_claimable()},
+            append={"requests": lock(waiting), BATCH_ASSIGNMENTS: numbered_batches(waiting, size)},
         )
     return store.read_batch(batch, BATCH_ASSIGNMENTS)
 

@@ -13,6 +13,7 @@ from wardpost.settings import RunContext
 from wardpost.sources.store import Store
 
 STATUS_FEED = "status_feed"
+FEED_CHANGES = "status_feed_changes"
 
 
 def tasks_without_request(worklist: DataFrame, requests: DataFrame) -> DataFrame:
@@ -58,6 +59,23 @@ def publish_feed(store: Store, context: RunContext) -> DataFrame:
     return store.read_batch(batch, STATUS_FEED)
 
 
+def publish_feed_changes(store: Store, context: RunContext) -> DataFrame:
+    """Append and return only what the source system has not been told yet.
+
+    `copies` says how often a row has entered the feed or, if negative, left it. All changes so far
+    add up to the current feed, so the first call gives the whole of it.
+    """
+    batch = context.batch("feed changes")
+    if not store.has_batch(batch):
+        feed = feed_rows(store.read("requests"), store.read("worklist"))
+        balance = feed.withColumn("copies", F.lit(1))
+        if store.has_table(FEED_CHANGES):
+            balance = balance.unionByName(store.read(FEED_CHANGES).withColumn("copies", -F.col("copies")))
+        changes = balance.groupBy(*feed.columns).agg(F.sum("copies").alias("copies")).where(F.col("copies") != 0)
+        store.commit(batch, append={FEED_CHANGES: changes})
+    return store.read_batch(batch, FEED_CHANGES)
+
+
 def with_request_status(tasks: DataFrame, requests: DataFrame) -> DataFrame:
     """Give each task the status of the first request for its account and type on or after its date.
 

@@ -1,5 +1,6 @@
 """Queue jobs on a folder of tables. Those that write do so to a new store in the workspace."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,14 @@ def status_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.publish_feed(scratch_store(spark, data_dir, "requests", "worklist"), defaults.CONTEXT)
 
 
+def status_feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the feed, apply the commands, and publish only the rows that have entered or left it."""
+    store = scratch_store(spark, data_dir, "requests", "worklist")
+    feed.publish_feed_changes(store, replace(defaults.CONTEXT, run_id="before the commands"))
+    updates.update_requests(store, read_table(spark, data_dir, "request_updates"), defaults.CONTEXT)
+    return feed.publish_feed_changes(store, defaults.CONTEXT)
+
+
 def sync_worklist_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the status of each request back to the pending tasks that it answers."""
     synced = feed.sync_task_statuses(scratch_store(spark, data_dir, "requests", "worklist"), defaults.CONTEXT)

@@ -119,6 +119,18 @@ SELECT r.req_id, coalesce(s.new_code, r.status_code) AS status_code, coalesce(g.
         OR coalesce(g.new_code, r.stage_code) IS DISTINCT FROM r.stage_code AS changed
 """
 
+# Commands change no task, so only requests enter or leave the feed.
+STATUS_FEED_CHANGES = f"""
+SELECT facility_code, request_type, account_number, user_name, status_code, validation_msg AS notes,
+    sum(sign)::BIGINT AS copies
+FROM (
+    SELECT *, -1 AS sign FROM requests
+    UNION ALL
+    SELECT r.* REPLACE (u.status_code AS status_code), 1 FROM requests r JOIN ({APPLY_REQUEST_UPDATES}) u USING (req_id)
+)
+WHERE status_code <> 1 GROUP BY ALL HAVING copies <> 0
+"""
+
 STATUS_HISTORY = """
 WITH commands AS (
     SELECT u.*, coalesce(lag(new_code) OVER (PARTITION BY req_id ORDER BY issued_at, update_id), status_code) AS was

@@ -9,6 +9,7 @@ Writes and copies are safe to repeat, as a retried task will: the same path gets
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -26,6 +27,8 @@ ship_with_tasks(__name__)
 MAX_NAME_BYTES = 255
 # A file operation costs far more than reading its row, so even a small input is worth sharing out.
 _BYTES_WORTH_A_TASK = 32 << 10
+# On HDFS and object stores an operation mostly waits, so a task keeps this many under way.
+_REMOTE_OPERATIONS_AT_ONCE = 16
 
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
@@ -36,7 +39,7 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     """
     Folder(files.sparkSession, folder).create()
     target = _shared_folder(files.sparkSession, folder)
-    receipts = _for_each_row(files, ["path", "content"], _error_of(target.write), "error", drop=["content"])
+    receipts = _for_each_row(files, target, ["path", "content"], _error_of(target.write), "error", drop=["content"])
     return materialize(receipts, "written-files")
 
 
@@ -44,19 +47,19 @@ def copy_files(copies: DataFrame, source_folder: str, target_folder: str) -> Dat
     """Copy each row's file at `path` in one folder to `name` in another, now; add an `error`."""
     source, target = (_shared_folder(copies.sparkSession, folder) for folder in (source_folder, target_folder))
     copy = _error_of(lambda path, name: target.write(name, source.read(path)))
-    return materialize(_for_each_row(copies, ["path", "name"], copy, "error"), "copied-files")
+    return materialize(_for_each_row(copies, target, ["path", "name"], copy, "error"), "copied-files")
 
 
 def find_files(files: DataFrame, folder: str) -> DataFrame:
     """Add an `error`, now, to the rows whose file at the relative `path` cannot be read."""
     source = _shared_folder(files.sparkSession, folder)
-    return materialize(_for_each_row(files, ["path"], _error_of(source.read), "error"), "found-files")
+    return materialize(_for_each_row(files, source, ["path"], _error_of(source.read), "error"), "found-files")
 
 
 def read_files(files: DataFrame, folder: str) -> DataFrame:
     """Add the binary `content` of the file at each row's relative `path`."""
     source = _shared_folder(files.sparkSession, folder)
-    return _for_each_row(files, ["path"], source.read, "content", binary=True)
+    return _for_each_row(files, source, ["path"], source.read, "content", binary=True)
 
 
 @dataclass(frozen=True)
@@ -111,6 +114,7 @@ def _error_of(operation: Callable[..., None]) -> Callable[..., str | None]:
 
 def _for_each_row(
     rows: DataFrame,
+    folder: _SharedFolder,
     inputs: Sequence[str],
     operation: Callable,
     name: str,
@@ -122,9 +126,11 @@ def _for_each_row(
     arrow_type, spark_type = (pa.binary(), T.BinaryType()) if binary else (pa.string(), T.StringType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            results = map(operation, *(batch[column].to_pylist() for column in inputs))
-            yield batch.select(kept).append_column(name, pa.array(results, arrow_type))
+        with ThreadPoolExecutor(_REMOTE_OPERATIONS_AT_ONCE) as pool:
+            for_each = map if isinstance(folder.files, LocalFileSystem) else pool.map
+            for batch in batches:
+                results = for_each(operation, *(batch[column].to_pylist() for column in inputs))
+                yield batch.select(kept).append_column(name, pa.array(results, arrow_type))
 
     schema = T.StructType([rows.schema[column] for column in kept]).add(name, spark_type)
     return spread_if_small(rows, "path", _BYTES_WORTH_A_TASK).mapInArrow(run, schema)

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardpost.functions.columns import holds
-from wardpost.functions.times import log_day, log_time
-from wardpost.operators.skew import repartition_evenly
+from wardpost.functions.times import log_day, log_time, utc_date
+from wardpost.operators.skew import even_partitioning
+from wardpost.session import shuffle_width
 
 LOG_LEVELS = ("INFO", "WARN", "ERROR", "FATAL", "DEBUG", "EXECUTION")
 
@@ -25,14 +26,16 @@ def append_log_files(events: DataFrame, folder: str, invalid_folder: str) -> Non
     """Add the loggable `events` to the log folder, in order of time within each file.
 
     A day, host and process get one new file, or several if they have a large share of the events.
-    The other events are set aside unchanged, as Parquet in `invalid_folder`.
+    The other events are set aside unchanged, as Parquet in `invalid_folder`. Rows that are equal in
+    every column are one event that was delivered again.
     """
-    events.where(~is_loggable()).write.mode("append").parquet(invalid_folder)
-    lines = events.where(is_loggable()).withColumns(
-        {"log_date": log_day("logged_at"), "log_level": _level(), "log_timestamp": log_time("logged_at")}
-    )
+    events.where(~is_loggable()).distinct().write.mode("append").parquet(invalid_folder)
+    valid = events.where(is_loggable()).withColumn("day", utc_date("logged_at"))
+    by_folder = even_partitioning(valid, ["day", "host_name", "process_name"], spread_by=events.columns)
     (
-        repartition_evenly(lines, _FOLDER_COLUMNS, spread_by=events.columns)
+        valid.distinct()
+        .repartition(shuffle_width(events.sparkSession), *by_folder)
+        .withColumns({"log_date": log_day("logged_at"), "log_level": _level(), "log_timestamp": log_time("logged_at")})
         .sortWithinPartitions(*_FOLDER_COLUMNS, "logged_at")
         .select(*_FOLDER_COLUMNS, *_LINE_COLUMNS)
         .write.mode("append")

@@ -1,7 +1,7 @@
 """Calling a service once per row, from the executors."""
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -13,8 +13,8 @@ from wardpost.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Sends a JSON body to a facility's endpoint and returns the response text; raises if the call fails.
-Client = Callable[[str | None, str], str | None]
+# Makes one call with a row's arguments and returns the response text; raises if the call fails.
+Client = Callable[..., str | None]
 
 # Responses can be large, so they leave the task in small batches.
 _CALLS_PER_BATCH = 256
@@ -35,40 +35,38 @@ class Service:
     first_wait: float = 1.0
 
 
-def call_service(calls: DataFrame, service: Service) -> DataFrame:
-    """Replace each row's `body` by the `payload` or `call_error` of its call, and `received_at`.
+def call_service(calls: DataFrame, service: Service, arguments: Sequence[str]) -> DataFrame:
+    """Call the client with each row's `arguments`; add the `payload` or `call_error`, and `received_at`.
 
     A failed call does not stop the others. The result is lazy and calls again whenever it is
     computed, so write it out once. Even then a lost task repeats its calls, which the service
     must tolerate.
     """
-    kept = [column for column in calls.columns if column != "body"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = service.connect()
         for batch in batches:
             for start in range(0, len(batch), _CALLS_PER_BATCH):
                 part = batch.slice(start, _CALLS_PER_BATCH)
-                requests = zip(part["facility_code"].to_pylist(), part["body"].to_pylist())
-                errors, payloads, times = zip(*(_call(service, client, *request) for request in requests))
+                requests = zip(*(part[column].to_pylist() for column in arguments))
+                errors, payloads, times = zip(*(_call(service, client, request) for request in requests))
                 yield (
-                    part.select(kept)
-                    .append_column("call_error", pa.array(errors, pa.string()))
+                    part.append_column("call_error", pa.array(errors, pa.string()))
                     .append_column("payload", pa.array(payloads, pa.string()))
                     .append_column("received_at", pa.array(times, pa.int64()))
                 )
 
-    schema = T.StructType([calls.schema[column] for column in kept])
+    schema = T.StructType(list(calls.schema))
     schema = schema.add("call_error", "string").add("payload", "string").add("received_at", "long")
-    responses = calls.repartition(service.connections, *kept).mapInArrow(run, schema)
+    responses = calls.repartition(service.connections, *calls.columns).mapInArrow(run, schema)
     return responses.withColumn("received_at", F.timestamp_micros("received_at"))
 
 
-def _call(service: Service, client: Client, facility_code: str | None, body: str) -> tuple[str | None, str | None, int]:
+def _call(service: Service, client: Client, arguments: tuple) -> tuple[str | None, str | None, int]:
     """The error, the payload and the time in microseconds at which the call ended."""
     error = payload = None
     try:
-        payload = _with_retries(service, lambda: client(facility_code, body))
+        payload = _with_retries(service, lambda: client(*arguments))
     except Exception as failure:
         error = str(failure) or type(failure).__name__
     return error, payload, time.time_ns() // 1000

@@ -4,15 +4,18 @@ A batch writes its rows to new folders and then publishes one small ledger entry
 Readers follow the ledger, so they see all of a batch or none of it, and a batch whose name is in
 the ledger is never applied again. Nothing is overwritten or deleted.
 
+To change some rows, a batch writes anew only the folders that hold any of them. Settled rows thus
+end up in folders that no queue job rewrites, and a run costs what its own rows cost.
+
     <root>/_ledger/0000000007.json
     <root>/requests/0000000007-<token>/part-*.parquet
 """
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from wardpost import schemas
 from wardpost.functions.columns import holds
+from wardpost.operators.sizing import estimated_bytes
 from wardpost.session import run_together
 from wardpost.sources.folders import Folder, require_folders
 from wardpost.sources.tables import empty_table, table_path
@@ -34,12 +38,12 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class _Part:
-    """One folder of a table's rows."""
+    """One folder of a table's rows, and the paths of the earlier ones whose place it takes."""
 
     table: str
     path: str
     schema: dict
-    replaces_earlier: bool
+    supersedes: list[str]
 
 
 class Store:
@@ -68,7 +72,7 @@ class Store:
 
     def part_count(self, table: str) -> int:
         """How many folders make up the table."""
-        return len(self._tables.get(table, ()))
+        return len(self._parts(table))
 
     def read(self, table: str, annotated: bool = False) -> DataFrame:
         """The committed rows of a table. A declared table that was never written is empty.
@@ -90,7 +94,7 @@ class Store:
 
     def highest_id(self, table: str, column: str) -> int:
         """The highest id in a table, or 0 if it is empty. Later calls scan only what was appended."""
-        parts = self._tables.get(table, [])
+        parts = self._parts(table)
         scanned, highest = self._highest_ids.get((table, column), ([], None))
         if parts[: len(scanned)] != scanned:
             scanned, highest = [], None
@@ -99,22 +103,34 @@ class Store:
         self._highest_ids[table, column] = (list(parts), highest)
         return highest or 0
 
-    def commit(self, batch: str, append: Tables | None = None, replace: Tables | None = None) -> None:
-        """Replace some tables and append to some, atomically. A known batch changes nothing."""
+    def commit(
+        self,
+        batch: str,
+        append: Tables | None = None,
+        replace: Tables | None = None,
+        remove: Mapping[str, Column] | None = None,
+    ) -> None:
+        """Replace some tables, remove the rows that meet a condition from others, and append to any.
+
+        All of it takes effect at once. A known batch changes nothing.
+        """
         if self.has_batch(batch):
             return
-        writes = [partial(self._write, table, rows, True) for table, rows in (replace or {}).items()]
-        writes += [partial(self._write, table, rows, False) for table, rows in (append or {}).items()]
+        writes = [partial(self._write, table, rows, self._parts(table)) for table, rows in (replace or {}).items()]
+        for table, unwanted in (remove or {}).items():
+            if affected := self._parts_to_rewrite(table, unwanted):
+                remaining = self._scan(affected, schemas.TABLES.get(table)).where(~holds(unwanted))
+                writes.append(partial(self._write, table, remaining, affected))
+        writes += [partial(self._write, table, rows) for table, rows in (append or {}).items()]
         self._publish(batch, run_together(self.spark, writes))
 
     def update(self, batch: str, table: str, chosen: Column, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Save the whole table with `change` applied to the `chosen` rows, and return those rows.
+        """Save the table with `change` applied to the `chosen` rows, and return those rows.
 
-        The other rows go from scan to file without passing through the change's joins.
+        The other rows of their folders go from scan to file without passing through the change's joins.
         """
         if not self.has_batch(batch):
-            rows = self.read(table)
-            self.commit(batch, replace={table: rows.where(~holds(chosen))}, append={table: change(rows.where(chosen))})
+            self.commit(batch, remove={table: chosen}, append={table: change(self.read(table).where(chosen))})
         return self.read_batch(batch, table)
 
     def adopt(self, batch: str, paths: Mapping[str, str]) -> None:
@@ -127,20 +143,42 @@ class Store:
             return
         require_folders(self.spark, *paths.values())
         parts = [
-            _Part(table, Folder(self.spark, path).location, schemas.TABLES[table].jsonValue(), replaces_earlier=True)
+            _new_part(table, Folder(self.spark, path).location, schemas.TABLES[table], self._parts(table))
             for table, path in paths.items()
         ]
         self._publish(batch, parts)
 
+    def compact(self, batch: str, tables: Sequence[str], below_bytes: int) -> None:
+        """Merge each table's folders that are smaller than `below_bytes`. Larger ones would gain nothing."""
+        if self.has_batch(batch):
+            return
+        writes = []
+        for table in tables:
+            small = [part for part in self._parts(table) if estimated_bytes(self._scan([part])) < below_bytes]
+            if len(small) > 1:
+                writes.append(partial(self._write, table, self._scan(small), small))
+        self._publish(batch, run_together(self.spark, writes))
+
+    def _parts(self, table: str) -> list[_Part]:
+        return self._tables.get(table, [])
+
+    def _parts_to_rewrite(self, table: str, unwanted: Column) -> list[_Part]:
+        """The folders that hold unwanted rows. Parquet's statistics rule out most without reading them."""
+        parts = self._parts(table)
+        if len(parts) <= 1:
+            return parts
+        hits = (self._scan([part]).where(unwanted).select(F.lit(index)) for index, part in enumerate(parts))
+        return [parts[index] for (index,) in sorted(reduce(DataFrame.union, hits).distinct().collect())]
+
     def _scan(self, parts: list[_Part], schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema or StructType.fromJson(parts[-1].schema))
         return reader.parquet(*(part.path for part in parts))
 
-    def _write(self, table: str, rows: DataFrame, replaces_earlier: bool) -> _Part:
+    def _write(self, table: str, rows: DataFrame, superseded: Sequence[_Part] = ()) -> _Part:
         # The token keeps a retry clear of whatever a stopped attempt left behind.
         path = f"{self.root}/{table}/{len(self._batches):010d}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(path)
-        return _Part(table, path, rows.schema.jsonValue(), replaces_earlier)
+        return _new_part(table, path, rows.schema, superseded)
 
     def _publish(self, batch: str, parts: list[_Part]) -> None:
         entry = json.dumps({"batch": batch, "parts": [asdict(part) for part in parts]})
@@ -153,9 +191,8 @@ class Store:
     def _remember(self, batch: str, parts: list[_Part]) -> None:
         self._batches[batch] = parts
         for part in parts:
-            if part.replaces_earlier:
-                self._tables.pop(part.table, None)
-            self._tables.setdefault(part.table, []).append(part)
+            kept = [earlier for earlier in self._parts(part.table) if earlier.path not in part.supersedes]
+            self._tables[part.table] = [*kept, part]
 
     def _next_entry(self) -> str:
         return f"{len(self._batches):010d}.json"
@@ -167,3 +204,7 @@ def scratch_store(spark: SparkSession, data_dir: str | None = None, *tables: str
     if tables:
         store.adopt("initial tables", {table: table_path(data_dir, table) for table in tables})
     return store
+
+
+def _new_part(table: str, path: str, schema: StructType, superseded: Sequence[_Part]) -> _Part:
+    return _Part(table, path, schema.jsonValue(), [part.path for part in superseded])

@@ -4,6 +4,6 @@ Each reads what has newly landed, commits every micro-batch to the store under i
 and stops when nothing is left. The checkpoint decides what a batch holds and the store ignores a
 batch that it already has, so a row takes effect exactly once across stops and restarts.
 
-No row may be dropped for being late, which rules out watermarks. State that would therefore never
-leave Spark's state store is kept in stored tables, of which a batch reads only the part it needs.
+No row may be dropped for being late, which rules out watermarks. State that grows with the rows
+would never leave Spark's state store, and is kept in tables of which a batch reads only its part.
 """

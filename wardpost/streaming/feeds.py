@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardpost import schemas
 from wardpost.sources.folders import Folder
 from wardpost.sources.store import Store
-from wardpost.sources.tables import read_table
+from wardpost.sources.tables import empty_table, read_table
 from wardpost.sources.workspace import discarding_intermediates, new_folder
 
 
@@ -26,24 +26,34 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
     return watch_folder(spark, folder, table, files_per_batch=max(1, round(files / batches)))
 
 
-def drain(stream: DataFrame, store: Store, name: str, commit: Callable[[DataFrame, str], None]) -> None:
+def drain(
+    stream: DataFrame, store: Store, name: str, commit: Callable[[DataFrame, str], None], aggregated: bool = False
+) -> None:
     """Call `commit(rows, batch)` for each micro-batch that the store lacks, until none is left.
 
-    The checkpoint lives inside the store, so that neither can be moved or lost without the other.
+    The rows of an `aggregated` stream are its whole result so far. If nothing has ever landed, one
+    batch without rows is committed, so that the job's tables exist. The checkpoint lives inside
+    the store, so that neither can be moved or lost without the other.
     """
+    checkpoint = Folder(store.spark, f"{store.root}/_streams/{name}")
 
-    def commit_once(rows: DataFrame, number: int) -> None:
+    def commit_once(rows: DataFrame, number: int | str) -> None:
         batch = f"stream {name}/{number}"
         if not store.has_batch(batch):
             with discarding_intermediates():
                 commit(rows, batch)
+        elif aggregated:
+            # Spark's state moves on only when the batch is computed.
+            rows.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.foreachBatch(commit_once).trigger(availableNow=True)
-    query = writer.option("checkpointLocation", f"{store.root}/_streams/{name}").start()
+    writer = stream.writeStream.outputMode("complete" if aggregated else "append").foreachBatch(commit_once)
+    query = writer.trigger(availableNow=True).option("checkpointLocation", checkpoint.location).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not checkpoint.count("commits/*"):
+        commit_once(empty_table(store.spark, stream.schema), "start")
 
 
 def first_deliveries(rows: DataFrame, store: Store, receipts: str, key: str) -> DataFrame:

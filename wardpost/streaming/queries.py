@@ -1,12 +1,14 @@
 """The streaming jobs as backfills: each replays whole tables into a new store and reads the result."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardpost.plans import defaults
 from wardpost.plans.fulfilment.forms import read_forms
 from wardpost.plans.fulfilment.run import OUTCOMES
 from wardpost.sources.store import scratch_store
-from wardpost.streaming import event_counts, fulfil, ingest, unanswered, updates
+from wardpost.streaming import event_counts, fulfil, ingest, unanswered, updates, workers
 from wardpost.streaming.feeds import replay_table
 
 
@@ -51,3 +53,10 @@ def stream_unanswered_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     listed, answered = (replay_table(spark, data_dir, table) for table in ("worklist_documents", "account_documents"))
     unanswered.watch_for_answers(listed, answered, store)
     return unanswered.unanswered_tasks(store)
+
+
+def stream_worker_health(spark: SparkSession, data_dir: str, patience: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Stream the log, and return whether each worker is idle, running, or stalled in the middle of a run."""
+    store = scratch_store(spark)
+    workers.watch_workers(replay_table(spark, data_dir, "run_events"), store)
+    return workers.worker_health(store, active_since=defaults.CONTEXT.clock - patience)

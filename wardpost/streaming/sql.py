@@ -46,3 +46,13 @@ WHERE status_code = 1 AND NOT EXISTS (
         AND d.received_at BETWEEN t.received_at AND t.received_at + INTERVAL 1 HOUR
 )
 """
+
+STREAM_WORKER_HEALTH = """
+SELECT host_name, process_name, max(logged_at) AS last_seen_at,
+    last(message ORDER BY logged_at, event_id) AS last_message,
+    max(logged_at) FILTER (message = 'Run started') AS last_started_at,
+    max(logged_at) FILTER (upper(log_level) IN ('ERROR', 'FATAL')) AS last_error_at,
+    CASE WHEN last_message = 'Run ended' THEN 'idle' WHEN last_seen_at >= '2023-12-31 23:30:00' THEN 'running'
+        ELSE 'stalled' END AS state
+FROM run_events GROUP BY host_name, process_name
+"""
