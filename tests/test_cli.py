@@ -67,8 +67,10 @@ def test_a_whole_run_delivers_files_and_publishes_the_feed(spark, tmp_path, ward
 
     wardpost("sync --store ~/store --run-id monday")
     assert stored(spark, tmp_path, "worklist", "status_code") == [(3,), (4,)]
-    wardpost("export-log --store ~/store --run-id monday --log-folder ~/log")
-    assert ("Fulfilment done for request 1",) in rows_of(read_log_files(spark, str(tmp_path / "log")), "message")
+    for _ in range(2):
+        wardpost("export-log --store ~/store --run-id monday --log-folder ~/log")
+    messages = rows_of(read_log_files(spark, str(tmp_path / "log")), "message")
+    assert messages.count(("Fulfilment done for request 1",)) == 1
 
 
 def test_streamed_tasks_are_checked_out_from_a_live_service(spark, tmp_path, wardpost):
@@ -88,6 +90,7 @@ def test_downloads_go_on_after_a_failed_call_and_can_skip_known_tasks(spark, tmp
 
 
 def test_json_files_are_loaded_checked_and_exported(spark, tmp_path, wardpost):
+    # The last file is cut off on purpose.
     files = {"worklists/1.json": WORKLISTS["CHRTY"], "accounts/7.json": account_payload(), "accounts/8.json": "{"}
     for name, text in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)

@@ -207,6 +207,7 @@ def test_fetching_calls_once_per_task_retries_timeouts_and_goes_on_after_failure
 
 
 def test_only_failures_since_the_last_good_response_delay_a_retry(spark, at_any_size):
+    # The failures and the damaged payloads are made up for the test.
     answers = [
         account_document(1, "healed", payload="<html>"),
         account_document(2, "healed"),

@@ -73,6 +73,7 @@ def test_update_keeps_the_other_rows_and_the_adopted_files(spark, tmp_path):
     assert rows_of(changed, "req_id") == [(1,)]
     assert rows_of(store.read("requests"), "req_id", "mrn") == [(1, "X"), (2, "M1"), (3, "M1")]
     assert (tmp_path / "requests.parquet").read_bytes() == original
+    assert store.unused_folders() == []
 
 
 def test_an_update_leaves_folders_without_chosen_rows_alone(spark, store):
@@ -85,7 +86,8 @@ def test_an_update_leaves_folders_without_chosen_rows_alone(spark, store):
     requests = Store(spark, store.root).read("requests")
     assert rows_of(requests, "req_id", "lock_flag") == [(1, 0), (2, 1), (3, 0)]
     assert set(store.read_batch("settled", "requests").inputFiles()) < set(requests.inputFiles())
-    assert set(store.read_batch("mixed", "requests").inputFiles()).isdisjoint(requests.inputFiles())
+    (unused,) = store.unused_folders()
+    assert rows_of(spark.read.parquet(unused), "req_id", "lock_flag") == [(2, 0), (3, 0)]
 
 
 def test_a_merged_table_reads_the_same_before_and_after_compaction(spark, store):

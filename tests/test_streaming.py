@@ -50,6 +50,15 @@ def test_a_replay_has_several_batches_and_every_row(spark, store, small_data_dir
     assert sum(sizes) == spark.read.parquet(f"{small_data_dir}/requests.parquet").count()
 
 
+def test_a_table_of_several_files_is_replayed_where_it_lies(spark, store, tmp_path):
+    for number in range(6):
+        write_rows(tmp_path / f"data/requests.parquet/{number}.parquet", "requests", [request_row(number)])
+    stream = replay_table(spark, str(tmp_path / "data"), "requests").select("req_id", "_metadata.file_name")
+    drain(stream, store, "copy", lambda rows, batch: store.commit(batch, append={"copies": rows}))
+    assert store.part_count("copies") == 3
+    assert rows_of(store.read("copies")) == [(number, f"{number}.parquet") for number in range(6)]
+
+
 def test_tasks_keep_their_ids_and_a_document_that_lands_again_adds_nothing(land, restarted):
     first, late = worklist_document(5, task("R1"), task("R2")), worklist_document(1, task("R1"))
     ingest.ingest_worklist_stream(land("worklist_documents", first), restarted(), "h1")

@@ -1,241 +1,122 @@
-"""Load, queue, mail and report hospital account requests.
+"""One function per command. Its docstring is the command's help."""
 
-Options can be kept in a file, any number to a line, and passed as @file.
-"""
-
-import argparse
 import pkgutil
-import shlex
 from collections.abc import Callable, Sequence
-from dataclasses import fields
 from datetime import datetime, timedelta, timezone
-from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from wardpost import schemas
 from wardpost.catalog import QUERIES
+from wardpost.cli.options import Call
 from wardpost.plans.fulfilment import run as fulfilment
-from wardpost.plans.fulfilment.forms import Forms
 from wardpost.plans.fulfilment.reports import report_attempts
 from wardpost.plans.full_run import run_everything
 from wardpost.plans.intake.accounts import load_accounts
 from wardpost.plans.intake.checkout import check_out_pending, fetch_accounts
 from wardpost.plans.intake.run import ingest
 from wardpost.plans.intake.worklists import fetch_worklists, load_worklist, merge_worklist
-from wardpost.plans.run_log import log_of_run
+from wardpost.plans.run_log import export_run_log
 from wardpost.plans.upkeep.constraints import CONSTRAINTS, find_violations
 from wardpost.plans.upkeep.tables import compact_store, describe_store, import_table, reset_store
 from wardpost.plans.workqueue.claims import claim_in_batches, release_locks
 from wardpost.plans.workqueue.feed import publish_feed, publish_feed_changes, sync_task_statuses
 from wardpost.plans.workqueue.revalidation import revalidate_pending
 from wardpost.plans.workqueue.updates import update_requests
-from wardpost.session import build_session
-from wardpost.settings import FulfilmentSettings, IngestionSettings, MissingSettingError, RunContext
+from wardpost.settings import IngestionSettings
 from wardpost.sources.database import DatabaseTable
-from wardpost.sources.folders import require_folders
-from wardpost.sources.landing import read_documents, read_templates
-from wardpost.sources.log_files import append_log_files
 from wardpost.sources.service import Service
-from wardpost.sources.store import Store
 from wardpost.sources.tables import table_path
 from wardpost.streaming.event_counts import HOURLY_COUNTS, count_events
-from wardpost.streaming.feeds import watch_folder
 from wardpost.streaming.fulfil import fulfil_stream
 from wardpost.streaming.ingest import ingest_account_stream, ingest_worklist_stream
 from wardpost.streaming.unanswered import unanswered_tasks, watch_for_answers
 from wardpost.streaming.updates import commanded_states, follow_updates
 from wardpost.streaming.workers import watch_workers, worker_health
 
-# An option is required unless it has a default.
-_OPTIONS = {
-    "store": {"dest": "root", "help": "root folder of the store"},
-    "run-id": {"help": "names this run; give it again to finish a stopped run without repeating anything"},
-    "data": {"help": "folder that holds one <table>.parquet per table"},
-    "name": {"choices": QUERIES, "metavar": "QUERY", "help": "a query from the 'list' command"},
-    "output": {"default": None, "help": "new folder for the result as Parquet; without it, some rows are shown"},
-    "tables": {"nargs": "+", "choices": schemas.TABLES, "metavar": "TABLE"},
-    "table": {"choices": schemas.TABLES, "metavar": "TABLE"},
-    "stored-table": {"help": "a table from the 'describe' command"},
-    "worklist-documents": {"help": "Parquet file or landing folder of worklist responses"},
-    "account-documents": {"help": "Parquet file or landing folder of account responses"},
-    "json-folder": {"help": "folder that holds one <doc_id>.json per response"},
-    "only-new": {"action": "store_true", "default": False, "help": "leave out the tasks that the worklist has"},
-    "only-changes": {"action": "store_true", "default": False, "help": "leave out what was published this way before"},
-    "landing": {"help": "folder in which new Parquet files land"},
-    "request-types": {"help": "worklists to load, separated by pipes, such as 'CHRTY|CSUCF'"},
-    "no-financials": {"action": "store_true", "default": False, "help": "load no totals and lines"},
-    "shipping-method": {"help": "stamped on every mail record"},
-    "mail-folder": {"help": "where each request's mail file is written"},
-    "template-folder": {"help": "holds one <form name>.pdf per form"},
-    "outbox-folder": {"help": "where mail files and templates are delivered"},
-    "log-folder": {"help": "where CSV logs are kept"},
-    "mail-encoding": {"default": "UTF-8", "help": "of the mail files (default: %(default)s)"},
-    "with-files": {"action": "store_true", "default": False, "help": "also write and deliver the files themselves"},
-    "client": {"help": "module:function that connects to the service and returns a client"},
-    "performer": {"help": "user code on whose behalf accounts are checked out"},
-    "connections": {"type": int, "default": 8, "help": "open at the same time (default: %(default)s)"},
-    "url": {"help": "JDBC URL; keep it in an @file if it holds a password"},
-    "source-table": {"help": "name of the table in the database"},
-    "key": {"help": "its integer key column"},
-    "updates": {"help": "Parquet file or folder of stage and status commands"},
-    "attempts": {"help": "Parquet file or folder of the workers' attempts"},
-    "idle-hours": {"type": float, "default": 24.0, "help": "after which a lock is stale (default: %(default)s)"},
-    "silent-minutes": {"type": float, "default": 30.0, "help": "after which a run has stalled (default: %(default)s)"},
-    "max-parts": {"type": int, "default": 16, "help": "folders that a table may have (default: %(default)s)"},
-    "batch-size": {"type": int, "help": "requests per batch"},
-}
 _RUN = ("store", "run-id")
 _DOCUMENTS = ("worklist-documents", "account-documents")
 _INGESTION = (*_DOCUMENTS, "request-types", "no-financials")
 _FULFILMENT = ("shipping-method", "mail-folder", "template-folder", "outbox-folder", "log-folder", "mail-encoding")
 
+Command = Callable[[Call], None]
 
-class _Call(argparse.Namespace):
-    """The options of one command line, and what they stand for."""
-
-    @cached_property
-    def spark(self) -> SparkSession:
-        return SparkSession.getActiveSession() or build_session()
-
-    @cached_property
-    def store(self) -> Store:
-        return Store(self.spark, self.root)
-
-    @cached_property
-    def context(self) -> RunContext:
-        return RunContext(self.run_id)
-
-    @property
-    def ingestion(self) -> IngestionSettings:
-        return IngestionSettings(self.request_types, with_financials=not self.no_financials)
-
-    @property
-    def fulfilment(self) -> FulfilmentSettings:
-        return FulfilmentSettings(**{field.name: getattr(self, field.name) for field in fields(FulfilmentSettings)})
-
-    @property
-    def forms(self) -> Forms:
-        require_folders(self.spark, self.template_folder)
-        return Forms(self.stored("facility_map"), read_templates(self.spark, self.template_folder))
-
-    @property
-    def documents(self) -> list[DataFrame]:
-        return [self.scan(getattr(self, table), table) for table in ("worklist_documents", "account_documents")]
-
-    @property
-    def json_documents(self) -> DataFrame:
-        require_folders(self.spark, self.json_folder)
-        return read_documents(self.spark, self.json_folder)
-
-    def stored(self, table: str) -> DataFrame:
-        if not self.store.has_table(table):
-            raise MissingSettingError(f"the store has no {table}; load, adopt or import it first")
-        return self.store.read(table)
-
-    def scan(self, path: str, table: str) -> DataFrame:
-        require_folders(self.spark, path)
-        return self.spark.read.schema(schemas.TABLES[table]).parquet(path)
-
-    def watch(self, folder: str, table: str) -> DataFrame:
-        require_folders(self.spark, folder)
-        return watch_folder(self.spark, folder, table)
-
-
-Command = Callable[[_Call], None]
-
-_COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. A missing setting or folder ends it with status 2 before anything is written."""
-    parser = _parser()
-    call = parser.parse_args(argv, _Call())
-    command, _ = _COMMANDS[call.command]
-    try:
-        command(call)
-    except (MissingSettingError, FileNotFoundError) as problem:
-        parser.error(str(problem))
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wardpost", description=__doc__, fromfile_prefix_chars="@")
-    parser.convert_arg_line_to_args = lambda line: shlex.split(line, comments=True)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, (command, options) in _COMMANDS.items():
-        own = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        for option in options:
-            own.add_argument(f"--{option}", required="default" not in _OPTIONS[option], **_OPTIONS[option])
-    return parser
+COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
 def _command(name: str, *options: str) -> Callable[[Command], Command]:
     def register(command: Command) -> Command:
-        _COMMANDS[name] = (command, options)
+        COMMANDS[name] = (command, options)
         return command
 
     return register
 
 
 @_command("list")
-def _list(call: _Call) -> None:
+def _list(call: Call) -> None:
     """List the ready-made queries."""
     for name, query in QUERIES.items():
         print(f"{name:36}{query.__doc__}")
 
 
 @_command("query", "name", "data", "output")
-def _query(call: _Call) -> None:
+def _query(call: Call) -> None:
     """Run a ready-made query on a folder of tables."""
     _emit(QUERIES[call.name](call.spark, call.data), call.output)
 
 
 @_command("adopt", *_RUN, "data", "tables")
-def _adopt(call: _Call) -> None:
+def _adopt(call: Call) -> None:
     """Start tables of the store from existing Parquet tables."""
     paths = {table: table_path(call.data, table) for table in call.tables}
     call.store.adopt(call.context.batch("adopt"), paths)
 
 
 @_command("import", *_RUN, "table", "url", "source-table", "key", "connections")
-def _import(call: _Call) -> None:
+def _import(call: Call) -> None:
     """Replace a table of the store by a table of a relational database."""
     source = DatabaseTable(call.url, call.source_table, call.key)
     import_table(call.store, call.table, source, call.context, call.connections)
 
 
 @_command("reset", *_RUN)
-def _reset(call: _Call) -> None:
+def _reset(call: Call) -> None:
     """Empty the queues and what refers to them, and create the facility tables if absent."""
     reset_store(call.store, call.context)
 
 
 @_command("compact", *_RUN, "max-parts")
-def _compact(call: _Call) -> None:
+def _compact(call: Call) -> None:
     """Merge the small folders that many loads have left."""
     compact_store(call.store, call.context, call.max_parts)
 
 
 @_command("describe", "store")
-def _describe(call: _Call) -> None:
+def _describe(call: Call) -> None:
     """Show the store's tables with their row counts."""
     describe_store(call.store).show(100, truncate=80)
 
 
+@_command("unused", "store")
+def _unused(call: Call) -> None:
+    """List the store's folders that later batches have superseded."""
+    for folder in call.store.unused_folders():
+        print(folder)
+
+
 @_command("export", "store", "stored-table", "output")
-def _export(call: _Call) -> None:
+def _export(call: Call) -> None:
     """Give the current rows of any table of the store."""
     _emit(call.stored(call.stored_table), call.output)
 
 
 @_command("check", "store", "output")
-def _check(call: _Call) -> None:
+def _check(call: Call) -> None:
     """Give the rows of the store that break a key, a required column or a width."""
     _emit(find_violations({table: call.store.read(table) for table in CONSTRAINTS}), call.output)
 
 
 @_command("run", *_RUN, *_INGESTION, *_FULFILMENT, "with-files", "output")
-def _run(call: _Call) -> None:
+def _run(call: Call) -> None:
     """Ingest, fulfil and publish the status feed."""
     feed = run_everything(
         call.store, *call.documents, call.forms, call.ingestion, call.fulfilment, call.context, call.with_files
@@ -244,13 +125,13 @@ def _run(call: _Call) -> None:
 
 
 @_command("ingest", *_RUN, *_INGESTION)
-def _ingest(call: _Call) -> None:
+def _ingest(call: Call) -> None:
     """Load the worklists, and make a request of each pending task's account."""
     _count_by("outcome", ingest(call.store, *call.documents, call.ingestion, call.context))
 
 
 @_command("download", *_RUN, "client", "request-types", "only-new")
-def _download(call: _Call) -> None:
+def _download(call: Call) -> None:
     """Ask the worklist service for the tasks of each request type, and load them."""
     request_types = IngestionSettings(call.request_types).request_type_list
     documents = fetch_worklists(call.store, Service(pkgutil.resolve_name(call.client)), request_types, call.context)
@@ -259,19 +140,19 @@ def _download(call: _Call) -> None:
 
 
 @_command("load-worklists", *_RUN, "json-folder", "only-new")
-def _load_worklists(call: _Call) -> None:
+def _load_worklists(call: Call) -> None:
     """Load the tasks of a folder of JSON files."""
     _load_tasks(call.json_documents, call)
 
 
 @_command("load-accounts", *_RUN, "json-folder", "no-financials")
-def _load_accounts(call: _Call) -> None:
+def _load_accounts(call: Call) -> None:
     """Make a request of each JSON file in a folder, whether or not a task asks for it."""
     _count_by("status_code", load_accounts(call.store, call.json_documents, call.context, not call.no_financials))
 
 
 @_command("check-out", *_RUN, "client", "performer", "connections", "no-financials")
-def _check_out(call: _Call) -> None:
+def _check_out(call: Call) -> None:
     """Call the account service for each pending task, and make requests of its answers."""
     service = Service(pkgutil.resolve_name(call.client), call.connections)
     responses = fetch_accounts(call.store, service, call.performer, call.context)
@@ -279,45 +160,45 @@ def _check_out(call: _Call) -> None:
 
 
 @_command("fulfil", *_RUN, *_FULFILMENT, "with-files")
-def _fulfil(call: _Call) -> None:
+def _fulfil(call: Call) -> None:
     """Claim, mail, deliver, complete and report every waiting request."""
     _run_fulfilment(fulfilment.fulfil, call)
 
 
 @_command("resume", *_RUN, *_FULFILMENT, "with-files")
-def _resume(call: _Call) -> None:
+def _resume(call: Call) -> None:
     """Finish the requests that earlier runs left claimed."""
     _run_fulfilment(fulfilment.resume, call)
 
 
 @_command("feed", *_RUN, "only-changes", "output")
-def _feed(call: _Call) -> None:
+def _feed(call: Call) -> None:
     """Publish the status feed."""
     publish = publish_feed_changes if call.only_changes else publish_feed
     _emit(publish(call.store, call.context), call.output)
 
 
 @_command("sync", *_RUN)
-def _sync(call: _Call) -> None:
+def _sync(call: Call) -> None:
     """Give pending tasks the status of their requests, so that settled ones are not checked out again."""
     _count_by("status_code", sync_task_statuses(call.store, call.context))
 
 
 @_command("claim", *_RUN, "batch-size", "output")
-def _claim(call: _Call) -> None:
+def _claim(call: Call) -> None:
     """Claim all waiting requests as numbered batches for outside workers."""
     _emit(claim_in_batches(call.store, call.context, call.batch_size), call.output)
 
 
 @_command("update", *_RUN, "updates")
-def _update(call: _Call) -> None:
+def _update(call: Call) -> None:
     """Apply stage and status commands to the requests."""
     updates = call.scan(call.updates, "request_updates")
     _count_by("changed", update_requests(call.store, updates, call.context))
 
 
 @_command("release", *_RUN, "attempts", "idle-hours")
-def _release(call: _Call) -> None:
+def _release(call: Call) -> None:
     """Free the claimed requests that no worker has touched lately."""
     attempts = call.scan(call.attempts, "fulfil_attempts")
     idle_for = timedelta(hours=call.idle_hours)
@@ -325,62 +206,61 @@ def _release(call: _Call) -> None:
 
 
 @_command("report", *_RUN, "attempts", "log-folder")
-def _report(call: _Call) -> None:
+def _report(call: Call) -> None:
     """Add a Pass or Fail report for each attempt of an outside worker that has none yet."""
     attempts = call.scan(call.attempts, "fulfil_attempts")
     _count_by("process_status", report_attempts(call.store, attempts, call.context, call.log_folder))
 
 
 @_command("revalidate", *_RUN)
-def _revalidate(call: _Call) -> None:
+def _revalidate(call: Call) -> None:
     """Apply the address, name and charges rules again to the pending requests."""
     _count_by("status_code", revalidate_pending(call.store, call.stored("charges"), call.context))
 
 
 @_command("export-log", *_RUN, "log-folder")
-def _export_log(call: _Call) -> None:
+def _export_log(call: Call) -> None:
     """Append the log of one run to the CSV logs."""
-    lines = log_of_run(call.store, call.context)
-    append_log_files(lines, call.log_folder, invalid_folder=f"{call.log_folder}/_invalid")
+    export_run_log(call.store, call.context, call.log_folder)
 
 
 @_command("stream-worklists", *_RUN, "landing")
-def _stream_worklists(call: _Call) -> None:
+def _stream_worklists(call: Call) -> None:
     """Load the worklist documents that have newly landed."""
     documents = call.watch(call.landing, "worklist_documents")
     ingest_worklist_stream(documents, call.store, call.context.host)
 
 
 @_command("stream-accounts", *_RUN, "landing", "no-financials")
-def _stream_accounts(call: _Call) -> None:
+def _stream_accounts(call: Call) -> None:
     """Load the account documents that have newly landed."""
     documents, host = call.watch(call.landing, "account_documents"), call.context.host
     ingest_account_stream(documents, call.store, host, not call.no_financials)
 
 
 @_command("stream-fulfil", *_RUN, "landing", *_FULFILMENT)
-def _stream_fulfil(call: _Call) -> None:
+def _stream_fulfil(call: Call) -> None:
     """Fulfil the requests that have newly landed."""
     requests = call.watch(call.landing, "requests")
     fulfil_stream(requests, call.store, call.forms, call.fulfilment, call.context)
 
 
 @_command("stream-updates", "store", "landing", "output")
-def _stream_updates(call: _Call) -> None:
+def _stream_updates(call: Call) -> None:
     """Merge the commands that have newly landed, and give the states that result."""
     follow_updates(call.watch(call.landing, "request_updates"), call.store)
     _emit(commanded_states(call.store), call.output)
 
 
 @_command("stream-events", "store", "landing", "output")
-def _stream_events(call: _Call) -> None:
+def _stream_events(call: Call) -> None:
     """Count the log events that have newly landed, and give the hourly counts."""
     count_events(call.watch(call.landing, "run_events"), call.store)
     _emit(HOURLY_COUNTS.read(call.store), call.output)
 
 
 @_command("stream-unanswered", "store", *_DOCUMENTS, "output")
-def _stream_unanswered(call: _Call) -> None:
+def _stream_unanswered(call: Call) -> None:
     """Match newly landed tasks and responses, and give the tasks not answered within an hour."""
     listed = call.watch(call.worklist_documents, "worklist_documents")
     watch_for_answers(listed, call.watch(call.account_documents, "account_documents"), call.store)
@@ -388,21 +268,21 @@ def _stream_unanswered(call: _Call) -> None:
 
 
 @_command("stream-workers", "store", "landing", "silent-minutes", "output")
-def _stream_workers(call: _Call) -> None:
+def _stream_workers(call: Call) -> None:
     """Follow the log events that have newly landed, and give the state of each worker."""
     watch_workers(call.watch(call.landing, "run_events"), call.store)
     active_since = datetime.now(timezone.utc) - timedelta(minutes=call.silent_minutes)
     _emit(worker_health(call.store, active_since), call.output)
 
 
-def _load_tasks(documents: DataFrame, call: _Call) -> None:
+def _load_tasks(documents: DataFrame, call: Call) -> None:
     if call.only_new:
         _count_by("action", merge_worklist(call.store, documents, call.context))
     else:
         _count_by("status_code", load_worklist(call.store, documents, call.context))
 
 
-def _run_fulfilment(job: Callable[..., DataFrame], call: _Call) -> None:
+def _run_fulfilment(job: Callable[..., DataFrame], call: Call) -> None:
     _count_by("outcome", job(call.store, call.forms, call.fulfilment, call.context, call.with_files))
 
 

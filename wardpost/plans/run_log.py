@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardpost.settings import RunContext
+from wardpost.sources.log_files import append_log_files
 from wardpost.sources.store import Store
 from wardpost.sources.tables import literal_table
 
@@ -33,6 +34,11 @@ def run_log(items: DataFrame, level: Column, message: Column, task: str, context
     )
 
 
-def log_of_run(store: Store, context: RunContext) -> DataFrame:
-    """The stored log lines of all the tasks of one run."""
-    return store.read(RUN_LOG).where(F.col("current_task").startswith(context.batch("")))
+def export_run_log(store: Store, context: RunContext, log_folder: str) -> None:
+    """Append the stored log of a run to the CSV logs, except for the tasks that are already there."""
+    lines = store.read(RUN_LOG).where(F.col("current_task").startswith(context.batch("")))
+    for (task,) in lines.select("current_task").distinct().collect():
+        receipt = f"{task} log"
+        if not store.has_batch(receipt):
+            append_log_files(lines.where(F.col("current_task") == task), log_folder, f"{log_folder}/_invalid")
+            store.commit(receipt)

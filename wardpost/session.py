@@ -17,6 +17,10 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # ICU's case tables take seconds to load in every new executor; Java's own give the same codes.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # One load generates more classes than the default keeps, so each micro-batch would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -14,6 +14,7 @@ end up in folders that no queue job rewrites, and a run costs what its own rows
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
@@ -31,6 +32,8 @@ from wardpost.sources.workspace import new_folder
 
 Tables = Mapping[str, DataFrame]
 
+_ENTRIES_READ_AT_ONCE = 16
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed first. Nothing of this batch is visible; open the store and retry."""
@@ -56,9 +59,10 @@ class Store:
         self._batches: dict[str, list[_Part]] = {}
         self._tables: dict[str, list[_Part]] = {}
         self._highest_ids: dict[tuple[str, str], tuple[list[_Part], int | None]] = {}
-        while self._ledger.contains(self._next_entry()):
-            entry = json.loads(self._ledger.read_text(self._next_entry()))
-            self._remember(entry["batch"], [_Part(**part) for part in entry["parts"]])
+        names = map(_entry_name, range(self._ledger.count("*.json")))
+        with ThreadPoolExecutor(_ENTRIES_READ_AT_ONCE) as pool:
+            for entry in map(json.loads, pool.map(self._ledger.read_text, names)):
+                self._remember(entry["batch"], [_Part(**part) for part in entry["parts"]])
 
     def has_batch(self, batch: str) -> bool:
         return batch in self._batches
@@ -74,6 +78,12 @@ class Store:
         """How many folders make up the table."""
         return len(self._parts(table))
 
+    def unused_folders(self) -> list[str]:
+        """The folders that batches wrote and no table holds any more. Only `read_batch` still needs them."""
+        parts = (part for batch in self._batches.values() for part in batch)
+        written = {part.path for part in parts if part.path.startswith(f"{self.root}/{part.table}/")}
+        return sorted(written - {part.path for table in self._tables.values() for part in table})
+
     def read(self, table: str, annotated: bool = False) -> DataFrame:
         """The committed rows of a table. A declared table that was never written is empty.
 
@@ -183,7 +193,7 @@ class Store:
     def _publish(self, batch: str, parts: list[_Part]) -> None:
         entry = json.dumps({"batch": batch, "parts": [asdict(part) for part in parts]})
         try:
-            self._ledger.publish_text(self._next_entry(), entry)
+            self._ledger.publish_text(_entry_name(len(self._batches)), entry)
         except FileExistsError as clash:
             raise ConcurrentWriteError(f"{self.root} changed while batch {batch!r} was written") from clash
         self._remember(batch, parts)
@@ -194,9 +204,6 @@ class Store:
             kept = [earlier for earlier in self._parts(part.table) if earlier.path not in part.supersedes]
             self._tables[part.table] = [*kept, part]
 
-    def _next_entry(self) -> str:
-        return f"{len(self._batches):010d}.json"
-
 
 def scratch_store(spark: SparkSession, data_dir: str | None = None, *tables: str) -> Store:
     """A new store in the shared workspace that starts with copies of some of a data folder's tables."""
@@ -208,3 +215,7 @@ def scratch_store(spark: SparkSession, data_dir: str | None = None, *tables: str
 
 def _new_part(table: str, path: str, schema: StructType, superseded: Sequence[_Part]) -> _Part:
     return _Part(table, path, schema.jsonValue(), [part.path for part in superseded])
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:010d}.json"

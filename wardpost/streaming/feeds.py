@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from wardpost import schemas
 from wardpost.sources.folders import Folder
 from wardpost.sources.store import Store
-from wardpost.sources.tables import empty_table, read_table
-from wardpost.sources.workspace import discarding_intermediates, new_folder
+from wardpost.sources.tables import empty_table, read_table, table_path
+from wardpost.sources.workspace import discarding_intermediates, materialize, new_folder
+
+# Tasks share a file by row group, so small ones let a batch of few files use every core.
+_LANDED_ROW_GROUP_BYTES = 2 << 20
 
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -19,9 +22,15 @@ def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """A whole stored table as a stream of about so many batches, to backfill a streaming job."""
-    rows, folder = read_table(spark, data_dir, table), new_folder(spark, f"landing-{table}")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+    """A whole stored table as a stream of about so many batches, to backfill a streaming job.
+
+    A batch is made of whole files, so a table that has too few is first landed as several.
+    """
+    folder = table_path(data_dir, table)
+    if Folder(spark, folder).count("*.parquet") < batches:
+        rows, folder = read_table(spark, data_dir, table), new_folder(spark, f"landing-{table}")
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+        writer.option("parquet.block.size", _LANDED_ROW_GROUP_BYTES).parquet(folder)
     files = Folder(spark, folder).count("*.parquet")
     return watch_folder(spark, folder, table, files_per_batch=max(1, round(files / batches)))
 
@@ -56,16 +65,17 @@ def drain(
         commit_once(empty_table(store.spark, stream.schema), "start")
 
 
-def first_deliveries(rows: DataFrame, store: Store, receipts: str, key: str) -> DataFrame:
-    """The rows whose `key` is not yet in the table `receipts`, each once.
+def first_deliveries(rows: DataFrame, store: Store, receipts: str, key: str, rare_repeats: bool = True) -> DataFrame:
+    """The rows whose `key` is not yet in the table `receipts`, each once, cheap to read again.
 
-    Keys rise with arrival, so the batch's range of keys rules out most of the stored receipts
-    by their file statistics. The rows are shuffled only if there is something to remove.
+    Keys rise with arrival, so the batch's range of keys rules out most of the stored receipts by
+    their file statistics. With `rare_repeats`, the keys alone are looked at first, and the rows
+    are shuffled only if there is something to remove.
     """
-    low, high, copies = rows.agg(F.min(key), F.max(key), F.count(key) - F.count_distinct(key)).first()
-    if copies:
-        rows = rows.dropDuplicates([key])
-    if not store.has_table(receipts):
+    seen = rows.select(key).limit(0)
+    if store.has_table(receipts):
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        seen = store.read(receipts).select(key).where(F.col(key).between(low, high))
+    if rare_repeats and rows.select(key).union(seen).groupBy(key).count().where(F.col("count") > 1).isEmpty():
         return rows
-    seen = store.read(receipts).where(F.col(key).between(low, high))
-    return rows if seen.isEmpty() else rows.join(seen, key, "left_anti")
+    return materialize(rows.dropDuplicates([key]).join(seen, key, "left_anti"), "first-deliveries")
