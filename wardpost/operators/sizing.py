@@ -14,6 +14,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that `rows` is made from. Unlike the estimate, a join does not multiply it."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the estimate is within the session's spark.sql.autoBroadcastJoinThreshold."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -28,7 +34,7 @@ def spread_if_small(rows: DataFrame, key: str, bytes_per_task: int = _BYTES_WORT
     """
     if rows.isStreaming:
         return rows
-    size, cores = estimated_bytes(rows), core_count(rows.sparkSession)
+    size, cores = input_bytes(rows), core_count(rows.sparkSession)
     tasks = min(size // bytes_per_task, cores)
     if tasks < 2 or size >= cores * _SMALLEST_FILE_SPLIT:
         return rows

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardpost.functions.columns import nested_literal
-from wardpost.operators.sizing import estimated_bytes
+from wardpost.operators.sizing import estimated_bytes, input_bytes
 from wardpost.session import shuffle_width
 
 MIN_SLICE_ROWS_SETTING = "spark.wardpost.minSliceRows"
@@ -38,7 +38,7 @@ def sample_points(rows: DataFrame, values: Sequence[Column], slice_rows: int) ->
     `slice_rows` rows, or more if there would otherwise be over four slices per shuffle task.
     """
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)
-    if estimated_bytes(rows) < slice_rows * _TYPICAL_ROW_BYTES:
+    if min(estimated_bytes(rows), input_bytes(rows)) < slice_rows * _TYPICAL_ROW_BYTES:
         return [], per_slice
     wanted = per_slice * _SLICES_PER_TASK * shuffle_width(rows.sparkSession)
     thinned = rows.sample(per_slice / slice_rows, _SEED).select(*values).persist()

@@ -1,8 +1,9 @@
 """The Spark session that the command line runs in, and what a session says about its cluster."""
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, cloudpickle, inheritable_thread_target
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -39,7 +41,18 @@ def core_count(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks share the rows of a shuffle."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
+    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), core_count(spark))
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Use so many shuffle partitions within the block. A stream that starts in it keeps them for good."""
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:

@@ -2,11 +2,13 @@
 
 import math
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardpost import schemas
+from wardpost.session import shuffle_partitions
 from wardpost.sources.folders import Folder
 from wardpost.sources.store import Store
 from wardpost.sources.tables import empty_table, read_table, table_path
@@ -14,6 +16,8 @@ from wardpost.sources.workspace import discarding_intermediates, materialize, ne
 
 # Tasks share a file by row group, so small ones let a batch of few files use every core.
 _LANDED_ROW_GROUP_BYTES = 2 << 20
+# Each partition of an aggregate's state writes files for every batch, even if it holds nothing.
+_STATE_PARTITIONS = 8
 
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -40,9 +44,9 @@ def drain(
 ) -> None:
     """Call `commit(rows, batch)` for each micro-batch that the store lacks, until none is left.
 
-    The rows of an `aggregated` stream are its whole result so far. If nothing has ever landed, one
-    batch without rows is committed, so that the job's tables exist. The checkpoint lives inside
-    the store, so that neither can be moved or lost without the other.
+    The rows of an `aggregated` stream are its whole result so far, so its groups must be few. If
+    nothing has ever landed, one batch without rows is committed, so that the job's tables exist.
+    The checkpoint lives inside the store, so that neither can be moved or lost without the other.
     """
     checkpoint = Folder(store.spark, f"{store.root}/_streams/{name}")
 
@@ -56,7 +60,8 @@ def drain(
             rows.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode("complete" if aggregated else "append").foreachBatch(commit_once)
-    query = writer.trigger(availableNow=True).option("checkpointLocation", checkpoint.location).start()
+    with shuffle_partitions(store.spark, _STATE_PARTITIONS) if aggregated else nullcontext():
+        query = writer.trigger(availableNow=True).option("checkpointLocation", checkpoint.location).start()
     try:
         query.awaitTermination()
     finally:
