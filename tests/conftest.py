@@ -2,12 +2,13 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from wardpost.operators.skew import MIN_SLICE_ROWS_SETTING
-from wardpost.session import build_session
+from tests.support import AS_IF_LARGE
+from wardpost.session import build_session, session_settings
 from wardpost.sources.store import Store
 
 
@@ -54,25 +55,15 @@ def store(spark: SparkSession, tmp_path) -> Store:
 @pytest.fixture
 def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for one test."""
-    before = {}
-
-    def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(session_settings(spark, {name: value}))
 
 
 @pytest.fixture
-def as_if_large(set_conf: Callable[[str, str], None]) -> None:
-    """Make small tables take the paths of huge ones: no broadcasts, and a few rows make a key hot."""
-    set_conf(MIN_SLICE_ROWS_SETTING, "2")
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of huge ones."""
+    with session_settings(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture(params=["small", "as_if_large"])

@@ -13,8 +13,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardpost import schemas
+from wardpost.operators.skew import MIN_SLICE_ROWS_SETTING
 
 START = datetime(2023, 10, 2, tzinfo=timezone.utc)
+# No broadcasts, and a few rows make a key hot.
+AS_IF_LARGE = {MIN_SLICE_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def at(**offset: float) -> datetime:
@@ -59,11 +62,11 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """The result has the statement's columns, types and rows, in any order of rows."""
     with duck(data_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
-    actual = result.toArrow()
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):

@@ -2,12 +2,14 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.crowded import write_crowded_tables
-from tests.support import assert_matches_sql, write_tables
+from tests.support import AS_IF_LARGE, assert_matches_sql, write_tables
 from wardpost.catalog import QUERIES
+from wardpost.session import session_settings
 
 
 def statement_of(name: str) -> str | None:
@@ -23,26 +25,45 @@ STATED = [name for name in QUERIES if statement_of(name)]
 ROWS_WITHOUT_INPUT = {"pending_counts": 2, "check_constraints": 35, "ledger_monthly_totals": 1}
 
 
-@pytest.fixture(scope="module")
-def crowded_dir(tmp_path_factory):
-    return write_crowded_tables(tmp_path_factory.mktemp("crowded"), seed=1)
+@pytest.fixture(scope="class")
+def result_of(request, spark, folder):
+    """Gives a query's result. On tiny tables a job mostly waits, so the selected ones run ahead, several at once."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    results = {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+    yield lambda name: results[name].result()
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+class TestOnSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, data_dir):
+        return data_dir
 
+    @pytest.mark.parametrize("name", STATED)
+    def test_matches_sql(self, result_of, folder, name):
+        assert_matches_sql(result_of(name), statement_of(name), folder)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(name), data_dir)
 
+class TestOnCollidingRowsWithHotKeysSplit:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, spark, tmp_path_factory):
+        with session_settings(spark, AS_IF_LARGE):
+            yield write_crowded_tables(tmp_path_factory.mktemp("crowded"), seed=1)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_colliding_rows_with_hot_keys_split(spark, crowded_dir, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, crowded_dir), statement_of(name), crowded_dir)
+    @pytest.mark.parametrize("name", STATED)
+    def test_matches_sql(self, result_of, folder, name):
+        assert_matches_sql(result_of(name), statement_of(name), folder)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, tmp_path_factory):
+        return write_tables(tmp_path_factory.mktemp("empty"))
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_has_only_its_fixed_rows(self, result_of, name):
+        assert result_of(name).num_rows == ROWS_WITHOUT_INPUT.get(name, 0)

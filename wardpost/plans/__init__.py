@@ -5,4 +5,7 @@ Each package has the same three kinds of module:
 - modules named for a topic, with functions from DataFrames (or a store) to DataFrames;
 - `queries`, which runs those functions on a folder of tables, as `query(spark, data_dir)`;
 - `sql`, which states the same results in DuckDB SQL, for the tests to compare with.
+
+Compound keys name their most selective column first, the account or record before the facility.
+Spark sorts by a prefix of the first key and compares whole rows only where that ties.
 """

@@ -24,12 +24,13 @@ NO_RESPONSE, CALL_FAILED, EMPTY, REJECTED, LOADED = "no_response", "call_failed"
 
 # What a call asks for. Tasks and responses both have these columns.
 CALL_COLUMNS = ("facility_code", "account_no", "request_type")
-CALL_KEY = ("facility_key", "account_key", "type_key")
+KEY_OF_COLUMN = {"account_no": "account_key", "facility_code": "facility_key", "request_type": "type_key"}
+CALL_KEY = tuple(KEY_OF_COLUMN.values())
 
 
 def call_key() -> list[Column]:
     """The `CALL_KEY` columns, by which a response is matched to the tasks that it answers."""
-    return [canonical(column).alias(key) for column, key in zip(CALL_COLUMNS, CALL_KEY)]
+    return [canonical(column).alias(key) for column, key in KEY_OF_COLUMN.items()]
 
 
 def checkout_body(performer: str) -> Column:
@@ -95,8 +96,7 @@ def check_out_pending(
         return store.read_batch(batch, CHECKOUTS)
 
     calls = materialize(latest_responses(store.read("worklist").where(is_claimable()), responses), "calls")
-    answers = calls.where(F.isnull("call_error")).select("doc_id").distinct()
-    parsed = stage_account_documents(responses.join(answers, "doc_id", "left_semi"), with_financials)
+    parsed = stage_account_documents(_answers_to(calls, responses), with_financials)
     outcomes = materialize(_with_outcome(calls, parsed), "checkout-outcomes")
 
     loaded = F.col("outcome") == LOADED
@@ -132,6 +132,13 @@ def mismatched_fields(responses: DataFrame) -> DataFrame:
     return fields.where(~canonical_or_null("asked").eqNullSafe(canonical_or_null("answered")))
 
 
+def _answers_to(calls: DataFrame, responses: DataFrame) -> DataFrame:
+    """The responses that the calls were matched to. Their range of ids keeps older payloads unread."""
+    wanted = calls.where(F.isnull("call_error")).select("doc_id")
+    low, high = wanted.agg(F.min("doc_id"), F.max("doc_id")).first()
+    return responses.where(F.col("doc_id").between(low, high)).join(wanted.distinct(), "doc_id", "left_semi")
+
+
 def _with_outcome(calls: DataFrame, parsed: DataFrame) -> DataFrame:
     verdicts = parsed.select("doc_id", "reason", F.lit(True).alias("has_payload"))
     outcome = (

@@ -31,7 +31,7 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     totals = ("versions", "first_received_at")
     version = F.struct(*(column for column in versions.columns if column not in (*ACCOUNT_KEY, *totals)))
     return (
-        versions.groupBy(*ACCOUNT_KEY)
+        versions.groupBy("account_number", "facility_code")
         .agg(
             F.max_by(version, F.struct("received_at", "doc_id")).alias("newest"),
             F.sum("versions").alias("versions"),

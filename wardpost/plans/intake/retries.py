@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardpost.functions.text import has_text
 from wardpost.operators.joins import lookup
 from wardpost.plans.intake.accounts import parse_account_documents
-from wardpost.plans.intake.checkout import CALL_COLUMNS, CALL_FAILED, CALL_KEY, EMPTY, call_key
+from wardpost.plans.intake.checkout import CALL_COLUMNS, CALL_FAILED, CALL_KEY, EMPTY, KEY_OF_COLUMN, call_key
 from wardpost.sources.workspace import materialize
 
 
@@ -26,7 +26,7 @@ def retry_plan(responses: DataFrame, first_wait: timedelta, longest_wait: timede
     wait_seconds = F.least(doubled, F.lit(longest_wait.total_seconds())).cast("long")
     return (
         failed.where(F.isnull("last_good") | (arrival > F.col("last_good")))
-        .groupBy(*(F.col(key).alias(column) for key, column in zip(CALL_KEY, CALL_COLUMNS)))
+        .groupBy(*(F.col(KEY_OF_COLUMN[column]).alias(column) for column in CALL_COLUMNS))
         .agg(
             F.max_by("doc_id", arrival).alias("doc_id"),
             F.max_by("cause", arrival).alias("cause"),

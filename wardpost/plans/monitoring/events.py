@@ -75,7 +75,7 @@ def service_latency(events: DataFrame) -> DataFrame:
     steps = events.where(F.col("message").startswith("Checkout ") & F.col("message").rlike(_CHECKOUT_MESSAGE)).select(
         *_WORKER, *_ORDER, words[1].alias("verb"), words[4].alias("task"), words[6].alias("facility")
     )
-    conversations = ordered_groups(steps, [*_WORKER, "task", "facility"], _ORDER)
+    conversations = ordered_groups(steps, ["task", "facility", *_WORKER], _ORDER)
     calls = conversations.scan(steps.distinct(), reply=following(F.struct("verb", "logged_at")))
     answered, failed = F.col("reply.verb").eqNullSafe("answered"), F.col("reply.verb").eqNullSafe("failed")
     micros = F.when(answered, F.unix_micros("reply.logged_at") - F.unix_micros("logged_at"))

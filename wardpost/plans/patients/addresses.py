@@ -21,7 +21,7 @@ def address_history(accounts: DataFrame) -> DataFrame:
     patient = [canonical(column).alias(column) for column in _PATIENT]
     sightings = materialize(addressed.select(*patient, "received_at", "doc_id", *schemas.ADDRESS_COLUMNS), "addresses")
 
-    timeline = ordered_groups(sightings, _PATIENT, ["received_at", "doc_id"])
+    timeline = ordered_groups(sightings, ["mrn", "facility_code"], ["received_at", "doc_id"])
     address = F.array(*map(canonical, schemas.ADDRESS_COLUMNS))
     numbered = timeline.scan(sightings, last_address=previous(address), place=row_number(), total=group_sum(F.lit(1)))
     moves = numbered.where(~address.eqNullSafe(F.col("last_address")))

@@ -10,7 +10,7 @@ from wardpost.operators.similarity import similar_texts
 from wardpost.session import shuffle_width
 from wardpost.sources.workspace import materialize
 
-_RECORD = ("facility_key", "mrn_key")
+_RECORD = ("mrn_key", "facility_key")
 # The records of one name and birth date are paired in parts of about this size.
 _RECORDS_PER_PART = 500
 
@@ -90,4 +90,4 @@ def _record_pairs(pairs: DataFrame, spellings: DataFrame, records: DataFrame) ->
 
 
 def _record_key() -> list[Column]:
-    return [canonical_or_null(column).alias(key) for column, key in zip(("facility_code", "mrn"), _RECORD)]
+    return [canonical_or_null(column).alias(key) for column, key in zip(("mrn", "facility_code"), _RECORD)]

@@ -12,7 +12,7 @@ from wardpost.operators.ordered import max_before, min_before, ordered_groups, p
 
 def repeated_requests(requests: DataFrame) -> DataFrame:
     """Each dated request that is not the first for its facility, account and request type."""
-    keys = ["facility_code", "account_number", "request_type"]
+    keys = ["account_number", "facility_code", "request_type"]
     completed = holds(F.col("status_code") == schemas.COMPLETED).alias("completed")
     keyed = requests.select(*_as_keys(keys), "req_date", "req_id", completed).dropna()
     request = F.struct("req_date", "req_id")
@@ -42,7 +42,7 @@ def mailings(requests: DataFrame) -> DataFrame:
     alone = F.when(facility.isNull() | mrn.isNull(), F.col("req_id"))
     lead = F.struct(F.col("req_id").alias("lead_req_id"), "facility_code", "mrn", "account_number", "patient_name")
     return (
-        requests.groupBy(facility, mrn, alone)
+        requests.groupBy(mrn, facility, alone)
         .agg(
             F.min_by(lead, "req_id").alias("lead"),
             F.count("*").alias("request_count"),
@@ -59,7 +59,7 @@ def mail_decisions(requests: DataFrame, quiet_days: int) -> DataFrame:
     That makes the rule sequential. But only the first request of a day can be sent, so the walk
     goes over a patient's days, which the calendar bounds, and not over their requests.
     """
-    keys = ["facility_code", "mrn", "request_type"]
+    keys = ["mrn", "facility_code", "request_type"]
     keyed = requests.select(*_as_keys(keys), "req_date", "req_id")
 
     def send_if_quiet(sent: Column, day: Column) -> Column:

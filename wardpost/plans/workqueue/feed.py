@@ -24,8 +24,8 @@ def tasks_without_request(worklist: DataFrame, requests: DataFrame) -> DataFrame
 
     def keys(account: str) -> dict[str, Column]:
         return {
-            "facility_key": canonical("facility_code"),
             "account_key": canonical(account),
+            "facility_key": canonical("facility_code"),
             "mrn_key": canonical("mrn"),
             "date_key": F.col("req_date"),
         }
@@ -83,11 +83,11 @@ def with_request_status(tasks: DataFrame, requests: DataFrame) -> DataFrame:
     of its tasks with all of its requests. Instead both go on one timeline, latest day first, on
     which each task looks at the requests that came before it.
     """
-    keys = ["facility_key", "account_key", "type_key"]
+    keys = ["account_key", "facility_key", "type_key"]
     order = ["days_back", "is_task", "row_id"]
 
     def on_timeline(account: str, row_id: str, is_task: int) -> list[Column]:
-        codes = [canonical(column) for column in ("facility_code", account, "request_type")]
+        codes = [canonical(column) for column in (account, "facility_code", "request_type")]
         # An undated task goes to the very front, where no request precedes it.
         days_back = F.coalesce(-F.unix_date("req_date"), F.lit(-(2**31)))
         values = [*codes, days_back, F.lit(is_task), F.col(row_id)]

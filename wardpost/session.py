@@ -1,7 +1,7 @@
 """The Spark session that the command line runs in, and what a session says about its cluster."""
 
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -41,18 +40,23 @@ def core_count(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks share the rows of a shuffle."""
-    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), core_count(spark))
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
 
 
 @contextmanager
-def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Use so many shuffle partitions within the block. A stream that starts in it keeps them for good."""
-    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, count)
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session within the block. A stream that starts in it keeps them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:

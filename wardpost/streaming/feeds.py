@@ -2,13 +2,12 @@
 
 import math
 from collections.abc import Callable
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardpost import schemas
-from wardpost.session import shuffle_partitions
+from wardpost.session import session_settings
 from wardpost.sources.folders import Folder
 from wardpost.sources.store import Store
 from wardpost.sources.tables import empty_table, read_table, table_path
@@ -17,7 +16,7 @@ from wardpost.sources.workspace import discarding_intermediates, materialize, ne
 # Tasks share a file by row group, so small ones let a batch of few files use every core.
 _LANDED_ROW_GROUP_BYTES = 2 << 20
 # Each partition of an aggregate's state writes files for every batch, even if it holds nothing.
-_STATE_PARTITIONS = 8
+_FEW_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "8"}
 
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -60,7 +59,7 @@ def drain(
             rows.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode("complete" if aggregated else "append").foreachBatch(commit_once)
-    with shuffle_partitions(store.spark, _STATE_PARTITIONS) if aggregated else nullcontext():
+    with session_settings(store.spark, _FEW_STATE_PARTITIONS if aggregated else {}):
         query = writer.trigger(availableNow=True).option("checkpointLocation", checkpoint.location).start()
     try:
         query.awaitTermination()
