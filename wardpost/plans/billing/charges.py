@@ -78,6 +78,48 @@ def repeated_charges(charges: DataFrame) -> DataFrame:
     )
 
 
+def late_postings(charges: DataFrame, requests: DataFrame) -> DataFrame:
+    """The requests with lines posted after their load date, and what those add to the bill.
+
+    A statement made on that date is out of date. Lines are reduced to one row per request and day
+    before they meet their request.
+    """
+    daily = charges.groupBy("req_id", "posted_date").agg(F.count("*").alias("lines"), F.sum("charge_amt").alias("amt"))
+    is_late = F.col("posted_date") > F.col("req_date")
+    return (
+        daily.join(requests, "req_id")
+        .groupBy("req_id", "req_date", "status_code")
+        .agg(
+            F.sum(F.when(is_late, F.col("lines"))).alias("late_lines"),
+            total(F.when(is_late, F.col("amt"))).alias("late_amt"),
+            total("amt").alias("total_amt"),
+            F.max("posted_date").alias("last_posted"),
+        )
+        .where(F.col("late_lines") > 0)
+    )
+
+
+def excess_reversals(charges: DataFrame) -> DataFrame:
+    """The lines that a request has had reversed more often than billed, and the amount credited too much.
+
+    A reversal repeats its line's charge code, with the signs of units and amount turned. Counting
+    both kinds is enough; which reversal belongs to which line makes no difference.
+    """
+    is_reversal = F.col("charge_amt") < 0
+    return (
+        charges.where(F.col("charge_amt") != 0)
+        .groupBy(
+            "req_id",
+            canonical("charge_code").alias("charge_code"),
+            (F.col("units") * F.when(is_reversal, -1).otherwise(1)).alias("units"),
+            F.abs("charge_amt").alias("line_amt"),
+        )
+        .agg(F.count_if(~is_reversal).alias("billed"), F.count_if(is_reversal).alias("reversed"))
+        .where(F.col("reversed") > F.col("billed"))
+        .withColumn("excess_amt", (F.col("line_amt") * (F.col("reversed") - F.col("billed"))).cast(schemas.TOTAL))
+    )
+
+
 def price_outliers(charges: DataFrame, factor: int) -> DataFrame:
     """The lines whose unit price is over `factor` times above or below their code's exact median."""
     units = F.col("units").cast("long")

@@ -35,6 +35,16 @@ def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return charges.repeated_charges(read_table(spark, data_dir, "charges"))
 
 
+def late_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests with lines posted after their load date, whose statement may need sending again."""
+    return charges.late_postings(*read_tables(spark, data_dir, "charges", "requests"))
+
+
+def unmatched_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reversals that have no billed line to cancel, and the amount credited too much."""
+    return charges.excess_reversals(read_table(spark, data_dir, "charges"))
+
+
 def charge_price_outliers(spark: SparkSession, data_dir: str, factor: int = 5) -> DataFrame:
     """The lines whose unit price is far from the usual price of their charge code."""
     return charges.price_outliers(read_table(spark, data_dir, "charges"), factor)

@@ -76,6 +76,25 @@ FROM charges c WHERE charge_amt > 0 AND posted_date IS NOT NULL AND {code("c.cha
 GROUP BY 1, 2, 3, 4, 5 HAVING count(*) > 1
 """
 
+LATE_CHARGES = """
+SELECT req_id, req_date, status_code, count(*) FILTER (posted_date > req_date) AS late_lines,
+    coalesce(sum(charge_amt) FILTER (posted_date > req_date), 0)::DECIMAL(20, 2) AS late_amt,
+    coalesce(sum(charge_amt), 0)::DECIMAL(20, 2) AS total_amt, max(posted_date) AS last_posted
+FROM charges JOIN requests USING (req_id) GROUP BY ALL HAVING late_lines > 0
+"""
+
+UNMATCHED_REVERSALS = f"""
+WITH counted AS (
+    SELECT req_id, {code("charge_code")} AS charge_code, units::INT AS units, charge_amt, count(*) AS copies
+    FROM charges GROUP BY ALL
+)
+SELECT r.req_id, r.charge_code, -r.units AS units, -r.charge_amt AS line_amt, coalesce(b.copies, 0) AS billed,
+    r.copies AS reversed, (line_amt * (reversed - billed))::DECIMAL(20, 2) AS excess_amt
+FROM counted r LEFT JOIN counted b ON b.req_id = r.req_id AND b.charge_amt = -r.charge_amt
+    AND b.charge_code IS NOT DISTINCT FROM r.charge_code AND b.units IS NOT DISTINCT FROM -r.units
+WHERE r.charge_amt < 0 AND reversed > billed
+"""
+
 CHARGE_PRICE_OUTLIERS = f"""
 WITH priced AS (
     SELECT req_id, posted_date, {code("c.charge_code")} AS charge_code, units, charge_amt,

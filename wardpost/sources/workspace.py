@@ -8,7 +8,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -45,17 +45,22 @@ def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once, now, and return a scan of the stored result."""
+def write_intermediate(rows: DataFrame, purpose: str, options: Mapping[str, int] | None = None) -> str:
+    """Write `rows` as Parquet to a new folder that `discarding_intermediates` may remove; return it."""
     folder = _Intermediate(rows.sparkSession, purpose)
-    stored = write_and_read(rows, folder.location)
+    rows.write.options(**(options or {})).parquet(folder.location)
     _to_discard.get([]).append(folder)
-    return stored
+    return folder.location
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once, now, and return a scan of the stored result."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_intermediate(rows, purpose))
 
 
 @contextmanager
 def discarding_intermediates() -> Iterator[None]:
-    """Remove the tables that `materialize` wrote within the block, or the decorated call, at its end.
+    """Remove the intermediate tables written within the block, or the decorated call, at its end.
 
     For jobs that leave their results in a store. A lazy result would still need those tables.
     """

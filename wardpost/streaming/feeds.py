@@ -11,7 +11,7 @@ from wardpost.session import session_settings
 from wardpost.sources.folders import Folder
 from wardpost.sources.store import Store
 from wardpost.sources.tables import empty_table, read_table, table_path
-from wardpost.sources.workspace import discarding_intermediates, materialize, new_folder
+from wardpost.sources.workspace import discarding_intermediates, materialize, write_intermediate
 
 # Tasks share a file by row group, so small ones let a batch of few files use every core.
 _LANDED_ROW_GROUP_BYTES = 2 << 20
@@ -31,9 +31,9 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
     """
     folder = table_path(data_dir, table)
     if Folder(spark, folder).count("*.parquet") < batches:
-        rows, folder = read_table(spark, data_dir, table), new_folder(spark, f"landing-{table}")
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-        writer.option("parquet.block.size", _LANDED_ROW_GROUP_BYTES).parquet(folder)
+        rows = read_table(spark, data_dir, table)
+        sizes = {"maxRecordsPerFile": math.ceil(rows.count() / batches), "parquet.block.size": _LANDED_ROW_GROUP_BYTES}
+        folder = write_intermediate(rows, f"landing-{table}", sizes)
     files = Folder(spark, folder).count("*.parquet")
     return watch_folder(spark, folder, table, files_per_batch=max(1, round(files / batches)))
 

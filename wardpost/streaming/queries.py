@@ -8,10 +8,12 @@ from wardpost.plans import defaults
 from wardpost.plans.fulfilment.forms import read_forms
 from wardpost.plans.fulfilment.run import OUTCOMES
 from wardpost.sources.store import scratch_store
+from wardpost.sources.workspace import discarding_intermediates
 from wardpost.streaming import event_counts, fulfil, ingest, unanswered, updates, workers
 from wardpost.streaming.feeds import replay_table
 
 
+@discarding_intermediates()
 def stream_ingest_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the worklist documents into an empty worklist, and return that table."""
     store = scratch_store(spark)
@@ -19,6 +21,7 @@ def stream_ingest_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("worklist", annotated=True)
 
 
+@discarding_intermediates()
 def stream_ingest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the account documents into empty tables; return each request with its row counts."""
     store = scratch_store(spark)
@@ -26,6 +29,7 @@ def stream_ingest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.requests_with_row_counts(store)
 
 
+@discarding_intermediates()
 def stream_fulfil(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the requests through fulfilment, and return how each claimed one ended."""
     store, requests = scratch_store(spark), replay_table(spark, data_dir, "requests")
@@ -33,6 +37,7 @@ def stream_fulfil(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(OUTCOMES).drop("failure")
 
 
+@discarding_intermediates()
 def stream_request_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the commands, and return the stage and status of every request that had one."""
     store = scratch_store(spark, data_dir, "requests")
@@ -40,6 +45,7 @@ def stream_request_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.commanded_states(store)
 
 
+@discarding_intermediates()
 def stream_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log, and return the hourly counts of events, warnings and errors per process."""
     store = scratch_store(spark)
@@ -47,6 +53,7 @@ def stream_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_counts.HOURLY_COUNTS.read(store)
 
 
+@discarding_intermediates()
 def stream_unanswered_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both kinds of documents, and return the tasks not answered within an hour."""
     store = scratch_store(spark)
@@ -55,6 +62,7 @@ def stream_unanswered_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     return unanswered.unanswered_tasks(store)
 
 
+@discarding_intermediates()
 def stream_worker_health(spark: SparkSession, data_dir: str, patience: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Stream the log, and return whether each worker is idle, running, or stalled in the middle of a run."""
     store = scratch_store(spark)
