@@ -1,5 +1,7 @@
 """Streams give the same result whatever the batch borders, the arrival order and the restarts."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -93,6 +95,17 @@ def test_a_stop_after_the_commit_does_not_apply_the_batch_again(land, store):
     assert store.read("requests").count() == 1
 
 
+def test_a_file_that_lands_with_an_old_modification_time_is_still_read(tmp_path, land, store):
+    def copy(rows, batch):
+        store.commit(batch, append={"requests": rows})
+
+    drain(land("requests", request_row(1)), store, "copy", copy)
+    stream = land("requests", request_row(2))
+    os.utime(tmp_path / "requests/1.parquet", (at().timestamp(), at().timestamp()))
+    drain(stream, store, "copy", copy)
+    assert rows_of(store.read("requests"), "req_id") == [(1,), (2,)]
+
+
 def test_no_request_is_mailed_twice(spark, land, restarted):
     first = [request_row(1), request_row(2, facility_code="F9")]
     for arrivals in (first, [request_row(1), request_row(3), request_row(4, status_code=3)]):

@@ -36,6 +36,8 @@ def run_log(items: DataFrame, level: Column, message: Column, task: str, context
 
 def export_run_log(store: Store, context: RunContext, log_folder: str) -> None:
     """Append the stored log of a run to the CSV logs, except for the tasks that are already there."""
+    if not store.has_table(RUN_LOG):
+        return
     lines = store.read(RUN_LOG).where(F.col("current_task").startswith(context.batch("")))
     for (task,) in lines.select("current_task").distinct().collect():
         receipt = f"{task} log"

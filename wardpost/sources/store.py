@@ -147,7 +147,7 @@ class Store:
         """Start declared tables as copies of existing Parquet data.
 
         The store never changes a file, so it shares these instead of duplicating them. They must
-        stay in place until the table is next replaced.
+        stay in place and unchanged.
         """
         if self.has_batch(batch):
             return

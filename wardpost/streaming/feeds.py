@@ -13,6 +13,8 @@ from wardpost.sources.store import Store
 from wardpost.sources.tables import empty_table, read_table, table_path
 from wardpost.sources.workspace import discarding_intermediates, materialize, write_intermediate
 
+# A file that is moved keeps its time, and Spark by default skips one a week older than the newest.
+_ANY_FILE_AGE = "36500d"
 # Tasks share a file by row group, so small ones let a batch of few files use every core.
 _LANDED_ROW_GROUP_BYTES = 2 << 20
 # Each partition of an aggregate's state writes files for every batch, even if it holds nothing.
@@ -21,7 +23,8 @@ _FEW_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "8"}
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of the Parquet files that land in a folder, with a declared table's schema."""
-    return spark.readStream.schema(schemas.TABLES[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(schemas.TABLES[table])
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE).parquet(folder)
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
