@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardpost.llm.batches import Batches, binary_column, bundles, key_runs, ranges
 from wardpost.llm.frames import text_bytes
-from wardpost.llm.tokens import Vocabulary, encode_documents
+from wardpost.llm.tokens import Vocabulary, document_encoder
 
 _PIECE = pa.struct([(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "offset")])
 _SEQUENCES = pa.schema(
@@ -75,6 +75,7 @@ def pack_documents(
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     total_bytes = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 1
     pool = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(math.ceil(total_bytes / pool_bytes)))
+    id_type = vocabulary.id_type
 
     def pack_pools(batches: Batches) -> Batches:
         for number, runs in groupby(key_runs(batches, "pool"), itemgetter(0)):
@@ -82,7 +83,7 @@ def pack_documents(
             # Only one row repeated very often can swell a pool so far that it is packed in parts.
             for part in bundles(map(itemgetter(1), runs), 16 * pool_bytes, attrgetter("nbytes")):
                 pieces = pa.Table.from_batches(part).to_pylist()
-                sequences = _sequences(pieces, sequence_ids, vocabulary.id_type, capacity, cost)
+                sequences = _sequences(pieces, sequence_ids, id_type, capacity, cost)
                 yield pa.RecordBatch.from_pylist(list(sequences), _SEQUENCES)
 
     return (
@@ -128,8 +129,10 @@ def balance(lengths: Sequence[int], capacity: int, cost: AttentionCost) -> list[
 
 
 def _cut_to_capacity(texts: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
+    encode = document_encoder(texts.sparkSession, vocabulary)
+
     def cut(batches: Batches) -> Batches:
-        for encoded in encode_documents(batches, vocabulary):
+        for encoded in encode(batches):
             doc_tokens = np.diff(encoded.offsets)
             piece_counts = -(-doc_tokens // capacity)
             document = np.repeat(np.arange(len(doc_tokens)), piece_counts)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardpost.llm.batches import Batches, binary_column, bundles, offsets_of
 from wardpost.llm.frames import LARGE_ROWS, stage, text_bytes
 from wardpost.llm.rans import Coder, DamagedBlock, scaled_frequencies
-from wardpost.llm.tokens import Vocabulary, encode_documents
+from wardpost.llm.tokens import Vocabulary, document_encoder
 from wardpost.sources.workspace import discarding_intermediates
 
 _INDEX = "start long, stop long, doc_ids array<long>, lengths array<long>"
@@ -94,22 +94,28 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
 
 def _plain_blocks(documents: DataFrame, vocabulary: Vocabulary, block_tokens: int) -> DataFrame:
     """Blocks of uncompressed `ids`. Each `shard` holds a range of documents and counts `start` from 0."""
+    encode = document_encoder(documents.sparkSession, vocabulary)
 
     def fill(batches: Batches) -> Batches:
+        encoded = (
+            document
+            for part in encode(batches)
+            for document in zip(part.doc_ids.to_pylist(), np.split(part.ids, part.offsets[1:-1]))
+        )
         start = 0
-        for parts in bundles(encode_documents(batches, vocabulary), block_tokens, lambda part: len(part.ids)):
-            ids = np.concatenate([part.ids for part in parts])
-            doc_ids = pa.concat_arrays([part.doc_ids for part in parts])
+        for block in bundles(encoded, block_tokens, lambda document: len(document[1])):
+            doc_ids, ids = zip(*block)
+            lengths = [len(own) for own in ids]
             yield pa.record_batch(
                 {
                     "start": [start],
-                    "stop": [start + len(ids)],
-                    "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
-                    "lengths": [np.concatenate([np.diff(part.offsets) for part in parts])],
-                    "ids": [ids.tobytes()],
+                    "stop": [start + sum(lengths)],
+                    "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
+                    "lengths": [lengths],
+                    "ids": [b"".join(ids)],
                 }
             )
-            start += len(ids)
+            start += sum(lengths)
 
     return (
         documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"), F.xxhash64("text").alias("version"))

@@ -4,20 +4,21 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from wardpost.llm.batches import Batches, binary_column, bundles, each_value, offsets_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_TEXT_BYTES_AT_ONCE = 2 << 20
-_REMEMBERED_BYTES = 80 << 20
-_ENTRY_OVERHEAD_BYTES = 120
+_TEXT_BYTES_AT_ONCE = 3 << 20
+_REMEMBERED_BYTES = 64 << 20
 # Byte-level vocabularies spell a printable byte as itself, and the others as the letters from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_LETTERS = [0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
@@ -57,56 +58,68 @@ class EncodedDocuments:
     offsets: np.ndarray
 
 
-def encode_documents(batches: Batches, vocabulary: Vocabulary) -> Iterator[EncodedDocuments]:
-    """Encode a task's rows of `doc_id` and UTF-8 `text`, in their order, each followed by the end id.
+def document_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Batches], Iterator[EncodedDocuments]]:
+    """What a task calls to encode its rows of `doc_id` and UTF-8 `text`, in order, each followed by the end id.
 
     The ids are those that the tokenizer gives for the whole text, but it sees each distinct word only once.
     """
-    known = None
-    for batch in batches:
-        known, row = _KnownIds(vocabulary) if known is None else known, 0
-        for texts in bundles(each_value(batch["text"]), _TEXT_BYTES_AT_ONCE):
-            yield EncodedDocuments(batch["doc_id"].slice(row, len(texts)), *_encode(texts, vocabulary, known))
-            row += len(texts)
+    # A Python worker keeps a broadcast value from task to task, and with it the words that it has learned.
+    per_worker = spark.sparkContext.broadcast([])
 
+    def encode_documents(batches: Batches) -> Iterator[EncodedDocuments]:
+        for batch in batches:
+            if not per_worker.value:
+                per_worker.value.append(_Encoder(vocabulary))
+            doc_ids = batch["doc_id"]
+            for texts in bundles(each_value(batch["text"]), _TEXT_BYTES_AT_ONCE):
+                yield EncodedDocuments(doc_ids[: len(texts)], *per_worker.value[0].encode(texts))
+                doc_ids = doc_ids[len(texts) :]
 
-class _KnownIds(dict):
-    """The packed ids of chunks of text, worked out on first use. It forgets them all when it has grown too large."""
+    return encode_documents
+
+
+class _Encoder:
+    """Cuts texts into chunks that tokenize independently, and remembers the ids of a bounded number of them."""
 
     def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._model = self._tokenizer.model if vocabulary.splits_at_words else None
-        self._type_code, self._bytes = vocabulary.id_type.char, 0
-
-    def __missing__(self, chunk: bytes) -> bytes:
+        self._word_model = self._tokenizer.model if vocabulary.splits_at_words else None
+        self._known = pa.schema({"chunk": pa.binary(), "ids": pa.binary()}).empty_table()
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        text_bounds = offsets_of([len(text) for text in texts])
+        is_cut = _word_cuts(data) if self._vocabulary.splits_at_words else np.zeros(len(data) + 1, bool)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+
+        chunks, id_type = binary_column(data, cuts).dictionary_encode(), self._vocabulary.id_type
+        _, byte_offsets, packed = self._ids_of(chunks.dictionary).take(chunks.indices).buffers()
+        bounds = np.frombuffer(byte_offsets, np.int32, len(cuts))[np.searchsorted(cuts, text_bounds)] // id_type.itemsize
+        ids = np.frombuffer(packed, id_type, bounds[-1])
+        return np.insert(ids, bounds[1:], self._vocabulary.end_id), bounds + np.arange(len(bounds))
+
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of each of some distinct chunks."""
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._known = self._known.schema.empty_table()
+        places = pc.index_in(self._known["chunk"], chunks)
+        old_ids, old = self._known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(chunks)), old)
+        new_chunks, type_code = chunks.take(new), self._vocabulary.id_type.char
+        learned = [array(type_code, self._tokenize(chunk)).tobytes() for chunk in new_chunks.to_numpy(False)]
+        new_ids = pa.array(learned, pa.binary())
+        if learned:
+            self._known = pa.concat_tables([self._known, pa.table({"chunk": new_chunks, "ids": new_ids})])
+        return pa.concat_arrays([*old_ids.chunks, new_ids]).take(np.argsort(np.concatenate([old, new])))
+
+    def _tokenize(self, chunk: bytes) -> list[int]:
         text = chunk.decode(errors="replace")
-        if self._model is not None and text.removeprefix(" ").isalpha():
+        if self._word_model is not None and text.removeprefix(" ").isalpha():
             # A plain word needs no splitting, which would take most of the tokenizer's time.
-            ids = [token.id for token in self._model.tokenize(chunk.decode("latin-1").translate(_BYTE_LETTERS))]
-        else:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        if self._bytes > _REMEMBERED_BYTES:
-            self.clear()
-            self._bytes = 0
-        self[chunk] = packed = array(self._type_code, ids).tobytes()
-        self._bytes += len(chunk) + len(packed) + _ENTRY_OVERHEAD_BYTES
-        return packed
-
-
-def _encode(texts: list[bytes], vocabulary: Vocabulary, known: _KnownIds) -> tuple[np.ndarray, np.ndarray]:
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    text_bounds = offsets_of([len(text) for text in texts])
-    is_cut = _word_cuts(data) if vocabulary.splits_at_words else np.zeros(len(data) + 1, bool)
-    is_cut[text_bounds] = True
-    cuts = np.flatnonzero(is_cut)
-
-    chunks = binary_column(data, cuts).dictionary_encode()
-    distinct = pa.array(list(map(known.__getitem__, chunks.dictionary.to_numpy(zero_copy_only=False))), pa.binary())
-    _, byte_offsets, packed = distinct.take(chunks.indices).buffers()
-    bounds = np.frombuffer(byte_offsets, np.int32, len(cuts))[np.searchsorted(cuts, text_bounds)]
-    bounds = bounds // vocabulary.id_type.itemsize
-    ids = np.frombuffer(packed, vocabulary.id_type, bounds[-1])
-    return np.insert(ids, bounds[1:], vocabulary.end_id), bounds + np.arange(len(bounds))
+            return [token.id for token in self._word_model.tokenize(chunk.decode("latin-1").translate(_BYTE_LETTERS))]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def _splits_at_words(definition: dict) -> bool:
@@ -118,7 +131,7 @@ def _splits_at_words(definition: dict) -> bool:
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"^\w+$|[\s.,]", token["content"])
+            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"^\w+$|[\s!-;]", token["content"])
             for token in definition["added_tokens"]
         )
     )
@@ -127,8 +140,8 @@ def _splits_at_words(definition: dict) -> bool:
 def _word_cuts(data: np.ndarray) -> np.ndarray:
     """For each gap between bytes, whether the byte-level pattern splits there whatever else the text holds.
 
-    It does between a visible character and a space or line feed, between a letter and a full stop
-    or comma, and after a lone line feed between visible characters.
+    It does between a visible character and a space or line feed, between a letter and a digit or
+    common punctuation mark, and after a lone line feed between visible characters.
     """
     letter = (data | 0x20) - np.uint8(ord("a")) < 26
     starts_two_bytes = (data >= 0xC3) & (data <= 0xDF)
@@ -138,6 +151,6 @@ def _word_cuts(data: np.ndarray) -> np.ndarray:
 
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = visible[:-1] & ((after == ord(" ")) | line_feed[1:])
-    is_cut[1:-1] |= letter[:-1] & ((after == ord(".")) | (after == ord(",")))
+    is_cut[1:-1] |= letter[:-1] & (after >= ord("!")) & (after <= ord(";"))
     is_cut[2:-1] |= visible[:-2] & line_feed[1:-1] & visible[2:]
     return is_cut
