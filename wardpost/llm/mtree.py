@@ -126,11 +126,14 @@ class _Best:
 
 
 def _clusters(points: np.ndarray, page_size: int, random: np.random.Generator) -> list[np.ndarray]:
-    """Group points of equal norm around sampled pivots. Copies that no pivot can part are halved."""
-    pivots = random.choice(len(points), min(page_size - 1, -(-2 * len(points) // page_size)), replace=False)
-    nearest = (points @ points[pivots].T).argmax(axis=1)
-    clusters = [np.flatnonzero(nearest == pivot) for pivot in np.unique(nearest)]
-    return [part for own in clusters for part in np.array_split(own, 2 if 4 * len(own) > 3 * len(points) else 1)]
+    """Group points of equal norm around sampled pivots. If one takes nearly all, as with copies, cut evenly."""
+    pivots = random.choice(len(points), min(page_size, -(-2 * len(points) // page_size)), replace=False)
+    closeness = points @ points[pivots].T
+    nearest = closeness.argmax(axis=1)
+    sizes = np.bincount(nearest)
+    if 8 * sizes.max() > 7 * len(points):
+        return np.array_split(np.argsort(closeness[:, sizes.argmax()], kind="stable"), len(pivots))
+    return [np.flatnonzero(nearest == pivot) for pivot in np.flatnonzero(sizes)]
 
 
 def _scores(queries: np.ndarray, vectors: np.ndarray, wanted: np.ndarray) -> np.ndarray:
