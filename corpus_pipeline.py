@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardpost.llm.decontamination import drop_contaminated
-from wardpost.llm.frames import stage
 from wardpost.llm.packing import pack_documents
 from wardpost.llm.pii.replacement import replace_personal_data, surrogate_key
 from wardpost.llm.quality import quality_score
@@ -16,6 +15,7 @@ from wardpost.llm.queries import PACKING_END_ID, QUALITY_THRESHOLD, trained_qual
 from wardpost.llm.simhash import drop_near_copies
 from wardpost.llm.tables import read_corpus_table, read_documents
 from wardpost.llm.tokens import Vocabulary
+from wardpost.sources.workspace import discarding_intermediates, new_folder, write_and_read
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +56,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored as Parquet before the next reads it."""
     docs = read_documents(spark, sf_dir)
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        with discarding_intermediates():
+            docs = write_and_read(apply(spark, docs, sf_dir), new_folder(spark, name))
     return docs
