@@ -11,7 +11,7 @@ from wardpost.llm.decontamination import Contamination, drop_contaminated, find_
 from wardpost.llm.queries import benchmark_matches
 
 SIZES = [5, 6, 9, 14, 20, 37, 54, 130, 700]
-ITEMS = [*((size, prose(-size - 5000, size)) for size in SIZES), (1, None), (2, "?!"), (3, "one"), (None, prose(77, 20))]
+ITEMS = [(size, prose(size + 5000, size)) for size in SIZES] + [(1, None), (2, "?!"), (3, "one"), (None, prose(77, 20))]
 ITEM = dict(ITEMS)
 WORDS = ITEM[54].split()
 ROWS = [

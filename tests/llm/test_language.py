@@ -26,7 +26,8 @@ def test_several_centroids_rejection_and_odd_rows(spark):
         (4, "12 + 34 = 46 🙂"),
         (5, f"{prose(1, 50, FIRST)} {prose(2, 160_000, SECOND)}"),
     ]
-    rows = rows_of(documents(spark, unseen + ODD_DOCUMENTS).select("doc_id", identify_language(model).alias("it")).select("doc_id", "it.*"))
+    identified = documents(spark, unseen + ODD_DOCUMENTS).withColumn("language", identify_language(model))
+    rows = rows_of(identified, "doc_id", "language.*")
     found = {doc_id: (lang, rejected) for doc_id, lang, _, rejected in rows}
     assert len(rows) == len(unseen + ODD_DOCUMENTS)
     assert all(0 <= score <= 1 for _, _, score, _ in rows)

@@ -56,7 +56,8 @@ def test_a_merge_orders_all_suffixes_and_finds_their_common_prefixes(shards, str
 
 def test_only_whole_later_windows_within_one_document_go(spark):
     passage = "".join(f"{number:02}" for number in range(50))
-    rows = [(5, f"<{passage}>"), (7, f"[{passage}]"), (8, passage[:99]), (2, passage[:50]), (3, passage[50:]), (9, "a" * 101)]
+    rows = [(5, f"<{passage}>"), (7, f"[{passage}]"), (8, passage[:99])]
+    rows += [(2, passage[:50]), (3, passage[50:]), (9, "a" * 101)]
     assert {doc_id: (spans, kept) for doc_id, _, spans, kept in removal(spark, rows) if spans} == {
         7: (((1, 101),), b"[]"),
         9: (((1, 101),), b"a"),

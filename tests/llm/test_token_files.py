@@ -20,7 +20,7 @@ from wardpost.llm.tokens import Vocabulary
 
 SYMBOLS = np.random.default_rng(0).zipf(1.3, 700_001).clip(max=70_000)
 AWKWARD_PARTS = [
-    *" \n\t\r\x0b\x1c\x85\xa0 　.,!;'1é×ßЖ日🙂́\0",
+    *" \n\t\r\x0b\x1c\x85\xa0\u2009\u3000.,!;'1é×ßЖ日🙂\u0301\0",
     *("  ", "\n\n", "'s", "'ll", "a", "The", " word", "42", "...", "<|endoftext|>", "<|"),
 ]
 

@@ -23,11 +23,12 @@ from xxhash import xxh3_64_intdigest
 
 from wardpost.llm.batches import offsets_of, ranges
 
+Item = tuple[int | None, bytes]
 Words = list[bytes]
 
 _ASCII_TO_SPACES = bytes(code if code > 0x7F or chr(code).isalnum() else ord(" ") for code in range(256))
 # Latin-1, general and CJK punctuation and spaces.
-_OTHER_PUNCTUATION = re.compile("[\u0080-¿ -⁯　-〿]")
+_OTHER_PUNCTUATION = re.compile(r"[\x80-\xbf\u2000-\u206f\u3000-\u303f]")
 _MIX = 0x9E3779B97F4A7C15
 _SMALLEST_WINDOW = 8
 _SHINGLES_AT_ONCE = 1 << 16
@@ -57,7 +58,7 @@ def shingles_of(words: Words, length: int) -> Iterator[tuple[bytes, ...]]:
 class ContainmentIndex:
     """Items, given as ids and UTF-8 texts, that can be searched for in any number of texts."""
 
-    def __init__(self, items: Sequence[tuple[int | None, bytes]], shingle_words: int, threshold: float, miss_rate: float):
+    def __init__(self, items: Sequence[Item], shingle_words: int, threshold: float, miss_rate: float):
         self._items, self._shingle_words, self._threshold = items, shingle_words, threshold
         by_window = defaultdict(dict)
         for number, (_, text) in enumerate(items):

@@ -64,7 +64,8 @@ class ConvNet(NamedTuple):
         chunks, counts = chunks_of(texts)
         parts = np.split(chunks, range(_CHUNKS_AT_ONCE, len(chunks), _CHUNKS_AT_ONCE))
         evidence = np.concatenate([self._hidden_layer(self._pooled(part)) @ self.output for part in parts])
-        return _sigmoid(np.add.reduceat(evidence, offsets_of(counts)[:-1], dtype=np.float64) / counts + self.output_bias)
+        totals = np.add.reduceat(evidence, offsets_of(counts)[:-1], dtype=np.float64)
+        return _sigmoid(totals / counts + self.output_bias)
 
     def gradients(self, chunks: np.ndarray, labels: np.ndarray) -> "ConvNet":
         """The gradient of the mean log loss, for equally many `chunks` of each labelled document."""

@@ -158,7 +158,8 @@ def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
     """Per language, the `limit` distinct texts of lowest hash. Most others are dropped before the shuffle."""
-    shares = nested_literal({lang: (2 * limit + 100) / max(size, 1) for lang, size in sizes.items()}, "map<string,double>")
+    ample = 2 * limit + 100
+    shares = nested_literal({lang: ample / max(size, 1) for lang, size in sizes.items()}, "map<string,double>")
     draw = F.xxhash64("lang", "text") / 2.0**64 + 0.5
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text"))
     ranked = labelled.where(draw <= shares[F.col("lang")]).distinct().withColumn("rank", rank)

@@ -25,7 +25,13 @@ from wardpost.llm.tokens import Vocabulary, document_encoder
 
 _PIECE = pa.struct([(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "offset")])
 _SEQUENCES = pa.schema(
-    {"sequence_id": pa.int64(), "n_tokens": pa.int64(), "cost": pa.float64(), "ids": pa.binary(), "pieces": pa.list_(_PIECE)}
+    {
+        "sequence_id": pa.int64(),
+        "n_tokens": pa.int64(),
+        "cost": pa.float64(),
+        "ids": pa.binary(),
+        "pieces": pa.list_(_PIECE),
+    }
 )
 
 

@@ -56,7 +56,8 @@ def find_mentions(texts: DataFrame, scripts: Sequence[Script]) -> DataFrame:
     )
     name_kind = F.get(names, F.array_position(names["word"], mention).cast("int") - 1)["kind"]
     formats = (F.when(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in _FORMATS.items())
-    kinds = found.select("document", "position", "mention", F.coalesce(*formats, name_kind, F.lit(SECRET)).alias("kind"))
+    # Only a secret is recognised by what stands before it, and so fits no format on its own.
+    kinds = found.withColumn("kind", F.coalesce(*formats, name_kind, F.lit(SECRET))).drop("names")
     return kinds.withColumn("identity", _identity(mention, F.col("kind"), scripts))
 
 
@@ -81,7 +82,8 @@ def _name_words(text: Column, scripts: Sequence[Script]) -> Column:
     further_word = f"(?:[ -]{_NAME_WORD})"
     # Cheap to test, and false at nearly every word, which spares trying all titles and names there.
     two_words = r"(?=\p{LC}++\.?[ -]\p{Lu})"
-    person = f"{_START}{two_words}(?:{any_titles}{_NAME_WORD}{further_word}{{0,3}}|(?:{any_given}){further_word}{{1,3}})"
+    titled, known = f"{any_titles}{_NAME_WORD}{further_word}{{0,3}}", f"(?:{any_given}){further_word}{{1,3}}"
+    person = f"{_START}{two_words}(?:{titled}|{known})"
 
     def words_of(name: Column) -> Column:
         words = F.split(F.regexp_replace(name, f"^{any_titles}", ""), "[ -]")
@@ -89,7 +91,7 @@ def _name_words(text: Column, scripts: Sequence[Script]) -> Column:
         def spellings(word: Column, position: Column) -> Column:
             is_first_name = (position == 0) & (F.size(words) > 1)
             by_title = (F.when(is_first_name & name.rlike(rf"^(?:{titles[kind]})\.? "), kind) for kind in given)
-            by_list = (F.when(word.isin(known), kind) for kind, known in given.items())
+            by_list = (F.when(word.isin(listed), kind) for kind, listed in given.items())
             kind = F.coalesce(*by_title, *by_list, F.lit(FAMILY)).alias("kind")
             return F.array(F.struct(word.alias("word"), kind), F.struct(F.upper(word).alias("word"), kind))
 

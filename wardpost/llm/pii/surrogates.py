@@ -47,7 +47,9 @@ def assign_surrogates(entities: DataFrame, key: bytes, scripts: Sequence[Script]
         attempts = range(attempts.stop, attempts.stop + _LATER_OFFERS)
 
 
-def written_like(mention: Column, kind: Column, identity: Column, surrogate: Column, scripts: Sequence[Script]) -> Column:
+def written_like(
+    mention: Column, kind: Column, identity: Column, surrogate: Column, scripts: Sequence[Script]
+) -> Column:
     """A surrogate in the grouping, case and gendered form of one mention."""
     country_code = F.when(kind == detection.PHONE, F.regexp_extract(mention, detection.OPTIONAL_COUNTRY_CODE, 0))
     gaps = F.split(F.substr(mention, F.zeroifnull(F.length(country_code)) + 1), r"[A-Z\d+]")

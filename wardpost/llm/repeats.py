@@ -124,7 +124,7 @@ def _shared_stretches(with_lone: DataFrame, window: int) -> DataFrame:
                 shared = np.flatnonzero(np.searchsorted(lone, places) == np.searchsorted(lone, places, side="right"))
                 ends = found.at + found.windows + window - 1
                 earliest: dict[tuple[int, bytes], int] = {}
-                for index, row, at, end in np.column_stack([shared, found.row[shared], found.at[shared], ends[shared]]).tolist():
+                for index, (row, at, end) in zip(shared, np.column_stack([found.row, found.at, ends])[shared].tolist()):
                     earliest.setdefault((row, found.data[at:end]), index)
                 if sent := list(earliest.values()):
                     yield pa.record_batch(

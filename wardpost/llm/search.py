@@ -79,7 +79,7 @@ def top_inner_products(index: VectorIndex, queries: DataFrame, k: int, skip_own:
         return pa.concat_tables(results)
 
     pages = index.pages.withColumn("block", _each_of(blocks))
-    asking = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).withColumn("tree", _each_of(index.trees))
+    asking = queries.withColumns({"block": F.pmod(F.xxhash64("vec_id"), F.lit(blocks)), "tree": _each_of(index.trees)})
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
         pages.groupBy("tree", "block")

@@ -122,8 +122,8 @@ def _with_leaders(documents: DataFrame, shingle_words: int, radius: int, tile_ro
     distinct = stage(rows.groupBy("fingerprint").agg(F.min(precedence).alias("best")), "distinct-fingerprints")
 
     linked = connected_components(spanning_links(distinct, radius, tile_rows)).withColumnRenamed("node", "fingerprint")
-    members = distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    members = stage(members, "fingerprint-components")
+    members = distinct.join(linked, "fingerprint", "left")
+    members = stage(members.withColumn("component", F.coalesce("component", "fingerprint")), "fingerprint-components")
     leaders = members.groupBy("component").agg(F.min("best")["document"].alias("leader"))
     led = lookup(members.drop("best"), leaders, ["component"], "inner", spread_by=["fingerprint"])
     return lookup(rows, led.drop("component"), ["fingerprint"], "inner", spread_by=["document"])

@@ -96,7 +96,8 @@ class _Encoder:
 
         chunks, id_type = binary_column(data, cuts).dictionary_encode(), self._vocabulary.id_type
         _, byte_offsets, packed = self._ids_of(chunks.dictionary).take(chunks.indices).buffers()
-        bounds = np.frombuffer(byte_offsets, np.int32, len(cuts))[np.searchsorted(cuts, text_bounds)] // id_type.itemsize
+        byte_bounds = np.frombuffer(byte_offsets, np.int32, len(cuts))[np.searchsorted(cuts, text_bounds)]
+        bounds = byte_bounds // id_type.itemsize
         ids = np.frombuffer(packed, id_type, bounds[-1])
         return np.insert(ids, bounds[1:], self._vocabulary.end_id), bounds + np.arange(len(bounds))
 
