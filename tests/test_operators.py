@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, physical_plan, rows_of
-from wardpost.operators import ordered
+from wardpost.operators import ordered, similarity
 from wardpost.operators.components import connected_components
 from wardpost.operators.joins import lookup, salted_join
 from wardpost.operators.numbering import assign_ids
 from wardpost.operators.quantiles import exact_percentiles
+from wardpost.operators.ranges import covering_ranges, in_ranges
 from wardpost.operators.similarity import similar_texts
 from wardpost.operators.skew import MIN_SLICE_ROWS_SETTING, even_partitioning
 from wardpost.sources.workspace import materialize
@@ -159,6 +160,24 @@ def test_similar_texts_equal_all_pairs(spark, at_any_size, crowd_size):
     assert rows_of(similar_texts(frame(spark, "id long, block int, text string", rows), crowd_size)) == expected
 
 
+def test_long_crowded_texts_need_few_signatures_and_are_not_cut(spark):
+    chance = random.Random(5)
+    words = ["x" * 100 + "".join(chance.choices("abcdefgh", k=200)) for _ in range(300)]
+    words += [words[0][:-1] + "?", words[1][:150] + words[1][151:] + "?"]
+    texts = frame(spark, "id long, block int, text string", [(number, 1, word) for number, word in enumerate(words)])
+    assert similarity._deletion_signatures(texts).count() < 50 * len(words)
+    assert rows_of(similar_texts(texts)) == [(0, 300, 1), (1, 301, 2)]
+
+
+@pytest.mark.parametrize("count", [0, 5, 500, 20_000])
+def test_a_few_ranges_cover_any_number_of_values(spark, count):
+    values = frame(spark, "value long", [(None,), *((number**2 * (-1) ** number,) for number in range(count))])
+    ranges = covering_ranges(values, F.col("value"), bucket_bits=1)
+    assert len(ranges) <= 32
+    assert values.where(in_ranges("value", ranges)).count() == count
+    assert count != 5 or ranges == [(-10, -9), (-2, 1), (4, 5), (16, 17)]
+
+
 def test_signatures_are_never_broadcast(spark):
     texts = materialize(spark.range(50).select("id", F.lit(1).alias("block"), F.hex("id").alias("text")), "texts")
     assert "Broadcast" not in physical_plan(similar_texts(texts))

@@ -4,8 +4,9 @@ Two exact methods share the work:
 
 - Cut a text into three pieces; two edits leave one piece untouched (Li et al., "Pass-Join", 2011).
   This takes few signatures, but a common piece brings together many texts that are not alike.
-- Two texts within two edits become equal when up to two characters are deleted from each. This
-  takes many signatures, but only texts that are nearly alike share one.
+- Two texts within two edits become equal when up to two characters are deleted from each, at the
+  first and the last place where they differ. Finding those places takes a row per character, but
+  only texts that are nearly alike share such a signature.
 
 The first handles pieces that few texts have, and the second all texts that touch a crowded piece.
 """
@@ -64,16 +65,45 @@ def _piece_signatures(texts: DataFrame, piece_shifts: dict[int, tuple]) -> DataF
 
 
 def _deletion_signatures(texts: DataFrame) -> DataFrame:
-    """One signature per way of deleting two, one or no characters."""
-    first, second, end = F.col("first"), F.col("second"), F.length("text") + 1
-    # A position past the end deletes nothing.
-    gaps = texts.withColumn("first", F.explode(F.sequence(F.lit(1), end))).withColumn(
-        "second", F.explode(F.sequence(first + 1, F.greatest(end, first + 1)))
+    """One signature per way of deleting up to two characters where a text first and last differs from another.
+
+    If the other text only lacks two neighbouring characters, both lie at the first difference.
+    """
+    end = F.length("text") + 1
+    # A position outside the text deletes nothing.
+    gaps = (
+        texts.join(_forks(texts), "id")
+        .withColumn("first", F.explode(F.array_append("first_differences", 0)))
+        .withColumn("second", F.explode(F.array_union("last_differences", F.array(end, F.col("first") + 1))))
     )
+    first, second = F.col("first"), F.col("second")
     rest = F.concat(
         F.left("text", first - 1), F.substring("text", first + 1, second - first - 1), F.substr("text", second + 1)
     )
-    return gaps.select("id", "block", "text", F.xxhash64("block", rest).alias("signature"))
+    return gaps.where(first < second).select("id", "block", "text", F.xxhash64("block", rest).alias("signature"))
+
+
+def _forks(texts: DataFrame) -> DataFrame:
+    """Per `id`, the positions at which its text first differs from others of its block, and last.
+
+    These are the branching points on its paths through the tries of the texts and of their reversals.
+    """
+    from_end, shared = F.col("from_end") == 1, F.col("shared")
+    steps = (
+        texts.select("id", "block", F.posexplode(F.array("text", F.reverse("text"))).alias("from_end", "text"))
+        .withColumn("shared", F.explode(F.sequence(F.lit(0), F.length("text"))))
+        .select(
+            "id",
+            F.when(~from_end, shared + 1).alias("first"),
+            F.when(from_end, F.length("text") - shared).alias("last"),
+            F.xxhash64("block", "from_end", F.left("text", shared)).alias("stem"),
+            F.xxhash64(F.substring("text", shared + 1, 1)).alias("next"),
+        )
+    )
+    stems = steps.groupBy("stem").agg((F.min("next") != F.max("next")).alias("forks")).where("forks")
+    forks = lookup(steps, materialize(stems, "forks"), ["stem"], "left_semi", ["id"])
+    places = (F.collect_list(end).alias(f"{end}_differences") for end in ("first", "last"))
+    return materialize(forks.groupBy("id").agg(*places), "forks-of-texts")
 
 
 def _only_shared(signatures: DataFrame) -> DataFrame:
