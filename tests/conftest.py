@@ -7,7 +7,8 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import AS_IF_LARGE
+from tests.support import AS_IF_LARGE, rows_of, write_tables
+from wardpost.catalog import QUERIES
 from wardpost.session import build_session, session_settings
 from wardpost.sources.store import Store
 
@@ -32,19 +33,25 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     )
 
 
+def _sample_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture
@@ -52,6 +59,12 @@ def store(spark: SparkSession, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., list[tuple]]:
+    """The sorted rows of a ready-made query over the given rows. Other tables are empty."""
+    return lambda name, **tables: rows_of(QUERIES[name](spark, write_tables(tmp_path_factory.mktemp(name), **tables)))
+
+
 @pytest.fixture
 def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for one test."""

@@ -53,6 +53,7 @@ def write_crowded_tables(folder: Path, seed: int) -> str:
         "run_events": make.with_copies([make.event(number) for number in make.ids(400)]),
         "worklist_documents": [make.worklist_document(number) for number in make.ids(60)],
         "account_documents": [make.account_document(number) for number in make.ids(200)],
+        "mail_files": [(number, "_old.DAT", at(), "stale\r\n") for number in {-5, *request_ids[::3]}],
     }
     return write_tables(folder, **tables, **_facility_tables())
 

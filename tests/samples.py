@@ -1,7 +1,7 @@
 """Documents and rows made up for the tests. Each is valid unless a test changes it."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -59,6 +59,19 @@ def request_row(req_id: int, **columns) -> dict:
     return {"req_id": req_id, "req_date": date(2023, 10, 2), "request_type": "CHRTY", **identity, **state} | columns
 
 
+def task_row(worklist_id: int, **columns) -> dict:
+    """A free pending task that the `request_row` of the same id answers."""
+    identity = {"account_no": f"A{worklist_id}", "facility_code": "F1", "mrn": "M1", "request_type": "CHRTY"}
+    state = {"status_code": 1, "stage_code": 0, "lock_flag": 0}
+    return {"worklist_id": worklist_id, "req_date": date(2023, 10, 2), **identity, **state} | columns
+
+
+def command(update_id: int, req_id: int | None, new_code: int | None, issued_at: datetime, **columns) -> dict:
+    """A command that sets a request's status."""
+    values = {"update_id": update_id, "req_id": req_id, "new_code": new_code, "issued_at": issued_at}
+    return values | {"target_field": "status"} | columns
+
+
 FACILITY_MAP = [
     {"map_id": 1, "facility_code": "F1", "hospital_name": "One", "application_name": "Aid", "num_of_pages": 2},
     {"map_id": 2, "facility_code": "F2", "hospital_name": "Two", "application_name": "Lost", "num_of_pages": 1},

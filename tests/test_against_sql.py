@@ -22,7 +22,7 @@ def statement_of(name: str) -> str | None:
 
 STATED = [name for name in QUERIES if statement_of(name)]
 # Results that list a fixed set of things, whether or not the tables have rows.
-ROWS_WITHOUT_INPUT = {"pending_counts": 2, "check_constraints": 35, "ledger_monthly_totals": 1}
+ROWS_WITHOUT_INPUT = {"pending_counts": 2, "check_constraints": 35, "ledger_monthly_totals": 1, "ingestion_run_log": 2}
 
 
 @pytest.fixture(scope="class")

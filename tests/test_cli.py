@@ -42,7 +42,7 @@ def wardpost(spark, tmp_path):
         fulfil_attempts=[{"attempt_id": 1, "req_id": 1, "host_name": "h1", "started_at": at(), "ended_at": at()}],
         request_updates=[{"update_id": 1, "issued_at": at(), "req_id": 2, "target_field": "status", "new_code": 3}],
     )
-    for folder in ("templates", "outbox"):
+    for folder in ("templates", "outbox", "mail", "log"):
         (tmp_path / folder).mkdir()
     (tmp_path / "templates" / "aid.pdf").write_bytes(b"form")
     folders = [f"--{name}-folder {tmp_path}/{name}" for name in ("mail", "outbox", "log")]
@@ -73,6 +73,25 @@ def test_a_whole_run_delivers_files_and_publishes_the_feed(spark, tmp_path, ward
     assert messages.count(("Fulfilment done for request 1",)) == 1
 
 
+def test_a_second_days_run_with_only_new_mails_nobody_again(spark, tmp_path, wardpost):
+    wardpost("adopt --store ~/store --run-id setup --data ~/data --tables facility_map")
+    for run_id in ("monday", "tuesday"):
+        wardpost(
+            f"run --store ~/store --run-id {run_id} @~/mailing.conf --only-new --until 2023-10-02 "
+            "--request-types CHRTY --worklist-documents ~/data/worklist_documents.parquet "
+            "--account-documents ~/data/account_documents.parquet"
+        )
+    assert stored(spark, tmp_path, "mail_records", "req_id") == [(1,)]
+    assert stored(spark, tmp_path, "worklist", "status_code") == [(4,)]
+
+    write_rows(tmp_path / "files.parquet", "mail_files", [(1, "settled.DAT", at(), ""), (7, "orphan.DAT", at(), "")])
+    wardpost("repair-mail --store ~/store --mail-files ~/files.parquet --shipping-method Post --new-mail-folder ~/new")
+    assert [file.name for file in (tmp_path / "new").glob("*/*")] == ["orphan.DAT"]
+    wardpost("archive --store ~/store --run-id tuesday --before 2024-01-01")
+    assert stored(spark, tmp_path, "payments") == []
+    assert stored(spark, tmp_path, "archived_payments", "req_id") == [(1,)]
+
+
 def test_streamed_tasks_are_checked_out_from_a_live_service(spark, tmp_path, wardpost):
     write_rows(tmp_path / "landing/1.parquet", "worklist_documents", [worklist_document(1, task(), task(account="A9"))])
     wardpost("stream-worklists --store ~/store --run-id monday --landing ~/landing")
@@ -127,6 +146,9 @@ def test_claiming_updating_releasing_and_resetting(spark, tmp_path, wardpost):
         ("", "--shipping-method"),
         ("@~/mailing.conf --shipping-method ' '", "lacks: shipping_method"),
         ("@~/mailing.conf --template-folder ~/nowhere", "not found"),
+        ("@~/mailing.conf --mail-folder ~/nowhere", "not found"),
+        ("@~/mailing.conf --outbox-folder ~/nowhere", "not found"),
+        ("@~/mailing.conf --log-folder ~/nowhere", "not found"),
     ],
 )
 def test_whatever_is_missing_stops_the_run_before_any_write(spark, tmp_path, wardpost, capsys, options, complaint):

@@ -5,14 +5,15 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
 from tests.samples import account_document, forms, request_row, task, worklist_document
 from tests.support import at, frame, rows_of
 from wardpost.plans.defaults import CONTEXT, FULFILMENT, INGESTION
-from wardpost.plans.fulfilment import mail, reports, routing, run
-from wardpost.plans.fulfilment.delivery import NAME_TAKEN
+from wardpost.plans.fulfilment import mail, repair, reports, routing, run
 from wardpost.plans.full_run import run_everything
 from wardpost.settings import MissingSettingError, RunContext
+from wardpost.sources.files import NAME_TAKEN
 from wardpost.sources.store import Store
 
 STATE = ("req_id", "status_code", "stage_code", "lock_flag")
@@ -100,23 +101,84 @@ def test_files_are_delivered_and_each_failure_stops_only_its_request(spark, stor
         (1, 4, 1, None),
         (2, 1, 1, NAME_TAKEN),
         (3, 1, 0, "File name is longer than 255 bytes"),
-        (4, 1, 1, "File not found"),
+        (4, 4, 1, None),
     ]
-    assert files_in(folders.outbox_folder) == ["Aid.pdf", "Ann Lee_A1_M1.DAT"]
+    assert files_in(folders.outbox_folder) == ["Aid.pdf", "Ann Lee_A1_M1.DAT", "Ann Lee_A4_M1.DAT"]
     assert Path(folders.outbox_folder, "Aid.pdf").read_bytes() == b"form\x00"
 
+
+def test_uncollected_mail_is_never_overwritten(spark, store, folders):
+    enqueue(store, request_row(1), request_row(2, account_number="A1", request_type="CSUCF"))
+    shared_name = Path(folders.outbox_folder, "Ann Lee_A1_M1.DAT")
+    run.fulfil(store, forms(spark), folders, CONTEXT, with_files=True)
     resumed = run.resume(store, forms(spark), folders, CONTEXT, with_files=True)
-    assert rows_of(resumed, "req_id", "outcome", "mail_written") == [
-        (2, "Pass", False),
-        (3, "Fail", False),
-        (4, "Fail", False),
-    ]
+    assert rows_of(resumed, "req_id", "status_code", "failure") == [(2, 1, NAME_TAKEN)]
+    assert "CHRTY" in shared_name.read_text()
+
+    shared_name.unlink()
+    resumed = run.resume(store, forms(spark), folders, RunContext("after collection"), with_files=True)
+    assert rows_of(resumed, "req_id", "status_code", "mail_written") == [(2, 4, False)]
+    assert "CSUCF" in shared_name.read_text()
 
 
-def test_a_request_whose_file_is_lost_does_not_block_others_of_that_name(spark, store, folders):
-    enqueue(store, request_row(1, stage_code=1), request_row(2, account_number="A1"))
+def test_a_lost_file_is_rebuilt_and_delivering_it_again_is_harmless(spark, store, folders, stop_before_commit):
+    enqueue(store, request_row(1, stage_code=1), request_row(2, stage_code=1))
+    Path(folders.mail_folder, "2").mkdir()
+    Path(folders.mail_folder, "2/Ann Lee_A2_M1.DAT").write_text("as first written")
+    stop_before_commit("fulfil")
+    with pytest.raises(RuntimeError, match="stopped"):
+        run.fulfil(store, forms(spark), folders, CONTEXT, with_files=True)
+
     outcomes = run.fulfil(store, forms(spark), folders, CONTEXT, with_files=True)
-    assert rows_of(outcomes, "req_id", "failure") == [(1, "File not found"), (2, None)]
+    assert rows_of(outcomes, "req_id", "outcome") == [(1, "Pass"), (2, "Pass")]
+    assert Path(folders.outbox_folder, "Ann Lee_A1_M1.DAT").read_text().startswith('"10/02/2023","A1"')
+    assert Path(folders.outbox_folder, "Ann Lee_A2_M1.DAT").read_text() == "as first written"
+    assert store.read(run.MAIL_RECORDS).isEmpty()
+
+
+def test_a_storage_error_fails_the_export_but_only_one_request_of_a_run(spark, store, folders):
+    enqueue(store, request_row(1), request_row(2))
+    Path(folders.mail_folder, "1").write_text("a file where the request's folder belongs")
+    with pytest.raises(PythonException):
+        mail.write_mail(routing.route(store.read("requests"), forms(spark)), folders)
+    outcomes = run.fulfil(store, forms(spark), folders, CONTEXT, with_files=True)
+    assert rows_of(outcomes, "req_id", "outcome", "stage_code") == [(1, "Fail", 0), (2, "Pass", 1)]
+
+
+def test_a_repair_leaves_each_due_request_its_proper_file_and_a_second_changes_nothing(spark, tmp_path):
+    def proper(number):
+        line = f'"10/02/2023","A{number}","F1","CHRTY","Ann Lee","","","","","","Aid","2","First Class",""'
+        return f"Ann Lee_A{number}_M1.DAT", line
+
+    requests = [request_row(2, status_code=4), request_row(3), request_row(4, stage_code=1, facility_code="F9")]
+    requests += [request_row(5, stage_code=1, mrn="é" * 130), *(request_row(n, stage_code=1) for n in range(6, 10))]
+    files = [(number, "_old.DAT", at(), "old\n\n") for number in range(1, 5)]
+    files += [(7, proper(7)[0].lower(), at(), proper(7)[1]), (8, proper(8)[0], at(), "")]
+    files += [(9, proper(9)[0], at(), proper(9)[1] + "\n")]
+
+    def repaired(listing, folder):
+        tables = frame(spark, "mail_files", listing), frame(spark, "requests", requests), forms(spark).facility_map
+        return rows_of(repair.write_repaired_folder(repair.plan_repairs(*tables, "First Class"), str(folder)))
+
+    def listing_of(folder):
+        found = folder.glob("*/*")
+        return sorted((int(file.parent.name), file.name, at(), file.read_bytes().decode()) for file in found)
+
+    assert repaired(files, tmp_path / "first") == [
+        (1, "orphan", "_old.DAT", "old\n"),
+        (2, "removed", None, None),
+        (3, "kept", "_old.DAT", "old\n"),
+        (4, "blocked", "_old.DAT", "old\n"),
+        (5, "blocked", None, None),
+        (6, "rebuilt", *proper(6)),
+        (7, "replaced", *proper(7)),
+        (8, "replaced", *proper(8)),
+        (9, "intact", *proper(9)),
+    ]
+    second = repaired(listing_of(tmp_path / "first"), tmp_path / "second")
+    assert {row[1] for row in second} == {"orphan", "kept", "blocked", "intact"}
+    assert listing_of(tmp_path / "second") == listing_of(tmp_path / "first")
+    assert files[-1] in listing_of(tmp_path / "second")
 
 
 def test_no_mail_goes_out_when_its_template_cannot_be_copied(spark, store, folders):

@@ -6,12 +6,22 @@ from decimal import Decimal
 
 import pytest
 
-from tests.samples import ADDRESS, account_document, account_payload, charge, request_row, task, worklist_document
-from tests.support import at, frame, rows_of
+from tests.samples import (
+    ADDRESS,
+    account_document,
+    account_payload,
+    charge,
+    request_row,
+    task,
+    task_row,
+    worklist_document,
+)
+from tests.support import at, frame, physical_plan, rows_of
 from wardpost.plans import rules
 from wardpost.plans.defaults import CONTEXT, INGESTION
 from wardpost.plans.intake import accounts, checkout, worklists
 from wardpost.plans.intake.current_accounts import CURRENT_ACCOUNTS, upsert_accounts
+from wardpost.plans.intake.fetching import fetch_accounts
 from wardpost.plans.intake.payload_profile import profile_paths
 from wardpost.plans.intake.retries import retry_plan
 from wardpost.plans.intake.run import ingest
@@ -43,6 +53,10 @@ def test_account_documents_are_rejected_for_the_first_reason_that_applies(spark)
         account_payload(charge=[charge(amount="[1]")]): "bad_value",
         account_payload(charge=[charge(amount=[1], units=" ", day="")]): None,
         account_payload({"address": None}, charge=[charge(amount="n/a")]): None,
+        account_payload({"dateOfBirth": "1980-02-03TBD"}): "bad_value",
+        account_payload(charge=[charge(amount="?")]).replace('"?"', "1e3"): "bad_value",
+        account_payload(charge=[charge(units=2.0)]): "bad_value",
+        account_payload() + ",0] <html>": "malformed",
     }
     parsed = accounts.parse_account_documents(responses(spark, *reasons, None, "", "  "))
     assert rows_of(parsed, "doc_id", "reason") == list(enumerate(reasons.values(), 1))
@@ -68,6 +82,40 @@ def test_valid_values_are_read_alike_however_they_are_written(spark):
     assert rows_of(charges, "line_no", "charge_amt", "units", "posted_date") == sorted(expected * len(spellings))
 
 
+def test_numbers_that_stand_for_text_keep_their_spelling(spark):
+    payload = account_payload({"mrn": "?"}, accountNumber=int("1234567890" * 4)).replace('"?"', "100.10")
+    parsed = accounts.accepted_accounts(responses(spark, payload))
+    assert rows_of(parsed, "account_number", "mrn") == [("1234567890" * 4, "100.10")]
+
+
+def test_documents_beyond_the_limits_of_sparks_parser_load_like_any_other(spark, store):
+    deep = "[" * 1200 + "]" * 1200
+    payloads = [
+        account_payload(),
+        account_payload(charge=[charge() | {"chargeDesc": "x" * 21_000_000}, None]),
+        account_payload(unread="?", charge=charge(1.005)).replace('"?"', deep),
+        account_payload(**{"k" * 60_000: 1}),
+        account_payload(unread="?", charge=charge("n/a")).replace('"?"', deep),
+    ]
+    loaded = accounts.load_accounts(store, responses(spark, *payloads), CONTEXT)
+    assert rows_of(loaded.drop("doc_id", "req_id")) == rows_of(loaded.where("doc_id = 1").drop("doc_id", "req_id")) * 4
+    assert rows_of(store.read("charges"), "req_id", "charge_desc", "charge_amt") == [
+        (1, "Assay", 10),
+        (2, None, None),
+        (2, "x" * 2000, 10),
+        (3, "Assay", Decimal("1.01")),
+        (4, "Assay", 10),
+    ]
+    assert rows_of(store.read(accounts.QUARANTINE), "doc_id", "reason") == [(5, "bad_value")]
+
+    listed = worklist_document(1, task("R1") | {"unread": "?"}, task("R2"))
+    documents = frame(spark, "worklist_documents", [listed | {"payload": listed["payload"].replace('"?"', deep)}])
+    assert rows_of(worklists.load_worklist(store, documents, CONTEXT), "request_type", "request_no") == [
+        ("CHRTY", "R1"),
+        ("CHRTY", "R2"),
+    ]
+
+
 def test_a_document_loads_into_all_tables_or_none_and_the_rules_apply_in_order(spark, store):
     store.commit("earlier", append={"requests": frame(spark, "requests", [request_row(40)])})
     broken = account_payload(adjustment={"amount": {"value": "n/a"}})
@@ -166,8 +214,25 @@ def test_a_restarted_ingestion_loads_everything_once(spark, store, stop_before_c
     for table in ("requests", *accounts.FINANCIAL_TABLES):
         assert rows_of(store.read(table), "req_id") == [(1,), (2,)]
     assert rows_of(store.read(accounts.QUARANTINE), "doc_id") == [(5,)]
-    logged = rows_of(store.read("run_log"), "log_level", "message")
-    assert ("ERROR", "Checkout failed for task 3 at F1: call_failed: Timed out") in logged
+    logged = rows_of(store.read("run_log"), "message")
+    assert [logged.count((message,)) for message in ("Run started", "Timed out", "Run ended")] == [1, 1, 1]
+
+
+def test_the_five_tables_of_a_load_are_written_without_a_shuffle(spark, store, as_if_large, monkeypatch):
+    plans, write = [], Store._write
+
+    def write_and_record(store, table, rows, *superseded):
+        if table in ("requests", *accounts.FINANCIAL_TABLES):
+            plans.append(physical_plan(rows))
+        return write(store, table, rows, *superseded)
+
+    monkeypatch.setattr(Store, "_write", write_and_record)
+    documents = responses(spark, account_payload())
+    store.commit("tasks", append={"worklist": frame(spark, "worklist", [task_row(1)])})
+    accounts.load_accounts(store, documents, CONTEXT)
+    checkout.check_out_pending(store, documents, CONTEXT)
+    assert len(plans) == 10
+    assert not any("Exchange" in plan for plan in plans)
 
 
 @pytest.mark.parametrize("absent", [None, "", "  "])
@@ -196,7 +261,7 @@ def test_fetching_calls_once_per_task_retries_timeouts_and_goes_on_after_failure
     ]
     store.commit("tasks", append={"worklist": frame(spark, "worklist", tasks)})
     for _ in range(2):
-        landed = checkout.fetch_accounts(store, Service(lambda: call, connections=2, first_wait=0), "U1", CONTEXT)
+        landed = fetch_accounts(store, Service(lambda: call, connections=2, first_wait=0), "U1", CONTEXT)
     assert rows_of(landed, "doc_id", "call_error", "payload") == [
         (1, None, "F1:fine"),
         (2, "Code 403", None),
@@ -206,6 +271,30 @@ def test_fetching_calls_once_per_task_retries_timeouts_and_goes_on_after_failure
     assert sorted(call_log.read_text().split()) == ["down"] * 3 + ["fine", "refused"] + ["slow"] * 2
 
 
+def test_a_stopped_fetch_repeats_only_its_open_wave(spark, store, tmp_path, stop_before_commit):
+    call_log, payload = tmp_path / "calls.txt", account_payload()
+
+    # The service is made up for the test.
+    def call(facility_code, body):
+        with call_log.open("a") as log:
+            log.write(json.loads(body)["focus"]["identifier"]["value"] + "\n")
+        return payload
+
+    service = Service(lambda: call, connections=1, calls_per_wave=2)
+    store.commit("tasks", append={"worklist": frame(spark, "worklist", [task_row(number) for number in range(1, 6)])})
+    stop_before_commit("fetch 1")
+    with pytest.raises(RuntimeError, match="stopped"):
+        fetch_accounts(store, service, "U1", CONTEXT)
+    store = Store(spark, store.root)
+    landed = fetch_accounts(store, service, "U1", CONTEXT)
+
+    assert rows_of(landed, "worklist_id", "doc_id") == [(number, number) for number in range(1, 6)]
+    assert sorted(call_log.read_text().split()) == ["A1", "A2", "A3", "A3", "A4", "A4", "A5"]
+    checkout.check_out_pending(store, landed, CONTEXT, log_calls=False)
+    assert rows_of(store.read("requests"), "status_code", "lock_flag") == [(1, 0)] * 5
+    assert store.read("run_log").where("message LIKE 'Checkout sent%'").count() == 5
+
+
 def test_only_failures_since_the_last_good_response_delay_a_retry(spark, at_any_size):
     # The failures and the damaged payloads are made up for the test.
     answers = [
@@ -246,3 +335,13 @@ def test_the_profile_reaches_any_depth_and_leaves_keys_as_they_are(spark):
         ("$.É\n.", "boolean", 1, 1),
     ]
     assert ("$.deep" + "[]" * 299, "array", 1, 1) in profile
+
+
+def test_the_profile_counts_documents_on_both_sides_of_the_parsers_limits(spark):
+    payloads = ['{"d":' + "[" * depth + "1" + "]" * depth + "}" for depth in (997, 998, 1000, 12_000)]
+    profile = profile_paths(responses(spark, *payloads, '{"d":' + "7" * 2000 + "}"))
+    numbers = profile.where("json_kind = 'number' OR path = '$.d'")
+    assert rows_of(numbers.selectExpr("(length(path) - 3) div 2", "json_kind", "document_count")) == [
+        (0, "array", 4),
+        *((depth, "number", 1) for depth in (0, 997, 998, 1000, 12_000)),
+    ]

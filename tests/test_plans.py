@@ -24,6 +24,12 @@ def test_documents_are_parsed_once_in_the_jvm_without_a_shuffle(plan_of, name):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_ordinary_payloads_are_profiled_without_python(plan_of):
+    plan = plan_of("payload_path_profile")
+    assert plan.count("parseJson") == plan.count("Exchange") == 1
+    assert "Python" not in plan
+
+
 @pytest.mark.parametrize("name", ["mail_records", "fulfilment_plan", "match_exceptions", "worklist_with_exceptions"])
 def test_the_queues_are_not_shuffled_to_meet_the_small_facility_tables(plan_of, name):
     plan = plan_of(name)

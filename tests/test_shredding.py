@@ -3,7 +3,7 @@
 import json
 import re
 from contextlib import suppress
-from datetime import date
+from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -13,10 +13,11 @@ from wardpost.functions.json_values import AMOUNT, DATE, SMALLINT, TEXT
 from wardpost.operators.shredding import Entries, Field, shred
 
 NUMBERS = "0 -7 9999 32767 32768 -32769 1.5 -0.005 2.675 0.0000001 9999999.999999 99999999.994 99999999.995".split()
-NUMBERS += ["1.00499999999999999999", "123456789012345678901234567890"]
+NUMBERS += ["1.004" + "9" * 50, "1234567890" * 4, "100.10", "2.0", "-0", "1e3", "1E+7", "1e999"]
 TEXTS = ["", "  ", " 12 ", "+3", "007", ".5", "5.", ".", "-", "1e3", "1,5", "1}", "1e-999999999", "NaN", "{}", "[é"]
 DAYS = ["2023-06-14", "2024-02-29", "2023-02-29", "2023-04-31", "2023-6-14", "2023", "2023-06-14T", "2023-06-14 10:00"]
-DAYS += ["2023-12-31T23:59:59+14:00", "1000-01-01", "9999-12-31"]
+DAYS += ["2023-12-31T23:59:59+14:00", "1000-01-01", "9999-12-31", "2023-06-14T08:15", "2023-06-14T08:15:00.25Z"]
+DAYS += ["1980-02-03TBD", "2023-06-14T1junk", "2023-06-14T10:00junk", "2023-06-14T25:00", "2023-06-14T10:61"]
 VALUES = [*NUMBERS, *map(json.dumps, NUMBERS + TEXTS + DAYS), "null", "true", "[]", "[1]", "{}", '{"value": 1}']
 
 # Ways to write a node with one entry, whose value stands in for the question mark.
@@ -39,7 +40,7 @@ def read_plainly(value: str, data_type: str) -> object:
         return text
     if data_type == DATE and re.fullmatch(r"\d{4}-\d\d-\d\d(T.+)?", text):
         with suppress(ValueError):
-            return date.fromisoformat(text[:10])
+            return datetime.fromisoformat(text).date()
     if data_type == SMALLINT and re.fullmatch(r" *[+-]?\d+ *", text) and -(2**15) <= int(text) < 2**15:
         return int(text)
     if data_type == AMOUNT and re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+) *", text):
@@ -48,10 +49,13 @@ def read_plainly(value: str, data_type: str) -> object:
     return FAILED
 
 
+@pytest.mark.parametrize("unread", ["0", "[" * 1200 + "]" * 1200], ids=["ordinary", "too deep for Spark's parser"])
 @pytest.mark.parametrize("data_type", [TEXT, DATE, SMALLINT, AMOUNT])
-def test_every_value_in_every_way_of_writing_its_node(spark, data_type):
+def test_every_value_in_every_way_of_writing_its_node(spark, data_type, unread):
     expected = {
-        f'{{"lines":{node.replace("?", value)}}}': read_plainly(value, data_type) for node in NODES for value in VALUES
+        f'{{"unread":{unread},"lines":{node.replace("?", value)}}}': read_plainly(value, data_type)
+        for node in NODES
+        for value in VALUES
     }
     layout = [Entries("lines", "lines", (Field("price", "price.value", data_type),))]
     shredded = shred(frame(spark, "payload string", [(payload,) for payload in expected]), "payload", layout)
@@ -65,3 +69,16 @@ def test_one_bad_value_among_many_is_found_in_a_node_that_is_only_checked(spark)
     shredded = shred(frame(spark, "payload string", payloads), "payload", [], also_check=checked)
     assert shredded.columns == ["payload", "well_formed", "failed"]
     assert [row.failed.lines for row in shredded.collect()] == [False, True]
+
+
+@pytest.mark.parametrize("depth", [1, 997, 998, 999, 1000, 12_000])
+def test_a_document_is_well_formed_only_if_all_of_it_is_json_at_any_depth(spark, depth):
+    valid = ['"a \\" 1, \\\\"', "[1, -2.5e+3, [], {}, true, null]", '{"": {"1": 1}}', "0" + " \t\r\n"]
+    # Damaged on purpose.
+    invalid = ["01", "1.", "+1", "-", "1 2", "{1: 2}", "[1,]", "[,1]", '{"a"}', '{"a":1,}', "[}", "NaN", "tru", '"\n"']
+    invalid += ['"\\x"', "", "1},{", '1},0] <html> {"a":1', '1},"0"]', '{"a":1,"a":2}']
+    start = '{"deep":' + "[" * depth + "]" * depth + ',"value":'
+    payloads = frame(spark, "payload string", [(start + value + "}",) for value in valid + invalid])
+    judged = shred(payloads, "payload", [Field("day", "day", DATE)]).collect()
+    assert {row.payload[len(start) : -1] for row in judged if row.well_formed} == set(valid)
+    assert len(judged) == len(valid + invalid)

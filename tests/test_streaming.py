@@ -6,11 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.samples import account_document, forms, request_row, task, worklist_document
-from tests.support import assert_matches_sql, at, frame, rows_of, write_rows
+from tests.support import assert_matches_sql, at, frame, physical_plan, rows_of, write_rows
 from wardpost.plans.defaults import CONTEXT, FULFILMENT
+from wardpost.plans.fulfilment.forms import read_forms
+from wardpost.plans.fulfilment.queries import delivery_manifest
+from wardpost.plans.upkeep.tables import reset_store
 from wardpost.sources.store import Store
 from wardpost.streaming import event_counts, fulfil, ingest, queries, sql, unanswered, updates, workers
-from wardpost.streaming.feeds import drain, replay_table, watch_folder
+from wardpost.streaming.feeds import drain, receipts_near, replay_table, watch_folder
 
 
 @pytest.fixture
@@ -120,6 +123,54 @@ def test_no_request_is_mailed_twice(spark, land, restarted):
         assert rows_of(restarted().read(table), "req_id") == [(1,), (3,)]
 
 
+def test_file_names_collide_across_batches_and_restarts(spark, land, restarted):
+    for arrivals in ([request_row(1), request_row(2)], [request_row(3, account_number="a1")]):
+        fulfil.fulfil_stream(land("requests", *arrivals), restarted(), forms(spark), FULFILMENT, CONTEXT)
+    manifest = restarted().read("delivery_manifest")
+    assert manifest.count() == 6
+    assert rows_of(manifest.where("collides"), "req_id", "kind") == [(1, "mail"), (3, "mail")]
+
+
+def test_the_streamed_manifest_equals_that_of_one_batch(spark, store, data_dir):
+    requests = replay_table(spark, data_dir, "requests")
+    fulfil.fulfil_stream(requests, store, read_forms(spark, data_dir), FULFILMENT, CONTEXT)
+    assert rows_of(store.read("delivery_manifest")) == rows_of(delivery_manifest(spark, data_dir))
+
+
+def test_a_document_that_lands_again_after_a_reset_loads(land, store):
+    ingest.ingest_worklist_stream(land("worklist_documents", worklist_document(5, task())), store, "h1")
+    reset_store(store, CONTEXT)
+    ingest.ingest_worklist_stream(land("worklist_documents", worklist_document(5, task())), store, "h1")
+    assert rows_of(store.read("worklist"), "worklist_id", "request_no") == [(1, "R1")]
+
+
+def test_a_long_stream_merges_its_folders(land, store):
+    for number in range(19):
+        stream = land("requests", request_row(number))
+    drain(stream, store, "copy", lambda rows, batch: store.commit(batch, append={"requests": rows}))
+    assert store.part_count("requests") == 3
+    assert rows_of(store.read("requests"), "req_id") == [(number,) for number in range(19)]
+
+
+def test_one_late_event_reads_only_the_receipts_of_its_own_bucket(spark, land, store):
+    events = [{"event_id": number * 10_000, "logged_at": at(), "process_name": "p"} for number in range(50)]
+    event_counts.count_events(land("run_events", *events), store)
+    seen = receipts_near(frame(spark, "run_events", [events[1], events[49]]), store, "seen_events", "event_id")
+    assert rows_of(seen) == [(10_000,), (490_000,)]
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(event_id,8192)" in physical_plan(seen)
+
+
+def test_one_late_document_reads_only_the_state_of_its_own_hours(spark, land, store):
+    listed = [worklist_document(hour, task(account="unanswered"), received_at=at(hours=hour)) for hour in range(50)]
+    answers = [account_document(hour, received_at=at(hours=hour)) for hour in range(50)]
+    unanswered.watch_for_answers(land("worklist_documents", *listed), land("account_documents", *answers), store)
+    responses, waiting = unanswered.state_near(frame(spark, "account_documents", [answers[3], answers[49]]), store)
+    neighbouring = [(at(hours=hour),) for hour in (2, 3, 4, 48, 49)]
+    assert rows_of(responses, "first_at") == rows_of(waiting, "listed_at") == neighbouring
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(hour," in physical_plan(responses)
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(task_hour," in physical_plan(waiting)
+
+
 def test_a_late_older_command_overrides_nothing(spark, store, land, restarted):
     store.commit("requests", append={"requests": frame(spark, "requests", [request_row(1), request_row(2)])})
     newer = {"update_id": 1, "issued_at": at(days=9), "req_id": 1, "target_field": "status", "new_code": 4}
@@ -183,3 +234,4 @@ def test_worker_states_survive_late_events_and_a_stop_after_the_commit(land, res
         ("b", "stalled", at(minutes=6)),
         ("c", "running", None),
     ]
+    assert rows_of(restarted().read_batch("stream worker_signs/1", "worker_signs"), "host_name") == [("a",), ("c",)]

@@ -19,7 +19,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     command, _ = COMMANDS[call.command]
     try:
         command(call)
-    except (MissingSettingError, FileNotFoundError) as problem:
+    except (MissingSettingError, FileNotFoundError, FileExistsError) as problem:
         parser.error(str(problem))
 
 

@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame
 
 from wardpost.catalog import QUERIES
 from wardpost.cli.options import Call
+from wardpost.plans.cycles import received_until, run_cycles
 from wardpost.plans.fulfilment import run as fulfilment
+from wardpost.plans.fulfilment.repair import plan_repairs, write_repaired_folder
 from wardpost.plans.fulfilment.reports import report_attempts
 from wardpost.plans.full_run import run_everything
 from wardpost.plans.intake.accounts import load_accounts
-from wardpost.plans.intake.checkout import check_out_pending, fetch_accounts
+from wardpost.plans.intake.checkout import check_out_pending
+from wardpost.plans.intake.fetching import fetch_accounts
 from wardpost.plans.intake.run import ingest
 from wardpost.plans.intake.worklists import fetch_worklists, load_worklist, merge_worklist
 from wardpost.plans.run_log import export_run_log
+from wardpost.plans.upkeep.archive import archive_settled
 from wardpost.plans.upkeep.constraints import CONSTRAINTS, find_violations
 from wardpost.plans.upkeep.tables import compact_store, describe_store, import_table, reset_store
 from wardpost.plans.workqueue.claims import claim_in_batches, release_locks
@@ -90,6 +94,12 @@ def _compact(call: Call) -> None:
     compact_store(call.store, call.context, call.max_parts)
 
 
+@_command("archive", *_RUN, "before")
+def _archive(call: Call) -> None:
+    """Move long-settled requests, with their tasks, lines, commands and attempts, to the archive tables."""
+    _count_by("status_code", archive_settled(call.store, call.before, call.context))
+
+
 @_command("describe", "store")
 def _describe(call: Call) -> None:
     """Show the store's tables with their row counts."""
@@ -115,12 +125,12 @@ def _check(call: Call) -> None:
     _emit(find_violations({table: call.store.read(table) for table in CONSTRAINTS}), call.output)
 
 
-@_command("run", *_RUN, *_INGESTION, *_FULFILMENT, "with-files", "output")
+@_command("run", *_RUN, *_INGESTION, *_FULFILMENT, "with-files", "only-new", "until", "output")
 def _run(call: Call) -> None:
-    """Ingest, fulfil and publish the status feed."""
-    feed = run_everything(
-        call.store, *call.documents, call.forms, call.ingestion, call.fulfilment, call.context, call.with_files
-    )
+    """Ingest, fulfil and publish the status feed. With --only-new, no task is ever loaded or mailed twice."""
+    run = run_cycles if call.only_new else run_everything
+    documents = [received_until(table, call.until) for table in call.documents]
+    feed = run(call.store, *documents, call.forms, call.ingestion, call.fulfilment, call.context, call.with_files)
     _emit(feed, call.output)
 
 
@@ -156,7 +166,8 @@ def _check_out(call: Call) -> None:
     """Call the account service for each pending task, and make requests of its answers."""
     service = Service(pkgutil.resolve_name(call.client), call.connections)
     responses = fetch_accounts(call.store, service, call.performer, call.context)
-    _count_by("outcome", check_out_pending(call.store, responses, call.context, not call.no_financials))
+    outcomes = check_out_pending(call.store, responses, call.context, not call.no_financials, log_calls=False)
+    _count_by("outcome", outcomes)
 
 
 @_command("fulfil", *_RUN, *_FULFILMENT, "with-files")
@@ -171,6 +182,13 @@ def _resume(call: Call) -> None:
     _run_fulfilment(fulfilment.resume, call)
 
 
+@_command("repair-mail", "store", "mail-files", "shipping-method", "new-mail-folder", "output")
+def _repair_mail(call: Call) -> None:
+    """Write the mail folder anew, in line with the queue."""
+    tables = call.scan(call.mail_files, "mail_files"), call.stored("requests"), call.stored("facility_map")
+    _emit(write_repaired_folder(plan_repairs(*tables, call.shipping_method), call.new_mail_folder), call.output)
+
+
 @_command("feed", *_RUN, "only-changes", "output")
 def _feed(call: Call) -> None:
     """Publish the status feed."""

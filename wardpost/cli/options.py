@@ -2,6 +2,7 @@
 
 import argparse
 from dataclasses import fields
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,10 @@ OPTIONS = {
     "json-folder": {"help": "folder that holds one <doc_id>.json per response"},
     "only-new": {"action": "store_true", "default": False, "help": "leave out the tasks that the worklist has"},
     "only-changes": {"action": "store_true", "default": False, "help": "leave out what was published this way before"},
+    "until": {"type": date.fromisoformat, "default": None, "help": "leave out documents received after this UTC date"},
+    "before": {"type": date.fromisoformat, "help": "archive what has been idle since before this date"},
+    "mail-files": {"help": "Parquet file or folder that lists the present mail files with their text"},
+    "new-mail-folder": {"help": "where to write the repaired mail folder; it must not exist yet"},
     "landing": {"help": "folder in which new Parquet files land"},
     "request-types": {"help": "worklists to load, separated by pipes, such as 'CHRTY|CSUCF'"},
     "no-financials": {"action": "store_true", "default": False, "help": "load no totals and lines"},
@@ -77,7 +82,9 @@ class Call(argparse.Namespace):
 
     @property
     def fulfilment(self) -> FulfilmentSettings:
-        return FulfilmentSettings(**{field.name: getattr(self, field.name) for field in fields(FulfilmentSettings)})
+        given = FulfilmentSettings(**{field.name: getattr(self, field.name) for field in fields(FulfilmentSettings)})
+        require_folders(self.spark, given.mail_folder, given.template_folder, given.outbox_folder, given.log_folder)
+        return given
 
     @property
     def forms(self) -> Forms:

@@ -1,8 +1,8 @@
 """Lenient reading of JSON held as Spark's variant type.
 
-Variant keeps decimals exact and lets one node be an object in one document and an array in the
-next, which a fixed `from_json` schema cannot. Nothing here raises on bad data: a value that is
-absent, of the wrong shape or not convertible reads as null.
+Variant lets one node be an object in one document and an array in the next, which a fixed
+`from_json` schema cannot. Numbers are kept as they are spelt. Nothing here raises on bad data: a
+value that is absent, of the wrong shape or not convertible reads as null.
 """
 
 import re
@@ -16,32 +16,48 @@ from wardpost.functions.columns import ColumnOrName, any_of, as_column, holds
 
 TEXT, DATE, SMALLINT, AMOUNT = "string", "date", "smallint", "decimal(10,2)"
 
+_CLOCK_TIME = r"(?:[01]\d|2[0-4]):[0-5]\d(?::(?:[0-5]\d|60)(?:[.,]\d++)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?"
 # Spark's casts alone would also take '2023-1' as a date and '1e3' as an amount.
-_SPELLINGS = {DATE: r"\A\d{4}-\d\d-\d\d(?:\z|T.)", AMOUNT: r"\A[\d. +-]++\z"}
+_SPELLINGS = {DATE: rf"\A\d{{4}}-\d\d-\d\d(?:T{_CLOCK_TIME})?\z", AMOUNT: r"\A[\d. +-]++\z"}
 
 # How nearly all values are written in JSON. Whatever matches is sure to convert.
 _DAY_IN_ANY_YEAR = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
 _NUMBER_OR_QUOTED = r'{0}[\s,}}]|"{0}"'
 _PLAIN_VALUES = {
-    DATE: rf'"[12]\d\d\d-(?:{_DAY_IN_ANY_YEAR})(?:"|T\d)',
+    DATE: rf'"[12]\d\d\d-(?:{_DAY_IN_ANY_YEAR})(?:T{_CLOCK_TIME})?"',
     SMALLINT: _NUMBER_OR_QUOTED.format(r"-?\d{1,4}"),
     AMOUNT: _NUMBER_OR_QUOTED.format(r"-?\d{1,7}(?:\.\d{1,6})?"),
 }
 _ESCAPED_LETTER = r"\\u00[3-7]"
 
-_END_MARK = "wardpost: end of document"
+_STRING = r'"(?:[^"\\]++|\\.)*+"?+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
+
+# Spark's parser refuses documents beyond 1,000 levels, and keys beyond 50,000 characters. Below
+# the safe size, it also has room for any string and for the whole variant.
+MAX_DEPTH, _MAX_KEY_LENGTH, _SAFE_BYTES = 998, 50_000, 16_000_000
+_USUAL_DEPTH = 12
 
 
 @dataclass(frozen=True)
 class Node:
-    """A place in a JSON value. Moving to a child only extends the path and copies no data."""
+    """A place in a JSON value. Moving to a child only extends the path and copies no data.
+
+    A document too large for one variant keeps its entries apart, in `lists` that it names by number.
+    """
 
     variant: Column
     path: str = "$"
+    lists: Column | None = None
 
     def child(self, path: str) -> "Node":
         """The node at a relative path such as 'name[0].family', or '' for this one. Keys are case-sensitive."""
-        return Node(self.variant, f"{self.path}.{path}") if path else self
+        return Node(self.variant, f"{self.path}.{path}", self.lists) if path else self
+
+    def entry(self, variant: Column) -> "Node":
+        """The node of one of the `entries`."""
+        return Node(variant, lists=self.lists)
 
     def read(self, data_type: str) -> Column:
         """The node as the given Spark type, or null if it has another shape."""
@@ -54,7 +70,7 @@ class Node:
         return self.read("array<struct<>>").isNotNull()
 
     def text(self) -> Column:
-        """A scalar as text, numbers included. Objects and arrays have no text.
+        """A scalar as text. Objects and arrays have no text.
 
         Only a JSON string can be read as binary, so the usual case takes one lookup. Anything else
         is read as a string, which gives an object or array as JSON and so with a bracket in front.
@@ -64,6 +80,8 @@ class Node:
 
     def entries(self) -> Column:
         """The elements of an array, null ones included, or a lone object as one entry; else none."""
+        if self.lists is not None:
+            return F.coalesce(F.get(self.lists, self.read("int")), F.array())
         lone = F.when(self.is_object(), F.array(self.read("variant")))
         return F.coalesce(self.read("array<variant>"), lone, F.array())
 
@@ -71,15 +89,34 @@ class Node:
 def parse_document(payload: ColumnOrName) -> Column:
     """Parse JSON text into a variant for `document_root` and `is_well_formed`.
 
-    Spark's parser stops after the first complete value and overlooks what follows. Parsing the
-    text as the first element of a two-element array makes it read to the very end.
+    A variant keeps a number's value, rounded if it is long, so numbers are first put in quotes.
+    Spark's parser stops after the first complete value and overlooks what follows. The text is
+    therefore parsed in an array before a bare 0, which the text itself can then no longer hold.
     """
-    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END_MARK}"]')))
+    quoted = F.regexp_replace(F.concat(payload, F.lit(",")), _UP_TO_NEXT_NUMBER, '$1"$2"')
+    return F.try_parse_json(F.concat(F.lit("["), quoted, F.lit("0]")))
 
 
 def is_well_formed(parsed: Column) -> Column:
     """Whether the text given to `parse_document` was exactly one JSON value."""
-    return holds(Node(parsed, "$[1]").read("string") == _END_MARK)
+    return holds(F.schema_of_variant(Node(parsed, "$[1]").read("variant")) == "BIGINT")
+
+
+def may_exceed_parser(payload: ColumnOrName) -> Column:
+    """Whether `parse_document` might refuse a JSON text although it is valid. Never null.
+
+    The depth is bounded by what is left of the brackets when the innermost pairs have been removed
+    a few times. Only texts with enough brackets or characters are looked at that closely.
+    """
+    size = F.octet_length(payload)
+    openers = sum(size - F.octet_length(F.replace(payload, F.lit(bracket))) for bracket in "{[")
+    brackets = F.translate(F.regexp_replace(payload, rf'(?:[^"\[\]{{}}]++|{_STRING})++', ""), "{}", "[]")
+    for _ in range(_USUAL_DEPTH):
+        brackets = F.replace(brackets, F.lit("[]"))
+    too_deep = (size > 2 * MAX_DEPTH) & (openers > MAX_DEPTH) & (F.length(brackets) > 2 * (MAX_DEPTH - _USUAL_DEPTH))
+    strings = F.regexp_extract_all(payload, F.lit(_STRING), 0)
+    long_key = (size > _MAX_KEY_LENGTH) & F.exists(strings, lambda string: F.octet_length(string) > _MAX_KEY_LENGTH)
+    return holds((size > _SAFE_BYTES) | too_deep | long_key)
 
 
 def document_root(parsed: Column) -> Node:

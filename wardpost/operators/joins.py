@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardpost.operators.sizing import fits_broadcast
 from wardpost.operators.skew import salt_count
+from wardpost.sources.workspace import materialize
 
 _SALT = "_salt"
 _ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
@@ -27,6 +28,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, sprea
     return salted_join(rows, table, on, how, spread_by)
 
 
+def lookup_once(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]) -> DataFrame:
+    """A `lookup` whose result will be read several times. If it takes a shuffle, it is done now and stored."""
+    joined = lookup(rows, table, on, how, spread_by)
+    return joined if fits_broadcast(table) else materialize(joined, "joined")
+
+
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]) -> DataFrame:
     """Shuffle join in which each hot key of `rows` is shared among several tasks.
 

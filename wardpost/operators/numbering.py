@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardpost.functions.columns import nested_literal
+from wardpost.operators.joins import lookup_once
 from wardpost.operators.skew import min_slice_rows, sample_points, slice_number
+from wardpost.sources.workspace import materialize
 
 _RANGE = "_key_range"
 # Numbered rows are often whole documents, so ranges pay off well below the size of a usual slice.
@@ -36,3 +38,9 @@ def assign_ids(rows: DataFrame, key: Sequence[str], name: str, after: int = 0, s
     earlier_in_range = Window.partitionBy(_RANGE).orderBy(*key).rowsBetween(Window.unboundedPreceding, -1)
     range_start = F.get(nested_literal(starts, "array<bigint>"), _RANGE)
     return ranged.withColumn(name, range_start + F.zeroifnull(F.sum(weight).over(earlier_in_range))).drop(_RANGE)
+
+
+def assign_ids_once(rows: DataFrame, key: str, name: str, after: int, size: Column | None = None) -> DataFrame:
+    """`assign_ids` for wide rows that feed several outputs. Only the keys are sorted, and only once."""
+    ids = materialize(assign_ids(rows, [key], name, after, size).select(key, name), "ids")
+    return lookup_once(rows, ids, [key], "inner", spread_by=[key])

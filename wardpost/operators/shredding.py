@@ -2,27 +2,37 @@
 
 A layout is a sequence of `Field`s and `Entries`. Each document is parsed once and stays on its
 row, so a rule about the whole document needs neither a join nor a shuffle.
+
+Spark's parser limits the size and depth of a document. The rare ones that may exceed those limits
+are cut down to their declared parts by a reader without any, and then shredded by the same layout.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardpost.functions.columns import any_of
+from wardpost.functions.json_text import Shape, declared_parts, read_json
 from wardpost.functions.json_values import (
     TEXT,
     Node,
     convert,
     document_root,
     is_well_formed,
+    may_exceed_parser,
     needs_checking,
     parse_document,
 )
 from wardpost.functions.text import fit_width, has_text
 
+# A text without a declared width is far too wide, or no date or number, long before this length.
+_LONGEST_TEXT = 1_000_000
+
 
 @dataclass(frozen=True)
 class Field:
@@ -38,6 +48,10 @@ class Field:
         """The path and type of what must be converted, and so can fail."""
         return [] if self.data_type == TEXT else [(self.path, self.data_type)]
 
+    @property
+    def shape(self) -> Shape:
+        return self.width or _LONGEST_TEXT
+
     def value(self, parent: Node) -> Column:
         node = parent.child(self.path)
         if self.data_type != TEXT:
@@ -64,15 +78,19 @@ class Entries:
     def typed_paths(self) -> list[tuple[str, str]]:
         return [typed_path for member in self.members for typed_path in member.typed_paths]
 
+    @property
+    def shape(self) -> Shape:
+        return [_shape(self.members)]
+
     def value(self, parent: Node) -> Column:
         def read(entry: Column) -> Column:
-            return F.struct(*(member.value(Node(entry)).alias(member.name) for member in self.members))
+            return F.struct(*(member.value(parent.entry(entry)).alias(member.name) for member in self.members))
 
         return F.transform(parent.child(self.path).entries(), read)
 
     def failed(self, parent: Node) -> Column:
         def has_failure(entry: Column) -> Column:
-            return any_of(member.failed(Node(entry)) for member in self.members if member.typed_paths)
+            return any_of(member.failed(parent.entry(entry)) for member in self.members if member.typed_paths)
 
         return F.exists(parent.child(self.path).entries(), has_failure)
 
@@ -81,7 +99,12 @@ Layout = Sequence[Field | Entries]
 
 
 def shred(
-    documents: DataFrame, payload: str, layout: Layout, also_check: Layout = (), array_root: bool = False
+    documents: DataFrame,
+    payload: str,
+    layout: Layout,
+    also_check: Layout = (),
+    array_root: bool = False,
+    any_size: bool = True,
 ) -> DataFrame:
     """Read the JSON text in column `payload` into one typed column per member of the layout.
 
@@ -91,21 +114,32 @@ def shred(
     - `failed`: a struct that tells, for each member with dates or numbers, whether one of them
       is present but cannot be converted. The member's own column is then null.
 
-    The members of `also_check` get a place in `failed`, but no column.
+    The members of `also_check` get a place in `failed`, but no column. Turning `any_size` off saves
+    the search for oversized documents, which the caller must then find among the ill-formed ones.
     """
-    parsed = F.col("_parsed")
-    root = document_root(parsed)
+    ordinary, oversized = split_off_oversized(documents, is_oversized(payload)) if any_size else (documents, None)
+    root = _root(in_parts=False)
     root_fits = root.is_object() | root.is_array() if array_root else root.is_object()
-    checked = [member for member in (*layout, *also_check) if member.typed_paths]
-    in_entries = [path for member in checked if isinstance(member, Entries) for path in member.typed_paths]
-    application = documents.sparkSession.sparkContext.applicationId
-    failed = F.struct(*(_failed(member, application).alias(member.name) for member in checked))
-    return (
-        documents.withColumns({"_parsed": parse_document(payload), "_in_doubt": needs_checking(payload, in_entries)})
-        .withColumns({"well_formed": is_well_formed(parsed) & root_fits, "failed": failed})
-        .withColumns({member.name: _value(member, application) for member in layout})
-        .drop("_parsed", "_in_doubt")
-    )
+    parsed = ordinary.withColumn("_parsed", parse_document(payload))
+    shredded = _read_layout(parsed, payload, layout, also_check, is_well_formed(F.col("_parsed")) & root_fits)
+    if oversized is None:
+        return shredded
+    parsed = oversized.withColumn("_parsed", _parse_in_parts(payload, _shape([*layout, *also_check]), array_root))
+    in_parts = _read_layout(parsed, payload, layout, also_check, F.isnotnull("_parsed"), in_parts=True)
+    return shredded.unionByName(in_parts)
+
+
+def is_oversized(payload: str) -> Column:
+    """Whether Spark's parser might refuse the JSON text in a column although it is valid."""
+    return _is_oversized(payload, SparkSession.active().sparkContext.applicationId)
+
+
+def split_off_oversized(documents: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame | None]:
+    """The ordinary documents, and those that meet a never-null `condition`, or None if a scan finds none."""
+    oversized = documents.where(condition)
+    if documents.isStreaming or oversized.count():
+        return documents.where(~condition), oversized
+    return documents, None
 
 
 def compute_once(rows: DataFrame, keep: Sequence[str], **columns: Column) -> DataFrame:
@@ -131,15 +165,69 @@ def unnest_outer(rows: DataFrame, entries: str) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name != entries), F.inline_outer(entries))
 
 
-# Building the two expressions of a top-level member takes hundreds of calls into the JVM, so it is
-# done once per Spark application and not for every load or micro-batch.
+def _read_layout(
+    parsed: DataFrame, payload: str, layout: Layout, also_check: Layout, well_formed: Column, in_parts: bool = False
+) -> DataFrame:
+    checked = [member for member in (*layout, *also_check) if member.typed_paths]
+    in_entries = [path for member in checked if isinstance(member, Entries) for path in member.typed_paths]
+    application = parsed.sparkSession.sparkContext.applicationId
+    failed = F.struct(*(_failed(member, in_parts, application).alias(member.name) for member in checked))
+    return (
+        parsed.withColumn("_in_doubt", needs_checking(payload, in_entries))
+        .withColumns({"well_formed": well_formed, "failed": failed})
+        .withColumns({member.name: _value(member, in_parts, application) for member in layout})
+        .drop("_parsed", "_in_doubt")
+    )
+
+
+def _shape(members: Layout) -> Shape:
+    """The paths of the members, merged into one tree."""
+    above_root: dict = {}
+    for member in members:
+        node, step = above_root, "$"
+        for key, position in re.findall(r"([^.\[\]]+)|\[(\d+)\]", member.path):
+            node, step = node.setdefault(step, {}), key or int(position)
+        node[step] = member.shape
+    return above_root["$"]
+
+
+def _parse_in_parts(payload: str, shape: Shape, array_root: bool) -> Column:
+    """The `declared_parts` of a document as variants, or null if it is not well formed."""
+
+    def parts_of(text: bytes) -> list[list[str]] | None:
+        try:
+            root = read_json(text.decode(errors="replace"))
+        except ValueError:
+            return None
+        return declared_parts(root, shape) if isinstance(root, (dict, list) if array_root else dict) else None
+
+    @F.arrow_udf("array<array<string>>")
+    def cut_down(texts: pa.Array) -> pa.Array:
+        return pa.array([parts_of(text.as_py()) for text in texts], pa.list_(pa.list_(pa.string())))
+
+    lists = cut_down(F.col(payload).cast("binary"))
+    return F.transform(lists, lambda texts: F.transform(texts, F.try_parse_json))
+
+
+def _root(in_parts: bool) -> Node:
+    parsed = F.col("_parsed")
+    return Node(parsed[0][0], lists=parsed) if in_parts else document_root(parsed)
+
+
+# Building these expressions takes hundreds of calls into the JVM, so it is done once per Spark
+# application and not for every load or micro-batch.
+@lru_cache(maxsize=256)
+def _is_oversized(payload: str, application: str) -> Column:
+    return may_exceed_parser(payload)
+
+
 @lru_cache(maxsize=256)
-def _failed(member: Field | Entries, application: str) -> Column:
-    failed = member.failed(document_root(F.col("_parsed")))
+def _failed(member: Field | Entries, in_parts: bool, application: str) -> Column:
+    failed = member.failed(_root(in_parts))
     return F.when(F.col("_in_doubt"), failed).otherwise(False) if isinstance(member, Entries) else failed
 
 
 @lru_cache(maxsize=256)
-def _value(member: Field | Entries, application: str) -> Column:
-    value = member.value(document_root(F.col("_parsed")))
+def _value(member: Field | Entries, in_parts: bool, application: str) -> Column:
+    value = member.value(_root(in_parts))
     return F.when(~F.col("failed")[member.name], value) if member.typed_paths else value

@@ -25,6 +25,12 @@ def payer_plan_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.totals_by_payer_plan(accepted_accounts(documents, ["payments", "adjustments"]))
 
 
+def open_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is still owed per facility and month of billing, once credits have paid the oldest charges."""
+    documents = read_table(spark, data_dir, "account_documents")
+    return statements.receivables(accepted_accounts(documents, ["charges", "payments", "adjustments"]))
+
+
 def ledger_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored charges by facility, ledger account and month, with subtotals."""
     return charges.ledger_totals(*read_tables(spark, data_dir, "charges", "requests"))

@@ -57,6 +57,22 @@ WHERE line_kind <> 'charge'
 GROUP BY 1, 2
 """
 
+OPEN_RECEIVABLES = f"""
+WITH {ACCOUNT_TABLES}, {_ALL_LINES},
+ledger AS (
+    SELECT *, line_kind = 'charge' AND amount > 0 AS is_debt FROM all_lines JOIN ({CURRENT_ACCOUNTS}) USING (doc_id)
+),
+debts AS (
+    SELECT *, greatest(-sum(amount) FILTER (NOT is_debt) OVER (PARTITION BY doc_id), 0) AS credit,
+        sum(amount) OVER (PARTITION BY doc_id, is_debt ORDER BY posted_date NULLS LAST, line_no) AS so_far
+    FROM ledger QUALIFY is_debt
+)
+SELECT facility_code, date_trunc('month', posted_date)::DATE AS posted_month, sum(amount)::DECIMAL(20, 2) AS billed_amt,
+    sum(least(amount, greatest(so_far - credit, 0)))::DECIMAL(20, 2) AS open_amt,
+    count(*) FILTER (so_far > credit) AS open_lines, count(DISTINCT doc_id) FILTER (so_far > credit) AS open_accounts
+FROM debts GROUP BY 1, 2
+"""
+
 LEDGER_MONTHLY_TOTALS = f"""
 SELECT (3 - grouping(facility_code) - grouping(gl_code) - grouping(posted_month))::INT AS depth,
     facility_code, gl_code, posted_month, count(*) AS line_count, count(DISTINCT req_id) AS request_count,

@@ -77,6 +77,42 @@ def totals_by_payer_plan(accounts: DataFrame) -> DataFrame:
     )
 
 
+def receivables(accounts: DataFrame) -> DataFrame:
+    """What is billed and still owed per facility and month, from each account's current document.
+
+    Payments, adjustments and reversals pay an account's charges oldest first, undated ones last.
+    Credit that is left over pays no other account.
+    """
+    amounts = F.col("charges.charge_amt")
+    reversed_amount = -array_total(F.filter(amounts, lambda amount: amount < 0))
+    paid_amount = array_total(F.concat("payments.payment_amt", "adjustments.adjustment_amt"))
+    ledgers = accounts.withColumns({"debts": _debts(), "credit": F.greatest(paid_amount + reversed_amount, F.lit(0))})
+    current = newest_versions(account_versions(ledgers, ["debts", "credit"]))
+
+    debts = F.arrays_zip(F.col("debts").alias("debt"), running_totals(F.col("debts.amount")).alias("so_far"))
+    unpaid = F.least("debt.amount", F.greatest(F.col("so_far") - F.col("credit"), F.lit(0)))
+    return (
+        current.select("facility_code", "doc_id", "credit", F.inline(debts))
+        .groupBy("facility_code", month_start("debt.posted_date").alias("posted_month"))
+        .agg(
+            total("debt.amount").alias("billed_amt"),
+            total(unpaid).alias("open_amt"),
+            F.count_if(unpaid > 0).alias("open_lines"),
+            F.count_distinct(F.when(unpaid > 0, F.col("doc_id"))).alias("open_accounts"),
+        )
+    )
+
+
+def _debts() -> Column:
+    """The positive charges in the order in which they are paid."""
+
+    def debt(line: Column, index: Column) -> Column:
+        day, amount = line["posted_date"].alias("posted_date"), line["charge_amt"].alias("amount")
+        return F.struct(line["posted_date"].isNull().alias("undated"), day, index.alias("index"), amount)
+
+    return F.sort_array(F.filter(F.transform("charges", debt), lambda entry: entry["amount"] > 0))
+
+
 def _statement_lines(rank: int, kind: str) -> Column:
     """The lines of one kind as structs that sort into statement order."""
 

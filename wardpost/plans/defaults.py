@@ -28,3 +28,6 @@ PERFORMER = "U1"
 
 # The half year that reports cover.
 PERIOD_START, PERIOD_END = date(2023, 7, 1), date(2023, 12, 31)
+
+# Settled requests are archived if nothing has happened to them since before this day.
+ARCHIVE_BEFORE = date(2023, 10, 1)

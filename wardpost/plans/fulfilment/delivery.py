@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from wardpost.functions.records import mail_file_name, template_file_name
 from wardpost.operators.joins import lookup
-from wardpost.plans.fulfilment.mail import mail_path
+from wardpost.plans.fulfilment.mail import mail_path, write_mail
 from wardpost.settings import FulfilmentSettings
-from wardpost.sources.files import copy_files, find_files
-
-NAME_TAKEN = "Another request delivers a file of the same name"
+from wardpost.sources.files import NAME_TAKEN, copy_files
 
 
 def manifest(requests: DataFrame, settings: FulfilmentSettings) -> DataFrame:
@@ -37,21 +35,29 @@ def manifest(requests: DataFrame, settings: FulfilmentSettings) -> DataFrame:
     return _with_name_clashes(requests, mail_file_name()).select("req_id", F.inline(items))
 
 
+def newly_colliding(items: DataFrame) -> DataFrame:
+    """Of several manifests together, the `req_id` and `kind` of the files that collide but are not flagged."""
+    mail = _with_name_clashes(items.where(F.col("kind") == "mail"), F.col("target"))
+    return mail.where(F.isnotnull("first_with_name") & ~F.col("collides")).select("req_id", "kind").distinct()
+
+
 def deliver(requests: DataFrame, templates: DataFrame, settings: FulfilmentSettings) -> DataFrame:
     """Copy the files of the manifest, and return the `req_id` and `error` of each failed request.
 
-    Each template is copied once, and first, so that no mail goes out without its form. Of mail
-    files with one name only the oldest request's is copied; the others fail and can be resumed
-    once the outbox has been collected.
+    Each template is copied once, and first, so that no mail goes out without its form. A mail file
+    that has been lost is written again from its request. Mail in the outbox is never overwritten,
+    and of files with one name only the oldest request's is copied. The other requests fail and can
+    be resumed once the outbox has been collected.
     """
     failed = F.isnotnull("error")
     copied_forms = _copy_templates(requests, templates, settings)
     with_forms = lookup(requests, copied_forms, ["doc_file_name"], "left", spread_by=["req_id"])
-    files = with_forms.where(~failed).select("req_id", mail_path().alias("path"), mail_file_name().alias("name"))
-    found = find_files(files, settings.mail_folder)
+    found = write_mail(with_forms.where(~failed), settings, overwrite=False, tolerant=True)
+    files = found.where(~failed).select("req_id", "path", F.substring_index("path", "/", -1).alias("name"))
     name_taken = F.when(F.col("first_with_name") != F.col("req_id"), NAME_TAKEN)
-    named = _with_name_clashes(found.where(~failed), F.col("name")).withColumn("error", name_taken)
-    copied = copy_files(named.where(~failed).select(*files.columns), settings.mail_folder, settings.outbox_folder)
+    named = _with_name_clashes(files, F.col("name")).withColumn("error", name_taken)
+    first_of_name = named.where(~failed).select(*files.columns)
+    copied = copy_files(first_of_name, settings.mail_folder, settings.outbox_folder, overwrite=False)
     failures = (step.where(failed).select("req_id", "error") for step in (with_forms, found, named, copied))
     return reduce(DataFrame.unionByName, failures)
 

@@ -9,7 +9,7 @@ from wardpost.functions.times import mail_date
 from wardpost.settings import FulfilmentSettings
 from wardpost.sources.files import read_files, write_files
 
-_LINE_ENDING = "\r\n"
+LINE_ENDING = "\r\n"
 
 
 def mail_fields(shipping_method: str) -> list[Column]:
@@ -34,21 +34,26 @@ def as_mail_records(requests: DataFrame, shipping_method: str) -> DataFrame:
     return requests.select("req_id", *mail_fields(shipping_method))
 
 
-def write_mail(requests: DataFrame, settings: FulfilmentSettings) -> DataFrame:
-    """Write each request's record as one quoted line in its own file, replacing an earlier one.
+def mail_line(shipping_method: str) -> Column:
+    """The text of a request's mail file, without its line ending."""
+    return record_to_csv(*mail_fields(shipping_method))
 
-    Returns `req_id`, `path` and `error`. A file that cannot be written, for instance because its
-    name is too long, fails only its own request.
+
+def write_mail(
+    requests: DataFrame, settings: FulfilmentSettings, overwrite: bool = True, tolerant: bool = False
+) -> DataFrame:
+    """Write each request's record as one quoted line in its own file, and return `req_id`, `path` and `error`.
+
+    An unusable name, such as one that is too long, fails only its own request. A failure of the
+    storage fails the job, unless the caller is `tolerant` and deals with each `error` itself.
     """
-    line = F.concat(record_to_csv(*mail_fields(settings.shipping_method)), F.lit(_LINE_ENDING))
-    files = requests.select(
-        "req_id", mail_path().alias("path"), F.encode(line, settings.mail_encoding).alias("content")
-    )
-    return write_files(files, settings.mail_folder)
+    content = F.encode(F.concat(mail_line(settings.shipping_method), F.lit(LINE_ENDING)), settings.mail_encoding)
+    files = requests.select("req_id", mail_path().alias("path"), content.alias("content"))
+    return write_files(files, settings.mail_folder, overwrite, tolerant)
 
 
 def read_mail(receipts: DataFrame, settings: FulfilmentSettings) -> DataFrame:
     """Read back the `line` of each file that `write_mail` reported as written."""
     files = read_files(receipts.where(F.isnull("error")).drop("error"), settings.mail_folder)
     text = F.decode("content", settings.mail_encoding)
-    return files.select("req_id", "path", F.rtrim(text, F.lit(_LINE_ENDING)).alias("line"))
+    return files.select("req_id", "path", F.rtrim(text, F.lit(LINE_ENDING)).alias("line"))

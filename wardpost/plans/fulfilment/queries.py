@@ -3,9 +3,12 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardpost.functions.times import utc_date
 from wardpost.plans import defaults
-from wardpost.plans.fulfilment import delivery, mail, reports, routing, run
+from wardpost.plans.cycles import run_cycles, task_histories
+from wardpost.plans.fulfilment import delivery, mail, repair, reports, routing, run
 from wardpost.plans.fulfilment.forms import read_forms, readiness
 from wardpost.plans.full_run import run_everything
 from wardpost.plans.states import is_claimable
@@ -93,6 +96,24 @@ def documents_to_status_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_daily_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From an empty store, work through all days of documents in two runs; list what became of each task."""
+    store, forms = scratch_store(spark), read_forms(spark, data_dir)
+    listed, answered = read_tables(spark, data_dir, "worklist_documents", "account_documents")
+    halfway = listed.agg(F.percentile_approx(utc_date("received_at"), 0.5, 100)).first()[0]
+    for run_id, until in (("earlier days", halfway), ("later days", None)):
+        context = replace(defaults.CONTEXT, run_id=run_id)
+        run_cycles(store, listed, answered, forms, defaults.INGESTION, defaults.FULFILMENT, context, until=until)
+    return task_histories(store)
+
+
+def repair_mail_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the mail folder anew, with lost and stale files rebuilt and those of settled requests left out."""
+    tables = read_tables(spark, data_dir, "mail_files", "requests", "facility_map")
+    repairs = repair.plan_repairs(*tables, defaults.FULFILMENT.shipping_method)
+    return repair.write_repaired_folder(repairs, new_folder(spark, "mail"))
+
+
 def _routed(spark: SparkSession, data_dir: str) -> DataFrame:
     waiting = read_table(spark, data_dir, "requests").where(is_claimable())
     return routing.route(waiting, read_forms(spark, data_dir))

@@ -9,7 +9,7 @@ from wardpost.plans.fulfilment.delivery import deliver, manifest
 from wardpost.plans.fulfilment.forms import Forms
 from wardpost.plans.fulfilment.mail import as_mail_records, write_mail
 from wardpost.plans.fulfilment.reports import REPORTS, run_reports
-from wardpost.plans.run_log import RUN_LOG, run_log
+from wardpost.plans.run_log import FULFIL, RUN_LOG, StepLog, line, now, verdict_lines
 from wardpost.plans.states import is_claimable, is_claimed
 from wardpost.settings import FulfilmentSettings, RunContext
 from wardpost.sources.folders import require_folders
@@ -38,7 +38,7 @@ def fulfil(
         return _fulfil_in_stages(store, "fulfil", is_claimable(), forms, settings, context, with_files)
     batch = context.batch("fulfil")
     if not store.has_batch(batch):
-        additions = handle_requests(store.read("requests").where(is_claimable()), forms, settings, context)
+        additions = handle_requests(store, store.read("requests").where(is_claimable()), forms, settings, context)
         store.commit(batch, remove={"requests": is_claimable()}, append=additions)
     return store.read_batch(batch, OUTCOMES)
 
@@ -52,14 +52,15 @@ def resume(
 
 
 def handle_requests(
-    claimed: DataFrame, forms: Forms, settings: FulfilmentSettings, context: RunContext
+    store: Store, claimed: DataFrame, forms: Forms, settings: FulfilmentSettings, context: RunContext
 ) -> dict[str, DataFrame]:
     """The `claimed` requests in their end state, and the rows that they add to the other tables."""
+    log = StepLog(store, context, FULFIL, context.batch("fulfil"))
     handled = materialize(routing.complete(routing.mark_mail_written(routing.route(claimed, forms))), "handled")
     return {
         "requests": handled.select(*schemas.REQUESTS.names),
         MAIL_RECORDS: as_mail_records(handled.where("mail_written"), settings.shipping_method),
-        **_closing_tables(handled, settings, context),
+        **_closing_tables(handled, settings, context, log),
     }
 
 
@@ -80,8 +81,9 @@ def _fulfil_in_stages(
     if store.has_batch(closing_batch):
         return store.read_batch(closing_batch, OUTCOMES)
     if with_files:
-        require_folders(store.spark, settings.template_folder, settings.outbox_folder)
+        require_folders(store.spark, settings.mail_folder, settings.template_folder, settings.outbox_folder)
 
+    log = StepLog(store, context, FULFIL, closing_batch)
     if store.has_batch(mail_batch):
         # Since the stop, other runs may have finished, freed or dismissed some of these requests.
         still_claimed = store.read("requests").where(is_claimed())
@@ -96,7 +98,7 @@ def _fulfil_in_stages(
     delivered = handled.where(routing.is_passing()).select("req_id", F.col("status_code").alias("new_status"))
     claimed = store.read("requests").where(is_claimed()).join(delivered, "req_id", "left")
     claimed = claimed.withColumn("status_code", F.coalesce("new_status", "status_code")).drop("new_status")
-    additions = {"requests": claimed, **_closing_tables(handled, settings, context)}
+    additions = {"requests": claimed, **_closing_tables(handled, settings, context, log)}
     store.commit(closing_batch, remove={"requests": is_claimed()}, append=additions)
     return store.read_batch(closing_batch, OUTCOMES)
 
@@ -107,18 +109,22 @@ def _commit_mail(
     """Route the chosen requests, and save their locks and stages together with their mail records."""
     routed = routing.route(store.read("requests").where(chosen), forms)
     if with_files:
-        routed = routing.fail(routed, write_mail(routed.where(routing.needs_mail()), settings))
+        routed = routing.fail(routed, write_mail(routed.where(routing.needs_mail()), settings, tolerant=True))
     routed = routing.mark_mail_written(routed)
     records = as_mail_records(routed.where("mail_written"), settings.shipping_method)
     store.commit(batch, remove={"requests": chosen}, append={"requests": routed, MAIL_RECORDS: records})
     return store.read_batch(batch, "requests")
 
 
-def _closing_tables(handled: DataFrame, settings: FulfilmentSettings, context: RunContext) -> dict[str, DataFrame]:
-    outcome = F.col("outcome")
-    level = F.when(outcome == routing.PASS, "INFO").when(outcome == routing.FAIL, "ERROR").otherwise("WARN")
-    verb = F.when(outcome == routing.PASS, "done").when(outcome == routing.FAIL, "failed").otherwise(outcome)
-    message = F.concat_ws(": ", F.concat(F.lit("Fulfilment "), verb, F.lit(" for request "), "req_id"), "failure")
+def _closing_tables(
+    handled: DataFrame, settings: FulfilmentSettings, context: RunContext, log: StepLog
+) -> dict[str, DataFrame]:
+    outcome, subject, moment = F.col("outcome"), F.concat(F.lit("request "), "req_id"), now()
+    attempted = outcome.isin(routing.PASS, routing.FAIL)
+    lines = [
+        *verdict_lines(moment, "Fulfilment", F.when(attempted, subject), F.col("failure")),
+        line(moment, F.when(~attempted, F.concat(F.lit("Fulfilment "), outcome, F.lit(" for "), subject)), "WARN"),
+    ]
     return {
         OUTCOMES: handled.select(
             "req_id", "outcome", "doc_file_name", "mail_written", "status_code", "stage_code", "lock_flag", "failure"
@@ -126,5 +132,5 @@ def _closing_tables(handled: DataFrame, settings: FulfilmentSettings, context: R
         MANIFEST: manifest(handled.where(routing.is_passing()), settings),
         REPORTS: run_reports(handled, context, settings.log_folder),
         UNMAPPED_REQUESTS: handled.where(outcome == routing.UNMAPPED).select(*schemas.REQUESTS.names),
-        RUN_LOG: run_log(handled, level, message, "fulfil", context),
+        RUN_LOG: log.events(handled, "request", "req_id", lines),
     }

@@ -1,7 +1,7 @@
 """The fulfilment results in DuckDB SQL. The session must be in UTC."""
 
 from wardpost.plans.intake.sql import CHECKOUT_TABLES, REQUEST_TABLES, TASK_TABLES
-from wardpost.plans.sql_text import code, same
+from wardpost.plans.sql_text import code, filled_code, same
 from wardpost.plans.workqueue.sql import STATUS_FEED, USABLE_FACILITIES
 
 _FORMS = f"""
@@ -33,10 +33,10 @@ FULFIL_REQUESTS = f"{_END_STATES} WHERE p.lock_flag = 0"
 
 RESUME_FULFILMENT = f"{_END_STATES} WHERE p.lock_flag = 1"
 
-# The mail folder starts empty, so a request that is already at stage 1 has no file to deliver.
+# The mail folder starts empty, so a request that is already at stage 1 has its file written again.
 FULFIL_TO_OUTBOX = f"""
 WITH written AS (
-    SELECT *, outcome = 'Pass' AND stage_code = 0 AND strlen(mail_name) <= 255 AS mail_written
+    SELECT *, outcome = 'Pass' AND strlen(mail_name) <= 255 AS has_file, has_file AND stage_code = 0 AS mail_written
     FROM ({_PENDING}) WHERE lock_flag = 0
 ),
 delivered AS (
@@ -45,8 +45,7 @@ delivered AS (
             WHEN outcome = 'Fail' THEN 'Template file not found'
             WHEN outcome <> 'Pass' THEN NULL
             WHEN strlen(mail_name) > 255 THEN 'File name is longer than 255 bytes'
-            WHEN NOT mail_written THEN 'File not found'
-            WHEN req_id > min(req_id) OVER (PARTITION BY mail_written, upper(mail_name))
+            WHEN req_id > min(req_id) OVER (PARTITION BY has_file, upper(mail_name))
                 THEN 'Another request delivers a file of the same name'
         END AS failure
     FROM written
@@ -127,3 +126,70 @@ fulfilled AS (
 )
 FROM (WITH requests AS (FROM fulfilled), worklist AS (FROM full_worklist) {STATUS_FEED})
 """
+
+RUN_DAILY_CYCLES = f"""
+WITH {TASK_TABLES}, {REQUEST_TABLES},
+inserted AS (
+    FROM tasks WHERE {code("asked_type")} IN ('CHRTY', 'CSUCF') AND {filled_code("request_no")} IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY {code("request_no")} ORDER BY received_at, doc_id, task_no) = 1
+),
+tries AS (
+    SELECT request_no, greatest(req_date, d.received_at::DATE) AS cycle, d.doc_id, call_error
+    FROM inserted t JOIN account_documents d ON {same("t.facility_code", "d.facility_code")}
+        AND {same("t.account_no", "d.account_no")} AND {same("t.request_type", "d.request_type")}
+    WHERE status_code = 1
+    QUALIFY row_number() OVER (PARTITION BY request_no, cycle ORDER BY d.received_at DESC, d.doc_id DESC) = 1
+),
+loads AS (
+    SELECT request_no, cycle AS loaded_on, doc_id AS response_doc_id,
+        CASE
+            WHEN status_code = 3 THEN 'dismissed'
+            WHEN map_id IS NULL THEN 'unmapped'
+            WHEN has_template THEN 'Pass'
+            ELSE 'Fail'
+        END AS ending
+    FROM tries JOIN new_requests r USING (doc_id)
+    LEFT JOIN ({_FORMS}) f ON {same("r.facility_code", "f.facility_code")}
+    WHERE call_error IS NULL
+    QUALIFY row_number() OVER (PARTITION BY request_no ORDER BY cycle) = 1
+)
+SELECT doc_id, task_no, request_no, req_date AS listed_on, loaded_on, response_doc_id,
+    if(t.status_code = 3, 'bad_debt', coalesce(ending, 'waiting')) AS outcome,
+    (CASE ending WHEN 'dismissed' THEN 3 WHEN 'Pass' THEN 4 ELSE t.status_code END)::SMALLINT AS status_code
+FROM inserted t LEFT JOIN loads USING (request_no)
+"""
+
+REPAIR_MAIL_FOLDER = rf"""
+WITH proper AS (
+    SELECT req_id, status_code, coalesce(status_code = 1 AND stage_code = 1, false) AS is_due, map_id,
+        regexp_replace(concat(patient_name, '_', account_number, '_', mrn, '.DAT'), '[/\\]', '_', 'g') AS name,
+        array_to_string([
+            '"' || replace(coalesce(field, ''), '"', '""') || '"' FOR field IN [
+                strftime(req_date, '%m/%d/%Y'), account_number, r.facility_code, request_type, patient_name,
+                address_line1, address_line2, address_city, address_state, zip_code, application_name,
+                num_of_pages::VARCHAR, 'First Class', user_name
+            ]
+        ], ',') AS text
+    FROM requests r LEFT JOIN ({USABLE_FACILITIES}) f ON {same("r.facility_code", "f.facility_code")}
+),
+judged AS (
+    SELECT *,
+        CASE
+            WHEN is_due IS NULL THEN 'orphan'
+            WHEN status_code IN (3, 4) THEN 'removed'
+            WHEN NOT is_due THEN 'kept'
+            WHEN map_id IS NULL OR strlen(name) > 255 THEN 'blocked'
+            WHEN old_name IS NULL THEN 'rebuilt'
+            WHEN old_name <> name OR old_text <> text THEN 'replaced'
+            ELSE 'intact'
+        END AS action
+    FROM proper
+    FULL JOIN (SELECT req_id, file_name AS old_name, regexp_replace(content, '\r?\n\z', '') AS old_text FROM mail_files)
+        USING (req_id)
+    WHERE is_due OR old_name IS NOT NULL
+)
+SELECT req_id, action,
+    CASE WHEN action IN ('rebuilt', 'replaced') THEN name WHEN action <> 'removed' THEN old_name END AS file_name,
+    CASE WHEN action IN ('rebuilt', 'replaced') THEN text WHEN action <> 'removed' THEN old_text END AS line
+FROM judged
+"""

@@ -1,6 +1,7 @@
 """Account documents: one patient and account each, with the account's totals and lines."""
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from wardpost import schemas
 from wardpost.functions.columns import any_of
 from wardpost.functions.json_values import AMOUNT, DATE, SMALLINT
 from wardpost.functions.text import blank_to_null, exceeds_width, full_name
-from wardpost.operators.numbering import assign_ids
+from wardpost.operators.numbering import assign_ids_once
 from wardpost.operators.shredding import Entries, Field, compute_once, shred, unnest, unnest_outer
 from wardpost.plans.intake.documents import (
     BAD_VALUE,
@@ -19,12 +20,13 @@ from wardpost.plans.intake.documents import (
     accepted,
     documents_to_parse,
     rejected,
+    stage_documents,
 )
 from wardpost.plans.rules import lacks_address, lacks_name, validate_requests
 from wardpost.plans.states import as_new_rows
 from wardpost.settings import RunContext
 from wardpost.sources.store import Store
-from wardpost.sources.workspace import discarding_intermediates, materialize
+from wardpost.sources.workspace import discarding_intermediates
 
 QUARANTINE = "account_quarantine"
 
@@ -114,19 +116,23 @@ REQUEST_FIELDS = (
 
 
 def parse_account_documents(
-    documents: DataFrame, tables: Collection[str] = (), with_financials: bool = True, keep: Sequence[str] = ()
+    documents: DataFrame,
+    tables: Collection[str] = (),
+    with_financials: bool = True,
+    keep: Sequence[str] = (),
+    any_size: bool = True,
 ) -> DataFrame:
     """One row per non-blank document, with either its request fields or a `reason` and `payload`.
 
     Each of the financial `tables` asked for becomes an array column. The others are only checked
     for bad values, unless `with_financials` is false and they are not read at all. A document
     without a name or a full address has no financial rows, so none of them can reject it.
-    `keep` names further columns of `documents` to pass through.
+    `keep` names further columns of `documents` to pass through, and `any_size` is that of `shred`.
     """
     financials = _FINANCIALS if with_financials else ()
     loaded = [node for node in financials if node.name in tables]
     only_checked = [node for node in financials if node.name not in tables]
-    shredded = shred(documents_to_parse(documents), "payload", (*_HEADER, *loaded), also_check=only_checked)
+    shredded = shred(documents_to_parse(documents), "payload", (*_HEADER, *loaded), only_checked, any_size=any_size)
     described = shredded.withColumns(_request_fields()).withColumn("mailable", ~(lacks_address() | lacks_name()))
 
     bad_values = [F.col("failed.dob")] + [F.col("mailable") & F.col(f"failed.{node.name}") for node in financials]
@@ -173,13 +179,13 @@ def account_tables(accounts: DataFrame, host: str) -> dict[str, DataFrame]:
 
 def stage_account_documents(documents: DataFrame, with_financials: bool) -> DataFrame:
     """Parse the documents once for all the tables that a load writes."""
-    parsed = parse_account_documents(documents, FINANCIAL_TABLES if with_financials else (), with_financials)
-    return materialize(parsed, "account-documents")
+    tables = FINANCIAL_TABLES if with_financials else ()
+    return stage_documents(documents, partial(parse_account_documents, tables=tables, with_financials=with_financials))
 
 
 def account_additions(store: Store, parsed: DataFrame, host: str) -> dict[str, DataFrame]:
     """What loading staged documents appends to the requests, the financial tables and the quarantine."""
-    numbered = assign_ids(accepted(parsed), ["doc_id"], "req_id", after=store.highest_id("requests", "req_id"))
+    numbered = assign_ids_once(accepted(parsed), "doc_id", "req_id", after=store.highest_id("requests", "req_id"))
     return {**account_tables(numbered, host), QUARANTINE: rejected(parsed)}
 
 

@@ -1,19 +1,20 @@
-"""Checkout: asking the account service for each pending task, and loading what it answered."""
+"""Checkout: the call to the account service for each pending task, and loading what it answered."""
+
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardpost import schemas
 from wardpost.functions.records import text_or_empty
 from wardpost.functions.text import canonical, canonical_or_null
-from wardpost.operators.joins import lookup
+from wardpost.operators.joins import lookup, lookup_once
 from wardpost.operators.numbering import assign_ids
+from wardpost.operators.sizing import fits_broadcast
 from wardpost.plans.intake.accounts import QUARANTINE, account_tables, parse_account_documents, stage_account_documents
-from wardpost.plans.intake.documents import accepted, rejected
-from wardpost.plans.run_log import RUN_LOG, run_log
+from wardpost.plans.intake.documents import accepted, documents_with_ids, rejected
+from wardpost.plans.run_log import INGEST, RUN_LOG, WHOLE_RUN, StepLog, line, now, verdict_lines
 from wardpost.plans.states import is_claimable
 from wardpost.settings import RunContext
-from wardpost.sources.service import Service, call_service
 from wardpost.sources.store import Store
 from wardpost.sources.workspace import discarding_intermediates, materialize
 
@@ -50,22 +51,6 @@ def pending_calls(worklist: DataFrame, performer: str) -> DataFrame:
     return worklist.where(is_claimable()).select("worklist_id", *CALL_COLUMNS, checkout_body(performer).alias("body"))
 
 
-def fetch_accounts(store: Store, service: Service, performer: str, context: RunContext) -> DataFrame:
-    """Call the service for each pending task, append the responses to `account_documents`, return them.
-
-    The client is given a facility code and a JSON body. A failed call is recorded in its row's
-    `call_error`. Starting the run again calls nobody.
-    """
-    batch = context.batch("fetch")
-    if not store.has_batch(batch):
-        calls = pending_calls(store.read("worklist"), performer)
-        numbered = assign_ids(calls, ["worklist_id"], "doc_id", store.highest_id("account_documents", "doc_id"))
-        responses = call_service(numbered, service, ["facility_code", "body"])
-        documents = responses.select("worklist_id", *schemas.ACCOUNT_DOCUMENTS.names)
-        store.commit(batch, append={"account_documents": documents})
-    return store.read_batch(batch, "account_documents")
-
-
 def latest_responses(tasks: DataFrame, responses: DataFrame) -> DataFrame:
     """Each task with the `doc_id` and `call_error` of the latest response to its call, if any.
 
@@ -83,63 +68,46 @@ def latest_responses(tasks: DataFrame, responses: DataFrame) -> DataFrame:
 
 @discarding_intermediates()
 def check_out_pending(
-    store: Store, responses: DataFrame, context: RunContext, with_financials: bool = True
+    store: Store,
+    responses: DataFrame,
+    context: RunContext,
+    with_financials: bool = True,
+    log_marks: Collection[str] = WHOLE_RUN,
+    log_calls: bool = True,
 ) -> DataFrame:
     """Make a request for each pending task from its latest response; return every task's outcome.
 
     The outcome is 'no_response', 'call_failed', 'empty', 'rejected' or 'loaded', and no outcome
     stops the other tasks. A response is parsed once however many tasks share it, and each of those
-    tasks gets a request of its own. The worklist is not changed.
+    tasks gets a request of its own. The worklist is not changed. Turn `log_calls` off for
+    responses whose calls were logged when they were made.
     """
     batch = context.batch("checkout")
     if store.has_batch(batch):
         return store.read_batch(batch, CHECKOUTS)
 
+    log = StepLog(store, context, INGEST, batch, log_marks)
     calls = materialize(latest_responses(store.read("worklist").where(is_claimable()), responses), "calls")
-    parsed = stage_account_documents(_answers_to(calls, responses), with_financials)
-    outcomes = materialize(_with_outcome(calls, parsed), "checkout-outcomes")
-
-    loaded = F.col("outcome") == LOADED
-    numbered = assign_ids(outcomes.where(loaded), ["worklist_id"], "req_id", store.highest_id("requests", "req_id"))
-    numbered = materialize(numbered, "new-request-ids")
-    accounts = lookup(numbered.select("req_id", "doc_id"), accepted(parsed), ["doc_id"], "inner", ["req_id"])
+    answered_at = now()
+    parsed = stage_answers(calls, responses, with_financials)
+    outcomes = materialize(with_outcome(calls, parsed), "checkout-outcomes")
+    lines = [*(call_lines(log.started, answered_at) if log_calls else ()), *load_lines(now())]
     additions = {
-        **account_tables(accounts, context.host),
+        **request_additions(store, outcomes, parsed, context.host),
         QUARANTINE: rejected(parsed),
-        CHECKOUTS: numbered.unionByName(outcomes.where(~loaded), allowMissingColumns=True),
-        RUN_LOG: _checkout_log(outcomes, context),
+        RUN_LOG: log.events(outcomes, "task", "worklist_id", lines),
     }
     store.commit(batch, append=additions)
     return store.read_batch(batch, CHECKOUTS)
 
 
-def mismatched_fields(responses: DataFrame) -> DataFrame:
-    """One row per field in which a response that may load differs from what its call asked for.
-
-    Case and trailing spaces make no difference, and all blank values are alike.
-    """
-
-    def pair(asked: str, answered: str) -> Column:
-        return F.struct(
-            F.lit(answered).alias("field_name"),
-            F.col(f"call.{asked}").alias("asked"),
-            F.col(answered).alias("answered"),
-        )
-
-    accounts = accepted(parse_account_documents(responses.withColumn("call", F.struct(*CALL_COLUMNS)), keep=["call"]))
-    pairs = map(pair, CALL_COLUMNS, ("facility_code", "account_number", "request_type"))
-    fields = accounts.select("doc_id", F.inline(F.array(*pairs)))
-    return fields.where(~canonical_or_null("asked").eqNullSafe(canonical_or_null("answered")))
-
+def stage_answers(calls: DataFrame, responses: DataFrame, with_financials: bool) -> DataFrame:
+    """Parse, once each, the responses that the calls were matched to."""
+    return stage_account_documents(documents_with_ids(responses, calls.where(F.isnull("call_error"))), with_financials)
 
-def _answers_to(calls: DataFrame, responses: DataFrame) -> DataFrame:
-    """The responses that the calls were matched to. Their range of ids keeps older payloads unread."""
-    wanted = calls.where(F.isnull("call_error")).select("doc_id")
-    low, high = wanted.agg(F.min("doc_id"), F.max("doc_id")).first()
-    return responses.where(F.col("doc_id").between(low, high)).join(wanted.distinct(), "doc_id", "left_semi")
 
-
-def _with_outcome(calls: DataFrame, parsed: DataFrame) -> DataFrame:
+def with_outcome(calls: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The calls with their `outcome`, and with the `cause` of a failure in place of `call_error`."""
     verdicts = parsed.select("doc_id", "reason", F.lit(True).alias("has_payload"))
     outcome = (
         F.when(F.isnull("doc_id"), NO_RESPONSE)
@@ -149,18 +117,57 @@ def _with_outcome(calls: DataFrame, parsed: DataFrame) -> DataFrame:
         .otherwise(LOADED)
     )
     return lookup(calls, verdicts, ["doc_id"], "left", spread_by=["worklist_id"]).select(
-        "worklist_id",
-        "facility_code",
-        "doc_id",
+        *(column for column in calls.columns if column != "call_error"),
         outcome.alias("outcome"),
         F.coalesce("call_error", "reason").alias("cause"),
     )
 
 
-def _checkout_log(outcomes: DataFrame, context: RunContext) -> DataFrame:
+def request_additions(store: Store, outcomes: DataFrame, parsed: DataFrame, host: str) -> dict[str, DataFrame]:
+    """A request with its financial rows for each loaded outcome, and all outcomes with their `req_id`."""
     loaded = F.col("outcome") == LOADED
-    level = F.when(loaded, "INFO").when(F.isnotnull("cause"), "ERROR").otherwise("WARN")
-    task = F.concat(F.lit(" for task "), "worklist_id", F.lit(" at "), text_or_empty("facility_code"))
-    failure = F.concat_ws(": ", F.concat(F.lit("Checkout failed"), task), "outcome", "cause")
-    message = F.when(loaded, F.concat(F.lit("Checkout answered"), task)).otherwise(failure)
-    return run_log(outcomes, level, message, "checkout", context)
+    numbered = assign_ids(outcomes.where(loaded), ["worklist_id"], "req_id", store.highest_id("requests", "req_id"))
+    numbered = materialize(numbered, "new-request-ids")
+    ids = numbered.select("req_id", "doc_id")
+    if fits_broadcast(ids):
+        accounts = accepted(parsed).join(F.broadcast(ids), "doc_id")
+    else:
+        accounts = lookup_once(ids, accepted(parsed), ["doc_id"], "inner", spread_by=["req_id"])
+    checkouts = numbered.unionByName(outcomes.where(~loaded), allowMissingColumns=True)
+    return {**account_tables(accounts, host), CHECKOUTS: checkouts}
+
+
+def call_lines(sent_at: Column, ended_at: Column) -> list[Column]:
+    """What the log says of the call behind a task's `outcome` and `cause`. An empty answer gets no line."""
+    outcome = F.col("outcome")
+    subject = F.concat(F.lit("task "), "worklist_id", F.lit(" at "), F.trim(text_or_empty("facility_code")))
+    cause = F.when(outcome == NO_RESPONSE, "No response").when(outcome == CALL_FAILED, F.col("cause"))
+    return [
+        line(sent_at, F.concat(F.lit("Checkout sent for "), subject)),
+        *verdict_lines(ended_at, "Checkout", F.when(outcome != EMPTY, subject), cause, success="answered"),
+    ]
+
+
+def load_lines(moment: Column) -> list[Column]:
+    """What the log says of loading a task's answer, if it had one."""
+    subject = F.when(F.col("outcome").isin(LOADED, REJECTED), F.concat(F.lit("task "), "worklist_id"))
+    return verdict_lines(moment, "Load", subject, F.col("cause"))
+
+
+def mismatched_fields(responses: DataFrame) -> DataFrame:
+    """One row per field in which a response that may load differs from what its call asked for.
+
+    Case and trailing spaces make no difference, and all blank values are alike.
+    """
+
+    def pair(asked: str, answered: str) -> Column:
+        return F.struct(
+            F.lit(answered).alias("field_name"),
+            F.col(f"call.{asked}").alias("asked"),
+            F.col(answered).alias("answered"),
+        )
+
+    accounts = accepted(parse_account_documents(responses.withColumn("call", F.struct(*CALL_COLUMNS)), keep=["call"]))
+    pairs = map(pair, CALL_COLUMNS, ("facility_code", "account_number", "request_type"))
+    fields = accounts.select("doc_id", F.inline(F.array(*pairs)))
+    return fields.where(~canonical_or_null("asked").eqNullSafe(canonical_or_null("answered")))

@@ -1,9 +1,13 @@
 """What worklist and account documents have in common: each is skipped, rejected or loaded whole."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardpost.operators.shredding import is_oversized, split_off_oversized
 from wardpost.operators.sizing import spread_if_small
+from wardpost.sources.workspace import materialize
 
 # Reasons for which a document is rejected.
 MALFORMED = "malformed"
@@ -11,12 +15,34 @@ MULTIPLE_ADDRESSES = "multiple_addresses"
 TOO_WIDE = "too_wide"
 BAD_VALUE = "bad_value"
 
+# For each kind of document, the table of the ids that incremental loads have already taken in.
+RECEIPTS = {table: f"seen_{table}" for table in ("worklist_documents", "account_documents")}
+
+
+def documents_with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose `doc_id` is in a plain scan of `ids`. Their range keeps older payloads unread."""
+    low, high = ids.agg(F.min("doc_id"), F.max("doc_id")).first()
+    in_range = documents.where(F.col("doc_id").between(low, high))
+    return in_range.join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
+
 
 def documents_to_parse(documents: DataFrame) -> DataFrame:
     """The documents that have a payload. Blank ones are skipped, not rejected."""
     return spread_if_small(documents.where(F.rtrim("payload") != ""), "doc_id")
 
 
+def stage_documents(documents: DataFrame, parse: Callable[..., DataFrame]) -> DataFrame:
+    """Store what `parse` makes of the documents, reading them once.
+
+    Those that were too much for Spark's parser get their second reading from the stored rejects.
+    """
+    staged = materialize(parse(documents, any_size=False), "documents")
+    judged, refused = split_off_oversized(staged, F.col("reason").eqNullSafe(MALFORMED) & is_oversized("payload"))
+    if refused is None:
+        return judged
+    return judged.unionByName(materialize(parse(refused.select("doc_id", "received_at", "payload")), "documents"))
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The parsed documents that may load."""
     return parsed.where(F.isnull("reason")).drop("reason", "payload")

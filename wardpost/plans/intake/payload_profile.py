@@ -1,82 +1,127 @@
-"""A profile of the JSON that a service sends, to spot new fields and nodes that change shape."""
+"""A profile of the JSON that a service sends, to spot new fields and nodes that change shape.
 
-import json
-from collections import Counter
-from collections.abc import Iterator
+A place is the kind and the path of one value, with a space between them.
+"""
+
+import math
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardpost.functions.json_text import Number, read_json
+from wardpost.functions.json_values import MAX_DEPTH, Node
+from wardpost.operators.shredding import compute_once, is_oversized, split_off_oversized
 from wardpost.plans.intake.documents import documents_to_parse
 from wardpost.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_KINDS = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-_PARTIAL_PROFILE = "path string, json_kind string, occurrences long, document_count long, first long, last long"
+_KINDS = {dict: "object", list: "array", str: "string", Number: "number", bool: "boolean", type(None): "null"}
+# Spark's parser refuses a number whose whole part, fraction and exponent have over 1,000 digits together.
+_PART_OF_LONG_NUMBER = r"\d{300}"
 
 
 def profile_paths(documents: DataFrame) -> DataFrame:
     """One row per path and kind of value in the payloads that are JSON objects, at any depth.
 
-    A walk of unknown depth has no built-in form, so tasks do it in Python. Each reduces its batch
-    of documents to one row per path and kind, and only those rows are shuffled.
+    Each document is walked on its own row, and only partial counts are shuffled. Python sees only
+    the documents that are too large or too deep for Spark's parser.
     """
-    payloads = documents_to_parse(documents).select("payload", F.unix_micros("received_at").alias("received"))
-    return (
-        payloads.mapInArrow(_profile_batches, _PARTIAL_PROFILE)
-        .groupBy("path", "json_kind")
+    too_much = is_oversized("payload") | F.col("payload").rlike(_PART_OF_LONG_NUMBER)
+    ordinary, oversized = split_off_oversized(documents_to_parse(documents), too_much)
+    walked = compute_once(_with_root(ordinary), ["received_at"], places=_places(F.col("root")))
+    if oversized is not None:
+        read_places = F.arrow_udf(_places_of_each, "array<string>")
+        walked = walked.union(oversized.select("received_at", read_places(F.col("payload").cast("binary"))))
+
+    all_and_distinct = F.array("places", F.array_distinct("places"))
+    counted = (
+        walked.select("received_at", F.posexplode(all_and_distinct).alias("is_distinct", "places"))
+        .select("received_at", "is_distinct", F.explode("places").alias("place"))
+        .groupBy("place")
         .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.sum("document_count").alias("document_count"),
-            F.timestamp_micros(F.min("first")).alias("first_seen"),
-            F.timestamp_micros(F.max("last")).alias("last_seen"),
+            F.count_if(F.col("is_distinct") == 0).alias("occurrences"),
+            F.count_if(F.col("is_distinct") == 1).alias("document_count"),
+            F.min("received_at").alias("first_seen"),
+            F.max("received_at").alias("last_seen"),
         )
     )
+    parts = F.split("place", " ", 2)
+    return counted.select(parts[1].alias("path"), parts[0].alias("json_kind"), *counted.columns[1:])
+
+
+def _with_root(documents: DataFrame) -> DataFrame:
+    """The `root` of each payload that is one JSON object, with its numbers as numbers.
+
+    Spark's parser overlooks what follows the first value. The payload is therefore parsed in an
+    array before its own hash, which it cannot have foreseen.
+    """
+    end_mark = F.xxhash64("payload")
+    text = F.concat(F.lit("["), "payload", F.lit(","), end_mark.cast("string"), F.lit("]"))
+    parsed = compute_once(documents, ["received_at"], parsed=F.try_parse_json(text), end_mark=end_mark)
+    root, after_root = Node(F.col("parsed"), "$[0]"), Node(F.col("parsed"), "$[1]")
+    whole_objects = parsed.where(root.is_object() & (after_root.read("long") == F.col("end_mark")))
+    return whole_objects.select("received_at", root.read("variant").alias("root"))
 
 
-def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        occurrences, documents, first, last = Counter(), Counter(), {}, {}
-        for received, payload in sorted(zip(batch["received"].to_pylist(), batch["payload"].to_pylist())):
-            places = _places(payload)
-            distinct = dict.fromkeys(places, received)
-            occurrences.update(places)
-            documents.update(distinct.keys())
-            last.update(distinct)
-            if len(first) < len(last):
-                first.update((place, received) for place in distinct if place not in first)
-        if occurrences:
-            yield pa.record_batch(
-                {
-                    # A key may hold half of a surrogate pair, which is not valid UTF-8.
-                    "path": [path.encode(errors="replace").decode() for path, _ in occurrences],
-                    "json_kind": [_KINDS[kind] for _, kind in occurrences],
-                    "occurrences": list(occurrences.values()),
-                    "document_count": [documents[place] for place in occurrences],
-                    "first": [first[place] for place in occurrences],
-                    "last": [last[place] for place in occurrences],
-                }
-            )
-
-
-def _places(payload: str) -> list[tuple[str, type]]:
-    """The path and type of every value below the root; none unless the text is a JSON object."""
+def _places(root: Column) -> Column:
+    """The places below a variant, level by level until no object or array is left."""
+
+    def visit(path: Column, value: Column) -> Column:
+        scalar = F.schema_of_variant(value)
+        kind = (
+            F.when(Node(value).is_object(), "object")
+            .when(Node(value).is_array(), "array")
+            .when(scalar == "STRING", "string")
+            .when(scalar == "BOOLEAN", "boolean")
+            .when(F.is_variant_null(value), "null")
+            .otherwise("number")
+        )
+        return F.struct(kind.alias("kind"), path.alias("path"), value.alias("value"))
+
+    def children(node: Column) -> Column:
+        members = F.transform(
+            F.map_entries(Node(node["value"]).read("map<string,variant>")),
+            lambda member: visit(F.concat_ws(".", node["path"], member["key"]), member["value"]),
+        )
+        elements = F.transform(
+            Node(node["value"]).read("array<variant>"), lambda value: visit(F.concat(node["path"], F.lit("[]")), value)
+        )
+        return F.when(node["kind"] == "object", members).when(node["kind"] == "array", elements).otherwise(F.array())
+
+    def state(level: Column, places: Column) -> Column:
+        return F.struct(level.alias("level"), places.alias("places"))
+
+    def descend(walk: Column, _: Column) -> Column:
+        found = F.transform(walk["level"], lambda node: F.concat_ws(" ", node["kind"], node["path"]))
+        deeper = state(F.flatten(F.transform(walk["level"], children)), F.concat(walk["places"], found))
+        return F.when(F.size(walk["level"]) > 0, deeper).otherwise(walk)
+
+    # `aggregate` cannot stop early. With two nested loops, a shallow document skips most steps in bulk.
+    steps = F.sequence(F.lit(0), F.lit(math.isqrt(MAX_DEPTH)))
+
+    def descend_further(walk: Column, _: Column) -> Column:
+        return F.when(F.size(walk["level"]) > 0, F.aggregate(steps, walk, descend)).otherwise(walk)
+
+    start = state(children(visit(F.lit("$"), root)), F.array().cast("array<string>"))
+    return F.aggregate(steps, start, descend_further)["places"]
+
+
+def _places_of_each(payloads: pa.Array) -> pa.Array:
+    return pa.array([_places_in(payload.as_py()) for payload in payloads], pa.list_(pa.string()))
+
+
+def _places_in(payload: bytes) -> list[bytes]:
     try:
-        root = json.loads(payload, parse_int=float, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
-        return []
-    if not isinstance(root, dict):
+        root = read_json(payload.decode(errors="replace"))
+    except ValueError:
         return []
-    values = [(f"$.{key}", member) for key, member in root.items()]
+    values = [("$", root)] if isinstance(root, dict) else []
     for path, value in values:
         if isinstance(value, dict):
             values += [(f"{path}.{key}", member) for key, member in value.items()]
         elif isinstance(value, list):
             values += [(f"{path}[]", element) for element in value]
-    return [(path, type(value)) for path, value in values]
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+    # A key may hold half of a surrogate pair, which is not valid UTF-8.
+    return [f"{_KINDS[type(value)]} {path}".encode(errors="replace") for path, value in values[1:]]

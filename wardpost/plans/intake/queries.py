@@ -12,8 +12,9 @@ from wardpost.plans.intake.documents import accepted, rejected
 from wardpost.plans.intake.payload_profile import profile_paths
 from wardpost.plans.intake.retries import retry_plan
 from wardpost.plans.intake.run import ingest
+from wardpost.plans.run_log import RUN_LOG
 from wardpost.sources.landing import land_documents, read_documents
-from wardpost.sources.store import scratch_store
+from wardpost.sources.store import Store, scratch_store
 from wardpost.sources.tables import read_table, read_tables
 from wardpost.sources.workspace import discarding_intermediates, materialize, new_folder
 
@@ -96,9 +97,14 @@ def ingest_accounts_without_financials(spark: SparkSession, data_dir: str) -> Da
 
 def run_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the configured worklists, check out every pending task, and list each one's outcome."""
+    return _ingest(scratch_store(spark, data_dir, "worklist", "requests"), data_dir)
+
+
+def ingestion_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ingestion, and return the timed events that it logged for each document and call."""
     store = scratch_store(spark, data_dir, "worklist", "requests")
-    listed, answered = read_tables(spark, data_dir, "worklist_documents", "account_documents")
-    return ingest(store, listed, answered, defaults.INGESTION, defaults.CONTEXT)
+    _ingest(store, data_dir)
+    return store.read(RUN_LOG)
 
 
 def checkout_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +139,11 @@ def payload_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_paths(read_table(spark, data_dir, "account_documents"))
 
 
+def _ingest(store: Store, data_dir: str) -> DataFrame:
+    listed, answered = read_tables(store.spark, data_dir, "worklist_documents", "account_documents")
+    return ingest(store, listed, answered, defaults.INGESTION, defaults.CONTEXT)
+
+
 def _load_financial_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     parsed = accounts.accepted_accounts(read_table(spark, data_dir, "account_documents"), [table])
     return _stored(table, accounts.financial_rows(parsed, table, ["doc_id"]))

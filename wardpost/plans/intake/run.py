@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from wardpost.plans.intake.checkout import check_out_pending
 from wardpost.plans.intake.worklists import load_worklist
+from wardpost.plans.run_log import RUN_ENDED, RUN_STARTED
 from wardpost.plans.workqueue.tasks import of_request_types
 from wardpost.settings import IngestionSettings, RunContext
 from wardpost.sources.store import Store
@@ -21,8 +22,8 @@ def ingest(
     Returns one row per pending task, with its outcome and the state of the request made for it.
     Each of the two phases is one commit, so a restart with the same run id loads nothing twice.
     """
-    load_worklist(store, of_request_types(worklist_documents, settings.request_type_list), context)
-    checkouts = check_out_pending(store, account_documents, context, settings.with_financials)
+    load_worklist(store, of_request_types(worklist_documents, settings.request_type_list), context, [RUN_STARTED])
+    checkouts = check_out_pending(store, account_documents, context, settings.with_financials, [RUN_ENDED])
     requests = store.read_batch(context.batch("checkout"), "requests").select("req_id", "status_code", "validation_msg")
     # Tasks without a request stay out of the join, where their null ids would meet in one task.
     with_request = checkouts.join(requests, "req_id")

@@ -22,7 +22,7 @@ def _spelt_as(text: str, pattern: str) -> str:
 
 
 def _date(text: str) -> str:
-    spelt = _spelt_as(text, r"\d{4}-\d\d-\d\d(T.+)?")
+    spelt = _spelt_as(text, r"\d{4}-\d\d-\d\d(T([01]\d|2[0-4]):[0-5]\d(:[0-6]\d([.,]\d+)?)?(Z|[+-][\d:]{2,5})?)?")
     return f"try_cast(left({spelt}, 10) AS DATE)"
 
 

@@ -1,6 +1,6 @@
 """Worklist documents: groups of tasks, each naming an account to check out."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +9,15 @@ from wardpost import schemas
 from wardpost.functions.columns import any_of
 from wardpost.functions.text import canonical_or_null, exceeds_width, strip_account_type
 from wardpost.operators.joins import lookup
-from wardpost.operators.numbering import assign_ids
+from wardpost.operators.numbering import assign_ids, assign_ids_once
 from wardpost.operators.shredding import Entries, Field, compute_once, shred, unnest
-from wardpost.plans.intake.documents import MALFORMED, TOO_WIDE, accepted, documents_to_parse, rejected
+from wardpost.plans.intake.documents import MALFORMED, TOO_WIDE, accepted, documents_to_parse, rejected, stage_documents
 from wardpost.plans.rules import dismiss_bad_debt
+from wardpost.plans.run_log import INGEST, RUN_LOG, WHOLE_RUN, StepLog, line, now, verdict_lines
 from wardpost.plans.states import as_new_rows
 from wardpost.settings import RunContext
 from wardpost.sources.service import Service, call_service
-from wardpost.sources.store import Store
+from wardpost.sources.store import Store, Tables
 from wardpost.sources.tables import literal_table
 from wardpost.sources.workspace import discarding_intermediates, materialize
 
@@ -42,16 +43,24 @@ def fetch_worklists(store: Store, service: Service, request_types: Sequence[str]
     """
     batch = context.batch("fetch worklists")
     if not store.has_batch(batch):
+        log = StepLog(store, context, INGEST, batch)
         numbered = enumerate(request_types, start=store.highest_id("worklist_documents", "doc_id") + 1)
         rows = [{"doc_id": doc_id, "request_type": request_type} for doc_id, request_type in numbered]
         calls = literal_table(store.spark, rows, "doc_id: bigint, request_type: string")
-        store.commit(batch, append={"worklist_documents": call_service(calls, service, ["request_type"])})
+        documents = materialize(call_service(calls, service, ["request_type"]), "responses")
+        subject = F.concat(F.lit("type "), "request_type")
+        lines = [
+            line(F.col("sent_at"), F.concat(F.lit("Download sent for "), subject)),
+            *verdict_lines(F.col("received_at"), "Download", subject, F.col("call_error"), "answered"),
+        ]
+        events = log.events(documents, "document", "doc_id", lines)
+        store.commit(batch, append={"worklist_documents": documents, RUN_LOG: events})
     return store.read_batch(batch, "worklist_documents")
 
 
-def parse_worklist_documents(documents: DataFrame) -> DataFrame:
+def parse_worklist_documents(documents: DataFrame, any_size: bool = True) -> DataFrame:
     """One row per non-blank document, with either its `tasks` or a `reason` and its `payload`."""
-    shredded = shred(documents_to_parse(documents), "payload", _DOCUMENT, array_root=True)
+    shredded = shred(documents_to_parse(documents), "payload", _DOCUMENT, array_root=True, any_size=any_size)
     listed = shredded.withColumn("tasks", F.flatten(F.transform("groups", _tasks_of_group)))
     reason = F.when(~F.col("well_formed"), MALFORMED).when(F.exists("tasks", _is_too_wide), TOO_WIDE)
     return compute_once(
@@ -76,24 +85,29 @@ def worklist_rows(tasks: DataFrame, host: str) -> DataFrame:
 
 def stage_worklist_documents(documents: DataFrame) -> DataFrame:
     """Parse the documents once for all the tables that a load writes."""
-    return materialize(parse_worklist_documents(documents), "worklist-documents")
+    return stage_documents(documents, parse_worklist_documents)
 
 
 def worklist_additions(store: Store, parsed: DataFrame, host: str) -> dict[str, DataFrame]:
     """What loading staged documents appends to the worklist and to its quarantine."""
     highest = store.highest_id("worklist", "worklist_id")
-    numbered = assign_ids(accepted(parsed), ["doc_id"], "first_id", after=highest, size=F.col("task_count"))
+    numbered = assign_ids_once(accepted(parsed), "doc_id", "first_id", after=highest, size=F.col("task_count"))
     tasks = listed_tasks(numbered, ["doc_id", "received_at", "first_id"])
     tasks = tasks.withColumn("worklist_id", F.col("first_id") + F.col("task_no") - 1)
     return {"worklist": worklist_rows(tasks, host), QUARANTINE: rejected(parsed)}
 
 
 @discarding_intermediates()
-def load_worklist(store: Store, documents: DataFrame, context: RunContext) -> DataFrame:
+def load_worklist(
+    store: Store, documents: DataFrame, context: RunContext, log_marks: Collection[str] = WHOLE_RUN
+) -> DataFrame:
     """Append every task of `documents` to the worklist, known or not, and return the new rows."""
     batch = context.batch("worklist")
     if not store.has_batch(batch):
-        store.commit(batch, append=worklist_additions(store, stage_worklist_documents(documents), context.host))
+        log = StepLog(store, context, INGEST, batch, log_marks)
+        parsed = stage_worklist_documents(documents)
+        additions = worklist_additions(store, parsed, context.host)
+        store.commit(batch, append={**additions, RUN_LOG: _load_events(log, parsed)})
     return store.read_batch(batch, "worklist")
 
 
@@ -119,13 +133,16 @@ def classify_tasks(tasks: DataFrame, worklist: DataFrame) -> DataFrame:
 
 
 @discarding_intermediates()
-def merge_worklist(store: Store, documents: DataFrame, context: RunContext) -> DataFrame:
+def merge_worklist(
+    store: Store, documents: DataFrame, context: RunContext, also_append: Tables | None = None
+) -> DataFrame:
     """Append only the tasks that the worklist lacks, and return the decision on every task.
 
     Tasks without a request number cannot be recognised later and go to `keyless_tasks`.
     """
     batch = context.batch("merge tasks")
     if not store.has_batch(batch):
+        log = StepLog(store, context, INGEST, batch)
         parsed = stage_worklist_documents(documents)
         tasks = materialize(classify_tasks(listed_tasks(accepted(parsed)), store.read("worklist")), "task-actions")
         inserts = assign_ids(
@@ -139,11 +156,18 @@ def merge_worklist(store: Store, documents: DataFrame, context: RunContext) -> D
             "task_actions": tasks.select("doc_id", "task_no", "request_no", "action", "known_worklist_id"),
             "keyless_tasks": tasks.where(F.col("action") == "no_key").drop("action", "known_worklist_id"),
             QUARANTINE: rejected(parsed),
+            RUN_LOG: _load_events(log, parsed),
+            **(also_append or {}),
         }
         store.commit(batch, append=additions)
     return store.read_batch(batch, "task_actions")
 
 
+def _load_events(log: StepLog, parsed: DataFrame) -> DataFrame:
+    subject = F.concat(F.lit("document "), "doc_id")
+    return log.events(parsed, "document", "doc_id", verdict_lines(now(), "Load", subject, F.col("reason")))
+
+
 def _tasks_of_group(group: Column) -> Column:
     def with_group(task: Column) -> Column:
         return F.struct(

@@ -1,37 +1,83 @@
-"""The log that a run keeps of itself. It is committed with the rows that it tells about."""
+"""The log that a run keeps of itself. It is committed with the rows that it tells about.
+
+It has the columns and the wording of the workers' `run_events`, so the monitoring reports read it
+as it is. Three more columns name the item that an event belongs to, and its place among that item's.
+"""
+
+from collections.abc import Collection, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardpost.operators.numbering import assign_ids
 from wardpost.settings import RunContext
 from wardpost.sources.log_files import append_log_files
 from wardpost.sources.store import Store
-from wardpost.sources.tables import literal_table
 
 RUN_LOG = "run_log"
 RUN_STARTED, RUN_ENDED = "Run started", "Run ended"
+WHOLE_RUN = (RUN_STARTED, RUN_ENDED)
+# Values of process_name.
+INGEST, FULFIL = "ingest", "fulfil"
+
+
+def now() -> Column:
+    """The time at which this is called, not that at which the plan is run."""
+    return F.lit(datetime.now(timezone.utc))
+
+
+def line(moment: Column, message: Column, level: Column | str = "INFO") -> Column:
+    """One event of an item. Where the message is null, nothing is logged."""
+    return F.struct(moment.alias("logged_at"), F.lit(level).alias("log_level"), message.alias("message"))
+
+
+def verdict_lines(moment: Column, step: str, subject: Column, cause: Column, success: str = "done") -> list[Column]:
+    """'<step> done for <subject>' or, with a `cause`, the failure and then that cause. None without a subject."""
+    failed = F.isnotnull(cause)
+    message = F.concat(F.lit(f"{step} "), F.when(failed, "failed").otherwise(success), F.lit(" for "), subject)
+    return [
+        line(moment, message, F.when(failed, "ERROR").otherwise("INFO")),
+        line(moment, F.when(F.isnotnull(subject), cause), "ERROR"),
+    ]
+
+
+class StepLog:
+    """The log of the step that commits `batch`, from the moment at which this is made.
+
+    `marks` says whether the step starts the run, ends it, or both.
+    """
+
+    def __init__(self, store: Store, context: RunContext, process: str, batch: str, marks: Collection[str] = WHOLE_RUN):
+        self._store, self._marks = store, marks
+        self._stamps = {"host_name": context.host, "process_name": process, "current_task": batch}
+        self.started = now()
+
+    def events(self, items: DataFrame, kind: str, id_column: str, lines: Sequence[Column]) -> DataFrame:
+        """The `lines` of each of the `items`, which should be a plain scan, and the marks around them.
 
+        An item's lines get neighbouring ids, so nothing comes between a failure and its cause.
+        """
+        last_id = self._store.highest_id(RUN_LOG, "event_id")
+        numbered = assign_ids(items, [id_column], "first_id", last_id + len(WHOLE_RUN), size=F.lit(len(lines)))
+        said = F.filter(F.array(*lines), lambda event: event["message"].isNotNull())
+        of_items = numbered.select(F.lit(kind), id_column, "first_id", F.posexplode(said))
 
-def run_log(items: DataFrame, level: Column, message: Column, task: str, context: RunContext) -> DataFrame:
-    """One log line per row of `items`, and one each for the start and the end of the `task`."""
-    marks = literal_table(
-        items.sparkSession,
-        [
-            {"tick": 0, "log_level": "EXECUTION", "message": RUN_STARTED},
-            {"tick": 2, "log_level": "EXECUTION", "message": RUN_ENDED},
-        ],
-        "tick: int, log_level: string, message: string",
-    )
-    lines = items.select(F.lit(1).alias("tick"), level.alias("log_level"), message.alias("message"))
-    # All items are handled at once; the ticks only keep them between the two marks.
-    return lines.unionByName(marks).select(
-        F.timestamp_add("MICROSECOND", "tick", F.lit(context.clock)).alias("logged_at"),
-        F.lit(context.host).alias("host_name"),
-        F.lit(context.process).alias("process_name"),
-        "log_level",
-        F.lit(context.batch(task)).alias("current_task"),
-        "message",
-    )
+        marks = F.array(*(line(at, F.lit(mark), "EXECUTION") for at, mark in zip((self.started, now()), WHOLE_RUN)))
+        one_row = self._store.spark.range(1, numPartitions=1)
+        of_run = one_row.select(F.lit("run"), "id", F.lit(last_id + 1), F.posexplode(marks))
+        events = of_items.union(of_run.where(F.col("col.message").isin(*self._marks)))
+        return (
+            events.toDF("item_kind", "item_id", "first_id", "place", "event")
+            .withColumns({name: F.lit(value) for name, value in self._stamps.items()})
+            .select(
+                "item_kind",
+                "item_id",
+                (F.col("place") + 1).alias("line_no"),
+                (F.col("first_id") + F.col("place")).alias("event_id"),
+                *("event.logged_at", "host_name", "process_name", "event.log_level", "current_task", "event.message"),
+            )
+        )
 
 
 def export_run_log(store: Store, context: RunContext, log_folder: str) -> None:

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardpost.plans import defaults
+from wardpost.plans.upkeep.archive import archive_settled
 from wardpost.plans.upkeep.constraints import CONSTRAINTS, count_violations, find_violations
+from wardpost.sources.store import scratch_store
 from wardpost.sources.tables import read_table
 from wardpost.sources.workspace import new_folder, write_and_read
 
@@ -11,3 +14,9 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ids of the rows that break a key, a required column or a width; count them per check."""
     violations = find_violations({table: read_table(spark, data_dir, table) for table in CONSTRAINTS})
     return count_violations(write_and_read(violations, new_folder(spark, "constraint-violations")))
+
+
+def archive_settled_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move long-settled requests and their rows to the archive, and count what moved with each."""
+    store = scratch_store(spark, data_dir, "requests", "worklist", "charges", "request_updates", "fulfil_attempts")
+    return archive_settled(store, defaults.ARCHIVE_BEFORE, defaults.CONTEXT)

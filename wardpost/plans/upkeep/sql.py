@@ -1,4 +1,7 @@
-"""The upkeep results in DuckDB SQL."""
+"""The upkeep results in DuckDB SQL. The session must be in UTC."""
+
+from wardpost.plans.sql_text import same
+from wardpost.plans.workqueue.sql import APPLY_REQUEST_UPDATES
 
 _CELLS = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM {table})
@@ -38,3 +41,30 @@ verdicts AS (
 )
 SELECT table_name, column_name, rule, count(*) FILTER (broken) AS violations FROM verdicts GROUP BY ALL
 """
+
+ARCHIVE_SETTLED_REQUESTS = f"""
+WITH archived AS (
+    SELECT *,
+        greatest(
+            req_date,
+            (SELECT max(posted_date) FROM charges WHERE req_id = r.req_id),
+            (SELECT max(issued_at)::DATE FROM request_updates WHERE req_id = r.req_id),
+            (SELECT max(greatest(started_at, ended_at))::DATE FROM fulfil_attempts WHERE req_id = r.req_id)
+        ) AS last_activity
+    FROM requests r
+    WHERE status_code IN (3, 4) AND req_id IN (SELECT req_id FROM ({APPLY_REQUEST_UPDATES}) WHERE status_code IN (3, 4))
+),
+due AS (FROM archived WHERE last_activity < DATE '2023-10-01'),
+moved_tasks AS (
+    SELECT min(req_id) AS req_id
+    FROM worklist w JOIN due r ON {same("w.facility_code", "r.facility_code")} AND w.req_date = r.req_date
+        AND {same("w.account_no", "r.account_number")} AND {same("w.mrn", "r.mrn")}
+    WHERE w.status_code <> 1 GROUP BY worklist_id
+)
+SELECT req_id, status_code, last_activity,
+    (SELECT count(*) FROM moved_tasks WHERE req_id = r.req_id) AS task_rows,
+    (SELECT count(*) FROM charges WHERE req_id = r.req_id) AS charge_rows,
+    (SELECT count(*) FROM request_updates WHERE req_id = r.req_id) AS update_rows,
+    (SELECT count(*) FROM fulfil_attempts WHERE req_id = r.req_id) AS attempt_rows
+FROM due r
+"""

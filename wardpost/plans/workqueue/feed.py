@@ -16,22 +16,23 @@ STATUS_FEED = "status_feed"
 FEED_CHANGES = "status_feed_changes"
 
 
+def same_day_keys(account: str) -> dict[str, Column]:
+    """The columns by which a task and a request match in the feed, given the name of the account column."""
+    return {
+        "account_key": canonical(account),
+        "facility_key": canonical("facility_code"),
+        "mrn_key": canonical("mrn"),
+        "date_key": F.col("req_date"),
+    }
+
+
 def tasks_without_request(worklist: DataFrame, requests: DataFrame) -> DataFrame:
     """The tasks for which no request of the same facility, account and patient was loaded that day.
 
     A null in any of the four matches nothing, so such a task is always returned.
     """
-
-    def keys(account: str) -> dict[str, Column]:
-        return {
-            "account_key": canonical(account),
-            "facility_key": canonical("facility_code"),
-            "mrn_key": canonical("mrn"),
-            "date_key": F.col("req_date"),
-        }
-
-    task_keys = keys("account_no")
-    requested = requests.withColumns(keys("account_number")).select(*task_keys).distinct()
+    task_keys = same_day_keys("account_no")
+    requested = requests.withColumns(same_day_keys("account_number")).select(*task_keys).distinct()
     unmatched = lookup(worklist.withColumns(task_keys), requested, list(task_keys), "left_anti", ["worklist_id"])
     return unmatched.select(*worklist.columns)
 

@@ -121,6 +121,8 @@ EXCEPTION_LIST = _table(exception_id=_ID, facility_code=_TEXT, facility_name=_TE
 
 TEMPLATE_FILES = _table(file_name=_TEXT, modified_at=_TIME, content=T.BinaryType())
 
+MAIL_FILES = _table(req_id=_ID, file_name=_TEXT, modified_at=_TIME, content=_TEXT)
+
 TABLES = {
     "worklist_documents": WORKLIST_DOCUMENTS,
     "account_documents": ACCOUNT_DOCUMENTS,
@@ -133,6 +135,7 @@ TABLES = {
     "facility_map": FACILITY_MAP,
     "exception_list": EXCEPTION_LIST,
     "template_files": TEMPLATE_FILES,
+    "mail_files": MAIL_FILES,
 }
 
 ADDRESS_COLUMNS = ("address_line1", "address_line2", "address_city", "address_state", "zip_code")

@@ -7,13 +7,14 @@ Writes and copies are safe to repeat, as a retried task will: the same path gets
 """
 
 import posixpath
+import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -25,35 +26,47 @@ from wardpost.sources.workspace import materialize
 ship_with_tasks(__name__)
 
 MAX_NAME_BYTES = 255
+NAME_TAKEN = "Another request delivers a file of the same name"
+
+# Seconds before each further try of an operation that the storage failed.
+_RETRY_WAITS = (0.1, 0.5)
+_LASTING_ERRORS = (FileExistsError, FileNotFoundError, IsADirectoryError, NotADirectoryError, PermissionError)
 # A file operation costs far more than reading its row, so even a small input is worth sharing out.
 _BYTES_WORTH_A_TASK = 32 << 10
 # On HDFS and object stores an operation mostly waits, so a task keeps this many under way.
 _REMOTE_OPERATIONS_AT_ONCE = 16
 
 
-def write_files(files: DataFrame, folder: str) -> DataFrame:
+def write_files(files: DataFrame, folder: str, overwrite: bool = True, tolerant: bool = False) -> DataFrame:
     """Write each row's binary `content` to its relative `path` below `folder`, now.
 
-    Returns the rows without `content` and with an `error`, which is null for a written file. One
-    file's failure does not stop the others.
+    Returns the rows without `content` and with an `error`, which is null for a written file and,
+    without `overwrite`, for one that is already there. An unusable name is an error of its row
+    alone. So is a failure of the storage if `tolerant`; otherwise that fails the job.
     """
     Folder(files.sparkSession, folder).create()
     target = _shared_folder(files.sparkSession, folder)
-    receipts = _for_each_row(files, target, ["path", "content"], _error_of(target.write), "error", drop=["content"])
+    write = _error_of(target.write if overwrite else target.write_if_absent, tolerant)
+    receipts = _for_each_row(files, target, ["path", "content"], write, "error", drop=["content"])
     return materialize(receipts, "written-files")
 
 
-def copy_files(copies: DataFrame, source_folder: str, target_folder: str) -> DataFrame:
-    """Copy each row's file at `path` in one folder to `name` in another, now; add an `error`."""
+def copy_files(copies: DataFrame, source_folder: str, target_folder: str, overwrite: bool = True) -> DataFrame:
+    """Copy each row's file at `path` in one folder to `name` in another, now; add an `error`.
+
+    Without `overwrite`, a target that holds other bytes stays as it is and gives `NAME_TAKEN`.
+    """
     source, target = (_shared_folder(copies.sparkSession, folder) for folder in (source_folder, target_folder))
-    copy = _error_of(lambda path, name: target.write(name, source.read(path)))
-    return materialize(_for_each_row(copies, target, ["path", "name"], copy, "error"), "copied-files")
 
+    def copy(path: str, name: str) -> None:
+        content = source.read(path)
+        if overwrite or not target.has(name):
+            target.write(name, content)
+        elif target.read(name) != content:
+            raise FileExistsError(NAME_TAKEN)
 
-def find_files(files: DataFrame, folder: str) -> DataFrame:
-    """Add an `error`, now, to the rows whose file at the relative `path` cannot be read."""
-    source = _shared_folder(files.sparkSession, folder)
-    return materialize(_for_each_row(files, source, ["path"], _error_of(source.read), "error"), "found-files")
+    receipts = _for_each_row(copies, target, ["path", "name"], _error_of(copy, tolerant=True), "error")
+    return materialize(receipts, "copied-files")
 
 
 def read_files(files: DataFrame, folder: str) -> DataFrame:
@@ -69,6 +82,9 @@ class _SharedFolder:
     files: FileSystem
     root: str
 
+    def has(self, path: str) -> bool:
+        return self.files.get_file_info(self._resolve(path)).type != FileType.NotFound
+
     def read(self, path: str) -> bytes:
         with self.files.open_input_file(self._resolve(path)) as file:
             return file.read()
@@ -83,6 +99,10 @@ class _SharedFolder:
             file.write(content)
         self.files.move(draft, target)
 
+    def write_if_absent(self, path: str, content: bytes) -> None:
+        if not self.has(path):
+            self.write(path, content)
+
     def _resolve(self, path: str) -> str:
         names = path.split("/")
         if any(len(name.encode()) > MAX_NAME_BYTES for name in names):
@@ -99,19 +119,30 @@ def _shared_folder(spark: SparkSession, folder: str) -> _SharedFolder:
     return _SharedFolder(*FileSystem.from_uri(location.replace("s3a://", "s3://", 1)))
 
 
-def _error_of(operation: Callable[..., None]) -> Callable[..., str | None]:
+def _error_of(operation: Callable[..., None], tolerant: bool) -> Callable[..., str | None]:
+    reported = (ValueError, OSError) if tolerant else ValueError
+
     def attempt(*arguments) -> str | None:
         try:
-            operation(*arguments)
-        except FileNotFoundError:
-            return "File not found"
-        except (OSError, ValueError) as failure:
-            return str(failure)
+            _with_retries(lambda: operation(*arguments))
+        except reported as failure:
+            return "File not found" if isinstance(failure, FileNotFoundError) else str(failure)
         return None
 
     return attempt
 
 
+def _with_retries(operation: Callable[[], None]) -> None:
+    for wait in _RETRY_WAITS:
+        try:
+            return operation()
+        except _LASTING_ERRORS:
+            raise
+        except OSError:
+            time.sleep(wait)
+    return operation()
+
+
 def _for_each_row(
     rows: DataFrame,
     folder: _SharedFolder,

@@ -15,22 +15,27 @@ class MergedTable:
     `combine` reduces rows to one per key and keeps their columns. It must give the same result
     however the rows are ordered or split, as sums, maxima and sketch unions do. A load is stored
     beside the earlier ones and combined with them on reading; after `compact_after` loads the
-    table is rewritten as one.
+    table is rewritten as one. Files are sorted by the column `order`, if any, so that a filter on it
+    skips most of their pages.
     """
 
     name: str
     combine: Callable[[DataFrame], DataFrame]
     compact_after: int = 16
+    order: str | None = None
 
     def merge(self, store: Store, batch: str, rows: DataFrame, also_append: Tables | None = None) -> None:
         """Merge a load, together with any rows for other tables. A known batch changes nothing."""
         if store.part_count(self.name) < self.compact_after:
-            store.commit(batch, append={self.name: self.combine(rows), **(also_append or {})})
+            store.commit(batch, append={self.name: self._to_store(rows), **(also_append or {})})
         else:
-            everything = self.combine(store.read(self.name).unionByName(rows))
+            everything = self._to_store(store.read(self.name).unionByName(rows))
             store.commit(batch, replace={self.name: everything}, append=also_append)
 
     def read(self, store: Store) -> DataFrame:
         """The current row of each key."""
-        rows = store.read(self.name)
-        return self.combine(rows) if store.part_count(self.name) > 1 else rows
+        return self.combine(store.read(self.name))
+
+    def _to_store(self, rows: DataFrame) -> DataFrame:
+        combined = self.combine(rows)
+        return combined.sortWithinPartitions(self.order) if self.order else combined

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardpost.session import ship_with_tasks
@@ -27,16 +26,18 @@ class Service:
     `connect` runs once in each task, which is the place to open a session or get a token. At most
     `connections` calls are open at a time. A call that times out or loses its connection is tried
     up to `tries` times, waiting `first_wait` seconds and then twice as long each time.
+    A queue is worked off in waves of `calls_per_wave`, which bounds what a stop or a lost task repeats.
     """
 
     connect: Callable[[], Client]
     connections: int = 8
     tries: int = 3
     first_wait: float = 1.0
+    calls_per_wave: int = 10_000
 
 
 def call_service(calls: DataFrame, service: Service, arguments: Sequence[str]) -> DataFrame:
-    """Call the client with each row's `arguments`; add the `payload` or `call_error`, and `received_at`.
+    """Call the client with each row's `arguments`; add `payload` or `call_error`, `sent_at` and `received_at`.
 
     A failed call does not stop the others. The result is lazy and calls again whenever it is
     computed, so write it out once. Even then a lost task repeats its calls, which the service
@@ -49,27 +50,27 @@ def call_service(calls: DataFrame, service: Service, arguments: Sequence[str]) -
             for start in range(0, len(batch), _CALLS_PER_BATCH):
                 part = batch.slice(start, _CALLS_PER_BATCH)
                 requests = zip(*(part[column].to_pylist() for column in arguments))
-                errors, payloads, times = zip(*(_call(service, client, request) for request in requests))
+                errors, payloads, starts, ends = zip(*(_call(service, client, request) for request in requests))
                 yield (
                     part.append_column("call_error", pa.array(errors, pa.string()))
                     .append_column("payload", pa.array(payloads, pa.string()))
-                    .append_column("received_at", pa.array(times, pa.int64()))
+                    .append_column("sent_at", pa.array(starts, pa.timestamp("us", "UTC")))
+                    .append_column("received_at", pa.array(ends, pa.timestamp("us", "UTC")))
                 )
 
-    schema = T.StructType(list(calls.schema))
-    schema = schema.add("call_error", "string").add("payload", "string").add("received_at", "long")
-    responses = calls.repartition(service.connections, *calls.columns).mapInArrow(run, schema)
-    return responses.withColumn("received_at", F.timestamp_micros("received_at"))
+    added = T.StructType.fromDDL("call_error string, payload string, sent_at timestamp, received_at timestamp")
+    return calls.repartition(service.connections, *calls.columns).mapInArrow(run, T.StructType([*calls.schema, *added]))
 
 
-def _call(service: Service, client: Client, arguments: tuple) -> tuple[str | None, str | None, int]:
-    """The error, the payload and the time in microseconds at which the call ended."""
+def _call(service: Service, client: Client, arguments: tuple) -> tuple[str | None, str | None, int, int]:
+    """The error, the payload, and the times in microseconds at which the call began and ended."""
     error = payload = None
+    began = time.time_ns() // 1000
     try:
         payload = _with_retries(service, lambda: client(*arguments))
     except Exception as failure:
         error = str(failure) or type(failure).__name__
-    return error, payload, time.time_ns() // 1000
+    return error, payload, began, time.time_ns() // 1000
 
 
 def _with_retries(service: Service, call: Callable[[], str | None]) -> str | None:

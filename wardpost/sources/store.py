@@ -103,14 +103,15 @@ class Store:
         return self._scan([written[table]])
 
     def highest_id(self, table: str, column: str) -> int:
-        """The highest id in a table, or 0 if it is empty. Later calls scan only what was appended."""
-        parts = self._parts(table)
+        """The highest id in a table and its archive, or 0 without any. Later calls scan only what was appended."""
+        parts = [*self._parts(archive_of(table)), *self._parts(table)]
         scanned, highest = self._highest_ids.get((table, column), ([], None))
         if parts[: len(scanned)] != scanned:
             scanned, highest = [], None
         if appended := parts[len(scanned) :]:
-            highest = self._scan(appended).agg(F.greatest(F.max(column), F.lit(highest))).first()[0]
-        self._highest_ids[table, column] = (list(parts), highest)
+            ids = self._scan(appended, StructType().add(column, "long"))
+            highest = ids.agg(F.greatest(F.max(column), F.lit(highest))).first()[0]
+        self._highest_ids[table, column] = (parts, highest)
         return highest or 0
 
     def commit(
@@ -158,14 +159,14 @@ class Store:
         ]
         self._publish(batch, parts)
 
-    def compact(self, batch: str, tables: Sequence[str], below_bytes: int) -> None:
-        """Merge each table's folders that are smaller than `below_bytes`. Larger ones would gain nothing."""
+    def compact(self, batch: str, tables: Sequence[str], below_bytes: int, at_least: int = 2) -> None:
+        """Merge each table's folders that are smaller than `below_bytes`, if it has `at_least` so many."""
         if self.has_batch(batch):
             return
         writes = []
         for table in tables:
             small = [part for part in self._parts(table) if estimated_bytes(self._scan([part])) < below_bytes]
-            if len(small) > 1:
+            if len(small) >= at_least:
                 writes.append(partial(self._write, table, self._scan(small), small))
         self._publish(batch, run_together(self.spark, writes))
 
@@ -205,6 +206,11 @@ class Store:
             self._tables[part.table] = [*kept, part]
 
 
+def archive_of(table: str) -> str:
+    """The name of the table to which a table's old rows are moved."""
+    return f"archived_{table}"
+
+
 def scratch_store(spark: SparkSession, data_dir: str | None = None, *tables: str) -> Store:
     """A new store in the shared workspace that starts with copies of some of a data folder's tables."""
     store = Store(spark, new_folder(spark, "store"))

@@ -37,6 +37,7 @@ def count_events(events: DataFrame, store: Store) -> None:
 
     def commit(rows: DataFrame, batch: str) -> None:
         new = first_deliveries(rows, store, _RECEIPTS, "event_id", rare_repeats=False)
-        HOURLY_COUNTS.merge(store, batch, new.drop("event_id"), also_append={_RECEIPTS: new.select("event_id")})
+        receipts = new.select("event_id").sortWithinPartitions("event_id")
+        HOURLY_COUNTS.merge(store, batch, new.drop("event_id"), also_append={_RECEIPTS: receipts})
 
     drain(as_counts, store, "event_counts", commit)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardpost import schemas
-from wardpost.session import session_settings
+from wardpost.operators.ranges import covering_ranges, in_ranges
 from wardpost.sources.folders import Folder
 from wardpost.sources.store import Store
 from wardpost.sources.tables import empty_table, read_table, table_path
@@ -17,8 +17,10 @@ from wardpost.sources.workspace import discarding_intermediates, materialize, wr
 _ANY_FILE_AGE = "36500d"
 # Tasks share a file by row group, so small ones let a batch of few files use every core.
 _LANDED_ROW_GROUP_BYTES = 2 << 20
-# Each partition of an aggregate's state writes files for every batch, even if it holds nothing.
-_FEW_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "8"}
+# A stream merges the small folders of a table once it has more than this many.
+_MAX_PARTS = 16
+_SMALL_FOLDER_BYTES = 1 << 30
+_KEY_BUCKET_BITS = 12
 
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -46,24 +48,26 @@ def drain(
 ) -> None:
     """Call `commit(rows, batch)` for each micro-batch that the store lacks, until none is left.
 
-    The rows of an `aggregated` stream are its whole result so far, so its groups must be few. If
-    nothing has ever landed, one batch without rows is committed, so that the job's tables exist.
-    The checkpoint lives inside the store, so that neither can be moved or lost without the other.
+    The rows of an `aggregated` stream are the groups that the batch has changed. If nothing has
+    ever landed, one batch without rows is committed, so that the job's tables exist. The
+    checkpoint lives inside the store, so that neither can be moved or lost without the other.
     """
     checkpoint = Folder(store.spark, f"{store.root}/_streams/{name}")
 
     def commit_once(rows: DataFrame, number: int | str) -> None:
         batch = f"stream {name}/{number}"
         if not store.has_batch(batch):
+            before = {table: max(store.part_count(table), _MAX_PARTS) for table in store.tables()}
             with discarding_intermediates():
                 commit(rows, batch)
+            if scattered := [table for table, parts in before.items() if store.part_count(table) > parts]:
+                store.compact(f"{batch} compaction", scattered, _SMALL_FOLDER_BYTES, at_least=_MAX_PARTS)
         elif aggregated:
             # Spark's state moves on only when the batch is computed.
             rows.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.outputMode("complete" if aggregated else "append").foreachBatch(commit_once)
-    with session_settings(store.spark, _FEW_STATE_PARTITIONS if aggregated else {}):
-        query = writer.trigger(availableNow=True).option("checkpointLocation", checkpoint.location).start()
+    writer = stream.writeStream.outputMode("update" if aggregated else "append").foreachBatch(commit_once)
+    query = writer.trigger(availableNow=True).option("checkpointLocation", checkpoint.location).start()
     try:
         query.awaitTermination()
     finally:
@@ -72,17 +76,23 @@ def drain(
         commit_once(empty_table(store.spark, stream.schema), "start")
 
 
+def receipts_near(rows: DataFrame, store: Store, receipts: str, key: str) -> DataFrame:
+    """The stored keys in the buckets that `rows` touch.
+
+    Keys rise with arrival, so Parquet's statistics rule out most of the other receipts unread.
+    """
+    if not store.has_table(receipts):
+        return rows.select(key).limit(0)
+    return store.read(receipts).select(key).where(in_ranges(key, covering_ranges(rows, F.col(key), _KEY_BUCKET_BITS)))
+
+
 def first_deliveries(rows: DataFrame, store: Store, receipts: str, key: str, rare_repeats: bool = True) -> DataFrame:
     """The rows whose `key` is not yet in the table `receipts`, each once, cheap to read again.
 
-    Keys rise with arrival, so the batch's range of keys rules out most of the stored receipts by
-    their file statistics. With `rare_repeats`, the keys alone are looked at first, and the rows
-    are shuffled only if there is something to remove.
+    With `rare_repeats`, the keys alone are looked at first, and the rows are shuffled only if there
+    is something to remove.
     """
-    seen = rows.select(key).limit(0)
-    if store.has_table(receipts):
-        low, high = rows.agg(F.min(key), F.max(key)).first()
-        seen = store.read(receipts).select(key).where(F.col(key).between(low, high))
+    seen = receipts_near(rows, store, receipts, key)
     if rare_repeats and rows.select(key).union(seen).groupBy(key).count().where(F.col("count") > 1).isEmpty():
         return rows
     return materialize(rows.dropDuplicates([key]).join(seen, key, "left_anti"), "first-deliveries")

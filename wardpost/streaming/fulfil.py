@@ -1,13 +1,19 @@
 """Fulfilling requests as they enter the queue."""
 
+import uuid
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardpost.functions.columns import holds
+from wardpost.operators.joins import lookup
+from wardpost.plans.fulfilment.delivery import newly_colliding
 from wardpost.plans.fulfilment.forms import Forms
-from wardpost.plans.fulfilment.run import handle_requests
+from wardpost.plans.fulfilment.run import MANIFEST, handle_requests
 from wardpost.plans.states import is_claimable
 from wardpost.settings import FulfilmentSettings, RunContext
 from wardpost.sources.store import Store
+from wardpost.sources.workspace import discarding_intermediates, materialize
 from wardpost.streaming.feeds import drain, first_deliveries
 
 
@@ -16,14 +22,25 @@ def fulfil_stream(
 ) -> None:
     """Handle each newly arrived free pending request once, and store all arrivals in their end state.
 
-    A batch's mail records, manifest, reports and requests are one commit. The manifest flags
-    colliding file names within its own batch.
+    A batch's mail records, manifest, reports and requests are one commit. When the queue is empty,
+    file names that collide across batches are flagged too.
     """
 
     def commit(rows: DataFrame, batch: str) -> None:
         new = first_deliveries(rows, store, "requests", "req_id")
-        additions = handle_requests(new.where(is_claimable()), forms, settings, context)
+        additions = handle_requests(store, new.where(is_claimable()), forms, settings, context)
         additions["requests"] = additions["requests"].unionByName(new.where(~holds(is_claimable())))
         store.commit(batch, append=additions)
 
     drain(requests, store, "fulfil", commit)
+    _close_manifest(store)
+
+
+@discarding_intermediates()
+def _close_manifest(store: Store) -> None:
+    items = store.read(MANIFEST)
+    missed = materialize(newly_colliding(items).withColumn("missed", F.lit(True)), "collisions")
+    if not missed.isEmpty():
+        flagged = lookup(items, missed, ["req_id", "kind"], "left", spread_by=["source"])
+        closed = flagged.withColumn("collides", F.coalesce("missed", "collides")).drop("missed")
+        store.commit(f"stream fulfil/manifest {uuid.uuid4()}", replace={MANIFEST: closed})

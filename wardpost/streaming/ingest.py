@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardpost.plans.intake.accounts import account_additions, stage_account_documents
+from wardpost.plans.intake.documents import RECEIPTS
 from wardpost.plans.intake.worklists import stage_worklist_documents, worklist_additions
 from wardpost.sources.store import Store, Tables
 from wardpost.streaming.feeds import drain, first_deliveries
@@ -47,7 +48,7 @@ def _ingest(
     stage: Callable[[DataFrame], DataFrame],
     additions: Callable[[Store, DataFrame, str], Tables],
 ) -> None:
-    receipts = f"seen_{name}"
+    receipts = RECEIPTS[name]
 
     def commit(rows: DataFrame, batch: str) -> None:
         new = first_deliveries(stage(rows), store, receipts, "doc_id")

@@ -3,6 +3,8 @@
 Responses are kept as one row per call and clock hour, with the first and the last time in it. That
 is all a task needs: it is answered if its own hour has a response at or after its listing, or the
 next hour has one before its deadline. So tasks and responses are never paired.
+
+Both stored tables are written in order of the hour, and a batch reads only the hours next to its own.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,7 @@ from wardpost.functions.columns import ColumnOrName, holds
 from wardpost.functions.text import has_text
 from wardpost.functions.times import SECONDS_PER_HOUR
 from wardpost.operators.joins import lookup
+from wardpost.operators.ranges import covering_ranges, in_ranges
 from wardpost.plans.intake.checkout import CALL_COLUMNS, CALL_KEY, call_key
 from wardpost.plans.intake.documents import accepted
 from wardpost.plans.intake.worklists import listed_tasks, parse_worklist_documents
@@ -22,10 +25,12 @@ from wardpost.sources.workspace import materialize
 from wardpost.streaming.feeds import drain
 
 _RESPONSE_HOURS = "response_hours"
-_TASK = ("doc_id", "task_no", "listed_at", *CALL_COLUMNS)
+_TASK = ("doc_id", "task_no", "listed_at", *CALL_COLUMNS, "task_hour")
 
 # The tasks that had no answer when they arrived, and whether a late response has `answered` them.
-_WAITING = MergedTable("waiting_tasks", lambda rows: rows.groupBy(*_TASK).agg(F.bool_or("answered").alias("answered")))
+_WAITING = MergedTable(
+    "waiting_tasks", lambda rows: rows.groupBy(*_TASK).agg(F.bool_or("answered").alias("answered")), order="task_hour"
+)
 
 
 def watch_for_answers(worklist_documents: DataFrame, account_documents: DataFrame, store: Store) -> None:
@@ -34,37 +39,50 @@ def watch_for_answers(worklist_documents: DataFrame, account_documents: DataFram
     Either side may arrive first: new tasks meet the stored responses of their hours, and a late
     response meets the waiting tasks of its hours.
     """
-    tasks = listed_tasks(accepted(parse_worklist_documents(worklist_documents))).where(~holds(is_bad_debt()))
     answers = account_documents.where(F.isnull("call_error") & has_text("payload")).dropna(subset=list(CALL_COLUMNS))
-    both = (
-        tasks.withColumnRenamed("received_at", "listed_at")
-        .select(*_TASK)
-        .unionByName(answers.select("received_at", *CALL_COLUMNS), allowMissingColumns=True)
+    both = worklist_documents.select("doc_id", "received_at", "payload").unionByName(
+        answers.select("received_at", *CALL_COLUMNS), allowMissingColumns=True
     )
 
     def commit(rows: DataFrame, batch: str) -> None:
-        rows = materialize(rows, "tasks-and-answers")
-        candidates = rows.where(F.isnotnull("listed_at")).select(*_TASK, F.lit(True).alias("is_new"))
-        hours = new_hours = _response_hours(rows.where(F.isnotnull("received_at")))
+        rows = materialize(rows, "documents-and-answers")
+        candidates = materialize(_new_tasks(rows), "new-tasks").withColumn("is_new", F.lit(True))
+        hours = new_hours = _response_hours(rows.where(F.isnull("doc_id")))
         if store.has_table(_WAITING.name):
-            hour = _hour(F.coalesce("listed_at", "received_at"))
-            low, high = rows.agg(F.min(hour) - 1, F.max(hour) + 2).first()
-            hours = hours.unionByName(store.read(_RESPONSE_HOURS).where(F.col("hour").between(low, high)))
-            start, end = (F.timestamp_seconds(F.lit(edge).cast("long") * SECONDS_PER_HOUR) for edge in (low, high))
-            waiting = unanswered_tasks(store).where(F.col("listed_at").between(start, end))
+            stored_hours, waiting = state_near(rows, store)
+            hours = hours.unionByName(stored_hours)
             candidates = candidates.unionByName(waiting.withColumn("is_new", F.lit(False)))
         # Worth storing are a new task that has no answer, and a waiting one that now has.
         changes = _with_answered(candidates, hours).where(F.col("is_new") != F.col("answered"))
-        _WAITING.merge(store, batch, changes.drop("is_new"), also_append={_RESPONSE_HOURS: new_hours})
+        by_hour = {_RESPONSE_HOURS: new_hours.sortWithinPartitions("hour")}
+        _WAITING.merge(store, batch, changes.drop("is_new"), also_append=by_hour)
 
     drain(both, store, "unanswered", commit)
 
 
 def unanswered_tasks(store: Store) -> DataFrame:
     """The pending tasks that no response so far answers within an hour of their listing."""
+    return _still_waiting(store).drop("task_hour")
+
+
+def state_near(documents: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The stored responses and the waiting tasks within one clock hour of a document's `received_at`."""
+    hour = _hour("received_at")
+    touched = documents.select(F.explode(F.sequence(hour - 1, hour + 1)).alias("hour"))
+    hours = covering_ranges(touched, F.col("hour"))
+    responses = store.read(_RESPONSE_HOURS).where(in_ranges("hour", hours))
+    return responses, _still_waiting(store).where(in_ranges("task_hour", hours))
+
+
+def _still_waiting(store: Store) -> DataFrame:
     return _WAITING.read(store).where(~F.col("answered")).drop("answered")
 
 
+def _new_tasks(documents: DataFrame) -> DataFrame:
+    tasks = listed_tasks(accepted(parse_worklist_documents(documents))).where(~holds(is_bad_debt()))
+    return tasks.withColumns({"listed_at": F.col("received_at"), "task_hour": _hour("received_at")}).select(*_TASK)
+
+
 def _hour(moment: ColumnOrName) -> Column:
     return F.floor(F.unix_seconds(moment) / SECONDS_PER_HOUR)
 
@@ -85,7 +103,7 @@ def _with_answered(tasks: DataFrame, hours: DataFrame) -> DataFrame:
             F.min(F.when(~own_hour, F.col("first_at"))).alias("first_in_next"),
         )
     )
-    keyed = tasks.select("*", *call_key(), _hour("listed_at").alias("task_hour"))
+    keyed = tasks.select("*", *call_key())
     wait_micros = F.unix_micros("first_in_next") - F.unix_micros("listed_at")
     answered = (F.col("last_in_hour") >= F.col("listed_at")) | (wait_micros <= SECONDS_PER_HOUR * 1_000_000)
     matched = lookup(keyed, reach, [*CALL_KEY, "task_hour"], "left", spread_by=["doc_id", "task_no"])

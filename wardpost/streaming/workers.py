@@ -1,7 +1,8 @@
 """Watching the log for workers that stopped in the middle of a run and may have left locks behind.
 
 The state is one row of maxima per worker, which late and repeated events cannot spoil. It
-therefore stays small in Spark's state store without a watermark.
+therefore stays small in Spark's state store without a watermark, and a batch writes only the
+workers that it has heard from.
 """
 
 from datetime import datetime
@@ -11,21 +12,33 @@ from pyspark.sql import functions as F
 
 from wardpost.plans.monitoring.events import is_error
 from wardpost.plans.run_log import RUN_ENDED, RUN_STARTED
+from wardpost.sources.merged import MergedTable
 from wardpost.sources.store import Store
 from wardpost.streaming.feeds import drain
 
-_WORKERS = "workers"
+_WORKER = ("host_name", "process_name")
+
+
+def _latest_signs(signs: DataFrame) -> DataFrame:
+    return signs.groupBy(*_WORKER).agg(*(F.max(name).alias(name) for name in signs.columns if name not in _WORKER))
+
+
+_WORKERS = MergedTable("worker_signs", _latest_signs)
 
 
 def watch_workers(events: DataFrame, store: Store) -> None:
     """Bring `worker_health` up to date with the newly arrived events."""
-    latest = events.groupBy("host_name", "process_name").agg(
-        F.max("logged_at").alias("last_seen_at"),
-        F.max_by("message", F.struct("logged_at", "event_id")).alias("last_message"),
-        F.max(F.when(F.col("message") == RUN_STARTED, F.col("logged_at"))).alias("last_started_at"),
-        F.max(F.when(is_error(), F.col("logged_at"))).alias("last_error_at"),
+    signs = events.select(
+        *_WORKER,
+        F.struct("logged_at", "event_id", "message").alias("last_event"),
+        F.when(F.col("message") == RUN_STARTED, F.col("logged_at")).alias("last_started_at"),
+        F.when(is_error(), F.col("logged_at")).alias("last_error_at"),
     )
-    drain(latest, store, "workers", lambda rows, batch: store.commit(batch, replace={_WORKERS: rows}), aggregated=True)
+
+    def commit(rows: DataFrame, batch: str) -> None:
+        _WORKERS.merge(store, batch, rows)
+
+    drain(_latest_signs(signs), store, _WORKERS.name, commit, aggregated=True)
 
 
 def worker_health(store: Store, active_since: datetime) -> DataFrame:
@@ -39,4 +52,5 @@ def worker_health(store: Store, active_since: datetime) -> DataFrame:
         .when(F.col("last_seen_at") >= F.lit(active_since), "running")
         .otherwise("stalled")
     )
-    return store.read(_WORKERS).withColumn("state", state)
+    last = [F.col("last_event.logged_at").alias("last_seen_at"), F.col("last_event.message").alias("last_message")]
+    return _WORKERS.read(store).select(*_WORKER, *last, "last_started_at", "last_error_at").withColumn("state", state)
