@@ -75,11 +75,12 @@ class ContainmentIndex:
             for text, items in partition.candidates(hashes, bounds):
                 candidates[text].update(items)
         for text, items in candidates.items():
-            present = set(shingles_of(words[text], self._shingle_words))
-            for item_id, item_text in map(self._items.__getitem__, sorted(items)):
-                wanted = set(shingles_of(words_of(item_text), self._shingle_words))
-                if (shared := len(wanted & present)) / len(wanted) >= self._threshold:
-                    yield Match(text, item_id, shared, len(wanted))
+            proposed = [self._items[item] for item in sorted(items)]
+            wanted = [set(shingles_of(words_of(item_text), self._shingle_words)) for _, item_text in proposed]
+            present = set().union(*wanted).intersection(shingles_of(words[text], self._shingle_words))
+            for (item_id, _), own in zip(proposed, wanted):
+                if (shared := len(own & present)) / len(own) >= self._threshold:
+                    yield Match(text, item_id, shared, len(own))
 
 
 class _Partition:
