@@ -42,5 +42,6 @@ def assign_ids(rows: DataFrame, key: Sequence[str], name: str, after: int = 0, s
 
 def assign_ids_once(rows: DataFrame, key: str, name: str, after: int, size: Column | None = None) -> DataFrame:
     """`assign_ids` for wide rows that feed several outputs. Only the keys are sorted, and only once."""
-    ids = materialize(assign_ids(rows, [key], name, after, size).select(key, name), "ids")
+    keys = rows.select(key, (F.lit(1) if size is None else size).alias("size"))
+    ids = materialize(assign_ids(keys, [key], name, after, F.col("size")).drop("size"), "ids")
     return lookup_once(rows, ids, [key], "inner", spread_by=[key])

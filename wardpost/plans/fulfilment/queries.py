@@ -74,7 +74,8 @@ def fulfil_to_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = {name: new_folder(spark, name) for name in ("mail_folder", "template_folder", "outbox_folder")}
     settings, forms = replace(defaults.FULFILMENT, **folders), read_forms(spark, data_dir)
     land_templates(forms.templates, settings.template_folder)
-    Folder(spark, settings.outbox_folder).create()
+    for folder in (settings.mail_folder, settings.outbox_folder):
+        Folder(spark, folder).create()
     return run.fulfil(scratch_store(spark, data_dir, "requests"), forms, settings, defaults.CONTEXT, with_files=True)
 
 

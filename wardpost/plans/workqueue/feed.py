@@ -10,12 +10,23 @@ from wardpost.operators.joins import lookup
 from wardpost.operators.ordered import min_before, ordered_groups
 from wardpost.plans.states import is_pending, is_settled
 from wardpost.settings import RunContext
+from wardpost.sources.merged import MergedTable
 from wardpost.sources.store import Store
+from wardpost.sources.workspace import discarding_intermediates, materialize
 
 STATUS_FEED = "status_feed"
 FEED_CHANGES = "status_feed_changes"
 
 
+def _net_copies(rows: DataFrame) -> DataFrame:
+    totals = rows.groupBy(*rows.drop("copies").columns).agg(F.sum("copies").alias("copies"))
+    return totals.where(F.col("copies") != 0)
+
+
+# The sum of all changes so far, which saves reading their whole history.
+_PUBLISHED = MergedTable("published_feed", _net_copies)
+
+
 def same_day_keys(account: str) -> dict[str, Column]:
     """The columns by which a task and a request match in the feed, given the name of the account column."""
     return {
@@ -60,6 +71,7 @@ def publish_feed(store: Store, context: RunContext) -> DataFrame:
     return store.read_batch(batch, STATUS_FEED)
 
 
+@discarding_intermediates()
 def publish_feed_changes(store: Store, context: RunContext) -> DataFrame:
     """Append and return only what the source system has not been told yet.
 
@@ -70,10 +82,10 @@ def publish_feed_changes(store: Store, context: RunContext) -> DataFrame:
     if not store.has_batch(batch):
         feed = feed_rows(store.read("requests"), store.read("worklist"))
         balance = feed.withColumn("copies", F.lit(1))
-        if store.has_table(FEED_CHANGES):
-            balance = balance.unionByName(store.read(FEED_CHANGES).withColumn("copies", -F.col("copies")))
-        changes = balance.groupBy(*feed.columns).agg(F.sum("copies").alias("copies")).where(F.col("copies") != 0)
-        store.commit(batch, append={FEED_CHANGES: changes})
+        if store.has_table(_PUBLISHED.name):
+            balance = balance.unionByName(store.read(_PUBLISHED.name).withColumn("copies", -F.col("copies")))
+        changes = materialize(_net_copies(balance), "feed-changes")
+        _PUBLISHED.merge(store, batch, changes, also_append={FEED_CHANGES: changes})
     return store.read_batch(batch, FEED_CHANGES)
 
 
