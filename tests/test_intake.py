@@ -223,7 +223,7 @@ def test_the_five_tables_of_a_load_are_written_without_a_shuffle(spark, store, a
 
     def write_and_record(store, table, rows, *superseded):
         if table in ("requests", *accounts.FINANCIAL_TABLES):
-            plans.append(physical_plan(rows))
+            plans.append(physical_plan(rows()))
         return write(store, table, rows, *superseded)
 
     monkeypatch.setattr(Store, "_write", write_and_record)

@@ -40,8 +40,7 @@ def assign_ids(rows: DataFrame, key: Sequence[str], name: str, after: int = 0, s
     return ranged.withColumn(name, range_start + F.zeroifnull(F.sum(weight).over(earlier_in_range))).drop(_RANGE)
 
 
-def assign_ids_once(rows: DataFrame, key: str, name: str, after: int, size: Column | None = None) -> DataFrame:
+def assign_ids_once(rows: DataFrame, key: str, name: str, after: int) -> DataFrame:
     """`assign_ids` for wide rows that feed several outputs. Only the keys are sorted, and only once."""
-    keys = rows.select(key, (F.lit(1) if size is None else size).alias("size"))
-    ids = materialize(assign_ids(keys, [key], name, after, F.col("size")).drop("size"), "ids")
+    ids = materialize(assign_ids(rows.select(key), [key], name, after), "ids")
     return lookup_once(rows, ids, [key], "inner", spread_by=[key])

@@ -108,7 +108,7 @@ def _check_out_waiting(store: Store, responses: DataFrame, context: RunContext,
     additions = {
         **checkout.request_additions(store, outcomes, parsed, context.host),
         QUARANTINE: _not_in(refused, store, QUARANTINE),
-        RUN_LOG: log.events(outcomes, "task", "worklist_id", lines),
+        RUN_LOG: log.events(outcomes, "task", "worklist_id", lambda _: lines),
     }
     store.commit(batch, append=additions)
 

@@ -13,7 +13,7 @@ from wardpost.plans.run_log import FULFIL, RUN_LOG, StepLog, line, now, verdict_
 from wardpost.plans.states import is_claimable, is_claimed
 from wardpost.settings import FulfilmentSettings, RunContext
 from wardpost.sources.folders import require_folders
-from wardpost.sources.store import Store
+from wardpost.sources.store import Rows, Store, Tables
 from wardpost.sources.workspace import discarding_intermediates, materialize
 
 MAIL_RECORDS = "mail_records"
@@ -53,7 +53,7 @@ def resume(
 
 def handle_requests(
     store: Store, claimed: DataFrame, forms: Forms, settings: FulfilmentSettings, context: RunContext
-) -> dict[str, DataFrame]:
+) -> dict[str, Rows]:
     """The `claimed` requests in their end state, and the rows that they add to the other tables."""
     log = StepLog(store, context, FULFIL, context.batch("fulfil"))
     handled = materialize(routing.complete(routing.mark_mail_written(routing.route(claimed, forms))), "handled")
@@ -116,21 +116,22 @@ def _commit_mail(
     return store.read_batch(batch, "requests")
 
 
-def _closing_tables(
-    handled: DataFrame, settings: FulfilmentSettings, context: RunContext, log: StepLog
-) -> dict[str, DataFrame]:
-    outcome, subject, moment = F.col("outcome"), F.concat(F.lit("request "), "req_id"), now()
-    attempted = outcome.isin(routing.PASS, routing.FAIL)
-    lines = [
-        *verdict_lines(moment, "Fulfilment", F.when(attempted, subject), F.col("failure")),
-        line(moment, F.when(~attempted, F.concat(F.lit("Fulfilment "), outcome, F.lit(" for "), subject)), "WARN"),
-    ]
+def _closing_tables(handled: DataFrame, settings: FulfilmentSettings, context: RunContext, log: StepLog) -> Tables:
     return {
         OUTCOMES: handled.select(
             "req_id", "outcome", "doc_file_name", "mail_written", "status_code", "stage_code", "lock_flag", "failure"
         ),
-        MANIFEST: manifest(handled.where(routing.is_passing()), settings),
-        REPORTS: run_reports(handled, context, settings.log_folder),
-        UNMAPPED_REQUESTS: handled.where(outcome == routing.UNMAPPED).select(*schemas.REQUESTS.names),
-        RUN_LOG: log.events(handled, "request", "req_id", lines),
+        MANIFEST: lambda: manifest(handled.where(routing.is_passing()), settings),
+        REPORTS: lambda: run_reports(handled, context, settings.log_folder),
+        UNMAPPED_REQUESTS: handled.where(F.col("outcome") == routing.UNMAPPED).select(*schemas.REQUESTS.names),
+        RUN_LOG: log.events(handled, "request", "req_id", _log_lines),
     }
+
+
+def _log_lines(moment: Column) -> list[Column]:
+    outcome, subject = F.col("outcome"), F.concat(F.lit("request "), "req_id")
+    attempted = outcome.isin(routing.PASS, routing.FAIL)
+    return [
+        *verdict_lines(moment, "Fulfilment", F.when(attempted, subject), F.col("failure")),
+        line(moment, F.when(~attempted, F.concat(F.lit("Fulfilment "), outcome, F.lit(" for "), subject)), "WARN"),
+    ]

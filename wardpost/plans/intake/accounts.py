@@ -24,8 +24,9 @@ from wardpost.plans.intake.documents import (
 )
 from wardpost.plans.rules import lacks_address, lacks_name, validate_requests
 from wardpost.plans.states import as_new_rows
+from wardpost.session import meanwhile
 from wardpost.settings import RunContext
-from wardpost.sources.store import Store
+from wardpost.sources.store import Store, Tables
 from wardpost.sources.workspace import discarding_intermediates
 
 QUARANTINE = "account_quarantine"
@@ -167,14 +168,15 @@ def financial_rows(accounts: DataFrame, table: str, keep: Sequence[str]) -> Data
     return unnest_outer(unnest_outer(unnest(accounts, table, keep), "patient_shares"), "payer_shares")
 
 
-def account_tables(accounts: DataFrame, host: str) -> dict[str, DataFrame]:
+def account_tables(accounts: DataFrame, host: str) -> Tables:
     """Split accepted accounts that have a `req_id` into validated requests and their financial rows."""
     tables = [table for table in FINANCIAL_TABLES if table in accounts.columns]
-    requests = validate_requests(as_new_rows(accounts, host), F.size("charges") > 0 if tables else None)
-    return {
-        "requests": requests.select("doc_id", *schemas.REQUESTS.names),
-        **{table: financial_rows(accounts, table, ["req_id"]) for table in tables},
-    }
+
+    def requests() -> DataFrame:
+        validated = validate_requests(as_new_rows(accounts, host), F.size("charges") > 0 if tables else None)
+        return validated.select("doc_id", *schemas.REQUESTS.names)
+
+    return {"requests": requests, **{table: partial(financial_rows, accounts, table, ["req_id"]) for table in tables}}
 
 
 def stage_account_documents(documents: DataFrame, with_financials: bool) -> DataFrame:
@@ -183,7 +185,7 @@ def stage_account_documents(documents: DataFrame, with_financials: bool) -> Data
     return stage_documents(documents, partial(parse_account_documents, tables=tables, with_financials=with_financials))
 
 
-def account_additions(store: Store, parsed: DataFrame, host: str) -> dict[str, DataFrame]:
+def account_additions(store: Store, parsed: DataFrame, host: str) -> Tables:
     """What loading staged documents appends to the requests, the financial tables and the quarantine."""
     numbered = assign_ids_once(accepted(parsed), "doc_id", "req_id", after=store.highest_id("requests", "req_id"))
     return {**account_tables(numbered, host), QUARANTINE: rejected(parsed)}
@@ -194,7 +196,8 @@ def load_accounts(store: Store, documents: DataFrame, context: RunContext, with_
     """Make one request of each document, in all tables or none, and return the new requests."""
     batch = context.batch("accounts")
     if not store.has_batch(batch):
-        parsed = stage_account_documents(documents, with_financials)
+        with meanwhile(store.spark, lambda: store.highest_id("requests", "req_id")):
+            parsed = stage_account_documents(documents, with_financials)
         store.commit(batch, append=account_additions(store, parsed, context.host))
     return store.read_batch(batch, "requests")
 

@@ -14,8 +14,9 @@ from wardpost.plans.intake.accounts import QUARANTINE, account_tables, parse_acc
 from wardpost.plans.intake.documents import accepted, documents_with_ids, rejected
 from wardpost.plans.run_log import INGEST, RUN_LOG, WHOLE_RUN, StepLog, line, now, verdict_lines
 from wardpost.plans.states import is_claimable
+from wardpost.session import meanwhile
 from wardpost.settings import RunContext
-from wardpost.sources.store import Store
+from wardpost.sources.store import Store, Tables
 from wardpost.sources.workspace import discarding_intermediates, materialize
 
 CHECKOUTS = "checkouts"
@@ -89,9 +90,13 @@ def check_out_pending(
     log = StepLog(store, context, INGEST, batch, log_marks)
     calls = materialize(latest_responses(store.read("worklist").where(is_claimable()), responses), "calls")
     answered_at = now()
-    parsed = stage_answers(calls, responses, with_financials)
+    with meanwhile(store.spark, lambda: store.highest_id("requests", "req_id"), log.last_id):
+        parsed = stage_answers(calls, responses, with_financials)
     outcomes = materialize(with_outcome(calls, parsed), "checkout-outcomes")
-    lines = [*(call_lines(log.started, answered_at) if log_calls else ()), *load_lines(now())]
+
+    def lines(loaded_at: Column) -> list[Column]:
+        return [*(call_lines(log.started, answered_at) if log_calls else ()), *load_lines(loaded_at)]
+
     additions = {
         **request_additions(store, outcomes, parsed, context.host),
         QUARANTINE: rejected(parsed),
@@ -123,7 +128,7 @@ def with_outcome(calls: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def request_additions(store: Store, outcomes: DataFrame, parsed: DataFrame, host: str) -> dict[str, DataFrame]:
+def request_additions(store: Store, outcomes: DataFrame, parsed: DataFrame, host: str) -> Tables:
     """A request with its financial rows for each loaded outcome, and all outcomes with their `req_id`."""
     loaded = F.col("outcome") == LOADED
     numbered = assign_ids(outcomes.where(loaded), ["worklist_id"], "req_id", store.highest_id("requests", "req_id"))

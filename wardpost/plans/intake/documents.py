@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardpost.operators.shredding import is_oversized, split_off_oversized
-from wardpost.operators.sizing import spread_if_small
+from wardpost.operators.sizing import fits_broadcast, spread_if_small
 from wardpost.sources.workspace import materialize
 
 # Reasons for which a document is rejected.
@@ -23,7 +23,8 @@ def documents_with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is in a plain scan of `ids`. Their range keeps older payloads unread."""
     low, high = ids.agg(F.min("doc_id"), F.max("doc_id")).first()
     in_range = documents.where(F.col("doc_id").between(low, high))
-    return in_range.join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
+    wanted = ids.select("doc_id")
+    return in_range.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted.distinct(), "doc_id", "left_semi")
 
 
 def documents_to_parse(documents: DataFrame) -> DataFrame:

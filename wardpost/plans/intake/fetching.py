@@ -47,8 +47,9 @@ def _fetch_wave(store: Store, batch: str, calls: DataFrame, service: Service, lo
     documents = responses.withColumn("doc_id", F.col("call_no") + store.highest_id("account_documents", "doc_id"))
     outcome = F.when(F.isnotnull("call_error"), CALL_FAILED).when(has_text("payload"), "answered").otherwise(EMPTY)
     outcomes = responses.withColumns({"outcome": outcome, "cause": F.col("call_error")})
+    lines = call_lines(F.col("sent_at"), F.col("received_at"))
     additions = {
         "account_documents": documents.select("run_id", "worklist_id", *schemas.ACCOUNT_DOCUMENTS.names),
-        RUN_LOG: log.events(outcomes, "task", "worklist_id", call_lines(F.col("sent_at"), F.col("received_at"))),
+        RUN_LOG: log.events(outcomes, "task", "worklist_id", lambda _: lines),
     }
     store.commit(batch, append=additions)

@@ -9,15 +9,16 @@ from wardpost import schemas
 from wardpost.functions.columns import any_of
 from wardpost.functions.text import canonical_or_null, exceeds_width, strip_account_type
 from wardpost.operators.joins import lookup
-from wardpost.operators.numbering import assign_ids, assign_ids_once
+from wardpost.operators.numbering import assign_ids
 from wardpost.operators.shredding import Entries, Field, compute_once, shred, unnest
 from wardpost.plans.intake.documents import MALFORMED, TOO_WIDE, accepted, documents_to_parse, rejected, stage_documents
 from wardpost.plans.rules import dismiss_bad_debt
-from wardpost.plans.run_log import INGEST, RUN_LOG, WHOLE_RUN, StepLog, line, now, verdict_lines
+from wardpost.plans.run_log import INGEST, RUN_LOG, WHOLE_RUN, StepLog, line, verdict_lines
 from wardpost.plans.states import as_new_rows
+from wardpost.session import meanwhile
 from wardpost.settings import RunContext
 from wardpost.sources.service import Service, call_service
-from wardpost.sources.store import Store, Tables
+from wardpost.sources.store import Rows, Store, Tables
 from wardpost.sources.tables import literal_table
 from wardpost.sources.workspace import discarding_intermediates, materialize
 
@@ -53,7 +54,7 @@ def fetch_worklists(store: Store, service: Service, request_types: Sequence[str]
             line(F.col("sent_at"), F.concat(F.lit("Download sent for "), subject)),
             *verdict_lines(F.col("received_at"), "Download", subject, F.col("call_error"), "answered"),
         ]
-        events = log.events(documents, "document", "doc_id", lines)
+        events = log.events(documents, "document", "doc_id", lambda _: lines)
         store.commit(batch, append={"worklist_documents": documents, RUN_LOG: events})
     return store.read_batch(batch, "worklist_documents")
 
@@ -88,13 +89,17 @@ def stage_worklist_documents(documents: DataFrame) -> DataFrame:
     return stage_documents(documents, parse_worklist_documents)
 
 
-def worklist_additions(store: Store, parsed: DataFrame, host: str) -> dict[str, DataFrame]:
+def worklist_additions(store: Store, parsed: DataFrame, host: str) -> Tables:
     """What loading staged documents appends to the worklist and to its quarantine."""
-    highest = store.highest_id("worklist", "worklist_id")
-    numbered = assign_ids_once(accepted(parsed), "doc_id", "first_id", after=highest, size=F.col("task_count"))
-    tasks = listed_tasks(numbered, ["doc_id", "received_at", "first_id"])
-    tasks = tasks.withColumn("worklist_id", F.col("first_id") + F.col("task_no") - 1)
-    return {"worklist": worklist_rows(tasks, host), QUARANTINE: rejected(parsed)}
+
+    def new_tasks() -> DataFrame:
+        documents, highest = accepted(parsed), store.highest_id("worklist", "worklist_id")
+        ids = assign_ids(documents.select("doc_id", "task_count"), ["doc_id"], "first_id", highest, F.col("task_count"))
+        numbered = lookup(documents, ids.drop("task_count"), ["doc_id"], "inner", spread_by=["doc_id"])
+        tasks = listed_tasks(numbered, ["doc_id", "received_at", "first_id"])
+        return worklist_rows(tasks.withColumn("worklist_id", F.col("first_id") + F.col("task_no") - 1), host)
+
+    return {"worklist": new_tasks, QUARANTINE: rejected(parsed)}
 
 
 @discarding_intermediates()
@@ -105,7 +110,8 @@ def load_worklist(
     batch = context.batch("worklist")
     if not store.has_batch(batch):
         log = StepLog(store, context, INGEST, batch, log_marks)
-        parsed = stage_worklist_documents(documents)
+        with meanwhile(store.spark, lambda: store.highest_id("worklist", "worklist_id")):
+            parsed = stage_worklist_documents(documents)
         additions = worklist_additions(store, parsed, context.host)
         store.commit(batch, append={**additions, RUN_LOG: _load_events(log, parsed)})
     return store.read_batch(batch, "worklist")
@@ -163,9 +169,9 @@ def merge_worklist(
     return store.read_batch(batch, "task_actions")
 
 
-def _load_events(log: StepLog, parsed: DataFrame) -> DataFrame:
+def _load_events(log: StepLog, parsed: DataFrame) -> Rows:
     subject = F.concat(F.lit("document "), "doc_id")
-    return log.events(parsed, "document", "doc_id", verdict_lines(now(), "Load", subject, F.col("reason")))
+    return log.events(parsed, "document", "doc_id", lambda done: verdict_lines(done, "Load", subject, F.col("reason")))
 
 
 def _tasks_of_group(group: Column) -> Column:

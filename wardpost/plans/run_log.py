@@ -4,8 +4,9 @@ It has the columns and the wording of the workers' `run_events`, so the monitori
 as it is. Three more columns name the item that an event belongs to, and its place among that item's.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from wardpost.operators.numbering import assign_ids
 from wardpost.settings import RunContext
 from wardpost.sources.log_files import append_log_files
-from wardpost.sources.store import Store
+from wardpost.sources.store import Rows, Store
 
 RUN_LOG = "run_log"
 RUN_STARTED, RUN_ENDED = "Run started", "Run ended"
@@ -21,6 +22,9 @@ WHOLE_RUN = (RUN_STARTED, RUN_ENDED)
 # Values of process_name.
 INGEST, FULFIL = "ingest", "fulfil"
 
+# Gives the lines of an item, from the time at which the step's work was done.
+Lines = Callable[[Column], Sequence[Column]]
+
 
 def now() -> Column:
     """The time at which this is called, not that at which the plan is run."""
@@ -53,12 +57,20 @@ class StepLog:
         self._stamps = {"host_name": context.host, "process_name": process, "current_task": batch}
         self.started = now()
 
-    def events(self, items: DataFrame, kind: str, id_column: str, lines: Sequence[Column]) -> DataFrame:
-        """The `lines` of each of the `items`, which should be a plain scan, and the marks around them.
+    def last_id(self) -> int:
+        """The highest event id so far. The store remembers it, so it can be looked up ahead of time."""
+        return self._store.highest_id(RUN_LOG, "event_id")
+
+    def events(self, items: DataFrame, kind: str, id_column: str, describe: Lines) -> Rows:
+        """The lines of each of the `items`, which should be a plain scan, and the marks around them.
 
         An item's lines get neighbouring ids, so nothing comes between a failure and its cause.
         """
-        last_id = self._store.highest_id(RUN_LOG, "event_id")
+        return partial(self._events, items, kind, id_column, describe)
+
+    def _events(self, items: DataFrame, kind: str, id_column: str, describe: Lines) -> DataFrame:
+        lines = describe(now())
+        last_id = self.last_id()
         numbered = assign_ids(items, [id_column], "first_id", last_id + len(WHOLE_RUN), size=F.lit(len(lines)))
         said = F.filter(F.array(*lines), lambda event: event["message"].isNotNull())
         of_items = numbered.select(F.lit(kind), id_column, "first_id", F.posexplode(said))

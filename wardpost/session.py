@@ -2,8 +2,9 @@
 
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import SparkConf, cloudpickle, inheritable_thread_target
@@ -22,6 +23,8 @@ _SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # One load generates more classes than the default keeps, so each micro-batch would compile anew.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The plan is described for the web page after every stage, even while that is off.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
@@ -59,6 +62,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, *actions: Callable[[], Result]) -> Iterator[list[Future[Result]]]:
+    """Run Spark actions beside the block, and wait for them at its end. Their futures hold any failure."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        yield [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so that one's idle cores serve the others.
 
@@ -66,9 +76,8 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -
     """
     if len(actions) <= 1:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+    with meanwhile(spark, *actions) as futures:
+        return [future.result() for future in futures]
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -30,7 +30,9 @@ from wardpost.sources.folders import Folder, require_folders
 from wardpost.sources.tables import empty_table, table_path
 from wardpost.sources.workspace import new_folder
 
-Tables = Mapping[str, DataFrame]
+# Rows may be given as a function that makes them. It runs while the batch's other tables are being written.
+Rows = DataFrame | Callable[[], DataFrame]
+Tables = Mapping[str, Rows]
 
 _ENTRIES_READ_AT_ONCE = 16
 
@@ -185,7 +187,8 @@ class Store:
         reader = self.spark.read.schema(schema or StructType.fromJson(parts[-1].schema))
         return reader.parquet(*(part.path for part in parts))
 
-    def _write(self, table: str, rows: DataFrame, superseded: Sequence[_Part] = ()) -> _Part:
+    def _write(self, table: str, rows: Rows, superseded: Sequence[_Part] = ()) -> _Part:
+        rows = rows if isinstance(rows, DataFrame) else rows()
         # The token keeps a retry clear of whatever a stopped attempt left behind.
         path = f"{self.root}/{table}/{len(self._batches):010d}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(path)
