@@ -9,10 +9,11 @@ import pytest
 import xxhash
 
 from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, prose, stored
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 from wardpost.llm.bit_planes import close_pairs
 from wardpost.llm.queries import simhash_groups
 from wardpost.llm.simhash import drop_near_copies, near_copy_groups, spanning_links, table_masks
+from wardpost.llm.tables import read_documents
 
 BASE = prose(1, 900)
 ROWS = [
@@ -104,6 +105,11 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert set(rows) <= set(rows_of(given))
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, small_data_dir, as_if_large):
+    plan = physical_plan(drop_near_copies(read_documents(spark, small_data_dir)))
+    assert plan[: plan.index("FileScan")].count("Exchange") == 1
+
+
 def test_the_query_matches_brute_force(spark, small_data_dir):
     expected = by_brute_force(stored(small_data_dir, "documents", "doc_id", "text"))
     assert rows_of(simhash_groups(spark, small_data_dir)) == sorted(

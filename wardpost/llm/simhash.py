@@ -49,13 +49,14 @@ def drop_near_copies(documents: DataFrame, shingle_words: int = 4, radius: int =
     """Keep exactly one row of each of the `near_copy_groups`, one with its smallest id, with all its columns."""
     key, copy = free_name(documents, "document"), free_name(documents, "copy")
     grouped = _with_leaders(documents, shingle_words, radius, tile_rows)
-    leaders = grouped.where(F.col("document") == F.col("leader")).select(F.col("document").alias(key))
+    leaders = grouped.where(F.col("document") == F.col("leader")).select(F.col("document").alias(key)).distinct()
     repeated_rows = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct(documents["*"]).dropFields("text"))))
+    # Spark would move a semi join below the window, where it cannot share the window's shuffle of the texts.
     return (
-        documents.withColumn(key, document_key())
+        documents.withColumn(key, document_key().cast(leaders.schema[key].dataType))
         .withColumn(copy, F.row_number().over(repeated_rows))
         .where(F.col(copy) == 1)
-        .join(leaders.distinct(), key, "left_semi")
+        .join(leaders, key)
         .drop(key, copy)
     )
 
