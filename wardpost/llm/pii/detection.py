@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardpost.llm.pii.scripts import FAMILY, FEMALE, MALE, NAME_KINDS, Script
 
 EMAIL, IBAN, CARD, SSN, IPV4, PHONE = "email", "iban", "card", "ssn", "ipv4", "phone"
-HEX_ADDRESS, SECRET = "hex_address", "secret"
+STREET, HEX_ADDRESS, SECRET = "street", "hex_address", "secret"
 # Kinds that stay the same entity however their symbols are grouped.
 GROUPED_KINDS = (IBAN, CARD, SSN, PHONE)
 # How the access keys of some well-known services begin.
@@ -27,6 +27,8 @@ _START, _END = f"(?<![{_SYMBOLS}])", f"(?![{_SYMBOLS}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = r"\p{XDigit}"
 _NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}\p{LC}{0,40}+"
+# The words that end an English street address.
+_STREET_TYPES = "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Ln|Road|Rd|Street|St|Terrace"
 _FORMATS = {
     EMAIL: rf"[{_SYMBOLS}][{_SYMBOLS}._%+-]{{0,255}}+@(?:[{_SYMBOLS}-]{{1,63}}+\.){{1,8}}\p{{LC}}{{2,24}}",
     IBAN: r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d[A-Z\d]{3}){2,6}(?: ?\d{1,3})?",
@@ -34,6 +36,7 @@ _FORMATS = {
     SSN: r"\d{3}-\d\d-\d{4}",
     IPV4: rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     PHONE: r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ .()-]{0,2}\d){7,13}",
+    STREET: rf"[1-9]\d{{0,4}}+(?: {_NAME_WORD}){{1,3}} (?:{_STREET_TYPES})",
     HEX_ADDRESS: rf"(?:{_HEX}{{1,4}}+:){{7}}{_HEX}{{1,4}}|(?:{_HEX}{{1,4}}+:){{2,6}}(?::{_HEX}{{1,4}}){{1,5}}"
     rf"|{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}",
     SECRET: rf"(?:{KEY_PREFIX})[\w-]{{16,}}+"

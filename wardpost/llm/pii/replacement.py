@@ -20,8 +20,8 @@ def replace_personal_data(
 ) -> DataFrame:
     """The same rows and columns, with surrogates in `text` for names, addresses, numbers and secrets.
 
-    Covered are persons' names in the given `scripts`, e-mail, IP and MAC addresses, phone, card and
-    social security numbers, IBANs and access keys. Across all documents, one entity has one
+    Covered are persons' names in the given `scripts`, street, e-mail, IP and MAC addresses, phone, card
+    and social security numbers, IBANs and access keys. Across all documents, one entity has one
     surrogate and no two share one. A surrogate keeps the gender, script and format of each mention.
     The same key and documents give the same result. The key is visible in query plans.
 

@@ -64,6 +64,7 @@ def written_like(
 
     return (
         F.when(kind.isin(*detection.GROUPED_KINDS), grouped)
+        .when(kind == detection.STREET, F.initcap(surrogate))
         .when(kind.isin(*NAME_KINDS), F.when(mention == F.upper(mention), F.upper(name)).otherwise(F.initcap(name)))
         .otherwise(F.array_join(F.zip_with(F.split(mention, ""), F.split(surrogate, ""), in_case_of), ""))
     )
@@ -90,6 +91,7 @@ def _offers(entities: DataFrame, attempts: range, key: bytes, scripts: Sequence[
     growth = F.greatest(F.floor((attempt - _SAME_LENGTH_ATTEMPTS) / _ATTEMPTS_PER_LENGTH) + 1, F.lit(0)).cast("int")
     template = (
         F.when(kind == detection.EMAIL, F.concat(F.repeat(F.lit("a"), growth), identity))
+        .when(kind == detection.STREET, F.concat(F.repeat(F.lit("0"), growth), identity))
         .when(kind == detection.IPV4, F.concat(identity, F.repeat(F.lit(".0"), growth)))
         .otherwise(F.concat(F.lower(identity), F.repeat(F.lit("0"), growth)))
     )
@@ -106,9 +108,12 @@ def _candidate(scripts: Sequence[Script]) -> Column:
     def keeping(start: Column) -> Column:
         return F.concat(start, F.substr(scrambled, F.length(start) + 1))
 
-    top_level_domain = F.substring_index(template, ".", -1)
+    def keeping_last_part(text: Column, separator: str) -> Column:
+        return F.concat(F.regexp_replace(text, f"[^{separator}]+$", ""), F.substring_index(template, separator, -1))
+
     by_kind = {
-        detection.EMAIL: F.concat(F.regexp_replace(scrambled, "[^.]+$", ""), top_level_domain),
+        detection.EMAIL: keeping_last_part(scrambled, "."),
+        detection.STREET: keeping_last_part(keeping((_draw("house", 9) + 1).cast("string")), " "),
         detection.IPV4: _ip_address(),
         detection.CARD: _with_luhn_remainder(keeping(F.left(template, F.lit(1))), _luhn_sum(F.col("identity"))),
         detection.IBAN: _with_iban_check(F.left(template, F.lit(2)), F.substr(scrambled, F.lit(5))),
