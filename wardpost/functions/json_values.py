@@ -30,9 +30,11 @@ _PLAIN_VALUES = {
 }
 _ESCAPED_LETTER = r"\\u00[3-7]"
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"?+'
+# Java runs through a greedy character class in an atomic group faster than through a possessive one.
+_UNESCAPED, _BETWEEN_VALUES = r'(?>[^"\\]*)', r'(?>[^"\d-]*)'
+_STRING = rf'"{_UNESCAPED}(?:\\.{_UNESCAPED})*+"?+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
+_UP_TO_NEXT_NUMBER = rf"\G({_BETWEEN_VALUES}(?:{_STRING}{_BETWEEN_VALUES})*+)({_NUMBER})(?=\s*+[,\]}}])"
 
 # Spark's parser refuses documents beyond 1,000 levels, and keys beyond 50,000 characters. Below
 # the safe size, it also has room for any string and for the whole variant.
