@@ -235,6 +235,12 @@ def test_the_five_tables_of_a_load_are_written_without_a_shuffle(spark, store, a
     assert not any("Exchange" in plan for plan in plans)
 
 
+def test_a_small_load_writes_one_file_per_table_however_many_tasks_parsed_it(spark, store):
+    accounts.load_accounts(store, responses(spark, *[account_payload()] * 40).repartition(8), CONTEXT)
+    assert store.read("requests").count() == 40
+    assert {len(store.read(table).inputFiles()) for table in ("requests", *accounts.FINANCIAL_TABLES)} == {1}
+
+
 @pytest.mark.parametrize("absent", [None, "", "  "])
 def test_a_missing_setting_is_refused(absent):
     with pytest.raises(MissingSettingError, match="request_types"):

@@ -39,3 +39,13 @@ def spread_if_small(rows: DataFrame, key: str, bytes_per_task: int = _BYTES_WORT
     if tasks < 2 or size >= cores * _SMALLEST_FILE_SPLIT:
         return rows
     return rows.repartition(tasks, key)
+
+
+def gather_if_small(scan: DataFrame) -> DataFrame:
+    """Read a small table in as few tasks as if it were one file.
+
+    Spark gives each file a task of its own, and every table made from it as many tiny files.
+    """
+    if not fits_broadcast(scan):
+        return scan
+    return scan.coalesce(1 + input_bytes(scan) // _SMALLEST_FILE_SPLIT)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardpost import schemas
+from wardpost.operators.sizing import gather_if_small
 from wardpost.plans.fulfilment import routing
 from wardpost.plans.fulfilment.delivery import deliver, manifest
 from wardpost.plans.fulfilment.forms import Forms
@@ -11,6 +12,7 @@ from wardpost.plans.fulfilment.mail import as_mail_records, write_mail
 from wardpost.plans.fulfilment.reports import REPORTS, run_reports
 from wardpost.plans.run_log import FULFIL, RUN_LOG, StepLog, line, now, verdict_lines
 from wardpost.plans.states import is_claimable, is_claimed
+from wardpost.session import meanwhile
 from wardpost.settings import FulfilmentSettings, RunContext
 from wardpost.sources.folders import require_folders
 from wardpost.sources.store import Rows, Store, Tables
@@ -56,7 +58,9 @@ def handle_requests(
 ) -> dict[str, Rows]:
     """The `claimed` requests in their end state, and the rows that they add to the other tables."""
     log = StepLog(store, context, FULFIL, context.batch("fulfil"))
-    handled = materialize(routing.complete(routing.mark_mail_written(routing.route(claimed, forms))), "handled")
+    with meanwhile(store.spark, log.last_id):
+        routed = routing.complete(routing.mark_mail_written(routing.route(claimed, forms)))
+        handled = gather_if_small(materialize(routed, "handled"))
     return {
         "requests": handled.select(*schemas.REQUESTS.names),
         MAIL_RECORDS: as_mail_records(handled.where("mail_written"), settings.shipping_method),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardpost.operators.shredding import is_oversized, split_off_oversized
-from wardpost.operators.sizing import fits_broadcast, spread_if_small
+from wardpost.operators.sizing import fits_broadcast, gather_if_small, spread_if_small
 from wardpost.sources.workspace import materialize
 
 # Reasons for which a document is rejected.
@@ -37,7 +37,7 @@ def stage_documents(documents: DataFrame, parse: Callable[..., DataFrame]) -> Da
 
     Those that were too much for Spark's parser get their second reading from the stored rejects.
     """
-    staged = materialize(parse(documents, any_size=False), "documents")
+    staged = gather_if_small(materialize(parse(documents, any_size=False), "documents"))
     judged, refused = split_off_oversized(staged, F.col("reason").eqNullSafe(MALFORMED) & is_oversized("payload"))
     if refused is None:
         return judged

@@ -28,7 +28,7 @@ from wardpost.operators.sizing import estimated_bytes
 from wardpost.session import run_together
 from wardpost.sources.folders import Folder, require_folders
 from wardpost.sources.tables import empty_table, table_path
-from wardpost.sources.workspace import new_folder
+from wardpost.sources.workspace import WITHOUT_SUCCESS_FILE, new_folder
 
 # Rows may be given as a function that makes them. It runs while the batch's other tables are being written.
 Rows = DataFrame | Callable[[], DataFrame]
@@ -191,7 +191,7 @@ class Store:
         rows = rows if isinstance(rows, DataFrame) else rows()
         # The token keeps a retry clear of whatever a stopped attempt left behind.
         path = f"{self.root}/{table}/{len(self._batches):010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(path)
+        rows.write.options(**WITHOUT_SUCCESS_FILE).parquet(path)
         return _new_part(table, path, rows.schema, superseded)
 
     def _publish(self, batch: str, parts: list[_Part]) -> None:

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wardpost.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# For folders whose name is given to readers only once they are complete.
+WITHOUT_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 
 class _Intermediate(Folder):
@@ -48,7 +50,7 @@ def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
 def write_intermediate(rows: DataFrame, purpose: str, options: Mapping[str, int] | None = None) -> str:
     """Write `rows` as Parquet to a new folder that `discarding_intermediates` may remove; return it."""
     folder = _Intermediate(rows.sparkSession, purpose)
-    rows.write.options(**(options or {})).parquet(folder.location)
+    rows.write.options(**WITHOUT_SUCCESS_FILE, **(options or {})).parquet(folder.location)
     _to_discard.get([]).append(folder)
     return folder.location
 
