@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardpost.functions.columns import holds
 from wardpost.llm.pii.scripts import FAMILY, FEMALE, MALE, NAME_KINDS, Script
 
 EMAIL, IBAN, CARD, SSN, IPV4, PHONE = "email", "iban", "card", "ssn", "ipv4", "phone"
@@ -27,8 +28,11 @@ _START, _END = f"(?<![{_SYMBOLS}])", f"(?![{_SYMBOLS}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = r"\p{XDigit}"
 _NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}\p{LC}{0,40}+"
+# Cheap to test, and false at nearly every word, which spares trying all titles and names there.
+_TWO_WORDS = r"(?=\p{LC}++\.?[ -]\p{Lu})"
 # The words that end an English street address.
 _STREET_TYPES = "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Ln|Road|Rd|Street|St|Terrace"
+_SECRET_LABEL = r"""(?i:token|secret|password|passwd|api[_-]?key)["']? {0,3}[:=]"""
 _FORMATS = {
     EMAIL: rf"[{_SYMBOLS}][{_SYMBOLS}._%+-]{{0,255}}+@(?:[{_SYMBOLS}-]{{1,63}}+\.){{1,8}}\p{{LC}}{{2,24}}",
     IBAN: r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d[A-Z\d]{3}){2,6}(?: ?\d{1,3})?",
@@ -40,10 +44,31 @@ _FORMATS = {
     HEX_ADDRESS: rf"(?:{_HEX}{{1,4}}+:){{7}}{_HEX}{{1,4}}|(?:{_HEX}{{1,4}}+:){{2,6}}(?::{_HEX}{{1,4}}){{1,5}}"
     rf"|{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}",
     SECRET: rf"(?:{KEY_PREFIX})[\w-]{{16,}}+"
-    r"""|(?=[A-Za-z_+/-]{0,64}+\d)(?<=(?i:token|secret|password|passwd|api[_-]?key)["']? {0,3}[:=] {0,3}["']?)"""
+    rf"""|(?=[A-Za-z_+/-]{{0,64}}+\d)(?<={_SECRET_LABEL} {{0,3}}["']?)"""
     r"[\w+/-]{8,}+",
 }
 _ANY_FORMAT = "|".join(_FORMATS.values())
+# Every match of a format holds one of these cues, and every cue starts with one of the initials.
+_CUES = (
+    "@",
+    r"\d(?:[ .()-]{0,2}\d){6}",
+    r"\d\d ?[A-Z\d]{4} ?\d",
+    r"\d(?:\.\d{1,3}){3}",
+    rf"\d(?: {_NAME_WORD}){{1,3}} (?:{_STREET_TYPES})",
+    rf":{_HEX}{{0,4}}:",
+    rf"[:=](?<={_SECRET_LABEL})",
+    KEY_PREFIX,
+)
+_CUE_INITIALS = "@0123456789:=Agsx"
+
+
+def may_mention(text: Column, scripts: Sequence[Script]) -> Column:
+    """A quick test that is true of every text in which `find_mentions` finds something. Never null."""
+    openers = [word for own in scripts for word in " ".join([*own.titles.values(), *own.given_names.values()]).split()]
+    name_cue = rf"(?:{'|'.join(openers)})\.?[ -]\p{{Lu}}"
+    # Java looks Latin-1 characters up in a table but tries all others in turn, so those are one range.
+    initials = "".join(sorted({word[0] for word in openers if word[0] <= "\xff"})) + r"\x{100}-\x{10ffff}"
+    return holds(text.rlike(f"(?=[{_CUE_INITIALS}{initials}])(?:{'|'.join(_CUES)}|{_START}{_TWO_WORDS}{name_cue})"))
 
 
 def find_mentions(texts: DataFrame, scripts: Sequence[Script]) -> DataFrame:
@@ -83,10 +108,8 @@ def _name_words(text: Column, scripts: Sequence[Script]) -> Column:
     any_titles = rf"(?:(?:{'|'.join(titles.values())})\.? ){{1,3}}+"
     any_given = "|".join(given[FEMALE] + given[MALE])
     further_word = f"(?:[ -]{_NAME_WORD})"
-    # Cheap to test, and false at nearly every word, which spares trying all titles and names there.
-    two_words = r"(?=\p{LC}++\.?[ -]\p{Lu})"
     titled, known = f"{any_titles}{_NAME_WORD}{further_word}{{0,3}}", f"(?:{any_given}){further_word}{{1,3}}"
-    person = f"{_START}{two_words}(?:{titled}|{known})"
+    person = f"{_START}{_TWO_WORDS}(?:{titled}|{known})"
 
     def words_of(name: Column) -> Column:
         words = F.split(F.regexp_replace(name, f"^{any_titles}", ""), "[ -]")

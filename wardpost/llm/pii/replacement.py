@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardpost.llm.frames import document_key, free_name, stage, text_bytes
-from wardpost.llm.pii.detection import find_mentions, mention_pattern
+from wardpost.llm.pii.detection import find_mentions, may_mention, mention_pattern
 from wardpost.llm.pii.scripts import NAME_KINDS, SCRIPTS, Script
 from wardpost.llm.pii.surrogates import assign_surrogates, interleave, written_like
 from wardpost.operators.joins import lookup
@@ -29,8 +29,13 @@ def replace_personal_data(
 
     Texts without a mention stay as they are, null and empty ones included. Rows with null or
     repeated ids are all kept and rewritten, each by its own text.
+
+    Only texts that may hold a mention are searched closely and shuffled. For that, `documents` is
+    read three times, and should be a plain scan.
     """
-    mentions = stage(find_mentions(documents.select(document_key().alias("document"), "text"), scripts), "mentions")
+    suspected = may_mention(F.col("text"), scripts)
+    suspects = documents.where(suspected)
+    mentions = stage(find_mentions(suspects.select(document_key().alias("document"), "text"), scripts), "mentions")
     surrogates = assign_surrogates(mentions, key, scripts)
     written = written_like(*map(F.col, ("mention", "kind", "identity", "surrogate")), scripts)
 
@@ -48,8 +53,10 @@ def replace_personal_data(
         listed = F.transform(found, lambda mention: mention.dropFields("position", "mention"))
         changes[report] = F.coalesce(listed, F.array())
 
-    joined = documents.withColumn(document, document_key()).join(per_document, document, "left")
-    return joined.withColumns(changes).drop(*{document, found} - changes.keys())
+    # Spark splits the join of a much repeated row only if the other side is stored, not freshly aggregated.
+    joined = suspects.withColumn(document, document_key()).join(stage(per_document, "replacements"), document, "left")
+    every_row = joined.drop(document).union(documents.where(~suspected).withColumn(found, F.lit(None)))
+    return every_row.withColumns(changes).drop(*{found} - changes.keys())
 
 
 def surrogate_key(documents: DataFrame) -> bytes:
