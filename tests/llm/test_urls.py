@@ -1,6 +1,7 @@
 """URL parts, rules and features by hand, and the trees on held-out URLs. All addresses are made up."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,15 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import prose, with_clashing_columns, write_corpus
 from tests.support import frame, rows_of
 from wardpost.llm.queries import URL_RULES, url_verdicts
-from wardpost.llm.urls import fit_url_model, host_of, judge_urls, label_by_rules, lexical_features, path_of
+from wardpost.llm.urls import (
+    SEED_WORDS,
+    fit_url_model,
+    host_of,
+    judge_urls,
+    label_by_seed_words,
+    lexical_features,
+    path_of,
+)
 
 # A URL, its host and path, and the rule that fits with its verdict.
 CASES = [
@@ -72,8 +81,23 @@ def test_held_out_accuracy(spark, as_if_large):
     assert sum((verdict == "block") == unseen[seed][1] for seed, verdict in verdicts) >= 195
 
 
-@pytest.mark.parametrize(("known", "verdict"), [("http://a.com/", "allow"), ("http://a.net/", "block")])
-def test_without_labels_or_with_one_kind_only(spark, known, verdict):
-    pages = frame(spark, "page_id long, url string", [(1, known), (2, "http://b.com/")])
-    model = fit_url_model(label_by_rules(pages, URL_RULES), trees=2)
+@pytest.mark.parametrize(("blocked", "verdict"), [(None, "allow"), (False, "allow"), (True, "block")])
+def test_without_labels_or_with_one_kind_only(spark, blocked, verdict):
+    rows = [(1, "http://a.com/", blocked), (2, "http://b.com/", None)]
+    pages = frame(spark, "page_id long, url string, blocked boolean", rows)
+    model = fit_url_model(pages, trees=2)
     assert rows_of(judge_urls(pages, URL_RULES, model), "page_id", "verdict") == [(1, verdict), (2, verdict)]
+
+
+def test_seed_words_count_only_as_whole_words_of_the_host(spark):
+    expected = {"http://Top-BETS.test/": True, "http://casino24.test": True, "http://alphabets.test/": False}
+    expected |= {"http://a.test/casino": False, "casino": None, None: None}
+    pages = with_clashing_columns(frame(spark, "url string", [(url,) for url in expected]))
+    assert dict(rows_of(label_by_seed_words(pages))) == expected
+
+
+def test_beyond_the_rules_the_query_blocks_junk_hosts_and_keeps_the_others(spark, large_data_dir):
+    judged = rows_of(url_verdicts(spark, large_data_dir).where("rule IS NULL"), "host", "verdict")
+    for is_junk, wanted in ((True, "block"), (False, "allow")):
+        verdicts = [verdict for host, verdict in judged if bool({*re.split("[.-]", host)} & {*SEED_WORDS}) == is_junk]
+        assert verdicts.count(wanted) >= 0.98 * len(verdicts) > 0

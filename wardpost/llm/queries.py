@@ -15,7 +15,7 @@ from wardpost.llm.simhash import near_copy_groups
 from wardpost.llm.tables import read_corpus_table, read_documents
 from wardpost.llm.token_files import read_token_files, write_token_files
 from wardpost.llm.tokens import Vocabulary
-from wardpost.llm.urls import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, label_by_rules
+from wardpost.llm.urls import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, label_by_seed_words
 from wardpost.sources.workspace import new_folder
 
 QUALITY_THRESHOLD = 0.3
@@ -104,9 +104,9 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's verdict: by the rules, or else by trees that learn from the URLs that the rules label."""
+    """Every page's verdict: by the rules, or else by trees that learn from URLs labelled by seed words."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    return judge_urls(pages, URL_RULES, fit_url_model(label_by_rules(pages, URL_RULES)))
+    return judge_urls(pages, URL_RULES, fit_url_model(label_by_seed_words(pages)))
 
 
 def trained_quality_model(spark: SparkSession, data_dir: str) -> ConvNet:

@@ -18,6 +18,8 @@ from wardpost.llm.frames import stage
 from wardpost.operators.joins import lookup
 
 ALLOW, BLOCK = "allow", "block"
+# Words by which advertising, adult, gambling and pill sites name themselves.
+SEED_WORDS = tuple("ads adserver adult bets betting casino escort pills poker porn spam viagra xxx".split())
 
 # The host's last label and the path's file extension.
 _SUFFIXES = ("host_suffix", "path_suffix")
@@ -64,10 +66,15 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.get(F.filter(table, fits), 0)
 
 
-def label_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Each `url` with whether the rules say that it is `blocked`, which is null where none fits."""
-    verdict = fitting_rule(F.col("host"), F.col("path"), rules)["verdict"]
-    return _with_parts(pages.select("url")).select("url", (verdict == BLOCK).alias("blocked"))
+def label_by_seed_words(pages: DataFrame, words: Sequence[str] = SEED_WORDS) -> DataFrame:
+    """Weak labels for a crawl that has none: each `url` is `blocked` if its host has one of the `words`.
+
+    Only whole words count, so 'bets' marks 'top-bets.com' but not 'alphabets.com'. The trees never
+    see the words, and learn what else such URLs have in common. Without a host, the label is null.
+    """
+    host = host_of(F.col("url"))
+    has_word = F.arrays_overlap(F.split(host, r"\P{L}+"), nested_literal(list(words), "array<string>"))
+    return pages.select("url", F.when(host != "", has_word).alias("blocked"))
 
 
 def fit_url_model(urls: DataFrame, sample_rows: int = 50_000, trees: int = 12, depth: int = 4) -> UrlModel:
