@@ -8,6 +8,7 @@ from wardpost.functions.text import has_text
 from wardpost.operators.numbering import assign_ids
 from wardpost.plans.intake.checkout import CALL_FAILED, EMPTY, call_lines, pending_calls
 from wardpost.plans.run_log import INGEST, RUN_ENDED, RUN_LOG, RUN_STARTED, StepLog
+from wardpost.session import meanwhile
 from wardpost.settings import RunContext
 from wardpost.sources.service import Service, call_service
 from wardpost.sources.store import Store
@@ -43,13 +44,14 @@ def fetch_accounts(store: Store, service: Service, performer: str, context: RunC
 
 @discarding_intermediates()
 def _fetch_wave(store: Store, batch: str, calls: DataFrame, service: Service, log: StepLog) -> None:
-    responses = materialize(call_service(calls, service, ["facility_code", "body"]), "responses")
+    with meanwhile(store.spark, lambda: store.highest_id("account_documents", "doc_id"), log.last_id):
+        responses = materialize(call_service(calls, service, ["facility_code", "body"]), "responses")
     documents = responses.withColumn("doc_id", F.col("call_no") + store.highest_id("account_documents", "doc_id"))
     outcome = F.when(F.isnotnull("call_error"), CALL_FAILED).when(has_text("payload"), "answered").otherwise(EMPTY)
     outcomes = responses.withColumns({"outcome": outcome, "cause": F.col("call_error")})
     lines = call_lines(F.col("sent_at"), F.col("received_at"))
     additions = {
         "account_documents": documents.select("run_id", "worklist_id", *schemas.ACCOUNT_DOCUMENTS.names),
-        RUN_LOG: log.events(outcomes, "task", "worklist_id", lambda _: lines),
+        RUN_LOG: log.events(outcomes, "task", "worklist_id", lambda _: lines, rank="call_no"),
     }
     store.commit(batch, append=additions)

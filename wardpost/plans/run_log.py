@@ -61,17 +61,22 @@ class StepLog:
         """The highest event id so far. The store remembers it, so it can be looked up ahead of time."""
         return self._store.highest_id(RUN_LOG, "event_id")
 
-    def events(self, items: DataFrame, kind: str, id_column: str, describe: Lines) -> Rows:
+    def events(self, items: DataFrame, kind: str, id_column: str, describe: Lines, rank: str | None = None) -> Rows:
         """The lines of each of the `items`, which should be a plain scan, and the marks around them.
 
         An item's lines get neighbouring ids, so nothing comes between a failure and its cause.
+        `rank` may name a column that already counts the items from 1, which saves sorting them.
         """
-        return partial(self._events, items, kind, id_column, describe)
+        return partial(self._events, items, kind, id_column, describe, rank)
 
-    def _events(self, items: DataFrame, kind: str, id_column: str, describe: Lines) -> DataFrame:
+    def _events(self, items: DataFrame, kind: str, id_column: str, describe: Lines, rank: str | None) -> DataFrame:
         lines = describe(now())
         last_id = self.last_id()
-        numbered = assign_ids(items, [id_column], "first_id", last_id + len(WHOLE_RUN), size=F.lit(len(lines)))
+        after = last_id + len(WHOLE_RUN)
+        if rank is None:
+            numbered = assign_ids(items, [id_column], "first_id", after, size=F.lit(len(lines)))
+        else:
+            numbered = items.withColumn("first_id", (F.col(rank) - 1) * len(lines) + (after + 1))
         said = F.filter(F.array(*lines), lambda event: event["message"].isNotNull())
         of_items = numbered.select(F.lit(kind), id_column, "first_id", F.posexplode(said))
 
