@@ -7,12 +7,14 @@ from wardpost.functions.columns import holds
 from wardpost.functions.times import log_day, log_time, utc_date
 from wardpost.operators.skew import even_partitioning
 from wardpost.session import shuffle_width
+from wardpost.sources.partitioned_csv import append_partitioned_csv, read_partitioned_csv
 
 LOG_LEVELS = ("INFO", "WARN", "ERROR", "FATAL", "DEBUG", "EXECUTION")
 
 _FOLDER_COLUMNS = ("log_date", "host_name", "process_name")
 _LINE_COLUMNS = ("log_level", "log_timestamp", "current_task", "message")
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_VERBATIM = {"quoteAll": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # A file with quoted line breaks can only be read by one task, so none may grow without limit.
 _MAX_LINES_PER_FILE = 1_000_000
 
@@ -32,24 +34,19 @@ def append_log_files(events: DataFrame, folder: str, invalid_folder: str) -> Non
     events.where(~is_loggable()).distinct().write.mode("append").parquet(invalid_folder)
     valid = events.where(is_loggable()).withColumn("day", utc_date("logged_at"))
     by_folder = even_partitioning(valid, ["day", "host_name", "process_name"], spread_by=events.columns)
-    (
+    lines = (
         valid.distinct()
         .repartition(shuffle_width(events.sparkSession), *by_folder)
         .withColumns({"log_date": log_day("logged_at"), "log_level": _level(), "log_timestamp": log_time("logged_at")})
         .sortWithinPartitions(*_FOLDER_COLUMNS, "logged_at")
         .select(*_FOLDER_COLUMNS, *_LINE_COLUMNS)
-        .write.mode("append")
-        .partitionBy(*_FOLDER_COLUMNS)
-        .option("maxRecordsPerFile", _MAX_LINES_PER_FILE)
-        .csv(folder, quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
     )
+    append_partitioned_csv(lines, folder, _FOLDER_COLUMNS, _MAX_LINES_PER_FILE, _DIALECT | _VERBATIM)
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a log folder, all as text. A filter on day, host or process skips other folders."""
-    columns = (*_FOLDER_COLUMNS, *_LINE_COLUMNS)
-    schema = ", ".join(f"{column} string" for column in columns)
-    return spark.read.csv(folder, schema=schema, multiLine=True, **_DIALECT).select(*columns)
+    return read_partitioned_csv(spark, folder, _FOLDER_COLUMNS, _LINE_COLUMNS, _DIALECT)
 
 
 def _level() -> Column:
